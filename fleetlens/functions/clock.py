@@ -57,7 +57,7 @@ def day_text(clock: int) -> str:
 
 
 def lookback_seconds(now: int, amount: int, unit: str) -> int:
-    """The length of the last ``amount`` units before ``now``. Months and years follow the calendar."""
+    """The length of the ``amount`` units before ``now``; months and years follow the calendar."""
     if unit in UNIT_SECONDS:
         return amount * UNIT_SECONDS[unit]
     if unit not in UNIT_MONTHS:

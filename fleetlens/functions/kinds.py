@@ -1,8 +1,7 @@
 """The three kinds of metric that reports cover, and how an item's name reveals its kind."""
 
+import re
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,10 +23,19 @@ KIND_KEYWORDS: Keywords = {
 FREE_MEMORY_KEYWORDS = ("available", "free")
 
 
+def _in_any_case(letter: str) -> str:
+    """A pattern for the characters whose lower case is ``letter``."""
+    forms = {letter, letter.upper(), "\N{KELVIN SIGN}"}
+    return f"[{''.join(re.escape(form) for form in sorted(forms) if form.lower() == letter)}]"
+
+
 def mentions(name: Column | str, words: Sequence[str]) -> Column:
-    """Whether ``name`` holds any of ``words``, in any case and also inside a longer word."""
-    lowered = F.lower(name)
-    return reduce(or_, (lowered.contains(word.lower()) for word in words))
+    """Whether ``name`` holds any of ``words``, in any case and also inside a longer word.
+
+    One pattern does this without ``lower``, whose Unicode tables take each JVM seconds to build.
+    """
+    pattern = "|".join("".join(map(_in_any_case, word.lower())) for word in words)
+    return F.rlike(name, F.lit(pattern))
 
 
 def metric_kind(name: Column | str, keywords: Keywords = KIND_KEYWORDS) -> Column:

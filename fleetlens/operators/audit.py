@@ -20,15 +20,21 @@ def row_counts(tables: Mapping[str, DataFrame], name: str, total: str) -> DataFr
     )
 
 
+def repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that occur more than once, with their ``copies``. A key with a null is exempt."""
+    counted = rows.dropna(subset=list(key)).groupBy(*key).agg(F.count("*").alias("copies"))
+    return counted.where("copies > 1")
+
+
+def as_violations(label: str, repeated: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Repeats with their key as text, so that those of different tables fit into one list."""
+    node_key = F.concat_ws("_", *key).alias("node_key")
+    return repeated.select(F.lit(label).alias("label"), node_key, "copies")
+
+
 def repeated_keys(label: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that occur more than once, as text. A key with a null in it is exempt."""
-    return (
-        rows.dropna(subset=list(key))
-        .groupBy(*key)
-        .agg(F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .select(F.lit(label).alias("label"), F.concat_ws("_", *key).alias("node_key"), "copies")
-    )
+    """The violations of a table's unique key."""
+    return as_violations(label, repeats(rows, key), key)
 
 
 def column_profile(name: str, rows: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ def disk_forecast(
     """Fit a line to each disk and tell in how many days it passes ``critical``; null if never."""
     days = (F.col("clock") - now) / DAY
     slope, level = F.col("slope_per_day"), F.col("level_now")
-    days_left = F.when(level >= critical, 0.0).when(slope > STEADY_SLOPE, (critical - level) / slope)
+    growing = slope > STEADY_SLOPE
+    days_left = F.when(level >= critical, 0.0).when(growing, (critical - level) / slope)
     return (
         of_kind(metrics, DISK)
         .groupBy("itemid", "hostid")

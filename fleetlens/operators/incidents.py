@@ -7,7 +7,11 @@ They are either sliced by ``with_preceding`` or first reduced to one row per sec
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.clock import floor_to
+from fleetlens.operators import samples
+from fleetlens.operators.joins import narrowed
 from fleetlens.operators.ordered import MAX, MIN, SUM, in_time_blocks, with_preceding
+from fleetlens.session import materialize
 from fleetlens.sources.schemas import PROBLEM, RECOVERY
 
 EVENT_ORDER = ("clock", "eventid")
@@ -156,15 +160,20 @@ def availability(
 
 
 def metric_context(
-    events: DataFrame, functions: DataFrame, samples: DataFrame, lookback: int
+    events: DataFrame, functions: DataFrame, readings: DataFrame, lookback: int
 ) -> DataFrame:
     """For each event and item of its trigger, the item's newest sample in the ``lookback``.
 
     An as-of join without pairs: the distinct moments asked about are sorted in among the samples,
     block by block, and pick up the last one before them. A block has at most two rows a second.
     """
-    asked = events.select("eventid", "triggerid", "clock").join(functions.distinct(), "triggerid")
-    timeline = samples.select("itemid", "clock", "value").unionByName(
+    asked = materialize(
+        events.select("eventid", "triggerid", "clock").join(functions.distinct(), "triggerid")
+    )
+    ends = F.array(F.col("clock") - lookback, "clock")
+    reach = asked.select("itemid", F.explode(ends).alias("clock"))
+    nearby = samples.resolve(narrowed(readings, reach, "itemid", floor_to("clock", lookback)))
+    timeline = nearby.drop("unsigned").unionByName(
         asked.select("itemid", "clock").distinct(), allowMissingColumns=True
     )
     so_far = (

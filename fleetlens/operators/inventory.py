@@ -14,28 +14,24 @@ from fleetlens.sources.schemas import ACTIVE, ENABLED, INACTIVE, PLAIN
 # A page of group members covers 2 ** 16 consecutive host ids.
 MEMBER_PAGE_BITS = 16
 
+IS_REAL = f"flags = {PLAIN} AND status IN ({ACTIVE}, {INACTIVE})"
+IS_ENABLED = f"flags = {PLAIN} AND status = {ENABLED}"
+# Not `ip <> ''`: that would be pushed to databases, some of which ignore trailing blanks.
+HAS_ADDRESS = "length(ip) > 0"
+
 
 def or_empty(column: str, alias: str | None = None) -> Column:
     """A text column with null as the empty text."""
-    return F.coalesce(column, F.lit("")).alias(alias or column)
-
-
-def _has_address() -> Column:
-    # Not `ip <> ''`: that would be pushed to databases, some of which ignore trailing blanks.
-    return F.length("ip") > 0
-
-
-def _plain_and_enabled() -> Column:
-    return (F.col("flags") == PLAIN) & (F.col("status") == ENABLED)
+    return F.expr(f"coalesce({column}, '') AS {alias or column}")
 
 
 def _main_interfaces(source: Source) -> DataFrame:
-    return source.interfaces.where((F.col("main") == 1) & _has_address())
+    return source.interfaces.where(f"main = 1 AND {HAS_ADDRESS}")
 
 
 def real_hosts(source: Source) -> DataFrame:
     """Plain hosts that are active or inactive, with or without an address."""
-    return source.hosts.where((F.col("flags") == PLAIN) & F.col("status").isin(ACTIVE, INACTIVE))
+    return source.hosts.where(IS_REAL)
 
 
 def monitored_hosts(source: Source) -> DataFrame:
@@ -48,11 +44,15 @@ def active_hosts(source: Source) -> DataFrame:
     return monitored_hosts(source).where(F.col("status") == ACTIVE)
 
 
-def host_addresses(source: Source) -> DataFrame:
-    """One row per monitored host and main interface with an address, so a host can repeat."""
+def host_addresses(source: Source, highest_only: bool = False) -> DataFrame:
+    """One row per monitored host and main interface with an address, or its highest such one."""
+    addresses = _main_interfaces(source)
+    if highest_only:
+        highest = F.expr("max(struct(interfaceid, ip, dns, port)) AS highest")
+        addresses = addresses.groupBy("hostid").agg(highest).select("hostid", "highest.*")
     return (
         real_hosts(source)
-        .join(_main_interfaces(source), "hostid")
+        .join(addresses, "hostid")
         .select(
             "interfaceid",
             "hostid",
@@ -98,13 +98,13 @@ def addressable_host_tags(source: Source) -> DataFrame:
     """The tag rows of active hosts, and of inactive hosts with an address on any interface."""
     hosts = real_hosts(source)
     still_addressable = hosts.where(F.col("status") == INACTIVE).join(
-        source.interfaces.where(_has_address()), "hostid", "left_semi"
+        source.interfaces.where(HAS_ADDRESS), "hostid", "left_semi"
     )
     return _tags_of(source, hosts.where(F.col("status") == ACTIVE).unionByName(still_addressable))
 
 
 def tag_pairs(tags: DataFrame) -> DataFrame:
-    """Tag rows as the graph names them: ``hostid``, ``chave`` and a ``valor`` that is never null."""
+    """Tag rows as the graph names them: ``hostid``, ``chave`` and a non-null ``valor``."""
     return tags.select("hostid", F.col("tag").alias("chave"), or_empty("value", "valor"))
 
 
@@ -179,8 +179,8 @@ def template_links(source: Source) -> DataFrame:
 
 def enabled_items(source: Source) -> DataFrame:
     """Plain, enabled items of any host, with missing units as empty ones."""
-    return source.items.where(_plain_and_enabled()).select(
-        "itemid", "hostid", "name", "key_", "value_type", or_empty("units"), "status"
+    return source.items.where(IS_ENABLED).selectExpr(
+        "itemid", "hostid", "name", "key_", "value_type", "coalesce(units, '') AS units", "status"
     )
 
 
@@ -192,7 +192,7 @@ def search_items(source: Source, word: str) -> DataFrame:
 
 def enabled_triggers(source: Source) -> DataFrame:
     """Plain, enabled alert rules."""
-    return source.triggers.where(_plain_and_enabled()).drop("flags")
+    return source.triggers.where(IS_ENABLED).drop("flags")
 
 
 def trigger_reach(source: Source, hosts: DataFrame) -> DataFrame:

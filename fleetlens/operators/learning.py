@@ -25,13 +25,15 @@ def load_levels(metrics: DataFrame) -> DataFrame:
 def load_profiles(levels: DataFrame, profiles: int = 5, seed: int = 1) -> DataFrame:
     """Learn up to ``profiles`` centres by k-means; give each host the nearest and its distance."""
     levels = materialize(levels)
-    centres = [[0.0] * len(PROFILE_KINDS)]
-    if not levels.isEmpty():
+    # With no more distinct levels than profiles, each level is its own centre.
+    centres = levels.select(*PROFILE_KINDS).distinct().take(profiles + 1) or [(0.0, 0.0, 0.0)]
+    if len(centres) > profiles:
         points = levels.select(array_to_vector(F.array(*PROFILE_KINDS)).alias("features"))
-        centres = KMeans(k=profiles, seed=seed, tol=0.1).fit(points).clusterCenters()
+        centres = KMeans(k=profiles, seed=seed, maxIter=50).fit(points).clusterCenters()
 
     def distance_to(centre) -> Column:
-        return F.sqrt(sum((F.col(kind) - float(at)) ** 2 for kind, at in zip(PROFILE_KINDS, centre)))
+        offsets = (F.col(kind) - float(level) for kind, level in zip(PROFILE_KINDS, centre))
+        return F.sqrt(sum(offset**2 for offset in offsets))
 
     choices = [
         F.struct(distance_to(centre).alias("distance"), F.lit(number).alias("profile"))
@@ -104,8 +106,8 @@ def _fit_logistic(
     )
     if examples.isEmpty():
         return 0.0, []
-    weighted = examples.select(
-        array_to_vector("values").alias("features"), "label", (F.col("count") + 0.01).alias("weight")
+    weighted = examples.withColumns(
+        {"features": array_to_vector("values"), "weight": F.col("count") + 0.01}
     )
     fitted = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=30).fit(weighted)
     return fitted.intercept, fitted.coefficients.toArray().tolist()

@@ -24,14 +24,8 @@ def _first_seen_in(node: model.NodeType, rows: DataFrame, cycle: int | None) ->
 
 def sync_hosts(source: Source, now: int) -> Load:
     """Monitored hosts, with the address of their highest main interface and the sync time."""
-    details = ("interfaceid", "host", "name", "status", "status_txt", "ip", "dns", "porta")
-    hosts = (
-        inventory.host_addresses(source)
-        .groupBy("hostid")
-        .agg(F.max(F.struct(*details)).alias("chosen"))
-        .select("hostid", "chosen.*", utc_text(F.lit(now)).alias("sync"))
-    )
-    return [Nodes(model.HOST, hosts)]
+    hosts = inventory.host_addresses(source, highest_only=True)
+    return [Nodes(model.HOST, hosts.withColumn("sync", utc_text(F.lit(now))))]
 
 
 def sync_tags(source: Source) -> Load:

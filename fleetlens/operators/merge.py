@@ -3,9 +3,7 @@
 from collections.abc import Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructField
+from pyspark.sql import DataFrame
 
 IS_UPDATE = "_is_update"
 
@@ -23,48 +21,38 @@ def changed_rows(
     Rows that end up unchanged are left out, and ``IS_UPDATE`` marks those whose key was stored.
     """
     key = list(key)
-    incoming = reduce(
-        lambda left, right: left.join(right, key, "full"),
-        (_packed(batch, key, f"_batch{number}") for number, batch in enumerate(batches)),
-    )
-    before = F.col("_stored")
-    is_update = before.isNotNull()
-
-    def merged(field: StructField) -> Column:
-        value = before[field.name]
-        for number, batch in enumerate(batches):
-            if field.name in batch.columns:
-                row = F.col(f"_batch{number}")
-                written = _overlay(value, row[field.name], field)
-                value = F.when(row.isNotNull(), written).otherwise(value)
-        if field.name in keep:
-            value = F.when(is_update, before[field.name]).otherwise(value)
-        return value.alias(field.name)
-
-    properties = [field for field in stored.schema if field.name not in key]
-    unchanged = is_update
-    for field in properties:
-        old, new = _comparable(before[field.name], field), _comparable(F.col(field.name), field)
-        unchanged &= old.eqNullSafe(new)
+    incoming = {f"_batch{number}": batch for number, batch in enumerate(batches)}
+    merged, unchanged = [], ["_stored IS NOT NULL"]
+    for column, kind in stored.dtypes:
+        if column in key:
+            continue
+        is_map = kind.startswith("map<")
+        value = old = f"_stored.{column}"
+        for name, batch in incoming.items():
+            if column in batch.columns:
+                new = _merged_maps(value, f"{name}.{column}") if is_map else f"{name}.{column}"
+                value = f"if({name} IS NULL, {value}, {new})"
+        if column in keep:
+            value = f"if(_stored IS NULL, {value}, {old})"
+        merged.append(f"{value} AS {column}")
+        comparable = "sort_array(map_entries({}))" if is_map else "{}"
+        unchanged.append(f"{comparable.format(old)} <=> {comparable.format(column)}")
+
+    packed = (_packed(batch, key, name) for name, batch in incoming.items())
     return (
-        incoming.join(_packed(stored, key, "_stored"), key, "left")
-        .select(*key, *map(merged, properties), before)
-        .where(~unchanged)
-        .select(*stored.columns, is_update.alias(IS_UPDATE))
+        reduce(lambda left, right: left.join(right, key, "full"), packed)
+        .join(_packed(stored, key, "_stored"), key, "left")
+        .selectExpr(*key, *merged, "_stored")
+        .where(f"NOT ({' AND '.join(unchanged)})")
+        .selectExpr(*stored.columns, f"_stored IS NOT NULL AS {IS_UPDATE}")
     )
 
 
-def _packed(rows: DataFrame, key: list[str], alias: str) -> DataFrame:
+def _packed(rows: DataFrame, key: list[str], name: str) -> DataFrame:
     """Rows as key and struct, so that after an outer join a null struct means "no row"."""
-    return rows.select(*key, F.struct(*rows.columns).alias(alias))
-
-
-def _overlay(old: Column, new: Column, field: StructField) -> Column:
-    if not isinstance(field.dataType, MapType):
-        return new
-    both = F.map_zip_with(old, new, lambda _, earlier, later: F.coalesce(later, earlier))
-    return F.coalesce(both, new, old)
+    return rows.selectExpr(*key, f"struct(*) AS {name}")
 
 
-def _comparable(value: Column, field: StructField) -> Column:
-    return F.sort_array(F.map_entries(value)) if isinstance(field.dataType, MapType) else value
+def _merged_maps(old: str, new: str) -> str:
+    both = f"map_zip_with({old}, {new}, (entry, earlier, later) -> coalesce(later, earlier))"
+    return f"coalesce({both}, {new}, {old})"

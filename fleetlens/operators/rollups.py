@@ -78,7 +78,7 @@ def group_problems(
 def group_health(
     metrics: DataFrame, members: DataFrame, limits: Mapping[str, float] = bands.MEAN_LIMITS
 ) -> DataFrame:
-    """Per group and kind: the level over all samples of its distinct ``members``, and its alerts."""
+    """Per group and kind: the level over all samples of its distinct ``members``, and alerts."""
     in_alert = bands.above_limit(F.col("tipo"), F.col("mean"), limits)
     return (
         level_stats(metrics, "hostid", "tipo")

@@ -15,14 +15,12 @@ from fleetlens.functions.clock import HOUR, floor_to, utc_day, utc_text
 from fleetlens.functions.kinds import KIND_KEYWORDS, Keywords, metric_kind
 from fleetlens.functions.numbers import is_finite
 from fleetlens.operators import inventory
+from fleetlens.operators.joins import narrowed
 from fleetlens.sources import Source
 from fleetlens.sources.schemas import NUMERIC_VALUE_TYPES
 
 FLOAT_PLACES = 4
 
-# At eight bytes an id, a list this long is safe to send to every executor.
-MAX_BROADCAST_IDS = 1_000_000
-
 
 def after(rows: DataFrame, clock: int) -> DataFrame:
     """The rows newer than ``clock``. Stored tables skip the folders of earlier days."""
@@ -34,13 +32,13 @@ def after(rows: DataFrame, clock: int) -> DataFrame:
 def float_readings(source: Source) -> DataFrame:
     """The finite rows of the float history."""
     finite = source.history_float.where(is_finite(F.col("value")))
-    return finite.select("itemid", "clock", "value", F.lit(False).alias("unsigned"))
+    return finite.selectExpr("itemid", "clock", "value", "false AS unsigned")
 
 
 def unsigned_readings(source: Source) -> DataFrame:
     """The non-null rows of the unsigned history, each as the nearest double."""
-    return source.history_uint.where(F.col("value").isNotNull()).select(
-        "itemid", "clock", F.col("value").cast("double"), F.lit(True).alias("unsigned")
+    return source.history_uint.where("value IS NOT NULL").selectExpr(
+        "itemid", "clock", "CAST(value AS DOUBLE) AS value", "true AS unsigned"
     )
 
 
@@ -55,9 +53,10 @@ def resolve(rows: DataFrame) -> DataFrame:
     The rule ignores order and repeats, so samples can be resolved again with later readings. Two
     plain maxima keep this a hash aggregate, which folds a flooding item before the shuffle.
     """
-    unsigned = F.max(F.when(F.col("unsigned"), F.col("value")))
+    unsigned = "max(if(unsigned, value, NULL))"
     return rows.groupBy("itemid", "clock").agg(
-        F.coalesce(unsigned, F.max("value")).alias("value"), unsigned.isNotNull().alias("unsigned")
+        F.expr(f"coalesce({unsigned}, max(value)) AS value"),
+        F.expr(f"{unsigned} IS NOT NULL AS unsigned"),
     )
 
 
@@ -68,7 +67,7 @@ def newest(rows: DataFrame, *within: Column | str) -> DataFrame:
 
 
 def as_sample_nodes(samples: DataFrame) -> DataFrame:
-    """Samples as the graph stores them: keyed by text, and floats cut to four decimals."""
+    """Samples as the graph stores them: with an ``id``, and with floats to four decimals."""
     unsigned, value = F.col("unsigned"), F.col("value")
     return samples.select(
         F.concat_ws("_", "itemid", "clock").alias("id"),
@@ -87,31 +86,25 @@ def classified_items(
     keywords: Keywords = KIND_KEYWORDS,
 ) -> DataFrame:
     """The enabled items whose name marks them as one of ``kinds``, with that kind as ``tipo``."""
-    items = inventory.enabled_items(source).select(
-        "itemid",
-        "hostid",
-        F.col("name").alias("item_name"),
-        "key_",
-        "units",
-        "value_type",
-        metric_kind("name", keywords).alias("tipo"),
+    items = (
+        inventory.enabled_items(source)
+        .withColumn("tipo", metric_kind("name", keywords))
+        .withColumnRenamed("name", "item_name")
+        .where(F.col("tipo").isin(*(kinds or keywords)))
     )
-    items = items.where(F.col("tipo").isin(*(kinds or keywords)))
-    return items.where(F.col("units") == "%") if percent_only else items
+    return items.where("units = '%'") if percent_only else items
 
 
 def on_monitored_hosts(source: Source, items: DataFrame) -> DataFrame:
     """The ``items`` of monitored hosts, each with its ``host`` text."""
-    return items.join(inventory.monitored_hosts(source).select("hostid", "host"), "hostid")
+    # Ids are unique anyway, but only grouping by them lets Catalyst bound the size of the join.
+    hosts = inventory.monitored_hosts(source).groupBy("hostid").agg(F.expr("max(host) AS host"))
+    return items.join(hosts, "hostid")
 
 
 def as_host_metrics(samples: DataFrame, items: DataFrame) -> DataFrame:
     """The samples of ``items``, each with its value as ``valor`` and its item's columns."""
-    return (
-        samples.withColumnRenamed("value", "valor")
-        .join(items, "itemid")
-        .withColumn("timestamp", utc_text("clock"))
-    )
+    return samples.withColumnRenamed("value", "valor").join(items, "itemid")
 
 
 def host_metrics(
@@ -127,20 +120,15 @@ def host_metrics(
     """
     items = classified_items(source, kinds, percent_only, keywords)
     hosted = on_monitored_hosts(source, items)
-    wanted = items.select("itemid")
     if host is not None:
         hosted = hosted.where(F.col("host") == host)
-        wanted = _broadcast_if_few(hosted.select("itemid"))
+        return as_host_metrics(resolve(narrowed(readings(source), hosted, "itemid")), hosted)
     # Catalyst moves this semi-join down to the scans exactly when it can broadcast the ids.
     # Beyond that size readings are resolved first, so no raw row is shuffled by its item alone.
-    samples = resolve(readings(source)).join(wanted, "itemid", "left_semi")
+    samples = resolve(readings(source)).join(items, "itemid", "left_semi")
     return as_host_metrics(samples, hosted)
 
 
-def _broadcast_if_few(ids: DataFrame) -> DataFrame:
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
-
-
 def hourly_trends(samples: DataFrame) -> DataFrame:
     """Count, least, mean and greatest value per item and hour; ``clock`` is the hour's start."""
     return samples.groupBy("itemid", floor_to("clock", HOUR).alias("clock")).agg(

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import HOUR, floor_to
+from fleetlens.operators import samples
+from fleetlens.operators.joins import narrowed
 from fleetlens.operators.reports import first_per_group
 from fleetlens.session import materialize
 from fleetlens.sources.schemas import TOP_SEVERITY
@@ -69,17 +71,16 @@ def storms(members: DataFrame, min_triggers: int) -> DataFrame:
     )
 
 
-def _metric_shifts(suspects: DataFrame, functions: DataFrame, trends: DataFrame) -> DataFrame:
+def _metric_shifts(suspects: DataFrame, functions: DataFrame, readings: DataFrame) -> DataFrame:
     """How far, in standard deviations, a trigger's items were off their level in an ``hour``."""
+    asked = suspects.select("triggerid", "hour").distinct().join(functions.distinct(), "triggerid")
+    trends = samples.hourly_trends(samples.resolve(narrowed(readings, asked, "itemid")))
     hourly = trends.select("itemid", F.col("clock").alias("hour"), "value_avg")
     all_hours = Window.partitionBy("itemid")
     offset = F.abs(F.col("value_avg") - F.avg("value_avg").over(all_hours))
     shifts = hourly.withColumn("shift", F.try_divide(offset, F.stddev("value_avg").over(all_hours)))
     return (
-        suspects.select("triggerid", "hour")
-        .distinct()
-        .join(functions.distinct(), "triggerid")
-        .join(shifts, ["itemid", "hour"])
+        asked.join(shifts, ["itemid", "hour"])
         .groupBy("triggerid", "hour")
         .agg(F.max("shift").alias("shift"))
     )
@@ -90,7 +91,7 @@ def root_causes(
     watches: DataFrame,
     problems: DataFrame,
     functions: DataFrame,
-    trends: DataFrame,
+    readings: DataFrame,
     min_triggers: int,
     limit: int,
 ) -> DataFrame:
@@ -99,8 +100,7 @@ def root_causes(
     A cause tends to fire first, to watch a metric that moved, to span several hosts, to be severe
     and to be still listed as a problem. ``score`` weighs those signs; it is not a probability.
     """
-    members = materialize(members)
-    suspects = members.join(storms(members, min_triggers), STORM).withColumn(
+    suspects = materialize(members.join(storms(members, min_triggers), STORM)).withColumn(
         "hour", floor_to("first_clock", HOUR)
     )
     spans = watches.groupBy("triggerid").agg(F.count("*").alias("hosts_watched"))
@@ -116,7 +116,7 @@ def root_causes(
     }
     score = sum(weight * signs[name] for name, weight in CAUSE_WEIGHTS.items())
     scored = (
-        suspects.join(_metric_shifts(suspects, functions, trends), ["triggerid", "hour"], "left")
+        suspects.join(_metric_shifts(suspects, functions, readings), ["triggerid", "hour"], "left")
         .join(spans, "triggerid")
         .join(listed, "triggerid", "left")
         .select(

@@ -5,18 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.functions.clock import DEFAULT_NOW, HOUR, MINUTE, WEEK
 from fleetlens.operators import events, incidents, inventory, rollups, samples, storms
 from fleetlens.plans.sync import CURSOR_OVERLAP
-from fleetlens.sources import Source, SourceLike, open_source
+from fleetlens.sources import SourceLike, open_source
 
 STORM_GAP = 5 * MINUTE
 STORM_TRIGGERS = 3
 
 
-def _watched_samples(source: Source) -> DataFrame:
-    """The samples of the items that any trigger uses."""
-    watched = source.functions.select("itemid").distinct()
-    return samples.resolve(samples.readings(source)).join(watched, "itemid", "left_semi")
-
-
 def host_status_board(spark: SparkSession, source: SourceLike, now: int = DEFAULT_NOW) -> DataFrame:
     """One line per monitored host: its triggers, its problems and the worst of them."""
     source = open_source(spark, source)
@@ -83,7 +77,7 @@ def alert_root_causes(
         watches,
         events.trigger_problems(source),
         source.functions,
-        samples.hourly_trends(_watched_samples(source)),
+        samples.readings(source),
         min_triggers,
         limit,
     )
@@ -93,7 +87,7 @@ def event_metric_context(spark: SparkSession, source: SourceLike, max_age: int =
     """For every problem event, what each item of its trigger last measured when it fired."""
     source = open_source(spark, source)
     firings = events.problem_events(source)
-    return incidents.metric_context(firings, source.functions, _watched_samples(source), max_age)
+    return incidents.metric_context(firings, source.functions, samples.readings(source), max_age)
 
 
 def recovered_problems(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -106,5 +100,5 @@ def recovered_problems(spark: SparkSession, source: SourceLike) -> DataFrame:
 def late_event_audit(
     spark: SparkSession, source: SourceLike, overlap: int = CURSOR_OVERLAP
 ) -> DataFrame:
-    """Events recorded so late that a cursor on time alone, with this ``overlap``, could miss them."""
+    """Events recorded so late that a time cursor with this ``overlap`` could miss them."""
     return incidents.late_events(events.trigger_events(open_source(spark, source)), overlap)

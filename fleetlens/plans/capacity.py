@@ -6,7 +6,7 @@ from fleetlens.functions import bands
 from fleetlens.functions.clock import DAY, DEFAULT_NOW
 from fleetlens.functions.kinds import CPU, DISK, MEMORY
 from fleetlens.operators import audit, inventory, rollups, samples, sketches, thresholds
-from fleetlens.plans.reports import MetricSource, open_metrics
+from fleetlens.plans.common import MetricSource, open_metrics
 from fleetlens.sources import SourceLike, open_source
 
 
@@ -84,7 +84,9 @@ def approx_daily_coverage(spark: SparkSession, source: SourceLike) -> DataFrame:
     return sketches.daily_coverage(samples.readings(source), source.items)
 
 
-def approx_flooding_items(spark: SparkSession, source: SourceLike, share: float = 0.01) -> DataFrame:
+def approx_flooding_items(
+    spark: SparkSession, source: SourceLike, share: float = 0.01
+) -> DataFrame:
     """The items that sent at least ``share`` of a day's raw history rows."""
     source = open_source(spark, source)
     history = (source.history_float, source.history_uint)

@@ -57,10 +57,10 @@ level AS (
     SELECT hostid, {rounded("avg(valor)")} AS cpu_media FROM metric
     WHERE tipo = 'cpu' AND units = '%' AND clock > {NOW} - 86400 GROUP BY hostid
 )
-SELECT chave, valor,
-       (row_number() OVER (PARTITION BY chave, valor ORDER BY cpu_media DESC, hostid))::INT AS place,
-       hostid, cpu_media
-FROM tag_edge JOIN level USING (hostid) QUALIFY place <= 3
+SELECT chave, valor, (row_number() OVER ranking)::INT AS place, hostid, cpu_media
+FROM tag_edge JOIN level USING (hostid)
+WINDOW ranking AS (PARTITION BY chave, valor ORDER BY cpu_media DESC, hostid)
+QUALIFY place <= 3
 """
 
 SILENT_ITEMS = f"""

@@ -15,7 +15,8 @@ def source_scan(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Check every table against its declared schema, and count each column's rows and nulls."""
     source = open_source(spark, source)
     source.validate()
-    return audit.union_all(audit.column_profile(name, source.table(name)) for name in SOURCE_COLUMNS)
+    profiles = (audit.column_profile(name, source.table(name)) for name in SOURCE_COLUMNS)
+    return audit.union_all(profiles)
 
 
 def host_status_counts(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -151,7 +152,7 @@ def latest_float_samples(
 def latest_uint_samples(
     spark: SparkSession, source: SourceLike, now: int = DEFAULT_NOW, limit: int | None = None
 ) -> DataFrame:
-    """Each item's newest unsigned sample of the last ten minutes; ``limit`` keeps the lowest ids."""
+    """Each item's newest unsigned sample of the last ten minutes, with the same ``limit``."""
     return _latest(samples.unsigned_readings(open_source(spark, source)), now, limit)
 
 

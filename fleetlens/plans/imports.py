@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import DEFAULT_NOW
 from fleetlens.operators import loads
-from fleetlens.plans.loads import merged
+from fleetlens.operators.joins import with_children
+from fleetlens.plans.common import merged
 from fleetlens.sources import Source, SourceLike, open_source
 from fleetlens.store import model
 from fleetlens.store.graph import Graph, Load
@@ -14,7 +15,8 @@ IMPORTED_NODES = (model.HOST, model.GROUP, model.INTERFACE)
 
 
 def _membership_load(source: Source) -> Load:
-    return loads.import_groups(source) + loads.import_hosts(source) + loads.import_memberships(source)
+    ends = loads.import_groups(source) + loads.import_hosts(source)
+    return ends + loads.import_memberships(source)
 
 
 def _imported(spark: SparkSession, source: SourceLike, store: str | None) -> Graph:
@@ -65,7 +67,7 @@ def import_memberships(
     members = graph.read(model.HOST_GROUP).join(
         graph.read(model.HOST).select("hostid", "host"), "hostid"
     )
-    return graph.read(model.GROUP).join(members, "groupid", "left")
+    return with_children(graph.read(model.GROUP), members, ["groupid"])
 
 
 def import_interfaces(
@@ -74,7 +76,7 @@ def import_interfaces(
     """Import real hosts and their interfaces, nulls included."""
     source = open_source(spark, source)
     graph = merged(spark, store, loads.import_hosts(source) + loads.import_interfaces(source))
-    return graph.with_edges(model.INTERFACE, model.HOST_INTERFACE)
+    return graph.with_edges(model.HOST_INTERFACE)
 
 
 def import_host_tag_map(
@@ -118,7 +120,7 @@ def import_over_synced_interfaces(
     source = open_source(spark, source)
     synced = loads.sync_hosts(source, now) + loads.sync_interfaces(source)
     imported = loads.import_hosts(source) + loads.import_interfaces(source)
-    return merged(spark, store, synced, imported).with_edges(model.INTERFACE, model.HOST_INTERFACE)
+    return merged(spark, store, synced, imported).with_edges(model.HOST_INTERFACE)
 
 
 def import_over_synced_memberships(

@@ -6,26 +6,15 @@ A stage also merges the nodes that its edges start from, so it can run on an emp
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import DAY, DEFAULT_NOW
 from fleetlens.operators import discovery, events, loads, samples
+from fleetlens.plans.common import BACKFILL_DAYS, merged
 from fleetlens.sources import Source, SourceLike, open_source
 from fleetlens.sources.schemas import ACTIVE, PROBLEM
 from fleetlens.store import model
 from fleetlens.store.graph import Edges, Graph, Load, Nodes
 
-BACKFILL_DAYS = 7
-
-
-def merged(spark: SparkSession, store: str | None, *steps: Load) -> Graph:
-    """The graph at ``store`` after merging and committing each load in turn."""
-    graph = Graph(spark, store)
-    for load in steps:
-        graph.merge(load)
-        graph.commit()
-    return graph
-
 
 def load_hosts(
     spark: SparkSession, source: SourceLike, store: str | None = None, now: int = DEFAULT_NOW
@@ -50,7 +39,7 @@ def load_groups(
     """Sync every host group and link its monitored members."""
     source = open_source(spark, source)
     graph = merged(spark, store, loads.sync_hosts(source, now) + loads.sync_groups(source))
-    return graph.with_edges(model.GROUP, model.HOST_GROUP)
+    return graph.with_edges(model.HOST_GROUP)
 
 
 def load_interfaces(
@@ -59,7 +48,7 @@ def load_interfaces(
     """Sync every interface and link it to its host where that is monitored."""
     source = open_source(spark, source)
     graph = merged(spark, store, loads.sync_hosts(source, now) + loads.sync_interfaces(source))
-    return graph.with_edges(model.INTERFACE, model.HOST_INTERFACE)
+    return graph.with_edges(model.HOST_INTERFACE)
 
 
 def load_templates(
@@ -68,7 +57,7 @@ def load_templates(
     """Sync the templates in use and link the monitored hosts that use them directly."""
     source = open_source(spark, source)
     graph = merged(spark, store, loads.sync_hosts(source, now) + loads.sync_templates(source))
-    return graph.with_edges(model.TEMPLATE, model.HOST_TEMPLATE)
+    return graph.with_edges(model.HOST_TEMPLATE)
 
 
 def load_items(
@@ -77,7 +66,7 @@ def load_items(
     """Sync the enabled items and link each to its host where that is monitored."""
     source = open_source(spark, source)
     graph = merged(spark, store, loads.sync_hosts(source, now) + loads.sync_items(source))
-    items = graph.with_edges(model.ITEM, model.HOST_ITEM)
+    items = graph.with_edges(model.HOST_ITEM)
     return items.select("itemid", "name", "key_", "value_type", "units", "hostid")
 
 
@@ -96,7 +85,7 @@ def merge_item_snapshots(
         source = open_source(spark, snapshot)
         graph.merge(loads.sync_hosts(source, now) + loads.sync_items(source, number))
         graph.commit(snapshot=number)
-    items = graph.with_edges(model.ITEM, model.HOST_ITEM)
+    items = graph.with_edges(model.HOST_ITEM)
     return items.select("itemid", "name", "units", "last_snapshot", "hostid")
 
 
@@ -109,7 +98,7 @@ def discovered_item_enrichment(
     load = [*loads.import_hosts(source), Nodes(model.ITEM, items), Edges(model.HOST_ITEM, items)]
     return (
         merged(spark, store, load)
-        .with_edges(model.ITEM, model.HOST_ITEM)
+        .with_edges(model.HOST_ITEM)
         .join(items, "itemid", "left_semi")
         .select("itemid", "name", "key_", "prototypeid", "ruleid", "hostid")
     )
@@ -121,7 +110,7 @@ def load_triggers(
     """Sync the enabled triggers and link each to every monitored host that it watches."""
     source = open_source(spark, source)
     graph = merged(spark, store, loads.sync_hosts(source, now) + loads.sync_triggers(source))
-    return graph.with_edges(model.TRIGGER, model.HOST_TRIGGER)
+    return graph.with_edges(model.HOST_TRIGGER)
 
 
 def _backfill(source: Source, now: int, days: int) -> Load:
@@ -130,7 +119,7 @@ def _backfill(source: Source, now: int, days: int) -> Load:
 
 def _stored_events(source: Source, store: str | None, load: Load) -> DataFrame:
     graph = merged(source.spark, store, loads.trigger_nodes(source) + load)
-    return graph.with_edges(model.EVENT, model.TRIGGER_EVENT).drop("objectid", "first_cycle")
+    return graph.with_edges(model.TRIGGER_EVENT).drop("objectid", "first_cycle")
 
 
 def load_events(
@@ -142,7 +131,8 @@ def load_events(
 ) -> DataFrame:
     """Load the recent trigger events and link them to their triggers."""
     source = open_source(spark, source)
-    return _stored_events(source, store, _backfill(source, now, backfill_days)).drop("name", "ativo")
+    load = _backfill(source, now, backfill_days)
+    return _stored_events(source, store, load).drop("name", "ativo")
 
 
 def load_problems(spark: SparkSession, source: SourceLike, store: str | None = None) -> DataFrame:
@@ -170,13 +160,14 @@ def load_latest_samples(
     """Store each item's newest float and unsigned sample of the last ten minutes."""
     source = open_source(spark, source)
     graph = merged(spark, store, loads.item_nodes(source) + loads.sync_samples(source, now))
-    return graph.with_linked(model.ITEM_SAMPLE).drop("first_cycle")
+    stored = graph.with_linked(model.ITEM_SAMPLE)
+    return stored.select("id", "itemid", "clock", "value", "tipo", "timestamp", "linked")
 
 
 def latest_item_values(
     spark: SparkSession, source: SourceLike, store: str | None = None, now: int = DEFAULT_NOW
 ) -> DataFrame:
-    """Store the newest samples, then follow the edges from the items to give them name and units."""
+    """Store the newest samples, and give each the name and units of the item linked to it."""
     source = open_source(spark, source)
     graph = merged(spark, store, loads.item_nodes(source) + loads.sync_samples(source, now))
     return graph.traverse(model.ITEM_SAMPLE).select(

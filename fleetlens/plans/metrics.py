@@ -1,5 +1,6 @@
 """Jobs that fill, roll up and trim the metric store."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -7,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import DAY, DEFAULT_NOW, HOUR
-from fleetlens.operators import loads, samples
+from fleetlens.operators import loads, reports, samples
 from fleetlens.session import in_parallel
 from fleetlens.sources import Source, SourceLike, open_source
 from fleetlens.store import model
 from fleetlens.store.graph import Graph
 from fleetlens.store.metrics import expire_samples, merge_metrics, read_metrics
 
+logger = logging.getLogger(__name__)
+
 RETENTION_DAYS = 30
 
 
@@ -29,13 +32,13 @@ def collect(
         metrics = samples.after(metrics, since)
     if until is not None:
         metrics = metrics.where(F.col("clock") <= until)
-    add_owners = partial(graph.merge, loads.metric_owners(source, now))
-    in_parallel(graph.spark, [add_owners, partial(merge_metrics, graph, metrics)])
+    spans_many_days = since is None or (until or now) - since > 2 * DAY
+    add_metrics = partial(merge_metrics, graph, metrics, regroup=spans_many_days)
+    in_parallel(graph.spark, [add_metrics, lambda: graph.merge(loads.metric_owners(source, now))])
     graph.commit()
 
 
-def samples_per_kind(metrics: DataFrame) -> DataFrame:
-    """How many samples of each kind there are."""
+def _samples_per_kind(metrics: DataFrame) -> DataFrame:
     return metrics.groupBy("tipo").agg(F.count("*").alias("samples"))
 
 
@@ -46,11 +49,19 @@ def collect_host_metrics(
     now: int = DEFAULT_NOW,
     days: int = 1,
 ) -> DataFrame:
-    """Collect the last ``days`` of samples into the metric store, and return them as stored."""
+    """Collect the last ``days`` of samples into the metric store, and return them as stored.
+
+    The log gets their number per kind and a preview of three.
+    """
     graph = Graph(spark, store)
     since = now - days * DAY
     collect(graph, open_source(spark, source), now, since)
-    return samples.after(read_metrics(graph), since).drop("unsigned", "day")
+    stored = samples.after(read_metrics(graph), since).drop("unsigned", "day")
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("samples per kind: %s", dict(_samples_per_kind(stored).collect()))
+        for row in reports.preview(stored).collect():
+            logger.info("stored: %s", row.asDict())
+    return stored
 
 
 def load_host_metrics(
@@ -59,7 +70,7 @@ def load_host_metrics(
     """Load all history into the metric store, and count its samples per kind."""
     graph = Graph(spark, store)
     collect(graph, open_source(spark, source), now)
-    return samples_per_kind(read_metrics(graph))
+    return _samples_per_kind(read_metrics(graph))
 
 
 def merge_host_metric_runs(
@@ -102,6 +113,13 @@ def apply_retention(graph: Graph, now: int, days: int = RETENTION_DAYS) -> DataF
     )
 
 
+def trim_store(
+    spark: SparkSession, store: str, now: int = DEFAULT_NOW, days: int = RETENTION_DAYS
+) -> DataFrame:
+    """Remove stored samples older than ``days``, with their edges, and report what went."""
+    return apply_retention(Graph.existing(spark, store), now, days)
+
+
 def metric_retention(
     spark: SparkSession,
     source: SourceLike,
@@ -115,18 +133,24 @@ def metric_retention(
     return apply_retention(graph, now, days)
 
 
-def hourly_trends(
-    spark: SparkSession, source: SourceLike, store: str | None = None, since: int | None = None
-) -> DataFrame:
-    """Roll history up into hourly trend nodes linked to their items, from the hour of ``since``."""
-    graph, source = Graph(spark, store), open_source(spark, source)
+def roll_up(graph: Graph, source: Source, since: int | None = None) -> None:
+    """Merge a trend node per item and hour, from the hour of ``since`` on, and commit."""
 
     def in_period(rows: DataFrame) -> DataFrame:
         return rows if since is None else samples.after(rows, since - since % HOUR - 1)
 
     trends = samples.hourly_trends(samples.resolve(in_period(samples.readings(source))))
     add_items = partial(graph.merge, loads.item_nodes(source))
-    in_parallel(spark, [add_items, partial(graph.upsert, model.TREND, trends)])
-    graph.upsert(model.ITEM_TREND, graph.having(in_period(graph.scan(model.TREND)), model.ITEM))
+    in_parallel(graph.spark, [add_items, partial(graph.upsert, model.TREND, trends)])
+    linked = graph.having(in_period(graph.scan(model.TREND)), model.ITEM)
+    graph.upsert(model.ITEM_TREND, linked, regroup=False)
     graph.commit()
+
+
+def hourly_trends(
+    spark: SparkSession, source: SourceLike, store: str | None = None, since: int | None = None
+) -> DataFrame:
+    """Roll history up into hourly trend nodes and link them to their items."""
+    graph = Graph(spark, store)
+    roll_up(graph, open_source(spark, source), since)
     return graph.with_linked(model.ITEM_TREND)

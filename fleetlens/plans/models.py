@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.clock import DAY, DEFAULT_NOW, HOUR, WEEK
 from fleetlens.functions.kinds import CPU, DISK
 from fleetlens.operators import events, forecasts, inventory, learning
-from fleetlens.plans.reports import MetricSource, open_metrics
+from fleetlens.plans.common import MetricSource, open_metrics
 from fleetlens.sources import SourceLike, open_source
 from fleetlens.sources.schemas import PROBLEM
 

@@ -5,47 +5,21 @@ which is much cheaper when several reports are wanted. ``lookback`` is in second
 narrows a report to the hosts of that name.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.functions import bands
 from fleetlens.functions.clock import DAY, DEFAULT_NOW, HOUR
 from fleetlens.functions.kinds import CPU, DISK, MEMORY
-from fleetlens.operators import audit, reports, samples
+from fleetlens.operators import audit, reports
+from fleetlens.plans.common import MetricSource, open_metrics
 from fleetlens.plans.metrics import collect
 from fleetlens.session import in_parallel
 from fleetlens.sources import SourceLike, open_source
 from fleetlens.store.graph import Graph
-from fleetlens.store.metrics import read_metrics
 from fleetlens.store.tables import Table
 
-MetricSource = SourceLike | Graph
-
-
-def open_metrics(
-    spark: SparkSession,
-    source: MetricSource,
-    kinds: Sequence[str] | None = None,
-    since: int | None = None,
-    host: str | None = None,
-    percent_only: bool = False,
-) -> DataFrame:
-    """The host metrics that a report needs, read from a store or worked out from raw tables."""
-    if isinstance(source, Graph):
-        metrics = read_metrics(source)
-        if kinds:
-            metrics = reports.of_kind(metrics, *kinds)
-        if host is not None:
-            metrics = metrics.where(F.col("host") == host)
-        if percent_only:
-            metrics = metrics.where(F.col("units") == "%")
-    else:
-        metrics = samples.host_metrics(open_source(spark, source), kinds, percent_only, host)
-    return metrics if since is None else samples.after(metrics, since)
-
 
 def fleet_health(
     spark: SparkSession, source: MetricSource, now: int = DEFAULT_NOW, lookback: int = DAY
@@ -187,34 +161,35 @@ def metric_preview(spark: SparkSession, source: MetricSource, limit: int = 3) ->
     return reports.preview(open_metrics(spark, source), limit)
 
 
+STANDARD_REPORTS = {
+    "fleet_health": fleet_health,
+    "cpu_by_host": cpu_by_host,
+    "cpu_peaks": lambda spark, source, now: cpu_peaks(spark, source),
+    "disk_usage": disk_usage,
+    "cpu_trend": cpu_trend,
+    "host_comparison": host_comparison,
+    "cpu_timeline": cpu_timeline,
+    "sustained_cpu": sustained_cpu,
+    "executive_summary": executive_summary,
+    "cpu_load_distribution": cpu_load_distribution,
+}
+
+
 def write_daily_reports(graph: Graph, now: int) -> DataFrame:
     """Write the ten standard reports from the metric store, each to its own folder in ``graph``.
 
     One commit replaces them all, so readers never see reports of two runs side by side.
     """
-    as_of_now = (
-        fleet_health,
-        cpu_by_host,
-        disk_usage,
-        cpu_trend,
-        host_comparison,
-        cpu_timeline,
-        sustained_cpu,
-        executive_summary,
-        cpu_load_distribution,
-    )
-    standard = {report.__name__: partial(report, now=now) for report in as_of_now}
-    standard["cpu_peaks"] = cpu_peaks
 
     def write(name: str) -> DataFrame:
-        rows = standard[name](graph.spark, graph)
+        rows = STANDARD_REPORTS[name](graph.spark, graph, now)
         table = Table(name, dict(rows.dtypes))
         graph.overwrite(table, rows)
         return graph.read(table)
 
-    written = in_parallel(graph.spark, [partial(write, name) for name in standard])
+    written = in_parallel(graph.spark, [partial(write, name) for name in STANDARD_REPORTS])
     graph.commit(reports_as_of=now)
-    return audit.row_counts(dict(zip(standard, written)), "report", "row_count")
+    return audit.row_counts(dict(zip(STANDARD_REPORTS, written)), "report", "row_count")
 
 
 def daily_report_run(

@@ -69,7 +69,7 @@ metric AS (SELECT i.*, clock, value AS valor FROM resolved JOIN metric_item i US
 
 
 def rounded(expression: str, places: int = 2) -> str:
-    """SQL that rounds as on paper: in decimal, with halves away from zero."""
+    """SQL for rounding as on paper: in decimal, with halves away from zero."""
     return f"round(({expression})::VARCHAR::DECIMAL(38, 9), {places})::VARCHAR::DOUBLE"
 
 

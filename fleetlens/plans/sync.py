@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import DAY, DEFAULT_NOW, MINUTE
 from fleetlens.operators import events, loads
-from fleetlens.plans.loads import BACKFILL_DAYS
-from fleetlens.sources import Source, SourceLike, open_source
+from fleetlens.plans.common import BACKFILL_DAYS
+from fleetlens.sources import FrameSource, Source, SourceLike, open_source
 from fleetlens.store import model
 from fleetlens.store.graph import Graph
 
@@ -146,3 +146,18 @@ def sync_cycle(
     run_cycle(graph, open_source(spark, source), now, backfill_days, with_samples, with_templates)
     templates = (model.TEMPLATE, model.HOST_TEMPLATE) if with_templates else ()
     return graph.counts(SYNCED_TABLES + templates)
+
+
+def sync_loop(
+    spark: SparkSession,
+    source: SourceLike,
+    store: str,
+    interval: int = INTERVAL,
+    backfill_days: int = BACKFILL_DAYS,
+    last_cycle: int | None = None,
+) -> DataFrame:
+    """Keep the graph current until stopped, or until ``last_cycle``. A restart resumes."""
+    graph, source = Graph(spark, store), open_source(spark, source)
+    # A fresh wrapper opens every table anew, so each cycle sees the files added since the last.
+    keep_in_sync(graph, lambda _: FrameSource(spark, source), interval, backfill_days, last_cycle)
+    return graph.counts(SYNCED_TABLES)

@@ -27,7 +27,7 @@ def linked_host_clusters(spark: SparkSession, source: SourceLike) -> DataFrame:
 def problem_blast_radius(
     spark: SparkSession, source: SourceLike, severity: int = TOP_SEVERITY
 ) -> DataFrame:
-    """The hosts that a problem of ``severity`` could touch over shared triggers, and how far off."""
+    """The hosts that a problem of ``severity`` could touch over shared triggers, by distance."""
     source = open_source(spark, source)
     watches = inventory.watches(source)
     problems = events.trigger_problems(source).where(F.col("severity") == severity)

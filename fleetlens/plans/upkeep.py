@@ -1,19 +1,25 @@
 """Jobs around the store: landing the source, setting up, auditing and exporting."""
 
+import pkgutil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import DEFAULT_NOW
 from fleetlens.operators import audit, loads, samples
-from fleetlens.plans.loads import merged
+from fleetlens.operators.joins import with_children
+from fleetlens.plans import metrics, sync
+from fleetlens.plans.common import merged
 from fleetlens.session import work_folder
-from fleetlens.sinks import csv_files
+from fleetlens.sinks import csv_files, graph_database
 from fleetlens.sources import LandedSource, SourceLike, open_source
 from fleetlens.sources.schemas import SOURCE_COLUMNS
 from fleetlens.store import model
 from fleetlens.store.graph import Graph
 from fleetlens.store.tables import Store
 
+ALL_TABLES = (*model.NODE_TYPES, *model.EDGE_TYPES)
+
 
 def land_source_snapshot(
     spark: SparkSession, source: SourceLike, output: str | None = None
@@ -44,12 +50,44 @@ def setup_store_and_audit_keys(
     return loads.keys_offered_twice(open_source(spark, source))
 
 
+def build_graph(
+    spark: SparkSession, source: SourceLike, store: str | None = None, now: int = DEFAULT_NOW
+) -> DataFrame:
+    """Fill every node and edge table in one go, with all history, and count their rows."""
+    graph, source = Graph(spark, store), open_source(spark, source)
+    sync.run_cycle(graph, source, now, with_samples=True, with_templates=True)
+    metrics.collect(graph, source, now)
+    metrics.roll_up(graph, source)
+    return graph.counts(ALL_TABLES)
+
+
+def store_counts(spark: SparkSession, store: str) -> DataFrame:
+    """How many nodes of each label and edges of each type a store holds."""
+    return Graph.existing(spark, store).counts(ALL_TABLES)
+
+
+def store_key_violations(spark: SparkSession, store: str) -> DataFrame:
+    """The keys that a stored node table holds more than once."""
+    return Graph.existing(spark, store).key_violations()
+
+
+def store_dangling_edges(spark: SparkSession, store: str) -> DataFrame:
+    """How many stored edges of each type lack one of their ends."""
+    return Graph.existing(spark, store).dangling_edges()
+
+
+def store_unused_folders(spark: SparkSession, store: str) -> DataFrame:
+    """The superseded and expired folders of a store, which can be cleared while no job runs."""
+    folders = Store.existing(spark, store).unused_folders()
+    return spark.createDataFrame([(folder,) for folder in folders], "folder string")
+
+
 def metric_key_violations(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The keys of host, item and clock under which several readings compete for one metric."""
     source = open_source(spark, source)
     items = samples.on_monitored_hosts(source, samples.classified_items(source))
-    offered = samples.as_host_metrics(samples.readings(source), items)
-    return audit.repeated_keys(model.HOST_METRIC.name, offered, model.HOST_METRIC.key)
+    repeats = audit.repeats(samples.readings(source), ["itemid", "clock"]).join(items, "itemid")
+    return audit.as_violations(model.HOST_METRIC.name, repeats, model.HOST_METRIC.key)
 
 
 def export_graph_files(
@@ -63,4 +101,21 @@ def export_graph_files(
     hosts = csv_files.read_nodes(spark, output, model.HOST).withColumnRenamed("node_id", "start_id")
     tags = csv_files.read_nodes(spark, output, model.TAG).withColumnRenamed("node_id", "end_id")
     edges = csv_files.read_edges(spark, output, model.HOST_TAG).join(tags, "end_id")
-    return hosts.join(edges, "start_id", "left").select("hostid", "host", "name", "chave", "valor")
+    tagged = with_children(hosts, edges, ["start_id"])
+    return tagged.select("hostid", "host", "name", "chave", "valor")
+
+
+def export_store(spark: SparkSession, store: str, output: str) -> DataFrame:
+    """Export all nodes and edges of a store as bulk-loader CSV, and count them."""
+    graph = Graph.existing(spark, store)
+    csv_files.export_csv(graph, output)
+    return graph.counts(ALL_TABLES)
+
+
+def publish_store(
+    spark: SparkSession, store: str, connect: str, batch_size: int = 5000, writers: int = 4
+) -> DataFrame:
+    """Merge a store into a graph database, over sessions opened by ``module:function``."""
+    graph = Graph.existing(spark, store)
+    sent = graph_database.publish(graph, pkgutil.resolve_name(connect), batch_size, writers)
+    return spark.createDataFrame(list(sent.items()), "element string, total bigint")

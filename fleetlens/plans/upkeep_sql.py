@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of ``upkeep``."""
 
+from fleetlens.plans import loads_sql, metrics_sql, sync_sql
 from fleetlens.plans.shared_sql import VIEWS
 from fleetlens.sources.schemas import SOURCE_COLUMNS
 
@@ -30,6 +31,18 @@ offered(label, node_key) AS (
 SELECT label, node_key, count(*) AS copies FROM offered GROUP BY ALL HAVING copies > 1
 """
 
+BUILD_GRAPH = f"""
+WITH template_rows AS ({loads_sql.LOAD_TEMPLATES}),
+trend_rows AS ({metrics_sql.HOURLY_TRENDS}),
+metric_rows AS (WITH {VIEWS} FROM metric)
+SELECT * FROM ({sync_sql.SYNC_CYCLE})
+UNION ALL SELECT 'Template', count(DISTINCT templateid) FROM template_rows
+UNION ALL SELECT 'USA', count(hostid) FROM template_rows
+UNION ALL SELECT 'Tendencia', count(*) FROM trend_rows
+UNION ALL SELECT 'TEM_TREND', count(*) FILTER (linked) FROM trend_rows
+UNION ALL SELECT unnest(['MetricaHost', 'TEVE_METRICA', 'REGISTROU']), count(*) FROM metric_rows
+"""
+
 METRIC_KEY_VIOLATIONS = f"""
 WITH {VIEWS}
 SELECT 'MetricaHost' AS label, concat_ws('_', hostid, itemid, clock) AS node_key, count(*) AS copies

@@ -70,7 +70,7 @@ def read_edges(spark: SparkSession, folder: str, edge: EdgeType) -> DataFrame:
 
 
 def _node_id(node: NodeType) -> Column:
-    """One text per key. Keys of several texts are hashed, since any separator could occur in them."""
+    """One text per key. Keys of several texts are hashed, as they could hold any separator."""
     if sum(node.columns[column] == "string" for column in node.key) > 1:
         return F.sha2(F.to_json(F.struct(*node.key)), 256)
     return F.concat_ws("_", *node.key)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.session import in_parallel
 from fleetlens.store.graph import Graph
-from fleetlens.store.model import EDGE_TYPES, NODE_TYPES, EdgeType, NodeType
+from fleetlens.store.model import EDGE_TYPES, NODE_TYPES, SAMPLE, EdgeType, NodeType
 
 Connect = Callable[[], AbstractContextManager]
 
@@ -25,21 +25,30 @@ Connect = Callable[[], AbstractContextManager]
 ATTEMPTS = 4
 
 
+def _key(node: NodeType) -> dict[str, str]:
+    """The properties that identify a node in the database, and how to get them from a row."""
+    if node is SAMPLE:
+        # Item and clock alone would also match a host metric, which has the same label.
+        return {"id": "toString(row.fields.itemid) + '_' + toString(row.fields.clock)"}
+    return {column: f"row.fields.{column}" for column in node.key}
+
+
 def _pattern(variable: str, node: NodeType) -> str:
-    key = ", ".join(f"{column}: row.fields.{column}" for column in node.key)
+    key = ", ".join(f"{name}: {value}" for name, value in _key(node).items())
     return f"({variable}:{node.label} {{{key}}})"
 
 
 def constraint_statement(node: NodeType) -> str:
     """Make the node's key unique, which also gives merges an index to find it by."""
-    key = ", ".join(f"n.{column}" for column in node.key)
+    key = ", ".join(f"n.{name}" for name in _key(node))
     return f"CREATE CONSTRAINT IF NOT EXISTS FOR (n:{node.label}) REQUIRE ({key}) IS UNIQUE"
 
 
 def merge_statement(table: NodeType | EdgeType) -> str:
     """Merge a list of ``$rows`` of the table."""
     if isinstance(table, NodeType):
-        return f"UNWIND $rows AS row MERGE {_pattern('n', table)} SET n += row.fields, n += row.tags"
+        node = _pattern("n", table)
+        return f"UNWIND $rows AS row MERGE {node} SET n += row.fields, n += row.tags"
     ends = f"MATCH {_pattern('a', table.source)} MATCH {_pattern('b', table.target)}"
     return f"UNWIND $rows AS row {ends} MERGE (a)-[:{table.name}]->(b)"
 

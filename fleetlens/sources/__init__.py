@@ -2,13 +2,14 @@
 
 from pyspark.sql import SparkSession
 
-from fleetlens.sources.base import FrameSource, SchemaError, Source
+from fleetlens.sources.base import CheckedSource, FrameSource, SchemaError, Source
 from fleetlens.sources.database import DatabaseSource
 from fleetlens.sources.landed import LandedSource
 from fleetlens.sources.parquet import ParquetSource
 from fleetlens.store.tables import Store
 
 __all__ = [
+    "CheckedSource",
     "DatabaseSource",
     "FrameSource",
     "LandedSource",

@@ -61,8 +61,23 @@ class Source(ABC):
         ]
 
 
+class CheckedSource(Source):
+    """Validates each table of ``base`` when it is first read, so no column is silently null."""
+
+    def __init__(self, base: Source):
+        super().__init__(base.spark)
+        self._base = base
+
+    def table(self, name: str) -> DataFrame:
+        self._base.validate([name])
+        return self._base.table(name)
+
+    def found_columns(self, name: str) -> Columns:
+        return self._base.found_columns(name)
+
+
 class FrameSource(Source):
-    """Tables given as DataFrames, such as catalog tables or streams; the rest come from ``base``."""
+    """Tables given as DataFrames, such as catalog tables or streams; ``base`` has the rest."""
 
     def __init__(self, spark: SparkSession, base: Source | None = None, **tables: DataFrame):
         super().__init__(spark)

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators import audit
+from fleetlens.operators.joins import with_children
 from fleetlens.session import in_parallel
 from fleetlens.store.model import EDGE_TYPES, NODE_TYPES, EdgeType, NodeType
-from fleetlens.store.tables import Store, Table
+from fleetlens.store.tables import Store, Table, Written
 
 
 @dataclass(frozen=True)
@@ -59,14 +60,24 @@ class Graph(Store):
         """The ``rows`` that hold the key of a stored ``node``."""
         return rows.join(self.read_near(node, rows), list(node.key), "left_semi")
 
-    def with_edges(self, node: NodeType, edge: EdgeType) -> DataFrame:
-        """Each node once per edge, with the other end's key, or once with null if it has none."""
-        return self.read(node).join(self.read(edge), list(node.key), "left")
+    def link_written(self, edge: EdgeType, written: Written) -> None:
+        """Bring edges in step with a write of their targets, whose rows hold the source key."""
+        if written.folders and self.folders(edge.source):
+            linked = self.having(self.scan(edge.target, written.folders), edge.source)
+            self.write(edge, linked, written.replaced, regroup=False)
+
+    def with_edges(self, edge: EdgeType) -> DataFrame:
+        """Each target once per edge, with its source's key, or once with null if it has no edge."""
+        targets, edges, key = self.read(edge.target), self.read(edge), list(edge.target.key)
+        if edge.shared:
+            return with_children(targets, edges, key)
+        return targets.join(edges, key, "left")
 
     def with_linked(self, edge: EdgeType) -> DataFrame:
-        """The targets of an edge type that gives each at most one edge, and if they are ``linked``."""
+        """The targets of an edge type that is not shared, and whether each is ``linked``."""
         key = list(edge.target.key)
-        linked = self.read(edge).select(*key, F.lit(True).alias("linked"))
+        # Sorted keys compress so well that Spark would take millions of them for a small table.
+        linked = self.read(edge).selectExpr(*key, "true AS linked").hint("merge")
         return self.read(edge.target).join(linked, key, "left").fillna({"linked": False})
 
     def traverse(
@@ -77,7 +88,8 @@ class Graph(Store):
     ) -> DataFrame:
         """One hop: structs ``source`` and ``target`` for each edge whose ends have these values."""
         hops = self.read(edge)
-        for role, node, wanted in (("source", edge.source, source), ("target", edge.target, target)):
+        sides = {"source": (edge.source, source), "target": (edge.target, target)}
+        for role, (node, wanted) in sides.items():
             nodes = self.read(node)
             for column, value in (wanted or {}).items():
                 nodes = nodes.where(F.col(column) == value)

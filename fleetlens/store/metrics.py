@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import day_text
+from fleetlens.functions.clock import day_text, utc_text
 from fleetlens.session import in_parallel
 from fleetlens.store import model
 from fleetlens.store.tables import Store, Table
@@ -18,16 +18,17 @@ def read_metrics(store: Store) -> DataFrame:
     return store.scan(model.HOST_METRIC)
 
 
-def merge_metrics(store: Store, metrics: DataFrame) -> None:
+def merge_metrics(store: Store, metrics: DataFrame, regroup: bool = True) -> None:
     """Upsert host metrics, each with an edge from its host and one from its item.
 
     An edge is a projection of its metric's key, so the edge tables repeat exactly the write that
     the metric table got, without a join or a shuffle.
     """
-    written = store.upsert(model.HOST_METRIC, metrics)
+    stamped = metrics.withColumn("timestamp", utc_text("clock"))
+    written = store.upsert(model.HOST_METRIC, stamped, regroup=regroup)
     if written.folders:
         rows = store.scan(model.HOST_METRIC, written.folders)
-        mirror = partial(store.write, rows=rows, replacing=written.replaced, arrange=False)
+        mirror = partial(store.write, rows=rows, replacing=written.replaced, regroup=False)
         in_parallel(store.spark, [partial(mirror, edge) for edge in METRIC_EDGES])
 
 
@@ -42,9 +43,8 @@ def expire_samples(store: Store, before: int) -> None:
         # Dates sort as text, except those past the year 9999, which start with a plus sign.
         days = [day for day in store.folders(table) if day <= boundary and day[0] != "+"]
         if days:
-            clock = F.col("clock") if "clock" in table.columns else model.sample_clock()
-            kept = store.read(table, [boundary]).where(clock >= before)
-            store.write(table, kept, replacing=days, arrange=False)
+            kept = store.read(table, [boundary]).where(F.col("clock") >= before)
+            store.write(table, kept, replacing=days, regroup=False)
 
     tables = (model.HOST_METRIC, *METRIC_EDGES, model.SAMPLE, model.ITEM_SAMPLE)
     in_parallel(store.spark, [partial(expire, table) for table in tables])

@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fleetlens.columns import Columns
@@ -19,10 +18,14 @@ class NodeType(Table):
 
 @dataclass(frozen=True, eq=False)
 class EdgeType(Table):
-    """A table of edges. A row is the keys of its two ends, and never repeats."""
+    """A table of edges. A row is the keys of its two ends, and never repeats.
+
+    ``shared`` says that any number of sources may link to the same target.
+    """
 
     source: NodeType = field(kw_only=True)
     target: NodeType = field(kw_only=True)
+    shared: bool = field(kw_only=True)
 
 
 def by_day(clock: str) -> Partitioning:
@@ -30,13 +33,6 @@ def by_day(clock: str) -> Partitioning:
     return Partitioning("day", "date", lambda: utc_day(clock))
 
 
-def sample_clock() -> Column:
-    """The clock of a sample, which its ``id`` ends in."""
-    return F.substring_index("id", "_", -1).cast("bigint")
-
-
-BY_SAMPLE_DAY = Partitioning("day", "date", lambda: utc_day(sample_clock()))
-
 # A problem can move its event to another day, so events are split by id. Ids rise as events are
 # recorded, which puts new ones into few blocks; the modulus bounds the blocks for any ids.
 BY_EVENT_BLOCK = Partitioning(
@@ -48,11 +44,10 @@ def _node(name: str, key: Columns, properties: Columns, label: str = "", **layou
     return NodeType(name, {**key, **properties}, tuple(key), label=label or name, **layout)
 
 
-def _edge(name: str, source: NodeType, target: NodeType) -> EdgeType:
+def _edge(name: str, source: NodeType, target: NodeType, shared: bool = False) -> EdgeType:
     columns = {column: end.columns[column] for end in (source, target) for column in end.key}
-    return EdgeType(
-        name, columns, tuple(columns), target.partitioning, source=source, target=target
-    )
+    ends = dict(source=source, target=target, shared=shared)
+    return EdgeType(name, columns, tuple(columns), target.partitioning, **ends)
 
 
 HOST = _node(
@@ -110,18 +105,12 @@ EVENT = _node(
     partitioning=BY_EVENT_BLOCK,
     order=("eventid",),
 )
+# A sample's `id` is `<itemid>_<clock>`. It is merged by those two numbers, which compare faster.
 SAMPLE = _node(
     "Metrica",
-    dict(id="string"),
-    dict(
-        itemid="bigint",
-        clock="bigint",
-        value="double",
-        tipo="string",
-        timestamp="string",
-        first_cycle="int",
-    ),
-    partitioning=BY_SAMPLE_DAY,
+    dict(itemid="bigint", clock="bigint"),
+    dict(id="string", value="double", tipo="string", timestamp="string", first_cycle="int"),
+    partitioning=by_day("clock"),
 )
 HOST_METRIC = _node(
     "MetricaHost",
@@ -137,7 +126,7 @@ HOST_METRIC = _node(
     ),
     label="Metrica",
     partitioning=by_day("clock"),
-    order=("tipo", "host", "itemid", "clock"),
+    order=("tipo", "hostid", "itemid", "clock"),
 )
 TREND = _node(
     "Tendencia",
@@ -147,12 +136,12 @@ TREND = _node(
     order=("itemid", "clock"),
 )
 
-HOST_TAG = _edge("TEM_TAG", HOST, TAG)
-HOST_GROUP = _edge("PERTENCE_A", HOST, GROUP)
+HOST_TAG = _edge("TEM_TAG", HOST, TAG, shared=True)
+HOST_GROUP = _edge("PERTENCE_A", HOST, GROUP, shared=True)
 HOST_INTERFACE = _edge("TEM", HOST, INTERFACE)
-HOST_TEMPLATE = _edge("USA", HOST, TEMPLATE)
+HOST_TEMPLATE = _edge("USA", HOST, TEMPLATE, shared=True)
 HOST_ITEM = _edge("TEM_ITEM", HOST, ITEM)
-HOST_TRIGGER = _edge("TEM_TRIGGER", HOST, TRIGGER)
+HOST_TRIGGER = _edge("TEM_TRIGGER", HOST, TRIGGER, shared=True)
 TRIGGER_EVENT = _edge("GEROU", TRIGGER, EVENT)
 ITEM_SAMPLE = _edge("TEM_VALOR", ITEM, SAMPLE)
 HOST_MEASURED = _edge("TEVE_METRICA", HOST, HOST_METRIC)

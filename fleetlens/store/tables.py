@@ -10,7 +10,7 @@ from collections.abc import Callable, Collection, Iterable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
-from typing import Any
+from typing import Any, Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,7 +63,7 @@ class Table:
 
 @dataclass(frozen=True)
 class Written:
-    """What one write did: the folders it added, and the partitions whose rows it replaced."""
+    """The ``folders`` of one write. They hold all rows of the partitions that it ``replaced``."""
 
     folders: tuple[str, ...] = ()
     replaced: frozenset[str] = frozenset()
@@ -87,6 +87,13 @@ class Store:
         """Whether anything was ever committed to a store at ``root``."""
         return bool(Folder(spark, root).names(VERSIONS))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> Self:
+        """Open a store that must be there, lest a mistyped path pass for an empty one."""
+        if not cls.exists(spark, root):
+            raise FileNotFoundError(f"there is no store at {root}")
+        return cls(spark, root)
+
     def refresh(self) -> None:
         """Move to the newest committed version, and forget writes that were not committed."""
         self._version = self._newest_version()
@@ -114,7 +121,7 @@ class Store:
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions."""
-        return self.scan(table, self._listed(table, partitions)).select(*table.columns)
+        return self.scan(table, self._listed(table, partitions)).selectExpr(*table.columns)
 
     def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored partitions in which the keys of ``rows`` could lie."""
@@ -129,27 +136,27 @@ class Store:
             columns[table.partitioning.column] = table.partitioning.kind
         paths = [self.folder.path(f) for f in (self._listed(table) if folders is None else folders)]
         if not paths:
-            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
-            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+            return _conformed(self.spark.sql("SELECT 1 WHERE false"), columns)
         reader = self.spark.read.schema(ddl({**columns, "write": "string"}))
         return reader.option("basePath", self.folder.path(table.name)).parquet(*paths).drop("write")
 
     def write(
-        self, table: Table, rows: DataFrame, replacing: Iterable[str] = (), arrange: bool = True
+        self, table: Table, rows: DataFrame, replacing: Iterable[str] = (), regroup: bool = True
     ) -> Written:
-        """Add ``rows``, and drop what the partitions in ``replacing`` held before.
+        """Add ``rows``, with null for columns they lack, in place of the partitions ``replacing``.
 
-        Pass ``arrange=False`` for rows that are read from a table of the same layout.
+        Rows are first regrouped by partition, lest every task write a small file to each. Pass
+        ``regroup=False`` to save that shuffle if they are grouped already or span few partitions.
         """
         target = f"{table.name}/write={self._version['number'] + 1:08d}-{uuid4().hex[:12]}"
-        rows = rows.selectExpr(*(f"CAST(`{c}` AS {kind})" for c, kind in table.columns.items()))
+        rows = _conformed(rows, table.columns)
         levels = [table.partitioning.column] if table.partitioning else []
         if table.partitioning:
             rows = rows.withColumn(levels[0], table.partitioning.value())
-            if arrange:
+            if regroup:
                 # Unlike a repartition, this spreads a large partition over as many tasks as needed.
                 rows = rows.hint("rebalance", *levels)
-        if arrange and table.order:
+        if table.order:
             rows = rows.sortWithinPartitions(*levels, *table.order)
         rows.write.partitionBy(*levels).parquet(self.folder.path(target))
 
@@ -173,14 +180,19 @@ class Store:
         """Make ``rows`` the whole table."""
         return self.write(table, rows, replacing=self.folders(table))
 
-    def upsert(self, table: Table, *batches: DataFrame, keep: Collection[str] = ()) -> Written:
+    def upsert(
+        self, table: Table, *batches: DataFrame, keep: Collection[str] = (), regroup: bool = True
+    ) -> Written:
         """Merge ``batches`` by key, as ``changed_rows`` describes. No row is removed.
 
         New keys are appended. A partition is rewritten only if one of its stored rows changes.
         """
-        batches = [b.select(*(c for c in b.columns if c in table.columns)) for b in batches]
+        if not self.folders(table) and len(batches) == 1:
+            return self.write(table, *batches, regroup=regroup)
+        batches = [b.selectExpr(*(c for c in b.columns if c in table.columns)) for b in batches]
         if not self.folders(table):
-            return self.write(table, changed_rows(self.read(table), batches, table.key))
+            rows = changed_rows(self.read(table), batches, table.key)
+            return self.write(table, rows, regroup=regroup)
         with ExitStack() as stack:
             if len(self.folders(table)) > 1:
                 batches = [stack.enter_context(cached(batch)) for batch in batches]
@@ -192,13 +204,19 @@ class Store:
                 return Written()
             rewritten = [partition for partition, updated in has_updates.items() if updated]
             superseded = changes.where(F.col(IS_UPDATE)).select(*table.key)
-            return self._swap(table, rewritten, superseded, changes)
+            rows = self._swapped(table, rewritten, superseded, changes)
+            return self.write(table, rows, rewritten, regroup)
 
-    def replace(self, table: Table, scope: DataFrame, rows: DataFrame) -> Written:
+    def replace(
+        self, table: Table, scope: DataFrame, rows: DataFrame, regroup: bool = True
+    ) -> Written:
         """Remove the stored rows that match a row of ``scope`` in its columns, and add ``rows``."""
         if not self.folders(table):
-            return self.write(table, rows)
-        return self._swap(table, _partitions_of(table, scope), scope, rows)
+            return self.write(table, rows, regroup=regroup)
+        with cached(scope):
+            rewritten = _partitions_of(table, scope)
+            rows = self._swapped(table, rewritten, scope, rows)
+            return self.write(table, rows, rewritten, regroup)
 
     def commit(self, **progress: Any) -> None:
         """Publish all writes since the last commit, together with ``progress``.
@@ -239,11 +257,11 @@ class Store:
                     unused.extend(part for part in parts if part not in listed)
         return [self.folder.path(path) for path in unused]
 
-    def _swap(
+    def _swapped(
         self, table: Table, partitions: Collection[str], scope: DataFrame, rows: DataFrame
-    ) -> Written:
+    ) -> DataFrame:
         kept = self.read(table, partitions).join(scope, scope.columns, "left_anti")
-        return self.write(table, kept.unionByName(rows.select(*table.columns)), partitions)
+        return kept.unionByName(_conformed(rows, table.columns))
 
     def _listed(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
         return [
@@ -264,6 +282,12 @@ class Store:
         return json.loads(self.folder.read_text(f"{VERSIONS}/{names[-1]}"))
 
 
+def _conformed(rows: DataFrame, columns: Columns) -> DataFrame:
+    values = dict.fromkeys(columns, "NULL") | {c: f"`{c}`" for c in rows.columns}
+    casts = (f"CAST({values[c]} AS {kind}) AS `{c}`" for c, kind in columns.items())
+    return rows.selectExpr(*casts)
+
+
 def _by_partition(table: Table, rows: DataFrame, summary: Column) -> dict[str, Any]:
     """One aggregate for each partition that ``rows`` fall into."""
     found = rows.groupBy(table.partition()).agg(summary.alias("summary"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import DAY, DEFAULT_NOW
 from fleetlens.operators import events, inventory, loads, samples
-from fleetlens.plans.loads import BACKFILL_DAYS
+from fleetlens.plans.common import BACKFILL_DAYS
 from fleetlens.session import cached, in_parallel, materialize
 from fleetlens.sources import Source
 from fleetlens.sources.schemas import PROBLEM
