@@ -47,8 +47,9 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
-    """The same column names, types and rows as ``sql`` gives."""
+def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> int:
+    """The same column names, types and rows as ``sql`` gives. Returns the number of rows."""
     types, expected = run_sql(sql, folder)
     assert frame.dtypes == types, f"{frame.dtypes} != {types}"
     assert_same_rows([tuple(row) for row in frame.collect()], expected)
+    return len(expected)
