@@ -119,6 +119,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = options.job(spark, **values)
     except (SchemaError, FileNotFoundError) as error:
         parser.exit(1, f"fleetlens: {error}\n")
+    except KeyboardInterrupt:
+        parser.exit(130, "fleetlens: stopped; a new run resumes from the last commit\n")
     if options.save:
         dialect = DIALECT if options.format == "csv" else {}
         result.write.save(options.save, options.format, **dialect)

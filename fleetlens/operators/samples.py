@@ -112,21 +112,27 @@ def host_metrics(
     kinds: Sequence[str] | None = None,
     percent_only: bool = False,
     host: str | None = None,
+    above: float | None = None,
     keywords: Keywords = KIND_KEYWORDS,
 ) -> DataFrame:
     """The CPU, memory and disk samples of monitored hosts, or of those called ``host``.
 
-    A filter on ``clock`` that is applied to the result reaches the history scans.
+    A filter on ``clock`` that is applied to the result reaches the history scans. One on the value
+    cannot, so ``above`` says that only greater values matter and others may be left out early.
     """
     items = classified_items(source, kinds, percent_only, keywords)
-    hosted = on_monitored_hosts(source, items)
-    if host is not None:
-        hosted = hosted.where(F.col("host") == host)
-        return as_host_metrics(resolve(narrowed(readings(source), hosted, "itemid")), hosted)
-    # Catalyst moves this semi-join down to the scans exactly when it can broadcast the ids.
-    # Beyond that size readings are resolved first, so no raw row is shuffled by its item alone.
-    samples = resolve(readings(source)).join(items, "itemid", "left_semi")
-    return as_host_metrics(samples, hosted)
+    rows = readings(source)
+    if above is not None:
+        # A low unsigned reading stays, because it overrules a high float.
+        rows = rows.where(F.col("unsigned") | (F.col("value") > above))
+    if host is None:
+        # Catalyst moves this semi-join down to the scans exactly when it can broadcast the ids.
+        # Beyond that size readings are resolved first, so none is shuffled by its item alone.
+        samples = resolve(rows).join(items, "itemid", "left_semi")
+    else:
+        items = items.join(source.hosts.where(F.col("host") == host), "hostid", "left_semi")
+        samples = resolve(narrowed(rows, items, "itemid"))
+    return as_host_metrics(samples, on_monitored_hosts(source, items))
 
 
 def hourly_trends(samples: DataFrame) -> DataFrame:

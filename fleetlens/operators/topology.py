@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetlens.session import materialize
 
 # How many links one task explores in memory when distances are measured.
-LINKS_PER_BLOCK = 200_000
+LINKS_PER_BLOCK = 50_000
 
 
 def inherited_templates(hosts: DataFrame, links: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.functions.clock import DEFAULT_NOW, HOUR, MINUTE, WEEK
 from fleetlens.operators import events, incidents, inventory, rollups, samples, storms
 from fleetlens.plans.sync import CURSOR_OVERLAP
+from fleetlens.session import materialize
 from fleetlens.sources import SourceLike, open_source
 
 STORM_GAP = 5 * MINUTE
@@ -71,7 +72,7 @@ def alert_root_causes(
 ) -> DataFrame:
     """The likeliest causes of each alert storm, from timing, shared triggers and metric shifts."""
     source = open_source(spark, source)
-    watches = inventory.watches(source)
+    watches = materialize(inventory.watches(source))
     return storms.root_causes(
         storms.burst_members(events.problem_events(source), watches, gap),
         watches,

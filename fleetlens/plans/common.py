@@ -32,6 +32,7 @@ def open_metrics(
     since: int | None = None,
     host: str | None = None,
     percent_only: bool = False,
+    above: float | None = None,
 ) -> DataFrame:
     """The host metrics that a report needs, read from a store or worked out from raw tables."""
     if isinstance(source, Graph):
@@ -43,5 +44,5 @@ def open_metrics(
         if percent_only:
             metrics = metrics.where("units = '%'")
     else:
-        metrics = samples.host_metrics(open_source(spark, source), kinds, percent_only, host)
+        metrics = samples.host_metrics(open_source(spark, source), kinds, percent_only, host, above)
     return metrics if since is None else samples.after(metrics, since)

@@ -39,7 +39,7 @@ def cpu_peaks(
     spark: SparkSession, source: MetricSource, threshold: float = bands.CPU_PEAK, limit: int = 30
 ) -> DataFrame:
     """The fleet's newest CPU samples above ``threshold``."""
-    return reports.cpu_peaks(open_metrics(spark, source, [CPU]), threshold, limit)
+    return reports.cpu_peaks(open_metrics(spark, source, [CPU], above=threshold), threshold, limit)
 
 
 def disk_usage(

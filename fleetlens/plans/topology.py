@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import events, inventory, topology
+from fleetlens.session import materialize
 from fleetlens.sources import SourceLike, open_source
 from fleetlens.sources.schemas import TOP_SEVERITY
 
@@ -29,7 +30,7 @@ def problem_blast_radius(
 ) -> DataFrame:
     """The hosts that a problem of ``severity`` could touch over shared triggers, by distance."""
     source = open_source(spark, source)
-    watches = inventory.watches(source)
+    watches = materialize(inventory.watches(source))
     problems = events.trigger_problems(source).where(F.col("severity") == severity)
     origins = watches.join(problems.select("triggerid").distinct(), "triggerid", "left_semi")
     return topology.distances(origins, watches)

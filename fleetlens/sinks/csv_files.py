@@ -17,6 +17,7 @@ DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

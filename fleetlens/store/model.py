@@ -36,7 +36,7 @@ def by_day(clock: str) -> Partitioning:
 # A problem can move its event to another day, so events are split by id. Ids rise as events are
 # recorded, which puts new ones into few blocks; the modulus bounds the blocks for any ids.
 BY_EVENT_BLOCK = Partitioning(
-    "block", "int", lambda: F.pmod(F.shiftright("eventid", 24), F.lit(4096)).cast("int")
+    "block", "int", lambda: F.expr("CAST(pmod(shiftright(eventid, 24), 4096) AS INT)"), writers=8
 )
 
 

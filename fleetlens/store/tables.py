@@ -38,11 +38,15 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A folder level whose ``value`` follows from the key, so a row never changes partition."""
+    """A folder level whose ``value`` follows from the key, so a row never changes partition.
+
+    ``writers`` tasks share each partition from the start, which helps if there are few of them.
+    """
 
     column: str
     kind: str
     value: Callable[[], Column]
+    writers: int = 1
 
 
 @dataclass(frozen=True, eq=False)
@@ -155,7 +159,9 @@ class Store:
             rows = rows.withColumn(levels[0], table.partitioning.value())
             if regroup:
                 # Unlike a repartition, this spreads a large partition over as many tasks as needed.
-                rows = rows.hint("rebalance", *levels)
+                writer = F.pmod(F.hash(*table.key or levels), F.lit(table.partitioning.writers))
+                rows = rows.withColumn("_writer", writer).hint("rebalance", *levels, "_writer")
+                rows = rows.drop("_writer")
         if table.order:
             rows = rows.sortWithinPartitions(*levels, *table.order)
         rows.write.partitionBy(*levels).parquet(self.folder.path(target))
@@ -207,16 +213,13 @@ class Store:
             rows = self._swapped(table, rewritten, superseded, changes)
             return self.write(table, rows, rewritten, regroup)
 
-    def replace(
-        self, table: Table, scope: DataFrame, rows: DataFrame, regroup: bool = True
-    ) -> Written:
+    def replace(self, table: Table, scope: DataFrame, rows: DataFrame) -> Written:
         """Remove the stored rows that match a row of ``scope`` in its columns, and add ``rows``."""
         if not self.folders(table):
-            return self.write(table, rows, regroup=regroup)
+            return self.write(table, rows)
         with cached(scope):
             rewritten = _partitions_of(table, scope)
-            rows = self._swapped(table, rewritten, scope, rows)
-            return self.write(table, rows, rewritten, regroup)
+            return self.write(table, self._swapped(table, rewritten, scope, rows), rewritten)
 
     def commit(self, **progress: Any) -> None:
         """Publish all writes since the last commit, together with ``progress``.

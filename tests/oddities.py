@@ -27,6 +27,7 @@ AWKWARD_TEXTS = (
     "null",
     "#not a comment",
     "\ttab",
+    'zero\0"byte',
     "é",
     "e\N{COMBINING ACUTE ACCENT}",
     "予備 🔧",
