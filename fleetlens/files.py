@@ -43,14 +43,15 @@ class Folder:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             self._fs.delete(draft, False)
-            raise FileExistsError(self.path(relative))
+            failure = FileExistsError if self._fs.exists(target) else OSError
+            raise failure(f"cannot create {self.path(relative)}")
 
     def make_temporary(self, prefix: str) -> str:
-        """Make a subfolder of a new name that is removed when the Spark application ends."""
+        """Make a subfolder that goes when the Spark application ends, and return its new name."""
         name = f"{prefix}-{uuid4().hex}"
         self._fs.mkdirs(self._at(name))
         self._fs.deleteOnExit(self._at(name))
-        return self.path(name)
+        return name
 
     def remove(self, relative: str) -> None:
         """Remove a file or folder. Callers pass only what they made themselves in this run."""

@@ -13,7 +13,7 @@ from fleetlens.session import in_parallel
 from fleetlens.sources import Source, SourceLike, open_source
 from fleetlens.store import model
 from fleetlens.store.graph import Graph
-from fleetlens.store.metrics import expire_samples, merge_metrics, read_metrics
+from fleetlens.store.metrics import expire_samples, merge_metrics, read_metrics, stored_days
 
 logger = logging.getLogger(__name__)
 
@@ -33,7 +33,8 @@ def collect(
     if until is not None:
         metrics = metrics.where(F.col("clock") <= until)
     spans_many_days = since is None or (until or now) - since > 2 * DAY
-    add_metrics = partial(merge_metrics, graph, metrics, regroup=spans_many_days)
+    days = stored_days(graph, model.HOST_METRIC, since, until)
+    add_metrics = partial(merge_metrics, graph, metrics, days, regroup=spans_many_days)
     in_parallel(graph.spark, [add_metrics, lambda: graph.merge(loads.metric_owners(source, now))])
     graph.commit()
 
@@ -141,9 +142,10 @@ def roll_up(graph: Graph, source: Source, since: int | None = None) -> None:
 
     trends = samples.hourly_trends(samples.resolve(in_period(samples.readings(source))))
     add_items = partial(graph.merge, loads.item_nodes(source))
-    in_parallel(graph.spark, [add_items, partial(graph.upsert, model.TREND, trends)])
+    days = stored_days(graph, model.TREND, since)
+    in_parallel(graph.spark, [add_items, partial(graph.upsert, model.TREND, trends, within=days)])
     linked = graph.having(in_period(graph.scan(model.TREND)), model.ITEM)
-    graph.upsert(model.ITEM_TREND, linked, regroup=False)
+    graph.upsert(model.ITEM_TREND, linked, within=days, regroup=False)
     graph.commit()
 
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession) -> str:
     """A new, empty folder in the shared folder, which lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).make_temporary("fleetlens")
+    shared = Folder(spark, shared_folder(spark))
+    return shared.path(shared.make_temporary("fleetlens"))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -54,18 +56,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the
     written table also gives later joins its true size and lets them read single columns.
     """
-    spark = rows.sparkSession
-    path = f"{work_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written_to(work_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize ``rows`` for a ``with`` block, in which all actions must see the same rows.
+
+    A cache cannot promise that: what a lost executor held is read again from a source that may
+    have changed.
+    """
+    shared = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
+    name = f"fleetlens-{uuid4().hex}"
+    try:
+        yield _written_to(shared.path(name), rows)
+    finally:
+        shared.remove(name)
+
+
+def _written_to(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several actions read them."""
-    if rows.is_cached:
-        yield rows
-        return
+    """Keep ``rows``, which come out the same if computed again, on the executors for a while."""
     try:
         yield rows.persist()
     finally:

@@ -1,5 +1,6 @@
 """The metric store: the graph's host metrics, laid out by day and sorted by kind and host."""
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,14 +19,33 @@ def read_metrics(store: Store) -> DataFrame:
     return store.scan(model.HOST_METRIC)
 
 
-def merge_metrics(store: Store, metrics: DataFrame, regroup: bool = True) -> None:
+def stored_days(
+    store: Store, table: Table, since: int | None = None, until: int | None = None
+) -> list[str]:
+    """The table's days from the one that holds ``since`` to the one that holds ``until``."""
+
+    def position(day: str) -> tuple[bool, str]:
+        # Dates sort as text, except those past the year 9999, which start with a plus sign.
+        return day.startswith("+"), day
+
+    return [
+        day
+        for day in store.folders(table)
+        if (since is None or position(day) >= position(day_text(since)))
+        and (until is None or position(day) <= position(day_text(until)))
+    ]
+
+
+def merge_metrics(
+    store: Store, metrics: DataFrame, within: Collection[str] | None = None, regroup: bool = True
+) -> None:
     """Upsert host metrics, each with an edge from its host and one from its item.
 
     An edge is a projection of its metric's key, so the edge tables repeat exactly the write that
     the metric table got, without a join or a shuffle.
     """
     stamped = metrics.withColumn("timestamp", utc_text("clock"))
-    written = store.upsert(model.HOST_METRIC, stamped, regroup=regroup)
+    written = store.upsert(model.HOST_METRIC, stamped, within=within, regroup=regroup)
     if written.folders:
         rows = store.scan(model.HOST_METRIC, written.folders)
         mirror = partial(store.write, rows=rows, replacing=written.replaced, regroup=False)
@@ -37,13 +57,10 @@ def expire_samples(store: Store, before: int) -> None:
 
     Whole days are dropped unread; only the day that holds ``before`` is rewritten.
     """
-    boundary = day_text(before)
 
     def expire(table: Table) -> None:
-        # Dates sort as text, except those past the year 9999, which start with a plus sign.
-        days = [day for day in store.folders(table) if day <= boundary and day[0] != "+"]
-        if days:
-            kept = store.read(table, [boundary]).where(F.col("clock") >= before)
+        if days := stored_days(store, table, until=before):
+            kept = store.read(table, [day_text(before)]).where(F.col("clock") >= before)
             store.write(table, kept, replacing=days, regroup=False)
 
     tables = (model.HOST_METRIC, *METRIC_EDGES, model.SAMPLE, model.ITEM_SAMPLE)

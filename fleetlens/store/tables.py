@@ -9,7 +9,6 @@ import json
 from collections.abc import Callable, Collection, Iterable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any, Self
 from uuid import uuid4
 
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetlens.columns import Columns, ddl
 from fleetlens.files import Folder
 from fleetlens.operators.merge import IS_UPDATE, changed_rows
-from fleetlens.session import cached, work_folder
+from fleetlens.session import cached, staged, work_folder
 
 VERSIONS = "_versions"
 
@@ -158,10 +157,7 @@ class Store:
         if table.partitioning:
             rows = rows.withColumn(levels[0], table.partitioning.value())
             if regroup:
-                # Unlike a repartition, this spreads a large partition over as many tasks as needed.
-                writer = F.pmod(F.hash(*table.key or levels), F.lit(table.partitioning.writers))
-                rows = rows.withColumn("_writer", writer).hint("rebalance", *levels, "_writer")
-                rows = rows.drop("_writer")
+                rows = _regrouped(table, rows)
         if table.order:
             rows = rows.sortWithinPartitions(*levels, *table.order)
         rows.write.partitionBy(*levels).parquet(self.folder.path(target))
@@ -187,31 +183,31 @@ class Store:
         return self.write(table, rows, replacing=self.folders(table))
 
     def upsert(
-        self, table: Table, *batches: DataFrame, keep: Collection[str] = (), regroup: bool = True
+        self,
+        table: Table,
+        *batches: DataFrame,
+        keep: Collection[str] = (),
+        within: Collection[str] | None = None,
+        regroup: bool = True,
     ) -> Written:
         """Merge ``batches`` by key, as ``changed_rows`` describes. No row is removed.
 
         New keys are appended. A partition is rewritten only if one of its stored rows changes.
+        Naming the stored partitions that the keys lie ``within`` saves a pass over the batches.
         """
-        if not self.folders(table) and len(batches) == 1:
+        stored = self.folders(table) if within is None else within
+        if not stored and len(batches) == 1:
             return self.write(table, *batches, regroup=regroup)
         batches = [b.selectExpr(*(c for c in b.columns if c in table.columns)) for b in batches]
-        if not self.folders(table):
-            rows = changed_rows(self.read(table), batches, table.key)
+        if not stored:
+            rows = changed_rows(self.read(table, stored), batches, table.key)
             return self.write(table, rows, regroup=regroup)
         with ExitStack() as stack:
-            if len(self.folders(table)) > 1:
-                batches = [stack.enter_context(cached(batch)) for batch in batches]
-            keys = reduce(DataFrame.union, (batch.select(*table.key) for batch in batches))
-            changes = changed_rows(self.read_near(table, keys), batches, table.key, keep)
-            changes = stack.enter_context(cached(changes))
-            has_updates = _by_partition(table, changes, F.bool_or(IS_UPDATE))
-            if not has_updates:
-                return Written()
-            rewritten = [partition for partition, updated in has_updates.items() if updated]
-            superseded = changes.where(F.col(IS_UPDATE)).select(*table.key)
-            rows = self._swapped(table, rewritten, superseded, changes)
-            return self.write(table, rows, rewritten, regroup)
+            if within is None and len(stored) > 1:
+                batches = [stack.enter_context(staged(batch)) for batch in batches]
+                within = {name for batch in batches for name in _partitions_of(table, batch)}
+            changes = changed_rows(self.read(table, within), batches, table.key, keep)
+            return self._apply(table, stack.enter_context(staged(changes)), regroup)
 
     def replace(self, table: Table, scope: DataFrame, rows: DataFrame) -> Written:
         """Remove the stored rows that match a row of ``scope`` in its columns, and add ``rows``."""
@@ -260,6 +256,16 @@ class Store:
                     unused.extend(part for part in parts if part not in listed)
         return [self.folder.path(path) for path in unused]
 
+    def _apply(self, table: Table, changes: DataFrame, regroup: bool) -> Written:
+        has_updates = _by_partition(table, changes, F.bool_or(IS_UPDATE))
+        if not has_updates:
+            return Written()
+        rewritten = [partition for partition, updated in has_updates.items() if updated]
+        if rewritten:
+            superseded = changes.where(IS_UPDATE).select(*table.key)
+            changes = self._swapped(table, rewritten, superseded, changes)
+        return self.write(table, changes, rewritten, regroup)
+
     def _swapped(
         self, table: Table, partitions: Collection[str], scope: DataFrame, rows: DataFrame
     ) -> DataFrame:
@@ -291,6 +297,14 @@ def _conformed(rows: DataFrame, columns: Columns) -> DataFrame:
     return rows.selectExpr(*casts)
 
 
+def _regrouped(table: Table, rows: DataFrame) -> DataFrame:
+    """Rows by partition. Unlike a repartition, a rebalance spreads a large one over many tasks."""
+    layout = table.partitioning
+    writer = F.pmod(F.hash(rows.columns[0]), F.lit(layout.writers))
+    grouped = rows.withColumn("_writer", writer).hint("rebalance", layout.column, "_writer")
+    return grouped.drop("_writer")
+
+
 def _by_partition(table: Table, rows: DataFrame, summary: Column) -> dict[str, Any]:
     """One aggregate for each partition that ``rows`` fall into."""
     found = rows.groupBy(table.partition()).agg(summary.alias("summary"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetlens.functions.clock import DAY
+from fleetlens.functions.clock import DAY, HOUR
 from fleetlens.plans import loads, metrics, sync, upkeep
 from fleetlens.sources import ParquetSource
 from fleetlens.store import model
@@ -152,3 +152,24 @@ def test_retention_can_be_stopped_and_repeated(spark, fleet, store):
     metrics.trim_store(spark, store, now=NOW + month + 1)
     left = Graph(spark, store).counts([model.SAMPLE, model.ITEM_SAMPLE, model.ITEM])
     assert rows_of(left) == [("Item", 1), ("Metrica", 0), ("TEM_VALOR", 0)]
+
+
+def test_trends_can_be_rolled_up_again_from_any_moment(spark, fleet, store):
+    fleet.measured(1, [1.0, 2.0], step=3 * DAY)
+    metrics.hourly_trends(spark, fleet.write(), store)
+    fleet.floats(1, [4.0, 9.0], last=NOW + HOUR + 5, step=HOUR)
+    trends = metrics.hourly_trends(spark, fleet.write(), store, since=NOW + 5)
+    assert rows_of(trends, "clock", "num", "value_avg", "linked") == [
+        (NOW - 3 * DAY, 1, 1.0, True),
+        (NOW, 2, 3.0, True),
+        (NOW + HOUR, 1, 9.0, True),
+    ]
+
+
+def test_a_clock_sent_in_milliseconds_is_neither_doubled_nor_expired(spark, fleet, store):
+    fleet.measured(1, [1.0], last=NOW * 1000)
+    folder = fleet.write()
+    for _ in range(2):
+        metrics.collect_host_metrics(spark, folder, store)
+    metrics.trim_store(spark, store)
+    assert_stored_ages(Graph(spark, store), [NOW - NOW * 1000])
