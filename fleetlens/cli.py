@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pathlib import Path
 from typing import Any, get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from fleetlens.catalog import JOBS, Job
@@ -117,7 +118,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if "source" in values:
             values["source"] = _open(spark, options)
         result = options.job(spark, **values)
-    except (SchemaError, FileNotFoundError) as error:
+    except (AnalysisException, SchemaError, FileNotFoundError) as error:
         parser.exit(1, f"fleetlens: {error}\n")
     except KeyboardInterrupt:
         parser.exit(130, "fleetlens: stopped; a new run resumes from the last commit\n")

@@ -55,7 +55,9 @@ class Folder:
 
     def remove(self, relative: str) -> None:
         """Remove a file or folder. Callers pass only what they made themselves in this run."""
-        self._fs.delete(self._at(relative), True)
+        path = self._at(relative)
+        self._fs.delete(path, True)
+        self._fs.cancelDeleteOnExit(path)
 
     def _at(self, relative: str):
         return self._hadoop_path(self.path(relative))

@@ -13,14 +13,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def row_counts(tables: Mapping[str, DataFrame], name: str, total: str) -> DataFrame:
-    """One row per table, empty ones included, with columns called ``name`` and ``total``."""
+    """One row per table, in order and even if empty, with columns called ``name`` and ``total``."""
     spark = next(iter(tables.values())).sparkSession
     # One aggregate over all tables, each marked by its number, takes one shuffle instead of many.
     marks = [spark.range(len(tables), numPartitions=1).selectExpr("id", "0 AS counted")]
     for number, rows in enumerate(tables.values()):
         marks.append(rows.selectExpr(f"{number}L AS id", "1 AS counted"))
     totals = union_all(marks).groupBy("id").agg(F.sum("counted").alias(total))
-    return totals.select(F.lit(list(tables))[F.col("id").cast("int")].alias(name), total)
+    table = F.lit(list(tables))[F.col("id").cast("int")]
+    return totals.orderBy("id").select(table.alias(name), total)
 
 
 def repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:

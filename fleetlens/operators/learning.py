@@ -99,11 +99,8 @@ def _fit_logistic(
     cells = rows.groupBy(F.array(*features).alias("values")).agg(
         F.array(F.count_if(~outcome), F.count_if(outcome)).alias("counts")
     )
-    examples = materialize(
-        cells.select("values", F.posexplode("counts").alias("label", "count"))
-        .repartition(1)
-        .sortWithinPartitions("values", "label")
-    )
+    outcomes = cells.select("values", F.posexplode("counts").alias("label", "count"))
+    examples = materialize(outcomes.orderBy("values", "label"))
     if examples.isEmpty():
         return 0.0, []
     weighted = examples.withColumns(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import HOUR, floor_to
+from fleetlens.functions.numbers import NOISE_PLACES
 from fleetlens.operators import samples
 from fleetlens.operators.joins import narrowed
 from fleetlens.operators.reports import first_per_group
@@ -122,7 +123,7 @@ def root_causes(
         .select(
             *STORM,
             "triggerid",
-            F.round(score, 6).alias("score"),
+            F.round(score, NOISE_PLACES).alias("score"),
             delay.alias("delay_s"),
             shift.alias("metric_shift"),
             "hosts_watched",

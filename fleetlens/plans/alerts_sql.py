@@ -86,6 +86,48 @@ SELECT hostid, min(clock) AS start_clock, max(clock) AS end_clock, count(*) AS e
 FROM numbered GROUP BY hostid, burst HAVING trigger_count >= 3
 """
 
+ALERT_ROOT_CAUSES = f"""
+WITH {VIEWS},
+suspect AS (
+    SELECT hostid, start_clock, end_clock, triggerid, min(clock) AS first_clock,
+           max(severity) AS severity
+    FROM ({ALERT_STORMS}) JOIN watch USING (hostid) JOIN trigger_event USING (triggerid)
+    WHERE value = 1 AND clock BETWEEN start_clock AND end_clock GROUP BY ALL
+),
+hourly AS (
+    SELECT itemid, floor(clock / 3600) AS hour, avg(value) AS mean FROM resolved GROUP BY ALL
+),
+shifted AS (
+    SELECT triggerid, hour, shift
+    FROM trigger_functions JOIN (
+        SELECT *, abs(mean - avg(mean) OVER item) / nullif(stddev_samp(mean) OVER item, 0) AS shift
+        FROM hourly WINDOW item AS (PARTITION BY itemid)
+    ) USING (itemid)
+),
+signs AS (
+    SELECT *, first_clock - start_clock AS delay_s,
+           (SELECT coalesce(max(shift), 0) FROM shifted m
+            WHERE m.triggerid = s.triggerid AND hour = floor(first_clock / 3600)) AS metric_shift,
+           (SELECT count(*) FROM watch w WHERE w.triggerid = s.triggerid) AS hosts_watched,
+           EXISTS (FROM problem p
+                   WHERE p.triggerid = s.triggerid AND p.clock <= end_clock) AS still_listed
+    FROM suspect s
+),
+scored AS (
+    SELECT hostid, start_clock, triggerid,
+           round(0.40 * (1 - delay_s / (end_clock - start_clock + 1))
+                 + 0.25 * metric_shift / (metric_shift + 2)
+                 + 0.15 * (1 - 1 / hosts_watched)
+                 + 0.10 * greatest(least(severity / 5, 1), 0)
+                 + 0.10 * still_listed::INT, 9) AS score,
+           delay_s, metric_shift, hosts_watched, severity, still_listed
+    FROM signs
+)
+SELECT *, (row_number() OVER storm)::INT AS place
+FROM scored WINDOW storm AS (PARTITION BY hostid, start_clock ORDER BY score DESC, triggerid)
+QUALIFY place <= 3
+"""
+
 EVENT_METRIC_CONTEXT = f"""
 WITH {VIEWS},
 asked AS (

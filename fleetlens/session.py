@@ -5,7 +5,6 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
-from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -67,7 +66,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     have changed.
     """
     shared = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
-    name = f"fleetlens-{uuid4().hex}"
+    name = shared.make_temporary("fleetlens")
     try:
         yield _written_to(shared.path(name), rows)
     finally:

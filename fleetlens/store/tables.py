@@ -126,11 +126,14 @@ class Store:
         """The table's rows, or those of some partitions."""
         return self.scan(table, self._listed(table, partitions)).selectExpr(*table.columns)
 
-    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
+    def partitions_near(self, table: Table, rows: DataFrame) -> set[str]:
         """The stored partitions in which the keys of ``rows`` could lie."""
-        if len(self.folders(table)) <= 1:
-            return self.read(table)
-        return self.read(table, _partitions_of(table, rows))
+        stored = set(self.folders(table))
+        return stored & _partitions_of(table, rows) if len(stored) > 1 else stored
+
+    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows of those partitions."""
+        return self.read(table, self.partitions_near(table, rows))
 
     def scan(self, table: Table, folders: Iterable[str] | None = None) -> DataFrame:
         """The rows in ``folders``, by default all, with the partition column for pruning."""

@@ -89,7 +89,10 @@ class Fleet:
             if self.rows[table] or number == 0:
                 folder = self.folder / f"{table}.parquet"
                 folder.mkdir(parents=True, exist_ok=True)
-                pq.write_table(_arrow(columns, self.rows.pop(table)), folder / f"{number}.parquet")
+                # Spark skips names that start with a dot, so streams see only whole files.
+                draft = folder / f".{number}"
+                pq.write_table(_arrow(columns, self.rows.pop(table)), draft)
+                draft.rename(folder / f"{number}.parquet")
         return str(self.folder)
 
     @staticmethod

@@ -1,6 +1,8 @@
 """Streams end where their SQL says, however rows are batched, and across stops and replays."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -113,3 +115,30 @@ def test_the_feed_is_the_same_with_routes_too_large_to_broadcast(spark, odd_tabl
     monkeypatch.setattr(events, "MAX_BROADCAST_BYTES", 0)
     feed = events.stream_alert_feed(spark, odd_tables)
     assert_matches_sql(feed, events_sql.STREAM_ALERT_FEED, odd_tables)
+
+
+def wait_until(condition, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
+def test_a_running_feed_takes_new_files_and_measures_age_by_the_wall_clock(spark, fleet, store):
+    present = int(time.time())
+    fleet.measured(1, [])
+    fleet.trigger(7, 1)
+    fleet.event(1, 7, present - 6 * DAY)
+    with ThreadPoolExecutor(1) as pool:
+        feed = pool.submit(events.stream_alert_feed, spark, fleet.write(), store, now=0, interval=1)
+        wait_until(lambda: spark.streams.active or feed.done())
+        for query in spark.streams.active:
+            try:
+                wait_until(lambda: query.lastProgress)
+                for eventid, days in ((1, 6), (2, 0), (3, 8)):
+                    fleet.event(eventid, 7, present - days * DAY)
+                fleet.write()
+                wait_until(lambda: sum(batch.numInputRows for batch in query.recentProgress) > 1)
+            finally:
+                query.stop()
+    assert rows_of(feed.result(), "eventid") == [(1,), (2,)]
