@@ -6,6 +6,9 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A column name, any other SQL expression, or a fixed number of seconds.
+Clock = str | int
+
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
@@ -19,36 +22,29 @@ UNIT_SECONDS = {"minutes": MINUTE, "hours": HOUR, "days": DAY, "weeks": WEEK}
 UNIT_MONTHS = {"months": 1, "years": 12}
 
 
-def _column(clock: Column | str) -> Column:
-    return F.col(clock) if isinstance(clock, str) else clock
-
-
-def floor_to(clock: Column | str, width: int) -> Column:
+def floor_to(clock: Clock, width: int) -> Column:
     """The greatest multiple of ``width`` that is not after ``clock``."""
-    clock = _column(clock)
-    return clock - F.pmod(clock, F.lit(width))
+    return F.expr(f"({clock}) - pmod({clock}, {width})")
 
 
-def ceil_to(clock: Column | str, width: int) -> Column:
+def ceil_to(clock: Clock, width: int) -> Column:
     """The least multiple of ``width`` that is not before ``clock``."""
-    clock = _column(clock)
-    return clock + F.pmod(-clock, F.lit(width))
+    return F.expr(f"({clock}) + pmod(-({clock}), {width})")
 
 
-def utc_day(clock: Column | str) -> Column:
+def utc_day(clock: Clock) -> Column:
     """The UTC date of ``clock``."""
-    return F.date_from_unix_date(F.floor(_column(clock) / DAY).cast("int"))
+    return F.expr(f"date_from_unix_date(CAST(floor(({clock}) / {DAY}) AS INT))")
 
 
-def utc_text(clock: Column | str) -> Column:
+def utc_text(clock: Clock) -> Column:
     """``clock`` as UTC text like ``2026-03-08T20:00:00``.
 
     ``date_format`` would go through the session's zone and shift the hour that daylight saving
     skips, so the text is made from a zoneless timestamp.
     """
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    moment = epoch + F.expr("INTERVAL 1 SECOND") * _column(clock)
-    return F.replace(moment.cast("string"), F.lit(" "), F.lit("T"))
+    moment = f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL 1 SECOND * ({clock})"
+    return F.expr(f"replace(CAST({moment} AS STRING), ' ', 'T')")
 
 
 def day_text(clock: int) -> str:

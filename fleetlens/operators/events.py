@@ -9,10 +9,8 @@ from fleetlens.sources.schemas import FROM_TRIGGER, PROBLEM
 
 def trigger_event_rows(source: Source) -> DataFrame:
     """The log's rows that a trigger raised, with the copies that overlapping polls deliver."""
-    raised = (F.col("source") == FROM_TRIGGER) & (F.col("object") == FROM_TRIGGER)
-    return source.events.where(raised).select(
-        "eventid", F.col("objectid").alias("triggerid"), "clock", "value", "severity"
-    )
+    raised = source.events.where(f"source = {FROM_TRIGGER} AND object = {FROM_TRIGGER}")
+    return raised.selectExpr("eventid", "objectid AS triggerid", "clock", "value", "severity")
 
 
 def trigger_events(source: Source) -> DataFrame:
@@ -27,9 +25,8 @@ def problem_events(source: Source) -> DataFrame:
 
 def trigger_problems(source: Source) -> DataFrame:
     """The listed problems that a trigger raised."""
-    return source.problems.where(F.col("source") == FROM_TRIGGER).select(
-        "eventid", F.col("objectid").alias("triggerid"), "clock", "severity", "name"
-    )
+    raised = source.problems.where(f"source = {FROM_TRIGGER}")
+    return raised.selectExpr("eventid", "objectid AS triggerid", "clock", "severity", "name")
 
 
 def trigger_states(events: DataFrame, earlier: DataFrame | None = None) -> DataFrame:

@@ -9,16 +9,27 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_KEYS = 2_000_000
 
 
+def fits_broadcast(*tables: DataFrame) -> bool:
+    """Whether Spark's size estimates of the tables, added up, are within its broadcast limit."""
+    limit = tables[0].sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    plans = (table._jdf.queryExecution().optimizedPlan() for table in tables)
+    return sum(int(str(plan.stats().sizeInBytes())) for plan in plans) <= limit
+
+
 def narrowed(rows: DataFrame, wanted: DataFrame, *key: Column | str) -> DataFrame:
     """A cheap first cut of ``rows`` that keeps at least those whose ``key`` is in ``wanted``.
 
-    If the wanted keys are few, their hashes are broadcast and rows are dropped right at the scan.
-    Otherwise all rows pass, and the exact join that must follow does the whole work.
+    If the wanted keys are few, by estimate or else by count, their hashes are broadcast and rows
+    are dropped right at the scan. Otherwise all rows pass, without a shuffle by that key, and the
+    exact join that must follow does the whole work.
     """
-    hashes = wanted.select(F.xxhash64(*key).alias("wanted_hash")).distinct()
-    if hashes.count() > MAX_BROADCAST_KEYS:
-        return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("wanted_hash"), "left_semi")
+    hashed = F.xxhash64(*key)
+    hashes = wanted.select(hashed.alias("wanted_hash"))
+    if not fits_broadcast(hashes):
+        hashes = hashes.distinct()
+        if hashes.count() > MAX_BROADCAST_KEYS:
+            return rows
+    return rows.join(F.broadcast(hashes), hashed == F.col("wanted_hash"), "left_semi")
 
 
 def with_children(parents: DataFrame, children: DataFrame, key: Sequence[str]) -> DataFrame:

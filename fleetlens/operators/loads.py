@@ -25,7 +25,7 @@ def _first_seen_in(node: model.NodeType, rows: DataFrame, cycle: int | None) ->
 def sync_hosts(source: Source, now: int) -> Load:
     """Monitored hosts, with the address of their highest main interface and the sync time."""
     hosts = inventory.host_addresses(source, highest_only=True)
-    return [Nodes(model.HOST, hosts.withColumn("sync", utc_text(F.lit(now))))]
+    return [Nodes(model.HOST, hosts.withColumn("sync", utc_text(now)))]
 
 
 def sync_tags(source: Source) -> Load:

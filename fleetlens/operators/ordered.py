@@ -73,5 +73,5 @@ def in_time_blocks(rows: DataFrame, width: int, reach: int) -> DataFrame:
     partitioned by block sees all it needs. ``reach`` must not exceed ``width``.
     """
     home = floor_to("clock", width)
-    blocks = F.sequence(home, floor_to(F.col("clock") + reach, width), F.lit(width))
+    blocks = F.sequence(home, floor_to(f"clock + {reach}", width), F.lit(width))
     return rows.withColumn("block", F.explode(blocks)).withColumn("home", F.col("block") == home)

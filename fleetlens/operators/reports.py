@@ -212,7 +212,7 @@ def executive_summary(metrics: DataFrame, now: int, lookback: int) -> DataFrame:
         F.coalesce(F.sum("recent"), F.lit(0)).alias("total_metricas_24h"),
         F.coalesce(F.sum("peaks"), F.lit(0)).alias("picos_cpu_acima_80"),
         F.count_if("disk_critical").alias("hosts_com_disco_critico"),
-        utc_text(F.lit(now)).alias("timestamp"),
+        utc_text(now).alias("timestamp"),
     )
 
 

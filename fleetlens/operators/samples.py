@@ -15,7 +15,7 @@ from fleetlens.functions.clock import HOUR, floor_to, utc_day, utc_text
 from fleetlens.functions.kinds import KIND_KEYWORDS, Keywords, metric_kind
 from fleetlens.functions.numbers import is_finite
 from fleetlens.operators import inventory
-from fleetlens.operators.joins import narrowed
+from fleetlens.operators.joins import fits_broadcast, narrowed
 from fleetlens.sources import Source
 from fleetlens.sources.schemas import NUMERIC_VALUE_TYPES
 
@@ -25,8 +25,8 @@ FLOAT_PLACES = 4
 def after(rows: DataFrame, clock: int) -> DataFrame:
     """The rows newer than ``clock``. Stored tables skip the folders of earlier days."""
     if "day" in rows.columns:
-        rows = rows.where(F.col("day") >= utc_day(F.lit(clock)))
-    return rows.where(F.col("clock") > clock)
+        rows = rows.where(F.col("day") >= utc_day(clock))
+    return rows.where(f"clock > {clock}")
 
 
 def float_readings(source: Source) -> DataFrame:
@@ -97,9 +97,9 @@ def classified_items(
 
 def on_monitored_hosts(source: Source, items: DataFrame) -> DataFrame:
     """The ``items`` of monitored hosts, each with its ``host`` text."""
-    # Ids are unique anyway, but only grouping by them lets Catalyst bound the size of the join.
-    hosts = inventory.monitored_hosts(source).groupBy("hostid").agg(F.expr("max(host) AS host"))
-    return items.join(hosts, "hostid")
+    hosted = items.join(inventory.monitored_hosts(source).selectExpr("hostid", "host"), "hostid")
+    # Spark multiplies the sizes of joined tables, so it would take even a tiny result for huge.
+    return F.broadcast(hosted) if fits_broadcast(source.items, source.hosts) else hosted
 
 
 def as_host_metrics(samples: DataFrame, items: DataFrame) -> DataFrame:
@@ -121,18 +121,13 @@ def host_metrics(
     cannot, so ``above`` says that only greater values matter and others may be left out early.
     """
     items = classified_items(source, kinds, percent_only, keywords)
-    rows = readings(source)
+    if host is not None:
+        items = items.join(source.hosts.where(F.col("host") == host), "hostid", "left_semi")
+    rows = narrowed(readings(source), items, "itemid")
     if above is not None:
         # A low unsigned reading stays, because it overrules a high float.
         rows = rows.where(F.col("unsigned") | (F.col("value") > above))
-    if host is None:
-        # Catalyst moves this semi-join down to the scans exactly when it can broadcast the ids.
-        # Beyond that size readings are resolved first, so none is shuffled by its item alone.
-        samples = resolve(rows).join(items, "itemid", "left_semi")
-    else:
-        items = items.join(source.hosts.where(F.col("host") == host), "hostid", "left_semi")
-        samples = resolve(narrowed(rows, items, "itemid"))
-    return as_host_metrics(samples, on_monitored_hosts(source, items))
+    return as_host_metrics(resolve(rows), on_monitored_hosts(source, items))
 
 
 def hourly_trends(samples: DataFrame) -> DataFrame:

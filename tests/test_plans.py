@@ -24,7 +24,7 @@ def test_the_lookback_reaches_both_history_scans_and_unused_columns_do_not(spark
 
 
 def test_history_is_filtered_by_item_before_the_shuffle_only_if_ids_can_be_broadcast(
-    spark, settings, odd_tables
+    spark, settings, odd_tables, monkeypatch
 ):
     def below_the_first_shuffle() -> str:
         plan = plan_text(reports.host_cpu_summary(spark, odd_tables), "simple")
@@ -32,9 +32,17 @@ def test_history_is_filtered_by_item_before_the_shuffle_only_if_ids_can_be_broad
 
     assert below_the_first_shuffle().count("LeftSemi, BuildRight") == 2
     with settings(NO_BROADCASTS):
+        assert below_the_first_shuffle().count("LeftSemi, BuildRight") == 2
+        monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
         assert not re.search("Join|Exchange", below_the_first_shuffle())
 
 
+def test_replanning_never_broadcasts_the_samples_to_the_items(spark, generated):
+    report = reports.host_cpu_summary(spark, str(generated / "sf0.01"))
+    report.collect()
+    assert "BuildLeft" not in plan_text(report, "simple")
+
+
 def test_reports_on_the_store_prune_days_and_need_no_join(spark, fleet, store):
     fleet.measured(1, [1.0, 2.0], step=5 * DAY)
     metrics.load_host_metrics(spark, fleet.write(), store)
