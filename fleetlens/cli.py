@@ -32,9 +32,6 @@ def _parameters(job: Job) -> list[inspect.Parameter]:
 
 
 def _add_source(parser: argparse.ArgumentParser, accepted: tuple[type, ...]) -> None:
-    if Source not in accepted:
-        parser.add_argument("--source", required=True, help="folder in which Parquet files arrive")
-        return
     choice = parser.add_mutually_exclusive_group(required=True)
     choice.add_argument("--source", help="folder of Parquet exports, landed snapshot or JDBC URL")
     if Graph in accepted:
@@ -81,11 +78,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _open(spark: SparkSession, options: argparse.Namespace) -> Source | Graph | str:
+def _open(spark: SparkSession, options: argparse.Namespace) -> Source | Graph:
     if getattr(options, "from_store", None):
         return Graph.existing(spark, options.from_store)
-    if "jdbc_options" not in options:
-        return options.source
     if not options.source.startswith("jdbc:"):
         return CheckedSource(open_source(spark, options.source))
     text = options.jdbc_options.read_text() if options.jdbc_options else ""
@@ -118,7 +113,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if "source" in values:
             values["source"] = _open(spark, options)
         result = options.job(spark, **values)
-    except (AnalysisException, SchemaError, FileNotFoundError) as error:
+    except (AnalysisException, SchemaError, FileNotFoundError, NotImplementedError) as error:
         parser.exit(1, f"fleetlens: {error}\n")
     except KeyboardInterrupt:
         parser.exit(130, "fleetlens: stopped; a new run resumes from the last commit\n")

@@ -13,6 +13,7 @@ from fleetlens.session import in_parallel
 from fleetlens.sources import Source, SourceLike, open_source
 from fleetlens.store import model
 from fleetlens.store.graph import Graph
+from fleetlens.store.ledger import expire_ledgers
 from fleetlens.store.metrics import expire_samples, merge_metrics, read_metrics, stored_days
 
 logger = logging.getLogger(__name__)
@@ -100,10 +101,13 @@ def merge_host_metric_runs(
 
 
 def apply_retention(graph: Graph, now: int, days: int = RETENTION_DAYS) -> DataFrame:
-    """Remove samples older than ``days``; count the metrics kept and removed per day and kind."""
-    before = read_metrics(graph)
-    expire_samples(graph, now - days * DAY)
-    graph.commit()
+    """Remove samples older than ``days``; count the metrics kept and removed per day and kind.
+
+    Streams in the same store forget their readings of that age too, and no longer take any.
+    """
+    before, horizon = read_metrics(graph), now - days * DAY
+    expire_samples(graph, horizon)
+    graph.commit(**expire_ledgers(graph, horizon))
     after = read_metrics(graph)
     kept = F.count_if("remains")
     return (

@@ -42,6 +42,10 @@ class Source(ABC):
     def table(self, name: str) -> DataFrame:
         """One table under its declared schema."""
 
+    def stream(self, name: str, max_files: int | None = None) -> DataFrame:
+        """One table as a stream of its files, at most ``max_files`` of them in a batch."""
+        raise NotImplementedError("only a folder of Parquet exports can be streamed")
+
     def found_columns(self, name: str) -> Columns:
         """The columns and types that the table really has."""
         return dict(self.table(name).dtypes)
@@ -72,6 +76,11 @@ class CheckedSource(Source):
         self._base.validate([name])
         return self._base.table(name)
 
+    def stream(self, name: str, max_files: int | None = None) -> DataFrame:
+        if self._base.table(name).inputFiles():
+            self._base.validate([name])
+        return self._base.stream(name, max_files)
+
     def found_columns(self, name: str) -> Columns:
         return self._base.found_columns(name)
 

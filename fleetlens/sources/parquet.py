@@ -21,7 +21,6 @@ class ParquetSource(Source):
         return dict(self.spark.read.parquet(self._path(name)).dtypes)
 
     def stream(self, name: str, max_files: int | None = None) -> DataFrame:
-        """One table as a stream of its files, at most ``max_files`` of them in a batch."""
         reader = self.spark.readStream.schema(ddl(SOURCE_COLUMNS[name]))
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)

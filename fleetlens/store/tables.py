@@ -185,6 +185,12 @@ class Store:
         """Make ``rows`` the whole table."""
         return self.write(table, rows, replacing=self.folders(table))
 
+    def drop_partitions(self, table: Table, partitions: Collection[str]) -> None:
+        """Take whole partitions out of the table."""
+        if partitions:
+            kept = {p: paths for p, paths in self.folders(table).items() if p not in partitions}
+            self._record(table, kept)
+
     def upsert(
         self,
         table: Table,

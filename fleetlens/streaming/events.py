@@ -9,7 +9,7 @@ from fleetlens.functions.clock import DAY, DEFAULT_NOW
 from fleetlens.operators import events, inventory, loads, samples
 from fleetlens.plans.common import BACKFILL_DAYS
 from fleetlens.session import cached, in_parallel, materialize
-from fleetlens.sources import Source
+from fleetlens.sources import Source, SourceLike
 from fleetlens.sources.schemas import PROBLEM
 from fleetlens.store import model
 from fleetlens.store.graph import Graph
@@ -39,7 +39,7 @@ ROUTE_SALTS = 16
 
 def stream_events(
     spark: SparkSession,
-    source: str,
+    source: SourceLike,
     store: str | None = None,
     now: int = DEFAULT_NOW,
     backfill_days: int = BACKFILL_DAYS,
@@ -66,7 +66,7 @@ def stream_events(
 
 def stream_trigger_state(
     spark: SparkSession,
-    source: str,
+    source: SourceLike,
     store: str | None = None,
     interval: int | None = None,
     max_files: int | None = None,
@@ -91,7 +91,7 @@ def stream_trigger_state(
 
 def stream_alert_feed(
     spark: SparkSession,
-    source: str,
+    source: SourceLike,
     store: str | None = None,
     now: int = DEFAULT_NOW,
     backfill_days: int = BACKFILL_DAYS,

@@ -5,13 +5,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from fleetlens.sources import FrameSource, ParquetSource, Source
-from fleetlens.store.tables import Store
+from fleetlens.sources import FrameSource, Source, SourceLike, open_source
+from fleetlens.store.tables import ConcurrentWriteError, Store
 
+# How often a batch is merged before losing to other jobs' commits stops the stream.
+MERGE_ATTEMPTS = 5
 
-def arriving(spark: SparkSession, folder: str, max_files: int | None, *names: str) -> Source:
-    """The exports in ``folder``, with the named tables as streams and the others static."""
-    files = ParquetSource(spark, folder)
+
+def arriving(spark: SparkSession, source: SourceLike, max_files: int | None, *names: str) -> Source:
+    """The source with the named tables as streams and the others static."""
+    files = open_source(spark, source)
     return FrameSource(spark, files, **{name: files.stream(name, max_files) for name in names})
 
 
@@ -42,8 +45,14 @@ def merge_batches(
     """
 
     def merge_and_commit(batch: DataFrame, _: int) -> None:
-        store.refresh()
-        merge(batch)
-        store.commit()
+        for attempt in range(1, MERGE_ATTEMPTS + 1):
+            store.refresh()
+            merge(batch)
+            try:
+                store.commit()
+                return
+            except ConcurrentWriteError:
+                if attempt == MERGE_ATTEMPTS:
+                    raise
 
     run(rows.writeStream.foreachBatch(merge_and_commit), store, name, interval)

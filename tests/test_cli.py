@@ -45,6 +45,12 @@ def test_collect_then_report_from_the_store(spark, fleet, store, tmp_path, caplo
     assert (row["host"], row["cpu_media_percent"]) == ("host-1", "40.0")
 
 
+def test_a_stream_takes_what_is_there_and_prints_its_result(spark, fleet, store, capsys):
+    fleet.event(4711, 7, NOW)
+    run(f"stream-trigger-state --source {fleet.write()} --store {store}")
+    assert "|4711" in capsys.readouterr().out
+
+
 def test_mistakes_end_with_a_message(spark, store, capsys):
     with pytest.raises(SystemExit, match="1"):
         run(f"trim-store --store {store}")

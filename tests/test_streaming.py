@@ -8,7 +8,7 @@ import pytest
 
 from fleetlens.catalog import JOBS
 from fleetlens.functions.clock import DAY, HOUR
-from fleetlens.plans import loads
+from fleetlens.plans import loads, metrics
 from fleetlens.store import model
 from fleetlens.store.graph import Graph
 from fleetlens.store.tables import Store
@@ -111,6 +111,32 @@ def test_streamed_trends_are_linked_once_to_the_items_that_a_sync_stored(spark,
     assert rows_of(Graph(spark, store).read(model.ITEM_TREND)) == [(1, NOW - HOUR), (1, NOW)]
 
 
+def test_retention_trims_the_ledger_and_makes_older_trends_final(spark, fleet, store):
+    fleet.floats(1, [1.0, 1.0], step=40 * DAY)
+    samples.stream_hourly_trends(spark, fleet.write(), store)
+    metrics.trim_store(spark, store)
+    fleet.floats(1, [3.0, 3.0], last=NOW + 1, step=40 * DAY)
+    trends = samples.stream_hourly_trends(spark, fleet.write(), store)
+    assert rows_of(trends, "clock", "value_avg") == [(NOW - 40 * DAY, 1.0), (NOW, 2.0)]
+    target = Store(spark, store)
+    assert list(target.folders(target.tables()["ledger_hourly_trends"])) == ["2026-03-08"]
+
+
+def test_a_batch_is_merged_again_if_another_job_changed_its_table(spark, fleet, store, monkeypatch):
+    fleet.event(1, 7, NOW)
+    fleet.problem(1, 7, NOW)
+    folder, merge, interruptions = fleet.write(), Graph.merge, [loads.load_problems]
+
+    def merge_and_get_overtaken(self, load):
+        merge(self, load)
+        if load[0].table is model.EVENT and interruptions:
+            interruptions.pop()(spark, folder, store)
+
+    monkeypatch.setattr(Graph, "merge", merge_and_get_overtaken)
+    events.stream_events(spark, folder, store)
+    assert rows_of(Graph(spark, store).read(model.EVENT), "value", "ativo") == [(1, True)]
+
+
 def test_the_feed_is_the_same_with_routes_too_large_to_broadcast(spark, odd_tables, monkeypatch):
     monkeypatch.setattr(events, "MAX_BROADCAST_BYTES", 0)
     feed = events.stream_alert_feed(spark, odd_tables)

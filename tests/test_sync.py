@@ -104,6 +104,23 @@ def test_later_snapshots_insert_and_update_but_never_delete(spark, fleet, store,
     ]
 
 
+def test_discovered_items_get_an_origin_only_where_it_is_unambiguous(spark, fleet):
+    fleet.host(1)
+    for hostid, rules in ((1, [10]), (2, [20, 21])):
+        for itemid in rules:
+            fleet.item(itemid, hostid, flags=1)
+        fleet.item(hostid * 100, hostid, flags=2, key="vol.used[{#VOLUME}]")
+        fleet.item(hostid * 100 + 1, hostid, flags=4, key="vol.used[/srv]")
+        fleet.item(hostid * 100 + 2, hostid, flags=4, key="link.in[0]")
+    enriched = loads.discovered_item_enrichment(spark, fleet.write())
+    assert rows_of(enriched, "itemid", "prototypeid", "ruleid", "hostid") == [
+        (101, 100, 10, 1),
+        (102, None, 10, 1),
+        (201, 200, None, None),
+        (202, None, None, None),
+    ]
+
+
 def test_setup_leaves_rows_alone_and_the_audits_find_planted_faults(spark, fleet, store):
     graph = Graph(spark, store)
     metric = (1, 2, NOW, "cpu", 5.0, "%", "", "h", "CPU", False)
