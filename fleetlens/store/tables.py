@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetlens.columns import Columns, ddl
 from fleetlens.files import Folder
 from fleetlens.operators.merge import IS_UPDATE, changed_rows
-from fleetlens.session import cached, staged, work_folder
+from fleetlens.session import staged, work_folder
 
 VERSIONS = "_versions"
 
@@ -222,7 +222,7 @@ class Store:
         """Remove the stored rows that match a row of ``scope`` in its columns, and add ``rows``."""
         if not self.folders(table):
             return self.write(table, rows)
-        with cached(scope):
+        with staged(scope) as scope:
             rewritten = _partitions_of(table, scope)
             return self.write(table, self._swapped(table, rewritten, scope, rows), rewritten)
 

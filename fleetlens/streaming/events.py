@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.clock import DAY, DEFAULT_NOW
 from fleetlens.operators import events, inventory, loads, samples
 from fleetlens.plans.common import BACKFILL_DAYS
-from fleetlens.session import cached, in_parallel, materialize
+from fleetlens.session import in_parallel, materialize, staged
 from fleetlens.sources import Source, SourceLike
 from fleetlens.sources.schemas import PROBLEM
 from fleetlens.store import model
@@ -52,7 +52,7 @@ def stream_events(
     graph.commit()
 
     def merge(rows: DataFrame) -> None:
-        with cached(rows.distinct()) as arrived:
+        with staged(rows.distinct()) as arrived:
             graph.merge(loads.sync_events(arrived))
 
     recent = samples.after(events.trigger_event_rows(tables), now - backfill_days * DAY)
@@ -79,7 +79,7 @@ def stream_trigger_state(
 
     def merge(rows: DataFrame) -> None:
         counted = target.read_near(COUNTED_EVENTS, rows)
-        with cached(rows.distinct().join(counted, "eventid", "left_anti")) as fresh:
+        with staged(rows.distinct().join(counted, "eventid", "left_anti")) as fresh:
             touched = fresh.select("triggerid").distinct()
             earlier = target.read(TRIGGER_STATE).join(touched, "triggerid", "left_semi")
             update = partial(target.upsert, TRIGGER_STATE, events.trigger_states(fresh, earlier))

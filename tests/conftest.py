@@ -17,7 +17,8 @@ TEST_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # A zone with daylight saving, to show that no result depends on the session's.
     "spark.sql.session.timeZone": "America/New_York",
-    # Tests run many tiny jobs, for which the quick compiler and a compact heap are fastest.
+    # Tests run many tiny jobs, for which small pages and heap and the quick compiler are fastest.
+    "spark.buffer.pageSize": "1m",
     "spark.driver.memory": "3g",
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn400m"
