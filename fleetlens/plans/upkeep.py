@@ -61,6 +61,17 @@ def build_graph(
     return graph.counts(ALL_TABLES)
 
 
+def store_query(spark: SparkSession, store: str, sql: str) -> DataFrame:
+    """Run Spark SQL over a store, with its nodes, edges, reports and alerts as views."""
+    graph = Graph.existing(spark, store)
+    # The model's own tables bring their partition column, by which a query can skip folders.
+    for name, table in (graph.tables() | {table.name: table for table in ALL_TABLES}).items():
+        if name.lower() in sql.lower():
+            rows = graph.scan(table) if table.partitioning else graph.read(table)
+            rows.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
 def store_counts(spark: SparkSession, store: str) -> DataFrame:
     """How many nodes of each label and edges of each type a store holds."""
     return Graph.existing(spark, store).counts(ALL_TABLES)

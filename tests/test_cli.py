@@ -45,6 +45,17 @@ def test_collect_then_report_from_the_store(spark, fleet, store, tmp_path, caplo
     assert (row["host"], row["cpu_media_percent"]) == ("host-1", "40.0")
 
 
+def test_the_graph_can_be_asked_in_sql(spark, fleet, store, capsys):
+    for hostid, stage in enumerate(["live", "test"]):
+        fleet.host(hostid)
+        fleet.add("host_tags", (hostid, "stage", stage))
+    run(f"load-tags --source {fleet.write()} --store {store}")
+    query = "SELECT host FROM Host JOIN TEM_TAG USING (hostid) WHERE valor = 'live'"
+    run(f'store-query --store {store} --sql "{query}"')
+    printed = capsys.readouterr().out
+    assert "host-0" in printed and "host-1" not in printed
+
+
 def test_a_stream_takes_what_is_there_and_prints_its_result(spark, fleet, store, capsys):
     fleet.event(4711, 7, NOW)
     run(f"stream-trigger-state --source {fleet.write()} --store {store}")
