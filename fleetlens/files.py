@@ -33,12 +33,20 @@ class Folder:
         finally:
             stream.close()
 
+    def uri(self) -> str:
+        """The folder with its scheme, for libraries that do not know Spark's default file system."""
+        return self._fs.makeQualified(self._hadoop_path(self.root)).toUri().toASCIIString()
+
     def create_text(self, relative: str, text: str) -> None:
+        """Make a UTF-8 file as ``create`` does."""
+        self.create(relative, text.encode())
+
+    def create(self, relative: str, content: bytes) -> None:
         """Make a file appear whole or not at all. Raises ``FileExistsError`` if it is there."""
         draft, target = self._at(f"{relative}.{uuid4().hex}.draft"), self._at(relative)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):

@@ -32,6 +32,15 @@ def narrowed(rows: DataFrame, wanted: DataFrame, *key: Column | str) -> DataFram
     return rows.join(F.broadcast(hashes), hashed == F.col("wanted_hash"), "left_semi")
 
 
+def splittable(totals: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join back to its rows, in which one key may be hot.
+
+    An aggregate is already laid out by its key, and Spark splits a hot key only between two sides
+    that it shuffles for the join. Giving that layout up lets it.
+    """
+    return totals.hint("rebalance")
+
+
 def with_children(parents: DataFrame, children: DataFrame, key: Sequence[str]) -> DataFrame:
     """A left join for the case that one parent has most of the children.
 

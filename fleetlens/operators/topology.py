@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.operators.components import component_roots
+from fleetlens.operators.joins import splittable
 from fleetlens.session import materialize
 
 # How many links one task explores in memory when distances are measured.
@@ -61,59 +63,17 @@ def _shared_watches(watches: DataFrame) -> DataFrame:
 
 
 def host_clusters(hosts: DataFrame, watches: DataFrame) -> DataFrame:
-    """The connected components of hosts that share triggers, named by their lowest ``hostid``.
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). The number of links never grows, and a chain takes about a
-    logarithm of its length in passes. A link always leads from a ``high`` to a ``low`` id.
-    """
-    links = materialize(
-        _shared_watches(watches)
-        .where(F.col("hostid") != F.col("anchor"))
-        .select(F.col("hostid").alias("high"), F.col("anchor").alias("low"))
-        .distinct()
-    )
-    while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    sizes = links.groupBy(F.col("low").alias("cluster_id")).agg(F.count("*").alias("others"))
+    """The connected components of hosts that share triggers, named by their lowest ``hostid``."""
+    roots = component_roots(_shared_watches(watches).select("hostid", "anchor"))
+    sizes = roots.groupBy(F.col("root").alias("cluster_id")).agg(F.count("*").alias("others"))
     return (
-        hosts.join(links.withColumnRenamed("high", "hostid"), "hostid", "left")
-        .select("hostid", F.coalesce("low", "hostid").alias("cluster_id"))
-        .join(sizes, "cluster_id", "left")
+        hosts.join(roots.withColumnRenamed("node", "hostid"), "hostid", "left")
+        .select("hostid", F.coalesce("root", "hostid").alias("cluster_id"))
+        .join(splittable(sizes), "cluster_id", "left")
         .select("hostid", "cluster_id", (F.zeroifnull("others") + 1).alias("cluster_size"))
     )
 
 
-def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low")).toDF(node, "lowest")
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move each link's low end on to that node's own lowest neighbour."""
-    return links.join(_lowest_neighbours(links, "low"), "low", "left").select(
-        "high", F.coalesce("lowest", "low").alias("low")
-    )
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Tie each node and all its lower neighbours to the lowest of them."""
-    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return (
-        links.join(_lowest_neighbours(links, "high"), "high")
-        .select(moved.alias("high"), F.col("lowest").alias("low"))
-        .distinct()
-    )
-
-
-def _all_stars(links: DataFrame) -> bool:
-    """Whether every node that has a link to a lower one has no other link at all."""
-    ends = links.unpivot([], ["high", "low"], "end", "node")
-    degrees = ends.groupBy("node").agg(
-        F.bool_or(F.col("end") == "high").alias("leads_down"), F.count("*").alias("links")
-    )
-    return degrees.where(F.col("leads_down") & (F.col("links") > 1)).isEmpty()
-
-
 def distances(
     origins: DataFrame, watches: DataFrame, links_per_block: int = LINKS_PER_BLOCK
 ) -> DataFrame:

@@ -1,9 +1,13 @@
 """The Spark session, its shared working folder, and helpers for running several actions."""
 
+import io
 import tempfile
-from collections.abc import Callable, Iterable, Iterator
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from importlib import resources
+from importlib.resources.abc import Traversable
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -77,6 +81,50 @@ def _written_to(folder: str, rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Session settings that hold inside a ``with`` block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside a ``with`` block, Spark frees an action's shuffle files as soon as the action ends.
+
+    A job that materializes step after step then needs the disk of its largest step, not of all.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return changed_settings(spark, {setting: "true"})
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package, even where executors do not have it installed."""
+    context, name = spark.sparkContext, f"{__package__}-modules.zip"
+    if any(path.endswith(name) for path in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for path, module in _modules(__package__, resources.files(__package__)):
+            archive.writestr(path, module.read_bytes())
+    folder = Folder(spark, work_folder(spark))
+    folder.create(name, content.getvalue())
+    context.addPyFile(f"{folder.uri()}/{name}")
+
+
+def _modules(path: str, package: Traversable) -> Iterator[tuple[str, Traversable]]:
+    for entry in package.iterdir():
+        if entry.is_dir():
+            yield from _modules(f"{path}/{entry.name}", entry)
+        elif entry.name.endswith(".py"):
+            yield f"{path}/{entry.name}", entry
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions together, so small ones do not leave the cluster idle.
 
