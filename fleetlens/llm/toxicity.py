@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.batches import offsets_of, with_computed
 from fleetlens.llm.corpus import spare_name, whole_text
-from fleetlens.llm.toxicity_features import FEATURES, Lexicon, dense_features, distinct_terms
+from fleetlens.llm.toxicity_features import FEATURES, Lexicon, dense_features, term_votes
 from fleetlens.session import materialize
 
-FOLDS = 8
-# Rows of the first folds calibrate the trees, which grow on the others.
-CALIBRATION_FOLDS = 2
-# The variant of the lexicon that leaves out no fold.
+FOLDS = 5
+# The rows of this fold calibrate the trees, which grow on the others.
+CALIBRATION_FOLD = 0
+# The variant for new texts: the mean of the others, so that its weights are on their scale.
 FULL_LEXICON = FOLDS
 
+# Among so many terms, only one that stands out by this many standard deviations means anything.
+DEVIATIONS = 3
 MIN_WEIGHT = 0.1
 # Calibration maps whole ranges to one value; this share of the trees' own score keeps their order.
 TIE_BREAK = 0.001
@@ -67,9 +69,11 @@ def train_toxicity_model(
         .repartition(count // EXAMPLES_PER_TASK + 1, "doc_id")
         .sortWithinPartitions("doc_id")
     )
-    held_back = F.col("fold") < CALIBRATION_FOLDS
+    held_back = F.col("fold") == CALIBRATION_FOLD
     can_calibrate = described.select(held_back, "label").distinct().count() == 4
-    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, maxBins=128, seed=1)
+    booster = GBTClassifier(
+        maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=8, maxBins=128, seed=1
+    )
     if not can_calibrate:
         return ToxicityModel(base_rate, lexicon, booster.fit(described))
     forest = booster.fit(described.where(~held_back))
@@ -117,37 +121,43 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
-    """Weigh each term by how surely the documents that have it are more often toxic than others."""
-    listed = with_computed(
-        examples, {"terms": "array<string>"}, lambda texts: {"terms": distinct_terms(texts)}
-    )
-    counts = {}
-    for variant in range(FOLDS + 1):
-        seen = F.col("fold") != variant
-        counts[f"all{variant}"] = F.count_if(seen)
-        counts[f"toxic{variant}"] = F.count_if(seen & (F.col("label") == 1))
-    weights = [_weight(f"toxic{variant}", f"all{variant}", base_rate) for variant in range(FOLDS + 1)]
+    """Weigh each term by how surely its votes come from toxic documents more often than usual."""
+    column = {"terms": "array<struct<term: string, votes: long>>"}
+    listed = with_computed(examples, column, lambda texts: {"terms": term_votes(texts)})
+    amounts = {"votes": "votes", "toxic_votes": "votes * label", "toxic_texts": "label"}
+    per_fold = [
+        F.expr(f"sum(if(fold = {fold}, {amount}, 0)) AS {name}{fold}")
+        for name, amount in amounts.items()
+        for fold in range(FOLDS)
+    ]
+
+    def without(variant: int) -> list[Column]:
+        folds = [fold for fold in range(FOLDS) if fold != variant]
+        return [sum(F.col(f"{name}{fold}") for fold in folds) for name in amounts]
+
+    weights = [_weight(*without(variant), base_rate) for variant in range(FOLDS)]
     table = (
-        listed.select("fold", "label", F.explode("terms").alias("term"))
+        listed.select("fold", "label", F.inline("terms"))
         .groupBy("term")
-        .agg(*(count.alias(name) for name, count in counts.items()))
-        .where(F.col(f"toxic{FULL_LEXICON}") > 1)
+        .agg(*per_fold)
         .select("term", F.array(*weights).alias("weights"))
         .where(F.array_max("weights") > 0)
         .orderBy(F.array_max("weights").desc(), "term")
         .limit(max_terms)
         .collect()
     )
-    matrix = np.array([row.weights for row in table], np.float32).reshape(-1, FOLDS + 1)
+    matrix = np.array([row.weights for row in table], np.float32).reshape(-1, FOLDS)
+    matrix = np.column_stack([matrix, matrix.mean(axis=1)])
     return Lexicon(pa.array([row.term for row in table], pa.string()), matrix)
 
 
-def _weight(toxic_count: str, count: str, base_rate: float) -> Column:
-    """Wilson's lower bound on the toxic share, at two deviations, scaled from the base rate to 1."""
-    toxic, n = F.col(toxic_count), F.col(count)
-    bound = (toxic + 2 - 2 * F.sqrt(toxic * (n - toxic) / F.greatest(n, F.lit(1)) + 1)) / (n + 4)
+def _weight(votes: Column, toxic_votes: Column, toxic_texts: Column, base_rate: float) -> Column:
+    """Wilson's lower bound on the toxic share of the votes, scaled from the base rate to 1."""
+    variance = toxic_votes * (votes - toxic_votes) / F.greatest(votes, F.lit(1))
+    margin = DEVIATIONS * F.sqrt(variance + DEVIATIONS**2 / 4)
+    bound = (toxic_votes + DEVIATIONS**2 / 2 - margin) / (votes + DEVIATIONS**2)
     weight = (bound - base_rate) / (1 - base_rate)
-    return F.when((toxic > 1) & (weight >= MIN_WEIGHT), weight).otherwise(0.0)
+    return F.when((toxic_texts > 1) & (weight >= MIN_WEIGHT), weight).otherwise(0.0)
 
 
 def _with_features(docs: DataFrame, name: str, lexicon: Lexicon, variant: Column) -> DataFrame:

@@ -22,7 +22,10 @@ LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "
 DISGUISED = r"\pL[0-9@$*#!]+\pL|\pL[._-]\pL[._-]\pL"
 
 # A word is also known by these beginnings, which carry what was learned over to other endings.
-STEM_LENGTHS = (5, 7)
+STEM_LENGTHS = (4, 6)
+
+# A text speaks for a stem once per distinct word that has it, up to this many times.
+MAX_VOTES = 8
 
 NEAR_WORDS = 5
 STRONG_WEIGHT = 0.4
@@ -32,7 +35,6 @@ FEATURES = (
     "stem_density",
     "strong_density",
     "evidence",
-    "strongest",
     "second_person_rate",
     "second_person_proximity",
     "capitals_rate",
@@ -55,17 +57,25 @@ class Lexicon:
         return np.pad(self.weights, [(0, 1), (0, 0)])[rows]
 
 
-def distinct_terms(texts: pa.Array) -> pa.Array:
-    """Per text, the list of its distinct words and stems."""
+def term_votes(texts: pa.Array) -> pa.Array:
+    """Per text, a list of its distinct words and stems, each as ``term`` and its ``votes``."""
     words = Words.of(texts)
-    forms = _forms(words.vocabulary)
+    plain, *_ = _forms(words.vocabulary)
+    distinct = plain.fill_null("").dictionary_encode()
+    owners, codes, _ = _tally(words.owners, distinct.indices.to_numpy()[words.codes])
+    forms = _forms(distinct.dictionary)
     terms = pa.concat_arrays(forms).dictionary_encode()
-    codes = terms.indices.fill_null(-1).to_numpy().reshape(len(forms), -1)[:, words.codes]
-    width = max(1, len(terms.dictionary))
-    pairs = np.sort(pc.unique((words.owners * width + codes)[codes >= 0]))
-    owners, codes = np.divmod(pairs, width)
+    codes = terms.indices.fill_null(-1).to_numpy().reshape(len(forms), -1)[:, codes]
+    owners, codes, counts = _tally(np.broadcast_to(owners, codes.shape)[codes >= 0], codes[codes >= 0])
+    fields = [terms.dictionary.take(codes), pa.array(np.minimum(counts, MAX_VOTES))]
     offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
-    return pa.ListArray.from_arrays(offsets, terms.dictionary.take(codes))
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["term", "votes"]))
+
+
+def _tally(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of owner and code in ascending order, and how often each occurs."""
+    pairs, counts = np.unique(owners << 32 | codes, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
 def dense_features(texts: pa.Array, lexicon: Lexicon, variants: np.ndarray) -> np.ndarray:
@@ -78,8 +88,6 @@ def dense_features(texts: pa.Array, lexicon: Lexicon, variants: np.ndarray) -> n
     stem_weights = np.maximum.reduce([lexicon.look_up(stem) for stem in stems])[place]
     weights = np.maximum(word_weights, stem_weights)
     addresses = np.asarray(pc.is_in(plain, pa.array(SECOND_PERSON)))
-    strongest = np.zeros(len(texts), weights.dtype)
-    np.maximum.at(strongest, words.owners, weights)
 
     def density(per_word: np.ndarray) -> np.ndarray:
         return np.bincount(words.owners, per_word, len(texts)) / size
@@ -89,7 +97,6 @@ def dense_features(texts: pa.Array, lexicon: Lexicon, variants: np.ndarray) -> n
         "stem_density": density(stem_weights**2),
         "strong_density": density(weights >= STRONG_WEIGHT),
         "evidence": density(weights**2) * np.sqrt(size),
-        "strongest": strongest,
         "second_person_rate": words.total(addresses) / size,
         "second_person_proximity": density(weights * _nearness(words, addresses)),
         "capitals_rate": words.total(pc.utf8_is_upper(vocabulary)) / size,
