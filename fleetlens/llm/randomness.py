@@ -6,6 +6,7 @@ import string
 import numpy as np
 
 DIGITS, UPPER, LOWER = string.digits, string.ascii_uppercase, string.ascii_lowercase
+VOWELS = "aeiou"
 
 # The alphabets in which keys are written, from the smallest up.
 ENCODINGS = {
@@ -37,8 +38,8 @@ def battery(token: str, encoding: str) -> dict[str, float]:
     alphabet = ENCODINGS[encoding]
     places = bytes.maketrans(alphabet.encode(), bytes(range(len(alphabet))))
     values = np.frombuffer(token.encode().translate(places), np.uint8)
-    # Short tokens leave most symbols unused, so uniformity is also tested on three broad cells.
-    cells = np.array([char.islower() + 2 * char.isupper() for char in alphabet])
+    # Short tokens leave most symbols unused, so uniformity is also tested on a few broad cells.
+    cells = np.array([(char in UPPER) + 2 * (char in LOWER) + (char in VOWELS) for char in alphabet])
     return {
         "symbols": _uniformity(values, np.ones(len(alphabet))),
         "kinds": _uniformity(cells[values], np.bincount(cells)),

@@ -4,7 +4,8 @@ Three patterns find the known shapes. Every other long token is a *candidate*, a
 in ``randomness``. True keys have p-values that are spread evenly, while names, paths and words pile
 up near 0. So the corpus itself shows how many of the candidates above a cut-off are false (Storey,
 "A direct approach to false discovery rates", 2002). The tests are weaker on short tokens, so each
-encoding and class of length gets a cut-off of its own.
+encoding and class of length gets a cut-off of its own. A short name that is strung together from
+abbreviations and digits can look as random as a key, and is then reported as one.
 """
 
 import bisect
