@@ -3,11 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import HOUR, floor_to
-from fleetlens.functions.numbers import NOISE_PLACES
+from fleetlens.functions.clock import floor_to
 from fleetlens.operators import samples
 from fleetlens.operators.joins import narrowed
-from fleetlens.operators.reports import first_per_group
 from fleetlens.session import materialize
 from fleetlens.sources.schemas import TOP_SEVERITY
 
@@ -25,6 +23,9 @@ CAUSE_WEIGHTS = {
 # A metric that is this many standard deviations off its level gives half of its sign.
 NOTABLE_SHIFT = 2.0
 
+# Scores that agree to this many places are tied.
+SCORE_PLACES = 9
+
 
 def burst_members(events: DataFrame, watches: DataFrame, gap: int) -> DataFrame:
     """One row per burst of a host and trigger in it. A pause over ``gap`` seconds ends a burst.
@@ -73,16 +74,23 @@ def storms(members: DataFrame, min_triggers: int) -> DataFrame:
 
 
 def _metric_shifts(suspects: DataFrame, functions: DataFrame, readings: DataFrame) -> DataFrame:
-    """How far, in standard deviations, a trigger's items were off their level in an ``hour``."""
-    asked = suspects.select("triggerid", "hour").distinct().join(functions.distinct(), "triggerid")
-    trends = samples.hourly_trends(samples.resolve(narrowed(readings, asked, "itemid")))
-    hourly = trends.select("itemid", F.col("clock").alias("hour"), "value_avg")
-    all_hours = Window.partitionBy("itemid")
-    offset = F.abs(F.col("value_avg") - F.avg("value_avg").over(all_hours))
-    shifts = hourly.withColumn("shift", F.try_divide(offset, F.stddev("value_avg").over(all_hours)))
+    """How far, in standard deviations, a trigger's items were off their level when it fired.
+
+    An item's last sample is held against all up to that moment; later ones play no part.
+    """
+    asked = suspects.select("triggerid", "first_clock").distinct()
+    asked = asked.join(functions.distinct(), "triggerid").withColumnRenamed("first_clock", "clock")
+    measured = samples.resolve(narrowed(readings, asked, "itemid"))
+    so_far = Window.partitionBy("itemid").orderBy("clock")
+    offset = F.last("value", ignorenulls=True).over(so_far) - F.avg("value").over(so_far)
+    shifts = (
+        measured.unionByName(asked.select("itemid", "clock").distinct(), allowMissingColumns=True)
+        .withColumn("shift", F.try_divide(F.abs(offset), F.stddev("value").over(so_far)))
+        .where(F.col("value").isNull())
+    )
     return (
-        asked.join(shifts, ["itemid", "hour"])
-        .groupBy("triggerid", "hour")
+        asked.join(shifts, ["itemid", "clock"])
+        .groupBy("triggerid", F.col("clock").alias("first_clock"))
         .agg(F.max("shift").alias("shift"))
     )
 
@@ -94,16 +102,14 @@ def root_causes(
     functions: DataFrame,
     readings: DataFrame,
     min_triggers: int,
-    limit: int,
 ) -> DataFrame:
-    """The ``limit`` likeliest causes of each storm, among the triggers that fired in it.
+    """Every trigger that fired in a storm, with its ``place`` among the likely causes.
 
     A cause tends to fire first, to watch a metric that moved, to span several hosts, to be severe
     and to be still listed as a problem. ``score`` weighs those signs; it is not a probability.
     """
-    suspects = materialize(members.join(storms(members, min_triggers), STORM)).withColumn(
-        "hour", floor_to("first_clock", HOUR)
-    )
+    suspects = materialize(members.join(storms(members, min_triggers), STORM))
+    shifts = _metric_shifts(suspects, functions, readings)
     spans = watches.groupBy("triggerid").agg(F.count("*").alias("hosts_watched"))
     listed = problems.groupBy("triggerid").agg(F.min("clock").alias("listed_since"))
     delay, shift = F.col("first_clock") - F.col("start_clock"), F.zeroifnull("shift")
@@ -117,13 +123,13 @@ def root_causes(
     }
     score = sum(weight * signs[name] for name, weight in CAUSE_WEIGHTS.items())
     scored = (
-        suspects.join(_metric_shifts(suspects, functions, readings), ["triggerid", "hour"], "left")
+        suspects.join(shifts, ["triggerid", "first_clock"], "left")
         .join(spans, "triggerid")
         .join(listed, "triggerid", "left")
         .select(
             *STORM,
             "triggerid",
-            F.round(score, NOISE_PLACES).alias("score"),
+            F.round(score, SCORE_PLACES).alias("score"),
             delay.alias("delay_s"),
             shift.alias("metric_shift"),
             "hosts_watched",
@@ -131,4 +137,5 @@ def root_causes(
             still_listed.alias("still_listed"),
         )
     )
-    return first_per_group(scored, STORM, [F.desc("score"), "triggerid"], limit)
+    likeliest_first = Window.partitionBy(*STORM).orderBy(F.desc("score"), "triggerid")
+    return scored.withColumn("place", F.row_number().over(likeliest_first))

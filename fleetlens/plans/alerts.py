@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.functions.clock import DEFAULT_NOW, HOUR, MINUTE, WEEK
 from fleetlens.operators import events, incidents, inventory, rollups, samples, storms
-from fleetlens.plans.sync import CURSOR_OVERLAP
 from fleetlens.session import materialize
 from fleetlens.sources import SourceLike, open_source
 
+# How far a reader that follows the event log by time alone commonly looks back.
+CURSOR_OVERLAP = 10 * MINUTE
+
 STORM_GAP = 5 * MINUTE
 STORM_TRIGGERS = 3
 
@@ -68,9 +70,8 @@ def alert_root_causes(
     source: SourceLike,
     gap: int = STORM_GAP,
     min_triggers: int = STORM_TRIGGERS,
-    limit: int = 3,
 ) -> DataFrame:
-    """The likeliest causes of each alert storm, from timing, shared triggers and metric shifts."""
+    """Each storm's triggers ranked as its cause, by timing, shared triggers and metric shifts."""
     source = open_source(spark, source)
     watches = materialize(inventory.watches(source))
     return storms.root_causes(
@@ -80,7 +81,6 @@ def alert_root_causes(
         source.functions,
         samples.readings(source),
         min_triggers,
-        limit,
     )
 
 

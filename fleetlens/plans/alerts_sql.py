@@ -94,20 +94,16 @@ suspect AS (
     FROM ({ALERT_STORMS}) JOIN watch USING (hostid) JOIN trigger_event USING (triggerid)
     WHERE value = 1 AND clock BETWEEN start_clock AND end_clock GROUP BY ALL
 ),
-hourly AS (
-    SELECT itemid, floor(clock / 3600) AS hour, avg(value) AS mean FROM resolved GROUP BY ALL
-),
 shifted AS (
-    SELECT triggerid, hour, shift
-    FROM trigger_functions JOIN (
-        SELECT *, abs(mean - avg(mean) OVER item) / nullif(stddev_samp(mean) OVER item, 0) AS shift
-        FROM hourly WINDOW item AS (PARTITION BY itemid)
-    ) USING (itemid)
+    SELECT triggerid, first_clock,
+           abs(arg_max(value, clock) - avg(value)) / nullif(stddev_samp(value), 0) AS shift
+    FROM (SELECT DISTINCT triggerid, first_clock, itemid FROM suspect NATURAL JOIN trigger_functions)
+    JOIN resolved USING (itemid) WHERE clock <= first_clock GROUP BY triggerid, first_clock, itemid
 ),
 signs AS (
     SELECT *, first_clock - start_clock AS delay_s,
            (SELECT coalesce(max(shift), 0) FROM shifted m
-            WHERE m.triggerid = s.triggerid AND hour = floor(first_clock / 3600)) AS metric_shift,
+            WHERE m.triggerid = s.triggerid AND m.first_clock = s.first_clock) AS metric_shift,
            (SELECT count(*) FROM watch w WHERE w.triggerid = s.triggerid) AS hosts_watched,
            EXISTS (FROM problem p
                    WHERE p.triggerid = s.triggerid AND p.clock <= end_clock) AS still_listed
@@ -125,7 +121,6 @@ scored AS (
 )
 SELECT *, (row_number() OVER storm)::INT AS place
 FROM scored WINDOW storm AS (PARTITION BY hostid, start_clock ORDER BY score DESC, triggerid)
-QUALIFY place <= 3
 """
 
 EVENT_METRIC_CONTEXT = f"""

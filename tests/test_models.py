@@ -149,11 +149,12 @@ def test_firing_risk_is_low_where_nothing_ever_fired(spark, fleet, triggers):
     assert [0 < row.risk < 0.1 and not row.fired for row in risks] == [True] * triggers
 
 
-def test_root_causes_rank_three_triggers_of_every_storm(spark, odd_tables):
+def test_root_causes_rank_all_triggers_of_every_storm(spark, odd_tables):
     causes = alerts.alert_root_causes(spark, odd_tables)
-    storms = run_sql(f"SELECT hostid, start_clock FROM ({alerts_sql.ALERT_STORMS})", odd_tables)[1]
+    places = "hostid, start_clock, unnest(range(1, trigger_count + 1))"
+    _, expected = run_sql(f"SELECT {places} FROM ({alerts_sql.ALERT_STORMS})", odd_tables)
     rows = rows_of(causes, "hostid", "start_clock", "place", "score")
-    assert [row[:3] for row in rows] == sorted((*s, place) for s in storms for place in (1, 2, 3))
+    assert [row[:3] for row in rows] == sorted(expected)
     assert all(0 <= row[3] <= 1 for row in rows)
 
 
@@ -164,5 +165,7 @@ def test_root_causes_find_a_planted_cause_that_did_not_fire_first(spark, fleet):
         fleet.floats(number, [19.0, 21.0] * 10 + [last_value], step=HOUR)
         fleet.trigger(number, number)
         fleet.event(number, number, NOW + 30 * number**2)
-    causes = alerts.alert_root_causes(spark, fleet.write())
-    assert rows_of(causes, "place", "triggerid", "delay_s") == [(1, 1, 30), (2, 0, 0), (3, 2, 120)]
+    # A spike just after its trigger fired cannot be the cause.
+    fleet.floats(0, [500.0], last=NOW + 1)
+    causes = rows_of(alerts.alert_root_causes(spark, fleet.write()), "place", "triggerid", "delay_s")
+    assert causes == [(1, 1, 30), (2, 0, 0), (3, 2, 120), (4, 3, 270)]
