@@ -135,34 +135,30 @@ def recent_sample_count(
     return recent.agg(F.count("*").alias("total"))
 
 
-def _latest(readings: DataFrame, now: int, limit: int | None) -> DataFrame:
+def _latest(readings: DataFrame, now: int) -> DataFrame:
     newest = samples.newest(samples.after(readings, now - LATEST_SAMPLE_LOOKBACK))
-    if limit is not None:
-        newest = newest.orderBy("itemid").limit(limit)
     return samples.as_sample_nodes(newest).select("itemid", "clock", "value", "tipo")
 
 
 def latest_float_samples(
-    spark: SparkSession, source: SourceLike, now: int = DEFAULT_NOW, limit: int | None = None
+    spark: SparkSession, source: SourceLike, now: int = DEFAULT_NOW
 ) -> DataFrame:
-    """Each item's newest float sample of the last ten minutes. A ``limit`` keeps the lowest ids."""
-    return _latest(samples.float_readings(open_source(spark, source)), now, limit)
+    """Each item's newest float sample of the last ten minutes."""
+    return _latest(samples.float_readings(open_source(spark, source)), now)
 
 
 def latest_uint_samples(
-    spark: SparkSession, source: SourceLike, now: int = DEFAULT_NOW, limit: int | None = None
+    spark: SparkSession, source: SourceLike, now: int = DEFAULT_NOW
 ) -> DataFrame:
-    """Each item's newest unsigned sample of the last ten minutes, with the same ``limit``."""
-    return _latest(samples.unsigned_readings(open_source(spark, source)), now, limit)
+    """Each item's newest unsigned sample of the last ten minutes."""
+    return _latest(samples.unsigned_readings(open_source(spark, source)), now)
 
 
-def latest_samples(
-    spark: SparkSession, source: SourceLike, now: int = DEFAULT_NOW, limit: int | None = None
-) -> DataFrame:
-    """The newest float and the newest unsigned samples together. A ``limit`` applies to each."""
+def latest_samples(spark: SparkSession, source: SourceLike, now: int = DEFAULT_NOW) -> DataFrame:
+    """The newest float and the newest unsigned samples together."""
     source = open_source(spark, source)
-    floats = latest_float_samples(spark, source, now, limit)
-    return floats.unionByName(latest_uint_samples(spark, source, now, limit))
+    floats = latest_float_samples(spark, source, now)
+    return floats.unionByName(latest_uint_samples(spark, source, now))
 
 
 def _keyword_samples(spark: SparkSession, source: SourceLike, kind: str, since: int) -> DataFrame:

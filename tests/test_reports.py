@@ -93,13 +93,12 @@ def test_growth_must_exceed_half_and_can_be_asked_of_one_host(spark, fleet):
     assert reports.host_daily_health(spark, folder, host="unknown").isEmpty()
 
 
-def test_a_limit_on_latest_samples_keeps_the_lowest_ids_of_each_table(spark, fleet):
-    for itemid in (3, 2, 1):
-        fleet.floats(itemid, [12.34565], last=NOW - 599)
-        fleet.unsigned(itemid + 10, [7])
+def test_latest_samples_cover_every_item_of_the_last_ten_minutes(spark, fleet):
+    fleet.floats(1, [12.34565], last=NOW - 599)
+    fleet.unsigned(11, [7])
     fleet.floats(0, [1.0], last=NOW - 600)
-    latest = extracts.latest_samples(spark, fleet.write(), limit=2)
-    assert rows_of(latest, "itemid", "value") == [(1, 12.3457), (2, 12.3457), (11, 7.0), (12, 7.0)]
+    latest = extracts.latest_samples(spark, fleet.write())
+    assert rows_of(latest, "itemid", "value") == [(1, 12.3457), (11, 7.0)]
 
 
 def test_a_breach_survives_gaps_and_midnights_but_not_a_low_sample(spark, fleet):
