@@ -3,8 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Digits beyond this place are summation noise rather than measurement.
-NOISE_PLACES = 9
+# Arithmetic on doubles may be off by the last six binary places of its operands. Those are taken
+# to be percentages at least, since a small difference can come from large ones.
+RELATIVE_NOISE = 2.0**-46
+LEAST_OPERAND = 100.0
+
+# Huge values are not moved so far that it would show in their decimals.
+MAX_NOISE = 1e-9
 
 
 def is_finite(value: Column) -> Column:
@@ -19,6 +24,9 @@ def round_computed(value: Column | str, places: int = 2) -> Column:
     """A mean or difference to ``places`` decimals, with halves away from zero.
 
     A mean of exactly 12.345 may come out as 12.344999999999999, depending on the order in which
-    partial sums meet. Dropping the noise first gives the same figure under any partitioning.
+    partial sums meet. Moving it outward by that noise, about 1e-12, gives the same figure under any
+    partitioning, while a true 12.3449999996 still rounds down.
     """
-    return F.round(F.round(value, NOISE_PLACES), places)
+    size = F.abs(value)
+    noise = F.least(F.greatest(size, F.lit(LEAST_OPERAND)) * RELATIVE_NOISE, F.lit(MAX_NOISE))
+    return F.round(F.signum(value) * (size + noise), places)

@@ -69,8 +69,8 @@ metric AS (SELECT i.*, clock, value AS valor FROM resolved JOIN metric_item i US
 
 
 def rounded(expression: str, places: int = 2) -> str:
-    """SQL for rounding as on paper: in decimal, with halves away from zero."""
-    return f"round(({expression})::VARCHAR::DECIMAL(38, 9), {places})::VARCHAR::DOUBLE"
+    """SQL for rounding as on paper: in decimal, from twelve places, halves away from zero."""
+    return f"round(({expression})::VARCHAR::DECIMAL(38, 12), {places})::VARCHAR::DOUBLE"
 
 
 def utc_text(clock: str) -> str:

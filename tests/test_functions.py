@@ -48,9 +48,9 @@ def test_only_numbers_are_finite(spark):
 
 
 def test_decimal_halves_go_away_from_zero_despite_float_noise(spark):
-    values = [1.005, -1.005, 12.344999999999999, 12.344999, 1e19]
+    values = [1.005, -1.005, 12.344999999999999, 12.3449999996, 100.005 - 100, 0.0, 1e19]
     rounded = applied(spark, numbers.round_computed("x"), "double", values)
-    assert rounded == [1.01, -1.01, 12.35, 12.34, 1e19]
+    assert rounded == [1.01, -1.01, 12.35, 12.34, 0.01, 0.0, 1e19]
 
 
 def test_the_first_listed_kind_claims_a_name(spark):
