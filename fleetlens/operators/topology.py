@@ -4,20 +4,14 @@ No step lists the pairs of hosts that share a trigger, and every pass is written
 folder, so plans stay short and a lost executor repeats one pass at most.
 """
 
-import heapq
-import math
-from collections import defaultdict
+from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.components import component_roots
 from fleetlens.operators.joins import splittable
-from fleetlens.session import materialize
-
-# How many links one task explores in memory when distances are measured.
-LINKS_PER_BLOCK = 50_000
+from fleetlens.session import materialize, work_folder
 
 
 def inherited_templates(hosts: DataFrame, links: DataFrame) -> DataFrame:
@@ -74,78 +68,23 @@ def host_clusters(hosts: DataFrame, watches: DataFrame) -> DataFrame:
     )
 
 
-def distances(
-    origins: DataFrame, watches: DataFrame, links_per_block: int = LINKS_PER_BLOCK
-) -> DataFrame:
+def distances(origins: DataFrame, watches: DataFrame) -> DataFrame:
     """For each host that ``origins`` reach over shared triggers, the nearest one and its distance.
 
-    Hosts and triggers are the nodes, so two steps make a hop. A plain breadth-first search would
-    take one Spark job per step of a chain. Instead the links are cut into blocks of bounded size,
-    a trigger with many hosts into several; a pass crosses each block in one go, and only news for
-    a node that lies in another block calls for a further pass.
+    A breadth-first search, from hosts to their triggers and on to those triggers' hosts. A pass
+    writes only the hosts that it newly reaches. Links go both ways, so only the last two frontiers
+    can hold any that it reaches again.
     """
-    shared = materialize(_shared_watches(watches))
-    blocks = max(1, math.ceil(shared.count() / links_per_block))
-    links = materialize(
-        shared.repartitionByRange(blocks, "anchor", "triggerid", "hostid").select(
-            F.spark_partition_id().alias("block"), "hostid", "triggerid"
-        )
-    )
-    node = ["kind", "id"]
-    places = links.unpivot("block", ["hostid", "triggerid"], *node).distinct()
-    best = origins.select(
-        F.lit("hostid").alias("kind"),
-        F.col("hostid").alias("id"),
-        F.lit(0).alias("steps"),
-        F.col("hostid").alias("origin"),
-        F.lit(None).cast("int").alias("found_in"),
-    ).distinct()
-    seeds = best.join(places, node)
-    while True:
-        reached = (
-            seeds.groupBy("block")
-            .cogroup(_in_blocks_of(links, seeds).groupBy("block"))
-            .applyInPandas(_block_explorer(), best.schema)
-        )
-        # On a tie the known route sorts first, so `found_in` is set just where there is news.
-        known = best.withColumn("found_in", F.lit(None).cast("int"))
-        best = materialize(
-            known.unionByName(reached)
-            .groupBy(*node)
-            .agg(F.min(F.struct("steps", "origin", "found_in")).alias("route"))
-            .select(*node, "route.*")
-        )
-        seeds = best.join(places, node).where(F.col("block") != F.col("found_in"))
-        if seeds.isEmpty():
-            break
-    return best.where(F.col("kind") == "hostid").select(
-        F.col("id").alias("hostid"),
-        (F.col("steps") / 2).cast("int").alias("hops"),
-        F.col("origin").alias("origin_hostid"),
-    )
-
-
-def _in_blocks_of(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    # The fresh alias keeps Spark from confusing this `block` with the one that seeds come with.
-    own = links.select(F.col("block").alias("block"), "hostid", "triggerid")
-    return own.join(F.broadcast(seeds.select("block").distinct()), "block", "left_semi")
-
-
-def _block_explorer():
-    # A nested function is shipped by value, so executors need not have this package.
-    def explore(key: tuple, seeds: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        neighbours = defaultdict(list)
-        for hostid, triggerid in zip(links["hostid"], links["triggerid"]):
-            neighbours["hostid", hostid].append(("triggerid", triggerid))
-            neighbours["triggerid", triggerid].append(("hostid", hostid))
-        queue = sorted(zip(seeds["steps"], seeds["origin"], zip(seeds["kind"], seeds["id"])))
-        routes = {}
-        while queue:
-            steps, origin, node = heapq.heappop(queue)
-            if node not in routes:
-                routes[node] = (*node, steps, origin, *key)
-                for neighbour in neighbours[node]:
-                    heapq.heappush(queue, (steps + 1, origin, neighbour))
-        return pd.DataFrame(routes.values(), columns=["kind", "id", "steps", "origin", "found_in"])
-
-    return explore
+    spark = origins.sparkSession
+    links = materialize(_shared_watches(watches).select("hostid", "triggerid"))
+    folder, nearest = work_folder(spark), F.min("origin_hostid").alias("origin_hostid")
+    reached = origins.select("hostid", F.col("hostid").alias("origin_hostid")).distinct()
+    reader, previous = spark.read.schema(reached.schema), reached.limit(0)
+    for hops in count():
+        reached.write.parquet(f"{folder}/hops={hops}")
+        frontier = reader.parquet(f"{folder}/hops={hops}")
+        if frontier.isEmpty():
+            return reader.parquet(folder).select("hostid", "hops", "origin_hostid")
+        triggers = frontier.join(links, "hostid").groupBy("triggerid").agg(nearest)
+        hosts = links.join(splittable(triggers), "triggerid").groupBy("hostid").agg(nearest)
+        reached, previous = hosts.join(frontier.union(previous), "hostid", "left_anti"), frontier

@@ -51,8 +51,8 @@ def test_clusters_join_a_long_chain(spark):
     assert rows_of(topology.host_clusters(ids(spark, HOSTS), watches)) == expected
 
 
-@pytest.mark.parametrize(("chain_length", "links_per_block"), [(70, 1000), (6, 12)])
-def test_distances_are_the_same_within_and_across_blocks(spark, chain_length, links_per_block):
+@pytest.mark.parametrize("chain_length", [70, 6])
+def test_distances_are_those_of_a_plain_search(spark, chain_length):
     triggers = shared_triggers(chain_length)
     watches, neighbours = as_frames(spark, triggers)
     origins = {triggers[0][0], triggers[3][1], triggers[-2][0], *triggers[chain_length - 1][:2]}
@@ -60,7 +60,7 @@ def test_distances_are_the_same_within_and_across_blocks(spark, chain_length, li
     for origin in origins:
         for host, hops in steps_from(origin, neighbours).items():
             routes[host].append((hops, origin))
-    found = topology.distances(ids(spark, origins), watches, links_per_block)
+    found = topology.distances(ids(spark, origins), watches)
     assert rows_of(found) == sorted((host, *min(options)) for host, options in routes.items())
 
 
