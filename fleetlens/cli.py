@@ -82,7 +82,7 @@ def _open(spark: SparkSession, options: argparse.Namespace) -> Source | Graph:
     if getattr(options, "from_store", None):
         return Graph.existing(spark, options.from_store)
     if not options.source.startswith("jdbc:"):
-        return CheckedSource(open_source(spark, options.source))
+        return open_source(spark, options.source)
     text = options.jdbc_options.read_text() if options.jdbc_options else ""
     settings = dict(re.findall(r"^([\w.]+)=(.*)$", text, re.MULTILINE))
     return CheckedSource(DatabaseSource(spark, options.source, settings, options.jdbc_connections))

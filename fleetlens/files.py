@@ -25,6 +25,21 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(folder))
 
+    def leaves(self, relative: str, depth: int) -> list[str]:
+        """The ``name=value`` folders that lie ``depth`` levels below a subfolder."""
+        paths = [relative]
+        for _ in range(depth):
+            paths = [f"{path}/{name}" for path in paths for name in self.names(path) if "=" in name]
+        return paths
+
+    def stamp(self, relative: str) -> tuple[int, int] | None:
+        """A file's time of change and size; none for a folder, whose own say too little."""
+        path = self._at(relative)
+        if not self._fs.isFile(path):
+            return None
+        status = self._fs.getFileStatus(path)
+        return status.getModificationTime(), status.getLen()
+
     def read_text(self, relative: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._fs.open(self._at(relative))
@@ -34,7 +49,7 @@ class Folder:
             stream.close()
 
     def uri(self) -> str:
-        """The folder with its scheme, for libraries that do not know Spark's default file system."""
+        """The folder with its scheme, for libraries that do not know Spark's default one."""
         return self._fs.makeQualified(self._hadoop_path(self.root)).toUri().toASCIIString()
 
     def create_text(self, relative: str, text: str) -> None:
@@ -42,7 +57,7 @@ class Folder:
         self.create(relative, text.encode())
 
     def create(self, relative: str, content: bytes) -> None:
-        """Make a file appear whole or not at all. Raises ``FileExistsError`` if it is there."""
+        """Make a file appear whole. Raises ``FileExistsError`` if it is there; this is no lock."""
         draft, target = self._at(f"{relative}.{uuid4().hex}.draft"), self._at(relative)
         stream = self._fs.create(draft, False)
         try:

@@ -1,41 +1,28 @@
-"""Tracing discovered items back to the prototype and the discovery rule that made them.
-
-The source does not record that link, so it is inferred. Discovery copies a prototype and fills in
-the macros of its key, as in ``vol.used[{#VOLUME}]``, which leaves the part before the bracket and
-the value type as they were.
-"""
+"""Tracing discovered items back to the prototype and the discovery rule that made them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.inventory import or_empty
+from fleetlens.operators.joins import splittable
 from fleetlens.sources.schemas import DISCOVERED, DISCOVERY_RULE, PROTOTYPE
 
 
-def discovered_items(items: DataFrame) -> DataFrame:
-    """Every discovered item with its ``prototypeid`` and ``ruleid``.
+def discovered_items(items: DataFrame, links: DataFrame) -> DataFrame:
+    """Every discovered item with its ``prototypeid`` and that prototype's ``ruleid``.
 
-    Each is filled in only where the item's host has exactly one candidate, and is null otherwise.
+    ``links`` lead from an ``itemid`` to its ``parent_itemid``. One counts only if the parent exists
+    and is of the right sort, and of several such parents the lowest. Without one the id is null.
     """
-    items = items.withColumn("probe", F.substring_index("key_", "[", 1))
 
-    def sole(flags: int, name: str, *keys: str) -> DataFrame:
-        only = F.when(F.count("*") == 1, F.min("itemid"))
-        return items.where(F.col("flags") == flags).groupBy(*keys).agg(only.alias(name))
+    def parents(flags: int, child: str, parent: str) -> DataFrame:
+        fitting = items.where(F.col("flags") == flags).selectExpr("itemid AS parent_itemid")
+        usable = links.join(fitting, "parent_itemid", "left_semi")
+        return usable.groupBy("itemid").agg(F.min("parent_itemid")).toDF(child, parent)
 
-    shape = ["hostid", "probe", "value_type"]
     return (
         items.where(F.col("flags") == DISCOVERED)
-        .join(sole(PROTOTYPE, "prototypeid", *shape), shape, "left")
-        .join(sole(DISCOVERY_RULE, "ruleid", "hostid"), "hostid", "left")
-        .select(
-            "itemid",
-            "hostid",
-            "name",
-            "key_",
-            "value_type",
-            or_empty("units"),
-            "prototypeid",
-            "ruleid",
-        )
+        .select("itemid", "hostid", "name", "key_", "value_type", or_empty("units"))
+        .join(parents(PROTOTYPE, "itemid", "prototypeid"), "itemid", "left")
+        .join(splittable(parents(DISCOVERY_RULE, "prototypeid", "ruleid")), "prototypeid", "left")
     )

@@ -8,28 +8,50 @@ from pyspark.sql import functions as F
 # At eight bytes a key, a list this long is safe to send to every executor.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# Spark estimates a table by its compressed files, which may take this much more room in memory.
+EXPANSION = 16
+
+# A Bloom filter has one 64-bit word per so many keys, and at most so many words.
+KEYS_PER_WORD = 6
+MAX_FILTER_WORDS = 1 << 22
+
 
 def fits_broadcast(*tables: DataFrame) -> bool:
-    """Whether Spark's size estimates of the tables, added up, are within its broadcast limit."""
+    """Whether the tables together are within Spark's broadcast limit even when unpacked."""
     limit = tables[0].sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     plans = (table._jdf.queryExecution().optimizedPlan() for table in tables)
-    return sum(int(str(plan.stats().sizeInBytes())) for plan in plans) <= limit
+    return EXPANSION * sum(int(str(plan.stats().sizeInBytes())) for plan in plans) <= limit
 
 
-def narrowed(rows: DataFrame, wanted: DataFrame, *key: Column | str) -> DataFrame:
+def narrowed(
+    rows: DataFrame, wanted: DataFrame, *key: Column | str, keys: int | None = None
+) -> DataFrame:
     """A cheap first cut of ``rows`` that keeps at least those whose ``key`` is in ``wanted``.
 
-    If the wanted keys are few, by estimate or else by count, their hashes are broadcast and rows
-    are dropped right at the scan. Otherwise all rows pass, without a shuffle by that key, and the
-    exact join that must follow does the whole work.
+    Rows are dropped right at the scan, without a shuffle, and an exact join must follow. Few keys
+    are broadcast as hashes, and more as a Bloom filter of bounded size. Passing their number as
+    ``keys`` saves counting them.
     """
     hashed = F.xxhash64(*key)
     hashes = wanted.select(hashed.alias("wanted_hash"))
-    if not fits_broadcast(hashes):
+    if keys is None and not fits_broadcast(hashes):
         hashes = hashes.distinct()
-        if hashes.count() > MAX_BROADCAST_KEYS:
-            return rows
-    return rows.join(F.broadcast(hashes), hashed == F.col("wanted_hash"), "left_semi")
+        keys = hashes.count()
+    if keys is None or keys <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(hashes), hashed == F.col("wanted_hash"), "left_semi")
+    words = min(MAX_FILTER_WORDS, keys // KEYS_PER_WORD + 1)
+    word, bits = _filter_place(F.col("wanted_hash"), words)
+    bloom = hashes.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    word, bits = _filter_place(hashed, words)
+    may_be_wanted = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
+    return rows.join(F.broadcast(bloom), may_be_wanted, "left_semi")
+
+
+def _filter_place(hashed: Column, words: int) -> tuple[Column, Column]:
+    """The word of a blocked Bloom filter that a hash belongs to, and the three bits it sets."""
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    a, b, c = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return F.shiftrightunsigned(hashed, 18) % words, a.bitwiseOR(b).bitwiseOR(c)
 
 
 def splittable(totals: DataFrame) -> DataFrame:

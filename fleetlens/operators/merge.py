@@ -1,4 +1,4 @@
-"""What an upsert changes, worked out with joins."""
+"""What an upsert or a replacement changes, worked out with joins."""
 
 from collections.abc import Collection, Sequence
 from functools import reduce
@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 IS_UPDATE = "_is_update"
+IS_REMOVED = "_is_removed"
 
 
 def changed_rows(
@@ -48,6 +49,28 @@ def changed_rows(
     )
 
 
+def replaced_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows by which ``new`` differs from ``old``; ``IS_REMOVED`` marks the keys that it lacks.
+
+    Columns that only ``old`` has are carried along, and are null for a new key.
+    """
+    key = list(key)
+    values = [column for column in new.columns if column not in key]
+    carried = [column for column in old.columns if column not in new.columns]
+    differs = ["_old IS NULL", "_new IS NULL", *(f"NOT _old.{c} <=> _new.{c}" for c in values)]
+    return (
+        _packed(old, key, "_old")
+        .join(_packed(new, key, "_new"), key, "full")
+        .where(" OR ".join(differs))
+        .selectExpr(
+            *key,
+            *(f"_new.{column}" for column in values),
+            *(f"_old.{column}" for column in carried),
+            f"_new IS NULL AS {IS_REMOVED}",
+        )
+    )
+
+
 def _packed(rows: DataFrame, key: list[str], name: str) -> DataFrame:
     """Rows as key and struct, so that after an outer join a null struct means "no row"."""
     return rows.selectExpr(*key, f"struct(*) AS {name}")

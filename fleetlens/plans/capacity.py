@@ -6,8 +6,10 @@ from fleetlens.functions import bands
 from fleetlens.functions.clock import DAY, DEFAULT_NOW
 from fleetlens.functions.kinds import CPU, DISK, MEMORY
 from fleetlens.operators import audit, inventory, rollups, samples, sketches, thresholds
+from fleetlens.operators.joins import narrowed
 from fleetlens.plans.common import MetricSource, open_metrics
 from fleetlens.sources import SourceLike, open_source
+from fleetlens.store.graph import Graph
 
 
 def cpu_bands(spark: SparkSession, source: MetricSource) -> DataFrame:
@@ -38,8 +40,17 @@ def cpu_breach_runs(
     duration: int = thresholds.BREACH_DURATION,
 ) -> DataFrame:
     """The unbroken stretches in which CPU stayed above ``threshold`` for over ``duration``."""
-    metrics = open_metrics(spark, source, [CPU], percent_only=True)
-    return thresholds.join_pieces(thresholds.breach_pieces(metrics, threshold, duration), duration)
+    if isinstance(source, Graph):
+        series = open_metrics(spark, source, [CPU], percent_only=True)
+        pieces = thresholds.breach_pieces(series, threshold, duration)
+    else:
+        source = open_source(spark, source)
+        items = samples.classified_items(source, [CPU], percent_only=True)
+        resolved = samples.resolve(narrowed(samples.readings(source), items, "itemid"))
+        series = resolved.withColumnRenamed("value", "valor")
+        owners = samples.on_monitored_hosts(source, items).select("itemid", "hostid")
+        pieces = thresholds.breach_pieces(series, threshold, duration).join(owners, "itemid")
+    return thresholds.join_pieces(pieces, duration)
 
 
 def group_health(

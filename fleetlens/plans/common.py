@@ -36,7 +36,7 @@ def open_metrics(
 ) -> DataFrame:
     """The host metrics that a report needs, read from a store or worked out from raw tables."""
     if isinstance(source, Graph):
-        metrics = read_metrics(source)
+        metrics = read_metrics(source, since)
         if kinds:
             metrics = reports.of_kind(metrics, *kinds)
         if host is not None:

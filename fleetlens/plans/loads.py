@@ -94,7 +94,7 @@ def discovered_item_enrichment(
 ) -> DataFrame:
     """Add discovered items to the graph, with the prototype and rule that made them if known."""
     source = open_source(spark, source)
-    items = discovery.discovered_items(source.items)
+    items = discovery.discovered_items(source.items, source.discovery)
     load = [*loads.import_hosts(source), Nodes(model.ITEM, items), Edges(model.HOST_ITEM, items)]
     return (
         merged(spark, store, load)
@@ -167,11 +167,14 @@ def load_latest_samples(
 def latest_item_values(
     spark: SparkSession, source: SourceLike, store: str | None = None, now: int = DEFAULT_NOW
 ) -> DataFrame:
-    """Store the newest samples, and give each the name and units of the item linked to it."""
+    """Store the newest samples, and show each with the name and units of its item, if linked."""
     source = open_source(spark, source)
     graph = merged(spark, store, loads.item_nodes(source) + loads.sync_samples(source, now))
-    return graph.traverse(model.ITEM_SAMPLE).select(
-        "source.itemid", "source.name", "source.units", "target.timestamp", "target.value"
+    linked = graph.read(model.ITEM_SAMPLE).join(graph.read(model.ITEM), "itemid")
+    return (
+        graph.read(model.SAMPLE)
+        .join(linked, list(model.SAMPLE.key), "left")
+        .select("id", "itemid", "clock", "value", "tipo", "timestamp", "name", "units")
     )
 
 

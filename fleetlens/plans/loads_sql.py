@@ -39,15 +39,16 @@ FROM enabled_item i LEFT JOIN monitored h ON h.hostid = i.hostid
 """
 
 DISCOVERED_ITEM_ENRICHMENT = f"""
-WITH {VIEWS}
-SELECT d.itemid, d.name, d.key_,
-       (SELECT if(count(*) = 1, min(p.itemid), NULL) FROM host_items p
-        WHERE p.flags = 2 AND p.hostid = d.hostid AND p.value_type = d.value_type
-          AND split_part(p.key_, '[', 1) = split_part(d.key_, '[', 1)) AS prototypeid,
-       (SELECT if(count(*) = 1, min(r.itemid), NULL) FROM host_items r
-        WHERE r.flags = 1 AND r.hostid = d.hostid) AS ruleid,
-       h.hostid
-FROM host_items d LEFT JOIN real_host h ON h.hostid = d.hostid
+WITH {VIEWS},
+maker AS (
+    SELECT d.itemid, p.flags, min(p.itemid) AS parent
+    FROM item_discovery d JOIN host_items p ON p.itemid = d.parent_itemid GROUP BY ALL
+)
+SELECT d.itemid, d.name, d.key_, p.parent AS prototypeid, r.parent AS ruleid, h.hostid
+FROM host_items d
+LEFT JOIN maker p ON p.itemid = d.itemid AND p.flags = 2
+LEFT JOIN maker r ON r.itemid = p.parent AND r.flags = 1
+LEFT JOIN real_host h ON h.hostid = d.hostid
 WHERE d.flags = 4
 """
 
@@ -97,8 +98,9 @@ QUALIFY tipo = max(tipo) OVER (PARTITION BY itemid, clock)
 """
 
 LATEST_ITEM_VALUES = f"""
-SELECT itemid, name, coalesce(units, '') AS units, timestamp, value
-FROM ({LOAD_LATEST_SAMPLES}) JOIN host_items USING (itemid) WHERE linked
+SELECT id, s.itemid, clock, value, tipo, timestamp, if(linked, name, NULL) AS name,
+       if(linked, coalesce(units, ''), NULL) AS units
+FROM ({LOAD_LATEST_SAMPLES}) s LEFT JOIN host_items USING (itemid)
 """
 
 TRAVERSE_FIRING_TRIGGERS = f"""

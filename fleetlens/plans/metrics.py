@@ -1,30 +1,44 @@
 """Jobs that fill, roll up and trim the metric store."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import DAY, DEFAULT_NOW, HOUR
+from fleetlens.functions.clock import DAY, DEFAULT_NOW, HOUR, utc_day
 from fleetlens.operators import loads, reports, samples
+from fleetlens.operators.joins import narrowed
 from fleetlens.session import in_parallel
 from fleetlens.sources import Source, SourceLike, open_source
 from fleetlens.store import model
 from fleetlens.store.graph import Graph
-from fleetlens.store.ledger import expire_ledgers
 from fleetlens.store.metrics import expire_samples, merge_metrics, read_metrics, stored_days
+from fleetlens.store.tables import Table
 
 logger = logging.getLogger(__name__)
 
 RETENTION_DAYS = 30
 
-
-def collect(
-    graph: Graph, source: Source, now: int, since: int | None = None, until: int | None = None
+# The items, as described then, whose whole history ``collect_arrivals`` last had in the store.
+COLLECTED_ITEMS = Table(
+    "collected_items",
+    dict(
+        itemid="bigint",
+        hostid="bigint",
+        host="string",
+        item_name="string",
+        tipo="string",
+        units="string",
+    ),
+)
+
+
+def merge_period(
+    graph: Graph, source: Source, since: int | None = None, until: int | None = None
 ) -> None:
-    """Merge the CPU, memory and disk samples of a period, by default of all time, and commit.
+    """Merge the CPU, memory and disk samples of a period, by default of all time.
 
     Stored samples outside the period are not touched, so periods may overlap or be run again.
     """
@@ -33,13 +47,59 @@ def collect(
         metrics = samples.after(metrics, since)
     if until is not None:
         metrics = metrics.where(F.col("clock") <= until)
-    spans_many_days = since is None or (until or now) - since > 2 * DAY
-    days = stored_days(graph, model.HOST_METRIC, since, until)
-    add_metrics = partial(merge_metrics, graph, metrics, days, regroup=spans_many_days)
+    merge_metrics(graph, metrics, stored_days(graph, model.HOST_METRIC, since, until))
+
+
+def collect(
+    graph: Graph, source: Source, now: int, since: int | None = None, until: int | None = None
+) -> None:
+    """Merge the samples of a period, and any of their hosts and items that are new, and commit."""
+    add_metrics = partial(merge_period, graph, source, since, until)
     in_parallel(graph.spark, [add_metrics, lambda: graph.merge(loads.metric_owners(source, now))])
     graph.commit()
 
 
+def collect_arrivals(graph: Graph, source: Source, now: int) -> None:
+    """Do what ``collect`` does for all time, but merge only what the last such run has not seen.
+
+    One scan, which shuffles nothing but totals, takes a checksum of each day's readings. Only days
+    whose checksum moved, however old, and items that are new or described anew are merged.
+    """
+    readings, known = samples.readings(source), graph.progress.get("collected_days")
+    known_items = graph.read(COLLECTED_ITEMS)
+    hosted = samples.on_monitored_hosts(source, samples.classified_items(source))
+    # Both are fixed before any sample is read, so that what arrives meanwhile is news next time.
+    checksums, *_ = in_parallel(
+        graph.spark,
+        [
+            partial(_day_checksums, readings),
+            partial(graph.overwrite, COLLECTED_ITEMS, hosted),
+            lambda: graph.merge(loads.metric_owners(source, now)),
+        ],
+    )
+    items = graph.read(COLLECTED_ITEMS)
+
+    def merge(rows: DataFrame, wanted: DataFrame, days: Collection[str]) -> None:
+        resolved = samples.resolve(narrowed(rows, wanted, "itemid"))
+        stored = graph.folders(model.HOST_METRIC).keys() & days
+        merge_metrics(graph, samples.as_host_metrics(resolved, wanted), stored)
+
+    if known is None:
+        merge(readings, items, checksums)
+    else:
+        if moved := [day for day, checksum in checksums.items() if known.get(day) != checksum]:
+            merge(readings.where(utc_day("clock").cast("string").isin(moved)), items, moved)
+        if not (new_items := items.exceptAll(known_items)).isEmpty():
+            merge(readings, new_items, checksums)
+    graph.commit(collected_days=checksums)
+
+
+def _day_checksums(readings: DataFrame) -> dict[str, str]:
+    checksum = F.sum(F.xxhash64(*readings.columns).cast("decimal(20,0)"))
+    days = readings.groupBy(utc_day("clock").alias("day")).agg(checksum.alias("checksum"))
+    return dict(days.selectExpr("CAST(day AS STRING)", "CAST(checksum AS STRING)").collect())
+
+
 def _samples_per_kind(metrics: DataFrame) -> DataFrame:
     return metrics.groupBy("tipo").agg(F.count("*").alias("samples"))
 
@@ -58,7 +118,7 @@ def collect_host_metrics(
     graph = Graph(spark, store)
     since = now - days * DAY
     collect(graph, open_source(spark, source), now, since)
-    stored = samples.after(read_metrics(graph), since).drop("unsigned", "day")
+    stored = samples.after(read_metrics(graph, since), since).drop("unsigned", "day")
     if logger.isEnabledFor(logging.INFO):
         logger.info("samples per kind: %s", dict(_samples_per_kind(stored).collect()))
         for row in reports.preview(stored).collect():
@@ -101,13 +161,10 @@ def merge_host_metric_runs(
 
 
 def apply_retention(graph: Graph, now: int, days: int = RETENTION_DAYS) -> DataFrame:
-    """Remove samples older than ``days``; count the metrics kept and removed per day and kind.
-
-    Streams in the same store forget their readings of that age too, and no longer take any.
-    """
-    before, horizon = read_metrics(graph), now - days * DAY
-    expire_samples(graph, horizon)
-    graph.commit(**expire_ledgers(graph, horizon))
+    """Remove samples older than ``days``; count the metrics kept and removed per day and kind."""
+    before = read_metrics(graph)
+    expire_samples(graph, now - days * DAY)
+    graph.commit()
     after = read_metrics(graph)
     kept = F.count_if("remains")
     return (

@@ -14,7 +14,7 @@ from fleetlens.functions.clock import DAY, DEFAULT_NOW, HOUR
 from fleetlens.functions.kinds import CPU, DISK, MEMORY
 from fleetlens.operators import audit, reports
 from fleetlens.plans.common import MetricSource, open_metrics
-from fleetlens.plans.metrics import collect
+from fleetlens.plans.metrics import collect_arrivals
 from fleetlens.session import in_parallel
 from fleetlens.sources import SourceLike, open_source
 from fleetlens.store.graph import Graph
@@ -197,5 +197,5 @@ def daily_report_run(
 ) -> DataFrame:
     """Go from raw tables to the metric store and the ten standard reports, and count their rows."""
     graph = Graph(spark, output)
-    collect(graph, open_source(spark, source), now)
+    collect_arrivals(graph, open_source(spark, source), now)
     return write_daily_reports(graph, now)

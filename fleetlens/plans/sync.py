@@ -1,25 +1,28 @@
 """The incremental sync, which keeps the graph current cycle by cycle."""
 
 import logging
+import pkgutil
 import time
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import DAY, DEFAULT_NOW, MINUTE
-from fleetlens.operators import events, loads
+from fleetlens.operators import audit, events, loads
+from fleetlens.plans import metrics
 from fleetlens.plans.common import BACKFILL_DAYS
+from fleetlens.sinks import graph_database
 from fleetlens.sources import FrameSource, Source, SourceLike, open_source
 from fleetlens.store import model
+from fleetlens.store.changes import differences
 from fleetlens.store.graph import Graph
 
 logger = logging.getLogger(__name__)
 
 INTERVAL = 5 * MINUTE
 RETRY_DELAY = 20
-CURSOR_OVERLAP = 10 * MINUTE
 
 # Samples are loaded in the first cycle, and in every cycle whose number is a multiple of this.
 SAMPLE_CYCLES = 3
@@ -42,6 +45,9 @@ SYNCED_TABLES = (
     model.ITEM_SAMPLE,
 )
 
+# Properties that the sync keeps for itself, or that only other jobs set.
+NOT_FROM_SOURCE = {"sync", "first_cycle", "objectid", "tags", "last_snapshot", "prototypeid", "ruleid"}
+
 
 @dataclass(frozen=True)
 class Cursor:
@@ -57,13 +63,30 @@ class Cursor:
         """The cursor of the last committed cycle, if there was one."""
         return cls(**graph.progress["sync"]) if "sync" in graph.progress else None
 
-    def is_ahead(self) -> Column:
-        """Whether an event may be new. The id catches those recorded long after they happened."""
-        clock = F.col("clock")
-        if self.eventid is None:
-            return clock > self.backfill_start
-        unseen = (clock > self.clock - CURSOR_OVERLAP) | (F.col("eventid") > self.eventid)
-        return (clock > self.backfill_start) & unseen
+
+def _unseen_events(graph: Graph, source: Source, last: Cursor, backfill_days: int) -> DataFrame:
+    """The events since the first backfill began that the graph lacks.
+
+    An id past the cursor is new however old its clock. A lower id can still turn up, as when files
+    arrive out of order, so the backfill window of the last cycle is held against the stored ids.
+    """
+    candidates = events.trigger_event_rows(source).where(F.col("clock") > last.backfill_start)
+    if last.eventid is not None:
+        recent = F.col("clock") > last.clock - backfill_days * DAY
+        candidates = candidates.where(recent | (F.col("eventid") > last.eventid))
+    # A node without a value was made by a problem, and still awaits its event.
+    loaded = graph.read_near(model.EVENT, candidates).where(F.col("value").isNotNull())
+    return candidates.join(loaded, "eventid", "left_anti").distinct()
+
+
+def _highest_id(source: Source, last: Cursor) -> int | None:
+    """The cursor's next event id. The filter reaches the source, so old events are not read."""
+    if last.eventid is None:
+        ahead = F.col("clock") > last.backfill_start
+    else:
+        ahead = F.col("eventid") > last.eventid
+    highest = source.events.where(ahead).agg(F.max("eventid")).first()[0]
+    return last.eventid if highest is None else highest
 
 
 def run_cycle(
@@ -73,20 +96,21 @@ def run_cycle(
     backfill_days: int = BACKFILL_DAYS,
     with_samples: bool | None = None,
     with_templates: bool = False,
+    metric_days: int = 0,
 ) -> Cursor:
     """Refresh the inventory, then merge new events, the listed problems and, when due, samples.
 
-    All tables and the cursor are committed together at the end, so a cycle that fails leaves no
-    trace and is simply run again.
+    The host metrics of the last ``metric_days`` are collected too. All tables and the cursor are
+    committed together at the end, so a cycle that fails leaves no trace and is simply run again.
     """
     start = now - backfill_days * DAY
     last = Cursor.stored_in(graph) or Cursor(0, start, start, None)
     cycle = last.cycle + 1
     # Taken before the events are read, so that one recorded meanwhile is still ahead next time.
-    highest_id = source.events.agg(F.max("eventid")).first()[0]
+    highest_id = _highest_id(source, last)
 
     load = loads.sync_inventory(source, now)
-    load += loads.sync_events(events.trigger_events(source).where(last.is_ahead()), cycle)
+    load += loads.sync_events(_unseen_events(graph, source, last, backfill_days), cycle)
     load += loads.sync_problems(source, cycle)
     if with_samples is None:
         with_samples = cycle == 1 or cycle % SAMPLE_CYCLES == 0
@@ -96,6 +120,8 @@ def run_cycle(
         load += loads.sync_templates(source)
 
     graph.merge(load)
+    if metric_days:
+        metrics.merge_period(graph, source, since=now - metric_days * DAY, until=now)
     cursor = Cursor(cycle, last.backfill_start, now, highest_id)
     graph.commit(sync=asdict(cursor))
     logger.info("cycle %d committed at %d", cycle, now)
@@ -108,28 +134,47 @@ def keep_in_sync(
     interval: int = INTERVAL,
     backfill_days: int = BACKFILL_DAYS,
     last_cycle: int | None = None,
+    metric_days: int = 0,
+    after_cycle: Callable[[Cursor], object] = lambda cursor: None,
     max_retries: int = 30,
     timer=time,
 ) -> None:
     """Run a cycle, pause for ``interval`` seconds and repeat, from wherever the store left off.
 
-    ``source_at`` opens the source afresh for a cycle's time. A failed cycle is tried again up to
-    ``max_retries`` times in a row. ``timer`` gives ``time()`` and ``sleep()``.
+    ``source_at`` opens the source afresh for a cycle's time. ``after_cycle`` must succeed before
+    the next cycle begins, and a restart calls it again for the last one. A step that fails is tried
+    again up to ``max_retries`` times in a row. ``timer`` gives ``time()`` and ``sleep()``.
     """
-    cursor, failures = Cursor.stored_in(graph), 0
+
+    def cycle() -> None:
+        now = int(timer.time())
+        run_cycle(graph, source_at(now), now, backfill_days, metric_days=metric_days)
+
+    def finish() -> None:
+        after_cycle(Cursor.stored_in(graph))
+
+    def persist(step: Callable[[], None]) -> None:
+        for _ in range(max_retries):
+            try:
+                return step()
+            except Exception:
+                logger.exception("cycle failed; trying again in %d s", RETRY_DELAY)
+                timer.sleep(RETRY_DELAY)
+                graph.refresh()
+        return step()
+
+    def cycles_done() -> int:
+        cursor = Cursor.stored_in(graph)
+        return cursor.cycle if cursor else 0
+
+    if cycles_done():
+        persist(finish)
     pause = 0
-    while last_cycle is None or (cursor.cycle if cursor else 0) < last_cycle:
+    while last_cycle is None or cycles_done() < last_cycle:
         timer.sleep(pause)
-        now = int(timer.time())
-        try:
-            graph.refresh()
-            cursor = run_cycle(graph, source_at(now), now, backfill_days)
-            failures, pause = 0, interval
-        except Exception:
-            failures, pause = failures + 1, RETRY_DELAY
-            if failures > max_retries:
-                raise
-            logger.exception("cycle failed; trying again in %d s", pause)
+        persist(cycle)
+        persist(finish)
+        pause = interval
 
 
 def sync_cycle(
@@ -154,10 +199,47 @@ def sync_loop(
     store: str,
     interval: int = INTERVAL,
     backfill_days: int = BACKFILL_DAYS,
+    metric_days: int = 1,
+    connect: str | None = None,
     last_cycle: int | None = None,
 ) -> DataFrame:
-    """Keep the graph current until stopped, or until ``last_cycle``. A restart resumes."""
+    """Keep the graph and its metrics current until stopped, or until ``last_cycle``.
+
+    With ``connect``, a ``module:function`` that opens sessions with a graph database, each cycle
+    ends by sending there what it added or changed. A restart resumes, unsent changes first.
+    """
     graph, source = Graph(spark, store), open_source(spark, source)
-    # A fresh wrapper opens every table anew, so each cycle sees the files added since the last.
-    keep_in_sync(graph, lambda _: FrameSource(spark, source), interval, backfill_days, last_cycle)
+    sessions = pkgutil.resolve_name(connect) if connect else None
+
+    def afresh(_: int) -> Source:
+        # A new wrapper opens every table anew, so each cycle sees the files added since the last.
+        return FrameSource(spark, source)
+
+    def publish(_: Cursor) -> None:
+        if sessions:
+            graph_database.publish_changes(graph, sessions)
+
+    keep_in_sync(graph, afresh, interval, backfill_days, last_cycle, metric_days, publish)
     return graph.counts(SYNCED_TABLES)
+
+
+def reconcile_graph(
+    spark: SparkSession,
+    source: SourceLike,
+    store: str,
+    now: int = DEFAULT_NOW,
+    backfill_days: int = BACKFILL_DAYS,
+) -> DataFrame:
+    """List the nodes and edges in which a store differs from what its source would give now.
+
+    The sync never deletes, so a store drifts. The expected graph is synced into a temporary store,
+    and each ``finding`` is missing, stale or changed. Neither the store nor the source is written.
+    """
+    stored, expected = Graph.existing(spark, store), Graph(spark)
+    run_cycle(expected, open_source(spark, source), now, backfill_days)
+
+    def compared(table: model.NodeType | model.EdgeType) -> DataFrame:
+        properties = sorted(table.columns.keys() - {*table.key, *NOT_FROM_SOURCE})
+        return differences(table, stored.read(table), expected.read(table), properties)
+
+    return audit.union_all(map(compared, SYNCED_TABLES))

@@ -13,8 +13,8 @@ from fleetlens.plans.common import merged
 from fleetlens.session import work_folder
 from fleetlens.sinks import csv_files, graph_database
 from fleetlens.sources import LandedSource, SourceLike, open_source
-from fleetlens.sources.schemas import SOURCE_COLUMNS
 from fleetlens.store import model
+from fleetlens.store.changes import unused_folders
 from fleetlens.store.graph import Graph
 from fleetlens.store.tables import Store
 
@@ -25,19 +25,9 @@ def land_source_snapshot(
     spark: SparkSession, source: SourceLike, output: str | None = None
 ) -> DataFrame:
     """Validate and copy all tables to ``output``, which later jobs can take as their source."""
-    source, snapshot = open_source(spark, source), LandedSource(Store(spark, output))
-    snapshot.land(source)
-    places = {
-        "rows_read": source.table,
-        "rows_landed": snapshot.table,
-        "rows_quarantined": snapshot.quarantined,
-    }
-    counts = (
-        audit.row_counts({name: read(name) for name in SOURCE_COLUMNS}, "table_name", "total")
-        .withColumn("place", F.lit(place))
-        for place, read in places.items()
-    )
-    return audit.union_all(counts).groupBy("table_name").pivot("place", list(places)).sum("total")
+    counts = LandedSource(Store(spark, output)).land(open_source(spark, source))
+    columns = "table_name string, rows_read bigint, rows_landed bigint, rows_quarantined bigint"
+    return spark.createDataFrame(counts, columns)
 
 
 def setup_store_and_audit_keys(
@@ -53,12 +43,13 @@ def setup_store_and_audit_keys(
 def build_graph(
     spark: SparkSession, source: SourceLike, store: str | None = None, now: int = DEFAULT_NOW
 ) -> DataFrame:
-    """Fill every node and edge table in one go, with all history, and count their rows."""
+    """Fill the tables of all batch jobs in one go, with all history, and count their rows."""
     graph, source = Graph(spark, store), open_source(spark, source)
     sync.run_cycle(graph, source, now, with_samples=True, with_templates=True)
     metrics.collect(graph, source, now)
     metrics.roll_up(graph, source)
-    return graph.counts(ALL_TABLES)
+    streamed = (model.THINNED_SAMPLE, model.ITEM_THINNED)
+    return graph.counts(table for table in ALL_TABLES if table not in streamed)
 
 
 def store_query(spark: SparkSession, store: str, sql: str) -> DataFrame:
@@ -89,10 +80,25 @@ def store_dangling_edges(spark: SparkSession, store: str) -> DataFrame:
 
 def store_unused_folders(spark: SparkSession, store: str) -> DataFrame:
     """The superseded and expired folders of a store, which can be cleared while no job runs."""
-    folders = Store.existing(spark, store).unused_folders()
+    folders = unused_folders(Store.existing(spark, store))
     return spark.createDataFrame([(folder,) for folder in folders], "folder string")
 
 
+def gather_small_writes(spark: SparkSession, store: str, max_writes: int = 16) -> DataFrame:
+    """Write anew, in one piece, each partition of the graph that many batches have added to."""
+    graph = Graph.existing(spark, store)
+    for table in ALL_TABLES:
+        scattered = [
+            partition
+            for partition, paths in graph.folders(table).items()
+            if len({path.split("/")[1] for path in paths}) > max_writes
+        ]
+        if scattered:
+            graph.write(table, graph.read(table, scattered), graph.listed(table, scattered))
+    graph.commit()
+    return graph.counts(ALL_TABLES)
+
+
 def metric_key_violations(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The keys of host, item and clock under which several readings compete for one metric."""
     source = open_source(spark, source)

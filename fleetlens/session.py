@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A job runs dozens of small plans again and again; keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a few hundred folders of a store takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -84,14 +86,17 @@ def _written_to(folder: str, rows: DataFrame) -> DataFrame:
 @contextmanager
 def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Session settings that hold inside a ``with`` block."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:

@@ -93,7 +93,7 @@ def _edge_rows(graph: Graph, edge: EdgeType) -> DataFrame:
     return graph.read(edge).select(
         _node_id(edge.source).alias(f":START_ID({edge.source.name})"),
         _node_id(edge.target).alias(f":END_ID({edge.target.name})"),
-        F.lit(edge.name).alias(":TYPE"),
+        F.lit(edge.label).alias(":TYPE"),
     )
 
 

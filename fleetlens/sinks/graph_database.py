@@ -7,7 +7,7 @@ statement is committed.
 
 import json
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager
 from functools import partial
 
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.session import in_parallel
+from fleetlens.store.changes import PUBLISHED, changes_since
 from fleetlens.store.graph import Graph
 from fleetlens.store.model import EDGE_TYPES, NODE_TYPES, SAMPLE, EdgeType, NodeType
 
@@ -50,7 +51,7 @@ def merge_statement(table: NodeType | EdgeType) -> str:
         node = _pattern("n", table)
         return f"UNWIND $rows AS row MERGE {node} SET n += row.fields, n += row.tags"
     ends = f"MATCH {_pattern('a', table.source)} MATCH {_pattern('b', table.target)}"
-    return f"UNWIND $rows AS row {ends} MERGE (a)-[:{table.name}]->(b)"
+    return f"UNWIND $rows AS row {ends} MERGE (a)-[:{table.label}]->(b)"
 
 
 def publish(
@@ -61,15 +62,42 @@ def publish(
     Executors send the rows, over at most ``writers`` sessions per table. Every statement is a
     merge, so a retried task or a second run after a failure does no harm.
     """
-    nodes = [node for node in NODE_TYPES if graph.folders(node)]
-    edges = [edge for edge in EDGE_TYPES if graph.folders(edge)]
-    with connect() as session:
-        for node in nodes:
-            session.run(constraint_statement(node))
+    return _publish(graph, {}, connect, batch_size, writers)
+
+
+def publish_changes(
+    graph: Graph, connect: Connect, batch_size: int = 5000, writers: int = 4
+) -> dict[str, int]:
+    """Like ``publish``, but only for rows added or changed since this last succeeded on the store.
+
+    The store notes how far it was published only once all is sent, so after a failure the next call
+    sends the same changes again.
+    """
+    sent = _publish(graph, graph.progress.get(PUBLISHED, {}), connect, batch_size, writers)
+    if sent:
+        state = {table.name: graph.listed(table) for table in (*NODE_TYPES, *EDGE_TYPES)}
+        graph.commit(**{PUBLISHED: state})
+    return sent
+
+
+def _publish(
+    graph: Graph, earlier: Mapping[str, list[str]], connect: Connect, batch_size: int, writers: int
+) -> dict[str, int]:
+    nodes, edges = (
+        [table for table in tables if graph.listed(table) != earlier.get(table.name, [])]
+        for tables in (NODE_TYPES, EDGE_TYPES)
+    )
+    if first_sent := [node for node in nodes if not earlier.get(node.name)]:
+        with connect() as session:
+            for node in first_sent:
+                session.run(constraint_statement(node))
 
     def send(table: NodeType | EdgeType) -> int:
-        rows = graph.read(table).select(_as_json(table)).coalesce(writers)
-        return _send(rows, connect, merge_statement(table), batch_size)
+        changes = changes_since(graph, table, earlier.get(table.name, []))
+        # All tasks encode; a few then send, each all edges of a shared node, which spares locks.
+        contended = table.target if isinstance(table, EdgeType) and table.shared else table
+        rows = changes.select(_as_json(table), F.xxhash64(*contended.key).alias("lock"))
+        return _send(rows.repartition(writers, "lock"), connect, merge_statement(table), batch_size)
 
     sent = {}
     for tables in (nodes, edges):
@@ -79,13 +107,13 @@ def publish(
 
 
 def _as_json(table: NodeType | EdgeType) -> Column:
-    """A row's ``fields``, and its ``tags`` as properties of their own, since maps cannot be one."""
+    """A row's ``change`` and ``fields``, and its ``tags`` singly, since a map is no property."""
     tags = F.create_map().cast("map<string,string>")
     if "tags" in table.columns:
         prefixed = F.transform_keys("tags", lambda name, _: F.concat(F.lit("tag_"), name))
         tags = F.coalesce(prefixed, tags)
     fields = F.struct(*(column for column in table.columns if column != "tags"))
-    row = F.struct(fields.alias("fields"), tags.alias("tags"))
+    row = F.struct("change", fields.alias("fields"), tags.alias("tags"))
     return F.to_json(row, {"ignoreNullFields": "false"})
 
 

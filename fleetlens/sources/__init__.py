@@ -24,11 +24,14 @@ SourceLike = Source | str
 
 
 def open_source(spark: SparkSession, source: SourceLike) -> Source:
-    """Open a JDBC URL, a landed snapshot or a folder of Parquet exports, unless it is open."""
+    """Open a JDBC URL, a landed snapshot or a folder of Parquet exports, unless it is open.
+
+    Each table is checked against its schema when it is first read; a snapshot was when it landed.
+    """
     if isinstance(source, Source):
         return source
     if str(source).startswith("jdbc:"):
-        return DatabaseSource(spark, source)
+        return CheckedSource(DatabaseSource(spark, source))
     if Store.exists(spark, source):
         return LandedSource(Store(spark, source))
-    return ParquetSource(spark, source)
+    return CheckedSource(ParquetSource(spark, source))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.columns import Columns
 from fleetlens.session import in_parallel
-from fleetlens.sources.schemas import SOURCE_COLUMNS
+from fleetlens.sources.schemas import SOURCE_COLUMNS, TABLE_COLUMNS
 
 
 class SchemaError(ValueError):
@@ -20,7 +20,7 @@ def _table(name: str) -> cached_property:
 
 
 class Source(ABC):
-    """The twelve monitoring tables, each as a lazy DataFrame of its declared schema."""
+    """The monitoring tables, each as a lazy DataFrame of its declared schema."""
 
     hosts = _table("fleet_hosts")
     interfaces = _table("host_interfaces")
@@ -34,6 +34,7 @@ class Source(ABC):
     problems = _table("alert_problems")
     history_float = _table("history_float")
     history_uint = _table("history_uint")
+    discovery = _table("item_discovery")
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
@@ -60,7 +61,7 @@ class Source(ABC):
         found = self.found_columns(name)
         return [
             f"{name}.{column} is {found.get(column, 'missing')}, expected {kind}"
-            for column, kind in SOURCE_COLUMNS[name].items()
+            for column, kind in TABLE_COLUMNS[name].items()
             if found.get(column) != kind
         ]
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.columns import Columns
 from fleetlens.sources.base import Source
-from fleetlens.sources.schemas import SOURCE_COLUMNS
+from fleetlens.sources.schemas import TABLE_COLUMNS
 
 # The database tables behind each source table. Links are kept in two, one per kind of link.
 DATABASE_TABLES: Mapping[str, tuple[str, ...]] = {
@@ -23,6 +23,7 @@ DATABASE_TABLES: Mapping[str, tuple[str, ...]] = {
     "alert_problems": ("problem",),
     "history_float": ("history",),
     "history_uint": ("history_uint",),
+    "item_discovery": ("item_discovery",),
 }
 
 # Database types that widen to a declared type without loss.
@@ -55,7 +56,7 @@ class DatabaseSource(Source):
         self._tables = tables
 
     def table(self, name: str) -> DataFrame:
-        columns = SOURCE_COLUMNS[name]
+        columns = TABLE_COLUMNS[name]
         leading_id = next(iter(columns))
         rows, *others = (self._scan(table, leading_id) for table in self._tables[name])
         for other in others:
@@ -63,7 +64,7 @@ class DatabaseSource(Source):
         return rows.select(*(F.col(c).cast(kind).alias(c) for c, kind in columns.items()))
 
     def found_columns(self, name: str) -> Columns:
-        declared = SOURCE_COLUMNS[name]
+        declared = TABLE_COLUMNS[name]
         found = {
             column.lower(): kind
             for table in self._tables[name]

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import is_finite
-from fleetlens.session import in_parallel
+from fleetlens.session import in_parallel, staged
 from fleetlens.sources.base import Source
 from fleetlens.sources.schemas import SOURCE_COLUMNS
+from fleetlens.store.model import by_day
 from fleetlens.store.tables import Store, Table
 
 # What a row must satisfy to land, for the tables that have such a rule.
@@ -19,7 +20,8 @@ USABLE = {
 
 
 def _landed(name: str) -> Table:
-    return Table(name, SOURCE_COLUMNS[name])
+    by_time = by_day("clock") if name in USABLE else None
+    return Table(name, SOURCE_COLUMNS[name], partitioning=by_time)
 
 
 def _quarantine(name: str) -> Table:
@@ -42,15 +44,24 @@ class LandedSource(Source):
         """The rows of a table that did not land."""
         return self._store.read(_quarantine(name))
 
-    def land(self, source: Source) -> None:
-        """Replace the snapshot with ``source``. Null, NaN and infinite samples go to quarantine."""
+    def land(self, source: Source) -> list[tuple[str, int, int, int]]:
+        """Replace the snapshot with ``source``. Null, NaN and infinite samples go to quarantine.
+
+        Returns each table's name and its rows read, landed and quarantined. A table is read from
+        the source once, so these add up even if it grows meanwhile.
+        """
         source.validate()
-        copies = {}
-        for name in SOURCE_COLUMNS:
-            rows = source.table(name)
-            if name in USABLE:
-                copies[_quarantine(name)] = rows.where(~USABLE[name]())
-                rows = rows.where(USABLE[name]())
-            copies[_landed(name)] = rows
-        in_parallel(self.spark, [partial(self._store.overwrite, *copy) for copy in copies.items()])
+        copies = [partial(self._copy, name, source.table(name)) for name in SOURCE_COLUMNS]
+        counts = in_parallel(self.spark, copies)
         self._store.commit()
+        return counts
+
+    def _copy(self, name: str, rows: DataFrame) -> tuple[str, int, int, int]:
+        if name not in USABLE:
+            self._store.overwrite(_landed(name), rows)
+            landed = self.table(name).count()
+            return name, landed, landed, 0
+        with staged(rows) as read:
+            self._store.overwrite(_landed(name), read.where(USABLE[name]()))
+            self._store.overwrite(_quarantine(name), read.where(~USABLE[name]()))
+            return name, read.count(), self.table(name).count(), self.quarantined(name).count()

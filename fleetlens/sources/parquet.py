@@ -1,10 +1,13 @@
 """Monitoring tables exported as Parquet."""
 
+from functools import cached_property, lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.columns import Columns, ddl
+from fleetlens.files import Folder
 from fleetlens.sources.base import Source
-from fleetlens.sources.schemas import SOURCE_COLUMNS
+from fleetlens.sources.schemas import TABLE_COLUMNS
 
 
 class ParquetSource(Source):
@@ -15,13 +18,15 @@ class ParquetSource(Source):
         self.folder = str(folder).rstrip("/")
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(SOURCE_COLUMNS[name])).parquet(self._path(name))
+        return self.spark.read.schema(ddl(TABLE_COLUMNS[name])).parquet(self._path(name))
 
     def found_columns(self, name: str) -> Columns:
+        if stamp := self._files.stamp(f"{name}.parquet"):
+            return _columns_of_file(self.spark, self._path(name), stamp)
         return dict(self.spark.read.parquet(self._path(name)).dtypes)
 
     def stream(self, name: str, max_files: int | None = None) -> DataFrame:
-        reader = self.spark.readStream.schema(ddl(SOURCE_COLUMNS[name]))
+        reader = self.spark.readStream.schema(ddl(TABLE_COLUMNS[name]))
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         # A stream refuses the plain path of a single file, but takes a pattern that matches it.
@@ -29,3 +34,13 @@ class ParquetSource(Source):
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
+
+    @cached_property
+    def _files(self) -> Folder:
+        return Folder(self.spark, self.folder)
+
+
+@lru_cache
+def _columns_of_file(spark: SparkSession, path: str, stamp: tuple[int, int]) -> Columns:
+    """Reading a schema takes a Spark job, which need not be repeated while the file is the same."""
+    return dict(spark.read.parquet(path).dtypes)

@@ -58,6 +58,12 @@ SOURCE_COLUMNS: Mapping[str, Columns] = {
     "history_uint": dict(itemid="bigint", clock="bigint", value="decimal(20,0)"),
 }
 
+# Those, and the table that only the tracing of discovered items needs, which a source may lack.
+TABLE_COLUMNS: Mapping[str, Columns] = {
+    **SOURCE_COLUMNS,
+    "item_discovery": dict(itemid="bigint", parent_itemid="bigint"),
+}
+
 # `flags` of hosts, groups, items and triggers.
 PLAIN = 0
 DISCOVERY_RULE = 1

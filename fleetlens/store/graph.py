@@ -61,10 +61,9 @@ class Graph(Store):
         return rows.join(self.read_near(node, rows), list(node.key), "left_semi")
 
     def link_written(self, edge: EdgeType, written: Written) -> None:
-        """Bring edges in step with a write of their targets, whose rows hold the source key."""
-        if written.folders and self.folders(edge.source):
-            linked = self.having(self.scan(edge.target, written.folders), edge.source)
-            self.write(edge, linked, written.replaced, regroup=False)
+        """Add the edges of the targets that a write inserted, whose rows hold the source key."""
+        if written.inserts and written.folders and self.folders(edge.source):
+            self.write(edge, self.having(self.inserted(edge.target, written), edge.source))
 
     def with_edges(self, edge: EdgeType) -> DataFrame:
         """Each target once per edge, with its source's key, or once with null if it has no edge."""
@@ -74,11 +73,20 @@ class Graph(Store):
         return targets.join(edges, key, "left")
 
     def with_linked(self, edge: EdgeType) -> DataFrame:
-        """The targets of an edge type that is not shared, and whether each is ``linked``."""
-        key = list(edge.target.key)
-        # Sorted keys compress so well that Spark would take millions of them for a small table.
-        linked = self.read(edge).selectExpr(*key, "true AS linked").hint("merge")
-        return self.read(edge.target).join(linked, key, "left").fillna({"linked": False})
+        """The targets of an edge type that is not shared, and whether each is ``linked``.
+
+        Where a target's key names its source, as with the trends of an item, that is a matter of
+        the source alone. The many targets are then joined to the few sources that have edges.
+        """
+        if set(edge.source.key) <= set(edge.target.key):
+            key = list(edge.source.key)
+            linked = self.read(edge).select(*key).distinct()
+        else:
+            key = list(edge.target.key)
+            # Sorted keys compress so well that Spark would take millions for a small table.
+            linked = self.read(edge).select(*key).hint("merge")
+        flagged = linked.withColumn("linked", F.lit(True))
+        return self.read(edge.target).join(flagged, key, "left").fillna({"linked": False})
 
     def traverse(
         self,

@@ -14,9 +14,10 @@ from fleetlens.store.tables import Store, Table
 METRIC_EDGES = (model.HOST_MEASURED, model.ITEM_MEASURED)
 
 
-def read_metrics(store: Store) -> DataFrame:
-    """All stored host metrics, with the ``day`` by which ``samples.after`` skips old folders."""
-    return store.scan(model.HOST_METRIC)
+def read_metrics(store: Store, since: int | None = None) -> DataFrame:
+    """The stored host metrics with their ``day``, from the day of ``since`` on if it is given."""
+    days = stored_days(store, model.HOST_METRIC, since)
+    return store.scan(model.HOST_METRIC, store.listed(model.HOST_METRIC, days))
 
 
 def stored_days(
@@ -36,20 +37,18 @@ def stored_days(
     ]
 
 
-def merge_metrics(
-    store: Store, metrics: DataFrame, within: Collection[str] | None = None, regroup: bool = True
-) -> None:
+def merge_metrics(store: Store, metrics: DataFrame, within: Collection[str] | None = None) -> None:
     """Upsert host metrics, each with an edge from its host and one from its item.
 
-    An edge is a projection of its metric's key, so the edge tables repeat exactly the write that
-    the metric table got, without a join or a shuffle.
+    An edge is a projection of its metric's key, so only new keys are added to the edge tables, and
+    a corrected value leaves them alone.
     """
     stamped = metrics.withColumn("timestamp", utc_text("clock"))
-    written = store.upsert(model.HOST_METRIC, stamped, within=within, regroup=regroup)
-    if written.folders:
-        rows = store.scan(model.HOST_METRIC, written.folders)
-        mirror = partial(store.write, rows=rows, replacing=written.replaced, regroup=False)
-        in_parallel(store.spark, [partial(mirror, edge) for edge in METRIC_EDGES])
+    written = store.upsert(model.HOST_METRIC, stamped, within=within)
+    if written.inserts and written.folders:
+        rows = store.inserted(model.HOST_METRIC, written)
+        append = partial(store.write, rows=rows, regroup=bool(written.replaced))
+        in_parallel(store.spark, [partial(append, edge) for edge in METRIC_EDGES])
 
 
 def expire_samples(store: Store, before: int) -> None:
@@ -57,11 +56,15 @@ def expire_samples(store: Store, before: int) -> None:
 
     Whole days are dropped unread; only the day that holds ``before`` is rewritten.
     """
+    boundary, unexpired = [day_text(before)], F.col("clock") >= before
+    timed = (model.HOST_METRIC, *METRIC_EDGES, model.SAMPLE, model.ITEM_SAMPLE, model.THINNED_SAMPLE)
+    kept = {table: store.read(table, boundary).where(unexpired) for table in timed}
+    kept[model.ITEM_THINNED] = store.read(model.ITEM_THINNED, boundary).join(
+        kept[model.THINNED_SAMPLE], list(model.THINNED_SAMPLE.key), "left_semi"
+    )
 
     def expire(table: Table) -> None:
         if days := stored_days(store, table, until=before):
-            kept = store.read(table, [day_text(before)]).where(F.col("clock") >= before)
-            store.write(table, kept, replacing=days, regroup=False)
+            store.write(table, kept[table], replacing=store.listed(table, days), regroup=False)
 
-    tables = (model.HOST_METRIC, *METRIC_EDGES, model.SAMPLE, model.ITEM_SAMPLE)
-    in_parallel(store.spark, [partial(expire, table) for table in tables])
+    in_parallel(store.spark, [partial(expire, table) for table in kept])

@@ -20,9 +20,11 @@ class NodeType(Table):
 class EdgeType(Table):
     """A table of edges. A row is the keys of its two ends, and never repeats.
 
-    ``shared`` says that any number of sources may link to the same target.
+    ``label`` is their type in a graph database. ``shared`` says that any number of sources may link
+    to the same target.
     """
 
+    label: str = field(kw_only=True)
     source: NodeType = field(kw_only=True)
     target: NodeType = field(kw_only=True)
     shared: bool = field(kw_only=True)
@@ -36,7 +38,7 @@ def by_day(clock: str) -> Partitioning:
 # A problem can move its event to another day, so events are split by id. Ids rise as events are
 # recorded, which puts new ones into few blocks; the modulus bounds the blocks for any ids.
 BY_EVENT_BLOCK = Partitioning(
-    "block", "int", lambda: F.expr("CAST(pmod(shiftright(eventid, 24), 4096) AS INT)"), writers=8
+    "block", "int", lambda: F.expr("CAST(pmod(shiftright(eventid, 24), 4096) AS INT)")
 )
 
 
@@ -44,9 +46,11 @@ def _node(name: str, key: Columns, properties: Columns, label: str = "", **layou
     return NodeType(name, {**key, **properties}, tuple(key), label=label or name, **layout)
 
 
-def _edge(name: str, source: NodeType, target: NodeType, shared: bool = False) -> EdgeType:
+def _edge(
+    name: str, source: NodeType, target: NodeType, shared: bool = False, label: str = ""
+) -> EdgeType:
     columns = {column: end.columns[column] for end in (source, target) for column in end.key}
-    ends = dict(source=source, target=target, shared=shared)
+    ends = dict(source=source, target=target, shared=shared, label=label or name)
     return EdgeType(name, columns, tuple(columns), target.partitioning, **ends)
 
 
@@ -64,6 +68,7 @@ HOST = _node(
         sync="string",
         tags="map<string,string>",
     ),
+    bucket_by="hostid",
 )
 TAG = _node("Tag", dict(chave="string", valor="string"), {})
 GROUP = _node("Grupo", dict(groupid="bigint"), dict(name="string"))
@@ -85,9 +90,13 @@ ITEM = _node(
         prototypeid="bigint",
         ruleid="bigint",
     ),
+    bucket_by="itemid",
 )
 TRIGGER = _node(
-    "Trigger", dict(triggerid="bigint"), dict(description="string", priority="int", value="int")
+    "Trigger",
+    dict(triggerid="bigint"),
+    dict(description="string", priority="int", value="int"),
+    bucket_by="triggerid",
 )
 EVENT = _node(
     "Evento",
@@ -104,6 +113,7 @@ EVENT = _node(
     ),
     partitioning=BY_EVENT_BLOCK,
     order=("eventid",),
+    bucket_by="eventid",
 )
 # A sample's `id` is `<itemid>_<clock>`. It is merged by those two numbers, which compare faster.
 SAMPLE = _node(
@@ -112,6 +122,16 @@ SAMPLE = _node(
     dict(id="string", value="double", tipo="string", timestamp="string", first_cycle="int"),
     partitioning=by_day("clock"),
 )
+# The newest sample of an item in a window. It gives way to a newer one, which a synced sample never
+# does, so the two have a table each.
+THINNED_SAMPLE = _node(
+    "MetricaJanela",
+    dict(itemid="bigint", window_start="bigint"),
+    dict(clock="bigint", value="double", tipo="string", timestamp="string"),
+    label="Metrica",
+    partitioning=by_day("window_start"),
+    bucket_by="itemid",
+)
 HOST_METRIC = _node(
     "MetricaHost",
     dict(hostid="bigint", itemid="bigint", clock="bigint"),
@@ -127,6 +147,7 @@ HOST_METRIC = _node(
     label="Metrica",
     partitioning=by_day("clock"),
     order=("tipo", "hostid", "itemid", "clock"),
+    bucket_by="itemid",
 )
 TREND = _node(
     "Tendencia",
@@ -134,6 +155,7 @@ TREND = _node(
     dict(num="bigint", value_min="double", value_avg="double", value_max="double"),
     partitioning=by_day("clock"),
     order=("itemid", "clock"),
+    bucket_by="itemid",
 )
 
 HOST_TAG = _edge("TEM_TAG", HOST, TAG, shared=True)
@@ -144,6 +166,7 @@ HOST_ITEM = _edge("TEM_ITEM", HOST, ITEM)
 HOST_TRIGGER = _edge("TEM_TRIGGER", HOST, TRIGGER, shared=True)
 TRIGGER_EVENT = _edge("GEROU", TRIGGER, EVENT)
 ITEM_SAMPLE = _edge("TEM_VALOR", ITEM, SAMPLE)
+ITEM_THINNED = _edge("TEM_VALOR_JANELA", ITEM, THINNED_SAMPLE, label="TEM_VALOR")
 HOST_MEASURED = _edge("TEVE_METRICA", HOST, HOST_METRIC)
 ITEM_MEASURED = _edge("REGISTROU", ITEM, HOST_METRIC)
 ITEM_TREND = _edge("TEM_TREND", ITEM, TREND)
@@ -158,6 +181,7 @@ NODE_TYPES = (
     TRIGGER,
     EVENT,
     SAMPLE,
+    THINNED_SAMPLE,
     HOST_METRIC,
     TREND,
 )
@@ -170,6 +194,7 @@ EDGE_TYPES = (
     HOST_TRIGGER,
     TRIGGER_EVENT,
     ITEM_SAMPLE,
+    ITEM_THINNED,
     HOST_MEASURED,
     ITEM_MEASURED,
     ITEM_TREND,

@@ -1,8 +1,9 @@
-"""Keyed Parquet tables that can be merged into without ever being half written.
+"""Keyed Parquet tables that one writer can merge into without ever leaving them half written.
 
 Plain Parquet has no MERGE, and overwriting a folder in place loses it if the job stops. So every
-write goes to a new folder, ``<table>/write=<id>/``, and a small version file lists the folders
-that count. A job that stops before it commits has changed nothing.
+write is staged in new folders under ``<table>/write=<id>/``, and one small pointer file lists the
+folders that count. Nothing is changed or removed in place: a job that stops before it commits has
+changed nothing, and a reader keeps what it opened.
 """
 
 import json
@@ -17,78 +18,81 @@ from pyspark.sql import functions as F
 
 from fleetlens.columns import Columns, ddl
 from fleetlens.files import Folder
-from fleetlens.operators.merge import IS_UPDATE, changed_rows
+from fleetlens.operators.merge import IS_REMOVED, changed_rows, replaced_rows
 from fleetlens.session import staged, work_folder
 
-VERSIONS = "_versions"
+# The folder of the pointer. Each commit writes it under the next number, and the highest counts.
+POINTER = "_pointer"
 
 # The name of the only partition of a table that is not partitioned.
 WHOLE = ""
 
-# A partition that appends have spread over more folders than this is rewritten as one.
-MAX_FOLDERS = 16
-
-Folders = Mapping[str, list[str]]
+# Into how many folders a write divides each partition of a bucketed table. A changed row rewrites
+# one such folder, so raise this as tables grow. It may differ from one write to the next.
+BUCKETS_SETTING = "spark.fleetlens.store.buckets"
+DEFAULT_BUCKETS = 4
 
+# The column that tells which folder a stored row lies in.
+HOME = "_home"
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed a table while this one was working on it."""
+Folders = Mapping[str, list[str]]
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A folder level whose ``value`` follows from the key, so a row never changes partition.
-
-    ``writers`` tasks share each partition from the start, which helps if there are few of them.
-    """
+    """A folder level whose ``value`` follows from the key, so a row never changes partition."""
 
     column: str
     kind: str
     value: Callable[[], Column]
-    writers: int = 1
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's schema and layout. Files are sorted by ``order``, so readers can skip them."""
+    """A table's schema and layout.
+
+    Files are sorted by ``order``, so readers can skip them. A table whose rows get updated names a
+    column to ``bucket_by``.
+    """
 
     name: str
     columns: Columns
     key: tuple[str, ...] = ()
     partitioning: Partitioning | None = None
     order: tuple[str, ...] = ()
+    bucket_by: str | None = None
 
-    def partition(self) -> Column:
-        """The name of the partition that a row belongs to."""
-        value = self.partitioning.value() if self.partitioning else F.lit(WHOLE)
-        return value.alias("partition")
+    def levels(self) -> Columns:
+        """The folder levels below a write."""
+        levels = {self.partitioning.column: self.partitioning.kind} if self.partitioning else {}
+        return levels | ({"bucket": "int"} if self.bucket_by else {})
 
 
 @dataclass(frozen=True)
 class Written:
-    """The ``folders`` of one write. They hold all rows of the partitions that it ``replaced``."""
+    """New ``folders``, and those that they ``replaced``. ``inserts`` is false if no key is new."""
 
-    folders: tuple[str, ...] = ()
-    replaced: frozenset[str] = frozenset()
+    folders: Collection[str] = ()
+    replaced: Collection[str] = ()
+    inserts: bool = True
 
 
 class Store:
     """A folder of tables, or a temporary one if no ``root`` is given.
 
-    This object sees its own writes at once; others see them, all together, after ``commit``. Jobs
-    may share a store as long as they write different tables.
+    This object sees its own writes at once; readers see them, all together, after ``commit``. Only
+    one job may write to a store at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, root or work_folder(spark))
-        self._made: set[str] = set()
         self.refresh()
 
     @staticmethod
     def exists(spark: SparkSession, root: str) -> bool:
         """Whether anything was ever committed to a store at ``root``."""
-        return bool(Folder(spark, root).names(VERSIONS))
+        return bool(Folder(spark, root).names(POINTER))
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> Self:
@@ -98,33 +102,49 @@ class Store:
         return cls(spark, root)
 
     def refresh(self) -> None:
-        """Move to the newest committed version, and forget writes that were not committed."""
-        self._version = self._newest_version()
-        self._pending: dict[str, dict] = {}
+        """Read the pointer, and forget writes that were not committed."""
+        names = [name for name in self.folder.names(POINTER) if name.endswith(".json")]
+        self._state = {"number": 0, "tables": {}, "progress": {}}
+        if names:
+            self._state = json.loads(self.folder.read_text(f"{POINTER}/{names[-1]}"))
+
+    def commit(self, **progress: Any) -> None:
+        """Publish all writes since the last commit, together with ``progress``."""
+        number = self._state["number"] + 1
+        state = self._state | {"number": number, "progress": {**self.progress, **progress}}
+        self.folder.create_text(f"{POINTER}/{number:010d}.json", json.dumps(state))
+        self._state = state
 
     @property
     def progress(self) -> Mapping[str, Any]:
         """What jobs noted with their commits, such as cursors."""
-        return self._version["progress"]
+        return self._state["progress"]
 
     def tables(self) -> dict[str, Table]:
         """The schema and key of every table here."""
-        entries = self._version["tables"] | self._pending
+        entries = self._state["tables"].copy()
         return {name: Table(name, e["columns"], tuple(e["key"])) for name, e in entries.items()}
 
     def folders(self, table: Table) -> Folders:
         """The folders that hold the table, by partition."""
-        entry = self._pending.get(table.name) or self._version["tables"].get(table.name)
-        return entry["folders"] if entry else {}
+        return self._state["tables"].get(table.name, {}).get("folders", {})
+
+    def listed(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders that hold the table, or some of its partitions."""
+        return [
+            path
+            for partition, paths in self.folders(table).items()
+            if partitions is None or partition in partitions
+            for path in paths
+        ]
 
     def create(self, table: Table) -> None:
         """Add the table, empty, unless it exists."""
-        if table.name not in self.tables():
-            self._record(table, {})
+        self._record(table, self.folders(table))
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions."""
-        return self.scan(table, self._listed(table, partitions)).selectExpr(*table.columns)
+        return self._open(table, self.listed(table, partitions)).selectExpr(*table.columns)
 
     def partitions_near(self, table: Table, rows: DataFrame) -> set[str]:
         """The stored partitions in which the keys of ``rows`` could lie."""
@@ -137,59 +157,43 @@ class Store:
 
     def scan(self, table: Table, folders: Iterable[str] | None = None) -> DataFrame:
         """The rows in ``folders``, by default all, with the partition column for pruning."""
-        columns = dict(table.columns)
-        if table.partitioning:
-            columns[table.partitioning.column] = table.partitioning.kind
-        paths = [self.folder.path(f) for f in (self._listed(table) if folders is None else folders)]
-        if not paths:
-            return _conformed(self.spark.sql("SELECT 1 WHERE false"), columns)
-        reader = self.spark.read.schema(ddl({**columns, "write": "string"}))
-        return reader.option("basePath", self.folder.path(table.name)).parquet(*paths).drop("write")
+        folders = self.listed(table) if folders is None else folders
+        return self._open(table, folders).drop("write", "bucket")
 
     def write(
         self, table: Table, rows: DataFrame, replacing: Iterable[str] = (), regroup: bool = True
     ) -> Written:
-        """Add ``rows``, with null for columns they lack, in place of the partitions ``replacing``.
+        """Add ``rows``, with null for columns they lack, in place of the folders ``replacing``.
 
-        Rows are first regrouped by partition, lest every task write a small file to each. Pass
-        ``regroup=False`` to save that shuffle if they are grouped already or span few partitions.
+        Rows are first regrouped by folder, lest every task write a small file to each. Pass
+        ``regroup=False`` to save that shuffle if they are grouped already.
         """
-        target = f"{table.name}/write={self._version['number'] + 1:08d}-{uuid4().hex[:12]}"
-        rows = _conformed(rows, table.columns)
-        levels = [table.partitioning.column] if table.partitioning else []
+        target = f"{table.name}/write={self._state['number'] + 1:08d}-{uuid4().hex[:12]}"
+        rows, levels = _conformed(rows, table.columns), list(table.levels())
         if table.partitioning:
-            rows = rows.withColumn(levels[0], table.partitioning.value())
-            if regroup:
-                rows = _regrouped(table, rows)
+            rows = rows.withColumn(table.partitioning.column, table.partitioning.value())
+        if table.bucket_by:
+            buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+            rows = rows.withColumn("bucket", F.expr(f"pmod(hash({table.bucket_by}), {buckets})"))
+        if levels and regroup:
+            # Unlike a repartition, a rebalance spreads a large folder over many tasks.
+            rows = rows.hint("rebalance", *levels)
         if table.order:
             rows = rows.sortWithinPartitions(*levels, *table.order)
         rows.write.partitionBy(*levels).parquet(self.folder.path(target))
 
-        added = {WHOLE: target}
-        if table.partitioning:
-            names = [name for name in self.folder.names(target) if "=" in name]
-            added = {name.partition("=")[2]: f"{target}/{name}" for name in names}
-        self._made.update([target, *added.values()])
-        replaced = frozenset(replacing)
-        folders = {p: list(paths) for p, paths in self.folders(table).items() if p not in replaced}
-        for partition, path in added.items():
-            folders.setdefault(partition, []).append(path)
+        added, replaced = self.folder.leaves(target, len(levels)), set(replacing)
+        folders: dict[str, list[str]] = {}
+        for path in self.listed(table) + added:
+            if path not in replaced:
+                partition = path.split("/")[2].partition("=")[2] if table.partitioning else WHOLE
+                folders.setdefault(partition, []).append(path)
         self._record(table, folders)
-
-        crowded = [partition for partition, paths in folders.items() if len(paths) > MAX_FOLDERS]
-        if crowded:
-            self.write(table, self.read(table, crowded), replacing=crowded)
-        return Written(tuple(added.values()), replaced)
+        return Written(added, replaced)
 
     def overwrite(self, table: Table, rows: DataFrame) -> Written:
         """Make ``rows`` the whole table."""
-        return self.write(table, rows, replacing=self.folders(table))
-
-    def drop_partitions(self, table: Table, partitions: Collection[str]) -> None:
-        """Take whole partitions out of the table."""
-        if partitions:
-            kept = {p: paths for p, paths in self.folders(table).items() if p not in partitions}
-            self._record(table, kept)
+        return self.write(table, rows, replacing=self.listed(table))
 
     def upsert(
         self,
@@ -201,8 +205,8 @@ class Store:
     ) -> Written:
         """Merge ``batches`` by key, as ``changed_rows`` describes. No row is removed.
 
-        New keys are appended. A partition is rewritten only if one of its stored rows changes.
-        Naming the stored partitions that the keys lie ``within`` saves a pass over the batches.
+        New keys are appended, and a folder is rewritten only if one of its rows changes. Naming
+        the stored partitions that the keys lie ``within`` saves a pass over the batches.
         """
         stored = self.folders(table) if within is None else within
         if not stored and len(batches) == 1:
@@ -215,89 +219,53 @@ class Store:
             if within is None and len(stored) > 1:
                 batches = [stack.enter_context(staged(batch)) for batch in batches]
                 within = {name for batch in batches for name in _partitions_of(table, batch)}
-            changes = changed_rows(self.read(table, within), batches, table.key, keep)
-            return self._apply(table, stack.enter_context(staged(changes)), regroup)
+            changes = changed_rows(self._with_home(table, within), batches, table.key, keep)
+            return self._apply(table, changes.withColumn(IS_REMOVED, F.lit(False)))
 
     def replace(self, table: Table, scope: DataFrame, rows: DataFrame) -> Written:
-        """Remove the stored rows that match a row of ``scope`` in its columns, and add ``rows``."""
+        """Make ``rows`` the only stored ones that match a row of ``scope`` in its columns.
+
+        As in ``upsert``, only folders in which a row changes or goes are rewritten.
+        """
         if not self.folders(table):
             return self.write(table, rows)
-        with staged(scope) as scope:
-            rewritten = _partitions_of(table, scope)
-            return self.write(table, self._swapped(table, rewritten, scope, rows), rewritten)
-
-    def commit(self, **progress: Any) -> None:
-        """Publish all writes since the last commit, together with ``progress``.
+        stored = self._with_home(table, self.partitions_near(table, scope))
+        old = stored.join(scope, scope.columns, "left_semi")
+        return self._apply(table, replaced_rows(old, _conformed(rows, table.columns), table.key))
+
+    def inserted(self, table: Table, written: Written) -> DataFrame:
+        """The rows of a write whose keys were not stored before it."""
+        earlier = self.scan(table, written.replaced)
+        return self.scan(table, written.folders).join(earlier, list(table.key), "left_anti")
+
+    def _apply(self, table: Table, changes: DataFrame) -> Written:
+        with staged(changes) as changes:
+            homes = {row[HOME] for row in changes.select(HOME).distinct().collect()}
+            if not homes:
+                return Written(inserts=False)
+            rewritten = homes - {None}
+            superseded = changes.where(F.col(HOME).isNotNull())
+            kept = self.scan(table, rewritten).join(superseded, list(table.key), "left_anti")
+            current = changes.where(~F.col(IS_REMOVED)).select(*table.columns)
+            written = self.write(table, current.union(kept.select(*table.columns)), rewritten)
+            return Written(written.folders, rewritten, inserts=None in homes)
+
+    def _open(self, table: Table, folders: Iterable[str]) -> DataFrame:
+        columns = {**table.columns, "write": "string", **table.levels()}
+        paths = [self.folder.path(folder) for folder in folders]
+        if not paths:
+            return _conformed(self.spark.sql("SELECT 1 WHERE false"), columns)
+        reader = self.spark.read.schema(ddl(columns))
+        return reader.option("basePath", self.folder.path(table.name)).parquet(*paths)
 
-        Folders that this object wrote and that have been superseded for a whole version are
-        removed. Those of other runs are never touched; ``unused_folders`` lists them.
-        """
-        previous = self._newest_version()
-        for name in self._pending:
-            if previous["tables"].get(name) != self._version["tables"].get(name):
-                raise ConcurrentWriteError(f"another job changed {self.folder.path(name)}")
-        version = {
-            "number": previous["number"] + 1,
-            "tables": previous["tables"] | self._pending,
-            "progress": previous["progress"] | progress,
-        }
-        try:
-            self.folder.create_text(_version_file(version), json.dumps(version))
-        except FileExistsError:
-            return self.commit(**progress)
-        self._made.add(_version_file(version))
-        self._version, self._pending = version, {}
-        for path in self._made - _paths_in_use(version) - _paths_in_use(previous):
-            self.folder.remove(path)
-            self._made.discard(path)
-
-    def unused_folders(self) -> list[str]:
-        """Folders that the newest version no longer needs. Safe to clear while no job runs."""
-        version = self._newest_version()
-        listed, needed = _listed_in(version), _paths_in_use(version)
-        unused = []
-        for name in version["tables"]:
-            for write in (f"{name}/{folder}" for folder in self.folder.names(name)):
-                if write not in needed:
-                    unused.append(write)
-                elif write not in listed:
-                    parts = (f"{write}/{part}" for part in self.folder.names(write) if "=" in part)
-                    unused.extend(part for part in parts if part not in listed)
-        return [self.folder.path(path) for path in unused]
-
-    def _apply(self, table: Table, changes: DataFrame, regroup: bool) -> Written:
-        has_updates = _by_partition(table, changes, F.bool_or(IS_UPDATE))
-        if not has_updates:
-            return Written()
-        rewritten = [partition for partition, updated in has_updates.items() if updated]
-        if rewritten:
-            superseded = changes.where(IS_UPDATE).select(*table.key)
-            changes = self._swapped(table, rewritten, superseded, changes)
-        return self.write(table, changes, rewritten, regroup)
-
-    def _swapped(
-        self, table: Table, partitions: Collection[str], scope: DataFrame, rows: DataFrame
-    ) -> DataFrame:
-        kept = self.read(table, partitions).join(scope, scope.columns, "left_anti")
-        return kept.unionByName(_conformed(rows, table.columns))
-
-    def _listed(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
-        return [
-            path
-            for partition, paths in self.folders(table).items()
-            if partitions is None or partition in partitions
-            for path in paths
-        ]
+    def _with_home(self, table: Table, partitions: Collection[str] | None) -> DataFrame:
+        steps = ", ".join(f"'/{level}=', {level}" for level in ("write", *table.levels()))
+        rows = self._open(table, self.listed(table, partitions))
+        return rows.selectExpr(*table.columns, f"concat('{table.name}', {steps}) AS {HOME}")
 
     def _record(self, table: Table, folders: Folders) -> None:
         entry = {"columns": dict(table.columns), "key": list(table.key), "folders": folders}
-        self._pending[table.name] = entry
-
-    def _newest_version(self) -> dict:
-        names = [name for name in self.folder.names(VERSIONS) if name.endswith(".json")]
-        if not names:
-            return {"number": 0, "tables": {}, "progress": {}}
-        return json.loads(self.folder.read_text(f"{VERSIONS}/{names[-1]}"))
+        self._state["tables"][table.name] = entry
 
 
 def _conformed(rows: DataFrame, columns: Columns) -> DataFrame:
@@ -306,34 +274,6 @@ def _conformed(rows: DataFrame, columns: Columns) -> DataFrame:
     return rows.selectExpr(*casts)
 
 
-def _regrouped(table: Table, rows: DataFrame) -> DataFrame:
-    """Rows by partition. Unlike a repartition, a rebalance spreads a large one over many tasks."""
-    layout = table.partitioning
-    writer = F.pmod(F.hash(rows.columns[0]), F.lit(layout.writers))
-    grouped = rows.withColumn("_writer", writer).hint("rebalance", layout.column, "_writer")
-    return grouped.drop("_writer")
-
-
-def _by_partition(table: Table, rows: DataFrame, summary: Column) -> dict[str, Any]:
-    """One aggregate for each partition that ``rows`` fall into."""
-    found = rows.groupBy(table.partition()).agg(summary.alias("summary"))
-    return dict(found.select(F.col("partition").cast("string"), "summary").collect())
-
-
 def _partitions_of(table: Table, rows: DataFrame) -> set[str]:
-    return set(_by_partition(table, rows, F.count("*")))
-
-
-def _version_file(version: dict) -> str:
-    return f"{VERSIONS}/{version['number']:010d}.json"
-
-
-def _listed_in(version: dict) -> set[str]:
-    tables = version["tables"].values()
-    return {path for table in tables for paths in table["folders"].values() for path in paths}
-
-
-def _paths_in_use(version: dict) -> set[str]:
-    """The version's own file, the folders it lists and the ``<table>/write=<id>`` around them."""
-    listed = _listed_in(version)
-    return {_version_file(version), *listed, *("/".join(path.split("/")[:2]) for path in listed)}
+    names = rows.select(table.partitioning.value().alias("name")).distinct()
+    return {row.name for row in names.select(F.col("name").cast("string")).collect()}

@@ -30,6 +30,7 @@ TRIGGER_STATE = Table(
         last_problem_clock="bigint",
     ),
     ("triggerid",),
+    bucket_by="triggerid",
 )
 
 # Routes of at most this many bytes are broadcast. Larger ones are joined in this many parts.
@@ -97,21 +98,25 @@ def stream_alert_feed(
     backfill_days: int = BACKFILL_DAYS,
     interval: int | None = None,
     max_files: int | None = None,
+    sliding: bool = False,
 ) -> DataFrame:
     """Append one alert per problem event and active host to ``<store>/outbox``, exactly once.
 
-    An event's id is remembered from its arrival, so no event is ever too late, until a day after
-    it has aged out of the backfill. A stream that keeps running moves that limit with the clock.
+    Events count from ``backfill_days`` before ``now`` on, and their ids are remembered for good.
+    For a feed that never ends, ``sliding`` puts the wall clock in the place of ``now``; an id is
+    then forgotten a day after its event has become too old to count. A store is for one of the two.
     """
     target, tables = Store(spark, store), arriving(spark, source, max_files, "alert_events")
-    present = F.unix_seconds("arrived") if interval else F.lit(now)
-    firings = (
-        events.trigger_event_rows(tables)
-        .withColumn("arrived", F.current_timestamp())
-        .where((F.col("value") == PROBLEM) & (F.col("clock") > present - backfill_days * DAY))
-        .withWatermark("arrived", f"{backfill_days + 1} days")
-        .dropDuplicatesWithinWatermark(["eventid"])
-    )
+    firings = events.trigger_event_rows(tables).where(F.col("value") == PROBLEM)
+    if sliding:
+        firings = (
+            firings.withColumn("arrived", F.current_timestamp())
+            .where(F.col("clock") > F.unix_seconds("arrived") - backfill_days * DAY)
+            .withWatermark("arrived", f"{backfill_days + 1} days")
+            .dropDuplicatesWithinWatermark(["eventid"])
+        )
+    else:
+        firings = samples.after(firings, now - backfill_days * DAY).dropDuplicates(["eventid"])
     alerts = _routed(firings, tables).select(
         "eventid", "hostid", "host", "triggerid", "description", "clock", "severity"
     )

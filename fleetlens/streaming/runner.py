@@ -6,10 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetlens.sources import FrameSource, Source, SourceLike, open_source
-from fleetlens.store.tables import ConcurrentWriteError, Store
-
-# How often a batch is merged before losing to other jobs' commits stops the stream.
-MERGE_ATTEMPTS = 5
+from fleetlens.store.tables import Store
 
 
 def arriving(spark: SparkSession, source: SourceLike, max_files: int | None, *names: str) -> Source:
@@ -45,14 +42,7 @@ def merge_batches(
     """
 
     def merge_and_commit(batch: DataFrame, _: int) -> None:
-        for attempt in range(1, MERGE_ATTEMPTS + 1):
-            store.refresh()
-            merge(batch)
-            try:
-                store.commit()
-                return
-            except ConcurrentWriteError:
-                if attempt == MERGE_ATTEMPTS:
-                    raise
+        merge(batch)
+        store.commit()
 
     run(rows.writeStream.foreachBatch(merge_and_commit), store, name, interval)

@@ -6,7 +6,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from fleetlens.sources.schemas import SOURCE_COLUMNS
+from fleetlens.sources.schemas import TABLE_COLUMNS
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
@@ -14,7 +14,7 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 def run_sql(sql: str, folder: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The column types, spelled as Spark does, and the rows of ``sql`` over a folder of tables."""
     with duckdb.connect() as connection:
-        for name in SOURCE_COLUMNS:
+        for name in TABLE_COLUMNS:
             path = Path(folder, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")

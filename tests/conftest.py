@@ -2,13 +2,13 @@
 
 import os
 import shutil
-from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from fleetlens.session import build_session
-from fleetlens.sources.schemas import SOURCE_COLUMNS
+from fleetlens.session import build_session, changed_settings
+from fleetlens.sources.schemas import TABLE_COLUMNS
 from tests.fleet import Fleet
 from tests.oddities import add_oddities
 
@@ -36,24 +36,14 @@ def spark():
 @pytest.fixture
 def settings(spark):
     """Session settings that hold inside a ``with`` block."""
-
-    @contextmanager
-    def changed(values: dict[str, str]):
-        before = {name: spark.conf.get(name) for name in values}
-        try:
-            for name, value in values.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.set(name, value)
-
-    return changed
+    return partial(changed_settings, spark)
 
 
 @pytest.fixture(scope="session")
 def generated() -> Path:
     """The folder of the generated tables, one subfolder per scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -63,7 +53,7 @@ def odd_tables(generated, tmp_path_factory) -> str:
     fleet = Fleet(tmp_path_factory.mktemp("odd"))
     add_oddities(fleet)
     folder = fleet.write()
-    for table in SOURCE_COLUMNS:
+    for table in TABLE_COLUMNS:
         name = f"{table}.parquet"
         shutil.copyfile(generated / "sf0.001" / name, Path(folder, name, "generated.parquet"))
     return folder

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.columns import Columns
 from fleetlens.functions.clock import DEFAULT_NOW
-from fleetlens.sources.schemas import SOURCE_COLUMNS
+from fleetlens.sources.schemas import TABLE_COLUMNS
 
 NOW = DEFAULT_NOW
 
@@ -85,7 +85,7 @@ class Fleet:
 
     def write(self) -> str:
         number = next(self._file_numbers)
-        for table, columns in SOURCE_COLUMNS.items():
+        for table, columns in TABLE_COLUMNS.items():
             if self.rows[table] or number == 0:
                 folder = self.folder / f"{table}.parquet"
                 folder.mkdir(parents=True, exist_ok=True)

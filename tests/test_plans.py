@@ -7,7 +7,7 @@ import pytest
 from fleetlens.catalog import JOBS
 from fleetlens.functions.clock import DAY
 from fleetlens.operators import joins
-from fleetlens.plans import metrics, reports
+from fleetlens.plans import capacity, metrics, reports
 from fleetlens.store.graph import Graph
 from tests.compare import assert_matches_sql
 from tests.fleet import NOW
@@ -23,7 +23,7 @@ def test_the_lookback_reaches_both_history_scans_and_unused_columns_do_not(spark
     assert "key_" not in plan and "timestamp" not in plan
 
 
-def test_history_is_filtered_by_item_before_the_shuffle_only_if_ids_can_be_broadcast(
+def test_history_is_filtered_by_item_before_the_shuffle_however_many_items_there_are(
     spark, settings, odd_tables, monkeypatch
 ):
     def below_the_first_shuffle() -> str:
@@ -34,7 +34,26 @@ def test_history_is_filtered_by_item_before_the_shuffle_only_if_ids_can_be_broad
     with settings(NO_BROADCASTS):
         assert below_the_first_shuffle().count("LeftSemi, BuildRight") == 2
         monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
-        assert not re.search("Join|Exchange", below_the_first_shuffle())
+        assert len(re.findall("LeftSemi, BuildRight.*filter_bits", below_the_first_shuffle())) == 2
+
+
+def test_the_bloom_filter_keeps_all_wanted_rows_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    kept = joins.narrowed(spark.range(100_000), spark.range(5_000), "id", keys=5_000)
+    assert kept.where("id < 5000").count() == 5_000
+    assert kept.count() < 8_000
+
+
+def test_breach_runs_shuffle_samples_twice_and_join_only_pieces(spark, settings, odd_tables):
+    with settings(NO_BROADCASTS):
+        plan = plan_text(capacity.cpu_breach_runs(spark, odd_tables), "simple")
+    samples = plan[plan.index("AS piece#") : plan.index("+- Union")]
+    assert samples.count("Exchange") == 2 and "Join" not in samples
+
+
+def test_trends_are_joined_to_linked_items_and_not_to_their_edges(spark, odd_tables):
+    plan = plan_text(metrics.hourly_trends(spark, odd_tables), "simple")
+    assert re.search(r"Join \[itemid#\d+L\]", plan) and not re.search(r"Join .*clock", plan)
 
 
 def test_replanning_never_broadcasts_the_samples_to_the_items(spark, generated):

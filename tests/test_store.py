@@ -1,19 +1,19 @@
-"""Upserts, commits and clean-up of stored tables."""
+"""Upserts and commits of stored tables."""
 
 import random
 from pathlib import Path
 
 import pytest
 
-from fleetlens.store import tables
+from fleetlens.store.changes import PUBLISHED, changes_since, unused_folders
 from fleetlens.store.model import by_day
-from fleetlens.store.tables import ConcurrentWriteError, Store, Table
+from fleetlens.store.tables import BUCKETS_SETTING, Store, Table
 from tests.compare import rows_of
 from tests.fleet import frame
 
 THINGS = Table("things", dict(id="bigint", a="string", b="int"), ("id",))
-OTHERS = Table("others", THINGS.columns, THINGS.key)
 DAILY = Table("daily", THINGS.columns, THINGS.key, by_day("id"))
+BUCKETED = Table("bucketed", THINGS.columns, THINGS.key, by_day("id"), bucket_by="id")
 DAY = 86400
 
 
@@ -21,7 +21,7 @@ def things(spark, *rows):
     return frame(spark, rows, **THINGS.columns)
 
 
-@pytest.mark.parametrize("table", [THINGS, DAILY], ids=lambda table: table.name)
+@pytest.mark.parametrize("table", [THINGS, DAILY, BUCKETED], ids=lambda table: table.name)
 def test_upserts_equal_updating_a_dictionary(spark, store, table):
     chance, target, expected = random.Random(3), Store(spark, store), {}
     choices = {"a": [None, "", "x"], "b": [None, 0, 1]}
@@ -65,13 +65,22 @@ def test_only_partitions_with_changed_rows_are_rewritten(spark, store):
     assert set(after["1970-01-03"]).isdisjoint(before["1970-01-03"])
 
 
-def test_appends_are_compacted(spark, store, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
-    target = Store(spark, store)
-    for key in range(5):
-        target.write(DAILY, things(spark, (key, "x", 1)))
-        assert len(target.folders(DAILY)["1970-01-01"]) <= 2
-    assert rows_of(target.read(DAILY), "id") == [(key,) for key in range(5)]
+def test_a_changed_row_rewrites_one_bucket_even_after_their_number_changed(spark, store, settings):
+    target, rows = Store(spark, store), [(key, "x", 1) for key in range(40)]
+    with settings({BUCKETS_SETTING: "8"}):
+        assert len(target.write(BUCKETED, things(spark, *rows)).folders) == 8
+    written = target.upsert(BUCKETED, things(spark, (0, "changed", 1), (1, "x", 1)))
+    assert len(written.replaced) == 1 and not written.inserts
+    assert rows_of(target.read(BUCKETED)) == [(0, "changed", 1), *rows[1:]]
+
+
+def test_replace_writes_only_what_differs(spark, store):
+    target, scope = Store(spark, store), frame(spark, [("x",)], a="string")
+    target.write(THINGS, things(spark, (1, "x", None), (2, "x", 1), (3, "x", 1), (4, "y", 1)))
+    rows = [(1, "x", None), (3, "x", 2), (5, "x", 1)]
+    target.replace(THINGS, scope, things(spark, *rows))
+    assert rows_of(target.read(THINGS)) == sorted([*rows, (4, "y", 1)])
+    assert not target.replace(THINGS, scope, things(spark, *rows)).folders
 
 
 def test_replace_can_empty_a_partition(spark, store):
@@ -90,29 +99,32 @@ def test_others_see_nothing_before_the_commit(spark, store):
     assert (rows_of(reader.read(THINGS)), reader.progress) == ([(1, "first", 1)], {"step": 1})
 
 
-def test_jobs_may_share_a_store_but_not_a_table(spark, store):
-    first, second, third = (Store(spark, store) for _ in range(3))
-    for writer, table in ((first, THINGS), (second, OTHERS), (third, THINGS)):
-        writer.write(table, things(spark, (1, "x", 1)))
-    first.commit()
-    second.commit()
-    with pytest.raises(ConcurrentWriteError, match="things"):
-        third.commit()
-    assert set(Store(spark, store).tables()) == {"things", "others"}
+def test_an_open_read_survives_later_commits(spark, store):
+    target, opened = Store(spark, store), []
+    for number in range(3):
+        target.upsert(THINGS, things(spark, (1, "x", number)))
+        target.commit()
+        opened.append(Store(spark, store).read(THINGS))
+    assert [rows_of(read, "b") for read in opened] == [[(0,)], [(1,)], [(2,)]]
 
 
-def test_a_run_removes_its_own_superseded_folders_and_only_lists_those_of_others(spark, store):
-    def overwrite(target: Store) -> Path:
-        (folder,) = target.overwrite(THINGS, things(spark, (1, "x", 1))).folders
-        target.commit()
-        return Path(store, folder)
+def test_a_second_writer_fails_instead_of_undoing_the_first(spark, store):
+    first, second = Store(spark, store), Store(spark, store)
+    first.commit(step=1)
+    with pytest.raises(FileExistsError):
+        second.commit(step=2)
+    assert Store(spark, store).progress == {"step": 1}
+
 
-    of_earlier_run = overwrite(Store(spark, store))
+def test_superseded_folders_are_listed_unless_unsent_changes_need_them(spark, store):
     target = Store(spark, store)
-    oldest, previous, current = (overwrite(target) for _ in range(3))
-    assert not oldest.exists()
-    assert of_earlier_run.exists() and previous.exists() and current.exists()
-    assert target.unused_folders() == [str(of_earlier_run), str(previous)]
+    published = target.write(BUCKETED, things(spark, (1, "x", 1), (DAY, "x", 1))).folders
+    (interim,) = target.upsert(BUCKETED, things(spark, (1, "y", 1))).folders
+    target.upsert(BUCKETED, things(spark, (1, "z", 1), (2, "x", 1)))
+    target.commit(**{PUBLISHED: {BUCKETED.name: published}})
+    assert unused_folders(target) == [str(Path(store, interim).parents[1])]
+    changes = changes_since(target, BUCKETED, published)
+    assert rows_of(changes) == [(1, "z", 1, "changed"), (2, "x", 1, "new")]
 
 
 def test_a_missing_store_is_not_taken_for_an_empty_one(spark, store):

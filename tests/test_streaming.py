@@ -8,9 +8,10 @@ import pytest
 
 from fleetlens.catalog import JOBS
 from fleetlens.functions.clock import DAY, HOUR
-from fleetlens.plans import loads, metrics
+from fleetlens.plans import loads, metrics, sync
 from fleetlens.store import model
 from fleetlens.store.graph import Graph
+from fleetlens.store.metrics import METRIC_EDGES
 from fleetlens.store.tables import Store
 from fleetlens.streaming import alerts, events, events_sql, samples
 from tests.compare import assert_matches_sql, rows_of
@@ -19,6 +20,12 @@ from tests.oddities import add_oddities
 from tests.statements import STATEMENTS, run_selected
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
+LEDGER_STREAMS = (
+    "stream_hourly_trends",
+    "stream_capacity_alerts",
+    "stream_cpu_breach_runs",
+    "stream_sustained_cpu",
+)
 STREAMED_TABLES = ("alert_events", "history_float", "history_uint")
 
 
@@ -91,14 +98,43 @@ def test_late_samples_split_and_extend_a_run_across_days(spark, fleet, store):
     ]
 
 
-def test_a_newer_sample_takes_the_place_and_the_edge_of_the_stored_one(spark, fleet, store):
+def test_a_newer_sample_takes_the_place_of_the_thinned_one_but_not_of_synced_ones(spark, fleet, store):
     fleet.measured(1, [1.0], last=NOW + 10)
-    fleet.write()
+    fleet.unsigned(1, [7], last=NOW + 5)
+    sync.sync_cycle(spark, fleet.write(), store)
     fleet.floats(1, [2.0], last=NOW + 20)
-    samples.stream_latest_samples(spark, fleet.write(), store, max_files=1)
+    thinned = samples.stream_latest_samples(spark, fleet.write(), store, max_files=1)
+    assert rows_of(thinned) == [(1, NOW, NOW + 20, 2.0, "float", True)]
     graph = Graph(spark, store)
-    assert rows_of(graph.read(model.SAMPLE), "id") == [(f"1_{NOW + 20}",)]
-    assert rows_of(graph.read(model.ITEM_SAMPLE)) == [(1, NOW + 20)]
+    assert rows_of(graph.read(model.ITEM_THINNED)) == [(1, NOW)]
+    assert rows_of(graph.read(model.SAMPLE), "clock") == [(NOW + 5,), (NOW + 10,)]
+
+    metrics.trim_store(spark, store, now=NOW + 21, days=0)
+    left = Graph(spark, store).counts([model.THINNED_SAMPLE, model.ITEM_THINNED])
+    assert rows_of(left, "total") == [(0,), (0,)]
+
+
+def test_a_corrected_reading_rewrites_one_bucket_and_no_edge(spark, fleet, store):
+    for hostid in range(1, 21):
+        fleet.measured(hostid, [1.0, 2.0])
+    samples.stream_host_metrics(spark, fleet.write(), store)
+    before = Graph(spark, store)
+    fleet.floats(1, [3.0])
+    stored = samples.stream_host_metrics(spark, fleet.write(), store)
+    after = Graph(spark, store)
+    assert rows_of(stored.where("itemid = 1"), "valor") == [(1.0,), (3.0,)]
+    old, new = (set(graph.listed(model.HOST_METRIC)) for graph in (before, after))
+    assert (len(old), len(old - new), len(new - old)) == (4, 1, 1)
+    assert all(before.listed(edge) == after.listed(edge) for edge in METRIC_EDGES)
+
+
+def test_a_batch_that_changes_no_alert_rewrites_none(spark, fleet, store):
+    fleet.measured(1, [90.0] * 40)
+    alerts.stream_sustained_cpu(spark, fleet.write(), store)
+    before = Store(spark, store).listed(alerts.SUSTAINED_ALERTS)
+    fleet.floats(1, [10.0])
+    alerts.stream_sustained_cpu(spark, fleet.write(), store)
+    assert before and Store(spark, store).listed(alerts.SUSTAINED_ALERTS) == before
 
 
 def test_streamed_trends_are_linked_once_to_the_items_that_a_sync_stored(spark, fleet, store):
@@ -111,30 +147,28 @@ def test_streamed_trends_are_linked_once_to_the_items_that_a_sync_stored(spark,
     assert rows_of(Graph(spark, store).read(model.ITEM_TREND)) == [(1, NOW - HOUR), (1, NOW)]
 
 
-def test_retention_trims_the_ledger_and_makes_older_trends_final(spark, fleet, store):
-    fleet.floats(1, [1.0, 1.0], step=40 * DAY)
-    samples.stream_hourly_trends(spark, fleet.write(), store)
-    metrics.trim_store(spark, store)
-    fleet.floats(1, [3.0, 3.0], last=NOW + 1, step=40 * DAY)
-    trends = samples.stream_hourly_trends(spark, fleet.write(), store)
-    assert rows_of(trends, "clock", "value_avg") == [(NOW - 40 * DAY, 1.0), (NOW, 2.0)]
-    target = Store(spark, store)
-    assert list(target.folders(target.tables()["ledger_hourly_trends"])) == ["2026-03-08"]
+@pytest.fixture(scope="module")
+def trimmed(request, spark, tmp_path_factory):
+    """Each stream's result and source, after a trim and then more rows that are 31 days old."""
+    scratch = tmp_path_factory.mktemp("trimmed")
 
+    def run(name):
+        fleet, store, old = Fleet(scratch / name), str(scratch / name / "store"), NOW - 31 * DAY
+        fleet.measured(1, [90.0] * 20, last=old)
+        fleet.measured(2, [90.0], "Disk /", last=old)
+        JOBS[name](spark, fleet.write(), store)
+        metrics.trim_store(spark, store, days=1)
+        fleet.floats(1, [95.0] * 20, last=old + 1)
+        fleet.floats(2, [50.0, 99.0], last=old + 60)
+        return JOBS[name](spark, fleet.write(), store), str(fleet.folder)
 
-def test_a_batch_is_merged_again_if_another_job_changed_its_table(spark, fleet, store, monkeypatch):
-    fleet.event(1, 7, NOW)
-    fleet.problem(1, 7, NOW)
-    folder, merge, interruptions = fleet.write(), Graph.merge, [loads.load_problems]
+    return run_selected(request, run)
 
-    def merge_and_get_overtaken(self, load):
-        merge(self, load)
-        if load[0].table is model.EVENT and interruptions:
-            interruptions.pop()(spark, folder, store)
 
-    monkeypatch.setattr(Graph, "merge", merge_and_get_overtaken)
-    events.stream_events(spark, folder, store)
-    assert rows_of(Graph(spark, store).read(model.EVENT), "value", "ativo") == [(1, True)]
+@pytest.mark.parametrize("name", LEDGER_STREAMS)
+def test_rows_older_than_the_retention_still_count_after_a_trim(trimmed, name):
+    result, folder = trimmed[name].result()
+    assert assert_matches_sql(result, STATEMENTS[name], folder) > 0
 
 
 def test_the_feed_is_the_same_with_routes_too_large_to_broadcast(spark, odd_tables, monkeypatch):
@@ -150,13 +184,15 @@ def wait_until(condition, seconds=120):
         time.sleep(0.1)
 
 
-def test_a_running_feed_takes_new_files_and_measures_age_by_the_wall_clock(spark, fleet, store):
+@pytest.mark.parametrize(("sliding", "alerted"), [(False, [1, 2, 3]), (True, [1, 2])])
+def test_a_running_feed_measures_age_from_now_unless_sliding(spark, fleet, store, sliding, alerted):
     present = int(time.time())
     fleet.measured(1, [])
     fleet.trigger(7, 1)
     fleet.event(1, 7, present - 6 * DAY)
     with ThreadPoolExecutor(1) as pool:
-        feed = pool.submit(events.stream_alert_feed, spark, fleet.write(), store, now=0, interval=1)
+        options = dict(now=0, interval=1, sliding=sliding)
+        feed = pool.submit(events.stream_alert_feed, spark, fleet.write(), store, **options)
         wait_until(lambda: spark.streams.active or feed.done())
         for query in spark.streams.active:
             try:
@@ -167,4 +203,4 @@ def test_a_running_feed_takes_new_files_and_measures_age_by_the_wall_clock(spark
                 wait_until(lambda: sum(batch.numInputRows for batch in query.recentProgress) > 1)
             finally:
                 query.stop()
-    assert rows_of(feed.result(), "eventid") == [(1,), (2,)]
+    assert rows_of(feed.result(), "eventid") == [(eventid,) for eventid in alerted]

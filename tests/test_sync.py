@@ -3,13 +3,15 @@
 import pytest
 
 from fleetlens.functions.clock import DAY, HOUR
-from fleetlens.plans import loads, metrics, sync, upkeep
+from fleetlens.plans import loads, metrics, reports, sync, upkeep
+from fleetlens.sinks.graph_database import publish_changes
 from fleetlens.sources import ParquetSource
 from fleetlens.store import model
 from fleetlens.store.graph import Graph
 from fleetlens.store.metrics import METRIC_EDGES, expire_samples
 from tests.compare import rows_of
 from tests.fleet import NOW, Fleet, frame
+from tests.receiver import Receiver
 
 
 class Timer:
@@ -67,6 +69,72 @@ def test_the_loop_retries_resumes_and_picks_up_events_recorded_days_late(spark,
     assert rows_of(graph.read(model.SAMPLE), "value") == [(10.0,)]
 
 
+def test_an_old_event_with_an_id_below_the_cursor_is_still_loaded(spark, fleet, store):
+    fleet.event(1, 7, NOW - 2 * DAY)
+    fleet.event(4, 7, NOW - HOUR)
+    fleet.problem(3, 7, NOW - DAY)
+    sync.sync_cycle(spark, fleet.write(), store)
+    fleet.event(2, 7, NOW - DAY)
+    fleet.event(3, 7, NOW - DAY)
+    sync.sync_cycle(spark, fleet.write(), store, NOW + 300)
+    graph = Graph(spark, store)
+    stored = rows_of(graph.read(model.EVENT), "eventid", "value", "first_cycle")
+    assert stored == [(1, 1, 1), (2, 1, 2), (3, 1, 1), (4, 1, 1)]
+    assert sync.Cursor.stored_in(graph).eventid == 4
+
+
+def test_a_cycle_feeds_the_reports_and_a_restart_sends_its_unsent_changes(
+    spark, fleet, store, tmp_path
+):
+    receiver = Receiver(tmp_path / "received")
+
+    def run_until(cycle):
+        graph, source = Graph(spark, store), ParquetSource(spark, fleet.write())
+        sync.keep_in_sync(
+            graph,
+            lambda _: source,
+            last_cycle=cycle,
+            metric_days=1,
+            after_cycle=lambda _: publish_changes(graph, receiver.connect, writers=1),
+            max_retries=0,
+            timer=Timer(NOW + 300 * cycle),
+        )
+        return rows_of(reports.fleet_health(spark, graph, NOW), "media", "num_amostras")
+
+    fleet.measured(1, [10.0])
+    fleet.trigger(7, 1)
+    fleet.event(1, 7, NOW)
+    receiver.refusal.touch()
+    with pytest.raises(Exception, match="refused"):
+        run_until(1)
+    nodes = {label for label, *_ in receiver.take()}
+    receiver.refusal.unlink()
+    assert run_until(1) == [(10.0, 1)]
+    edges = {"TEM", "TEM_ITEM", "TEM_TRIGGER", "GEROU", "TEM_VALOR", "TEVE_METRICA", "REGISTROU"}
+    assert {label for label, *_ in receiver.take()} == nodes | edges
+
+    fleet.unsigned(1, [30])
+    assert run_until(2) == [(30.0, 1)]
+    assert sorted(row[:2] for row in receiver.take()) == [("Host", "changed"), ("Metrica", "changed")]
+
+
+def test_reconciling_lists_the_drift_and_changes_nothing(spark, fleet, store, tmp_path):
+    later = Fleet(tmp_path / "later")
+    fleet.host(1)
+    fleet.item(10, 1)
+    later.host(1, name="renamed", status=1)
+    later.item(11, 9)
+    sync.sync_cycle(spark, fleet.write(), store)
+    assert sync.reconcile_graph(spark, fleet.write(), store, NOW + 60).isEmpty()
+    assert rows_of(sync.reconcile_graph(spark, later.write(), store)) == [
+        ("Host", "1", "", "", "changed", "name,status,status_txt"),
+        ("Item", "10", "", "", "stale", ""),
+        ("Item", "11", "", "", "missing", ""),
+        ("TEM_ITEM", "1", "10", "", "stale", ""),
+    ]
+    assert sync.Cursor.stored_in(Graph(spark, store)).cycle == 1
+
+
 def test_a_cycle_that_fails_halfway_leaves_no_trace(spark, fleet, store):
     fleet.measured(1, [10.0])
     source = ParquetSource(spark, fleet.write())
@@ -104,20 +172,29 @@ def test_later_snapshots_insert_and_update_but_never_delete(spark, fleet, store,
     ]
 
 
-def test_discovered_items_get_an_origin_only_where_it_is_unambiguous(spark, fleet):
+def test_discovered_items_follow_only_links_to_parents_of_the_right_sort(spark, fleet):
     fleet.host(1)
-    for hostid, rules in ((1, [10]), (2, [20, 21])):
-        for itemid in rules:
-            fleet.item(itemid, hostid, flags=1)
-        fleet.item(hostid * 100, hostid, flags=2, key="vol.used[{#VOLUME}]")
-        fleet.item(hostid * 100 + 1, hostid, flags=4, key="vol.used[/srv]")
-        fleet.item(hostid * 100 + 2, hostid, flags=4, key="link.in[0]")
+    for flags, itemids in {1: (10, 11), 2: (20, 21), 4: (30, 31, 32, 33), 0: (40,)}.items():
+        for itemid in itemids:
+            fleet.item(itemid, 1 if itemid == 30 else 2, flags=flags)
+    links = [(20, 11), (20, 10), (21, 20), (30, 20), (30, 20), (30, 21), (31, 5), (31, 21)]
+    fleet.add("item_discovery", *links, (32, 10), (32, 32), (40, 20), (99, 20))
     enriched = loads.discovered_item_enrichment(spark, fleet.write())
     assert rows_of(enriched, "itemid", "prototypeid", "ruleid", "hostid") == [
-        (101, 100, 10, 1),
-        (102, None, 10, 1),
-        (201, 200, None, None),
-        (202, None, None, None),
+        (30, 20, 10, 1),
+        (31, 21, None, None),
+        (32, None, None, None),
+        (33, None, None, None),
+    ]
+
+
+def test_a_sample_is_shown_even_if_its_item_is_not_stored(spark, fleet):
+    fleet.measured(1, [1.0])
+    fleet.unsigned(2, [2])
+    shown = loads.latest_item_values(spark, fleet.write())
+    assert rows_of(shown, "id", "tipo", "name") == [
+        (f"1_{NOW}", "float", "CPU load"),
+        (f"2_{NOW}", "uint", None),
     ]
 
 
@@ -152,6 +229,40 @@ def test_overlapping_collections_correct_values_and_keep_edges_in_step(spark, fl
     assert_stored_ages(graph, [0, 60, 2 * DAY])
 
 
+def test_a_daily_collection_merges_only_days_and_items_with_news(spark, fleet, store, monkeypatch):
+    merge, merged = metrics.merge_metrics, []
+
+    def collect():
+        merged.clear()
+        metrics.collect_arrivals(Graph(spark, store), ParquetSource(spark, fleet.write()), NOW)
+        return [(itemid, (NOW - clock) // DAY) for itemid, clock in merged]
+
+    def noting(graph, rows, days):
+        merged.extend(rows_of(rows, "itemid", "clock"))
+        merge(graph, rows, days)
+
+    monkeypatch.setattr(metrics, "merge_metrics", noting)
+    fleet.measured(1, [1.0, 2.0], step=90 * DAY)
+    fleet.floats(2, [3.0], last=NOW - 5 * DAY)
+    assert collect() == [(1, 90), (1, 0)]
+    assert collect() == []
+    fleet.unsigned(1, [7], last=NOW - 90 * DAY)
+    fleet.item(2, 1)
+    assert collect() == [(1, 90), (2, 5)]
+    assert rows_of(Graph(spark, store).read(model.HOST_METRIC), "valor") == [(2.0,), (3.0,), (7.0,)]
+
+
+def test_small_writes_can_be_gathered_without_changing_a_row(spark, store):
+    graph, rows = Graph(spark, store), [(1, NOW), (2, NOW), (3, NOW - DAY)]
+    for row in rows:
+        graph.write(model.ITEM_SAMPLE, frame(spark, [row], **model.ITEM_SAMPLE.columns))
+    graph.commit()
+    upkeep.gather_small_writes(spark, store, max_writes=1)
+    graph.refresh()
+    assert len(graph.listed(model.ITEM_SAMPLE)) == 2
+    assert rows_of(graph.read(model.ITEM_SAMPLE)) == rows
+
+
 def test_retention_can_be_stopped_and_repeated(spark, fleet, store):
     month = 30 * DAY
     fleet.measured(1, [1.0, 2.0], last=NOW - month, step=1)
