@@ -39,20 +39,25 @@ PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 MAX_FOREST_WIDTH = 64
 
 
-def with_bpe_ids(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def with_bpe_ids(docs: DataFrame, tokenizer_path: str, round_trip: bool = False) -> DataFrame:
     """Add ``token_ids``: each text's ids under the byte-level BPE in a tokenizer's JSON file.
 
     The ids equal those of the tokenizers library without added special tokens; one that is spelled
     out in a text gets its id. A null or empty text has no ids. Rows are encoded where they lie,
     each on its own. Raises ``ValueError`` for any other kind of tokenizer.
+
+    ``round_trip`` also adds what ``with_decoded_text`` would, without a second worker per task.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
     _check_supported(json.loads(definition.value))
 
     def encode(texts: pa.Array) -> dict:
-        return {"token_ids": _codec(definition.value).encode(texts)}
+        codec = _codec(definition.value)
+        token_ids = codec.encode(texts)
+        return {"token_ids": token_ids, "decoded": codec.decode(token_ids) if round_trip else None}
 
-    return with_computed(docs, {"token_ids": "binary"}, encode, slice_bytes=SLICE_BYTES)
+    columns = {"token_ids": "binary"} | ({"decoded": "string"} if round_trip else {})
+    return with_computed(docs, columns, encode, slice_bytes=SLICE_BYTES)
 
 
 def with_decoded_text(rows: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm import quality
-from fleetlens.llm.bpe import with_bpe_ids, with_decoded_text
+from fleetlens.llm.bpe import with_bpe_ids
 from fleetlens.llm.corpus import fold, read_documents, read_labels
 from fleetlens.llm.jaccard_join import with_similarity_classes
 from fleetlens.llm.language import train_language_model, with_language
@@ -27,8 +27,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every text and decode it again; give the number of ids and digests of both results."""
     path = tokenizer_file(BYTE_TOKENIZER, tokenizers)
-    encoded = with_bpe_ids(_texts(spark, folder), path).drop("text")
-    return with_decoded_text(encoded, path).select(
+    return with_bpe_ids(_texts(spark, folder), path, round_trip=True).select(
         "doc_id",
         token_count().alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -82,6 +82,8 @@ class WordMemo:
         cuts = _word_starts(data, starts)
         words = cut_bytes(data, cuts).dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
+        # Workers live long, and Arrow would otherwise hold on to the peak of its working memory.
+        pa.default_memory_pool().release_unused()
         return joined_runs(ids, np.searchsorted(cuts, starts))
 
     def _look_up(self, words: pa.Array) -> pa.Array:
