@@ -19,8 +19,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.corpus import recounted, with_joined
+from fleetlens.llm.corpus import recounted, spare_name, with_joined
 from fleetlens.llm.neighbourhoods import TILE, in_tiles, neighbourhoods
+from fleetlens.operators.joins import narrowed
 from fleetlens.session import freeing_shuffles, materialize
 
 # Lines are ordered by these. The hash tells apart documents that have the same id.
@@ -65,32 +66,40 @@ def drop_repeated_lines(
     filters = _Filters(*Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
     text = F.col("text").cast("string")
     document = {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64(text)}
-    lines = docs.select(
-        *(value.alias(name) for name, value in document.items()), _blanked(text).alias("text")
-    ).select(*document, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.trim("line") != "")
-    if ignore_case:
-        lines = lines.withColumn("line", F.lower("line"))
-
+    texts = docs.select(
+        *(value.alias(name) for name, value in document.items()),
+        _blanked(F.lower(text) if ignore_case else text).alias("text"),
+    )
     with freeing_shuffles(docs.sparkSession):
-        sets = materialize(_distinct_sets(lines, _frequency_levels(lines, rarity_slots), filters))
+        levels = _frequency_levels(_lines(texts), rarity_slots)
+        sets = materialize(_distinct_sets(_lines(texts), levels, filters))
         suspects = materialize(_suspects(sets, filters, block_lines))
-        repeats = materialize(_verified(lines, sets, suspects, filters, block_lines))
-        kept = materialize(_kept_lines(sets, repeats))
+        kept = materialize(_kept_lines(sets, _verified(texts, sets, suspects, filters, block_lines)))
+
+    name = spare_name()
+    rebuilt = with_joined(docs, document, kept, lambda found: {name: _rebuilt(text, found["kept"])})
+    counted = {count_as: F.col(name)["removed"]} if count_as else {}
+    return recounted(rebuilt.withColumns({"text": F.col(name)["text"], **counted}).drop(name))
+
+
+def _lines(texts: DataFrame) -> DataFrame:
+    lines = texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.select(*PLACE, "line").where(F.rtrim("line") != "")
+
+
+def _rebuilt(text: Column, kept: Column) -> Column:
+    """The ``text`` of the blank lines and those numbered in ``kept``, and how many were ``removed``."""
 
-    def without_repeats(found: Column) -> dict[str, Column]:
-        parts = F.split(text, "\n")
-        blank = F.transform(parts, lambda line, n: F.when(F.btrim(line, F.lit(" \t\r")) == "", n))
-        numbers = F.concat(F.coalesce(found["kept"], F.array()), F.array_compact(blank))
-        # A lambda's variable is computed once, where ``parts`` would be split again for each line.
-        picked = F.transform(
-            F.array(parts), lambda own: F.transform(F.sort_array(numbers), lambda n: own[n])
-        )[0]
-        removed = F.zeroifnull(F.array_size(parts) - F.array_size(numbers))
-        counted = {count_as: removed.cast("long")} if count_as else {}
-        return {"text": F.array_join(picked, "\n"), **counted}
+    def from_lines(lines: Column) -> Column:
+        blank = F.transform(lines, lambda line, n: F.when(F.rtrim(line, F.lit(" \t\r")) == "", n))
+        numbers = F.sort_array(F.concat(F.coalesce(kept, F.array()), F.array_compact(blank)))
+        return F.struct(
+            F.array_join(F.transform(numbers, lambda n: lines[n]), "\n").alias("text"),
+            F.zeroifnull(F.array_size(lines) - F.array_size(numbers)).cast("long").alias("removed"),
+        )
 
-    return recounted(with_joined(docs, document, kept, without_repeats))
+    # A lambda's variable is computed once; a column would be split anew for each line picked.
+    return F.transform(F.array(F.split(text, "\n")), from_lines)[0]
 
 
 @dataclass(frozen=True)
@@ -241,7 +250,7 @@ def _suspects(sets: DataFrame, filters: _Filters, block_lines: int) -> DataFrame
 
 
 def _verified(
-    lines: DataFrame, sets: DataFrame, suspects: DataFrame, filters: _Filters, block_lines: int
+    texts: DataFrame, sets: DataFrame, suspects: DataFrame, filters: _Filters, block_lines: int
 ) -> DataFrame:
     """The places of the suspects that do have a similar set at an earlier place."""
     place = F.struct(*PLACE).alias("place")
@@ -252,13 +261,15 @@ def _verified(
         .join(sets.select("member", "size", *BITMAP, place), "member")
     )
     load = F.greatest(F.lit(1 / block_lines), F.col("size") / BLOCK_TOKENS)
-    tiles = (
-        in_tiles(members, load)
-        .join(lines.select(place, "line"), "place")
+    tiled = in_tiles(members, load)
+    # Most documents hold no suspect, and most lines of the others are none.
+    lines = _lines(narrowed(texts, tiled.select("place.*"), "doc_id")).select(place, "line")
+    tiles = materialize(
+        tiled.join(narrowed(lines, tiled, "place"), "place")
         .select(*TILE, "block", "place", "size", *BITMAP, "line")
         .distinct()
     )
-    tiles = materialize(tiles).withColumn("words", _word_hashes()).drop("line")
+    tiles = tiles.withColumn("words", _word_hashes()).drop("line")
     matches = (
         (F.struct(*(f"x.{name}" for name in TILE)) == F.struct(*(f"y.{name}" for name in TILE)))
         & filters.length()
