@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from fleetlens.llm.tokenizing import ID, token_count
 from fleetlens.session import materialize
 
-SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
+SLOT_COLUMNS = "length first_rank end_rank per_sequence first_sequence first_offset".split()
+
+# Spark's increasing ids hold a row's number within its task in this many low bits.
+ROW_NUMBER_BITS = 33
 
 
 def pack(docs: DataFrame, capacity: int = 1024) -> DataFrame:
@@ -25,29 +28,19 @@ def pack(docs: DataFrame, capacity: int = 1024) -> DataFrame:
     Returns one row per piece: ``doc_id``, ``doc_tokens``, the piece's ``start`` in the document,
     its ``length`` and ``token_ids``, and its ``offset`` in sequence ``sequence_id``. Sequences are
     numbered from 0 and have no gaps. Null or empty ``token_ids`` give no piece. Repeated rows and
-    null ids are packed like any other, ties go by ``doc_id``, and other columns are dropped.
+    null ids are packed like any other, and other columns are dropped. Pieces of equal length are
+    interchangeable: which takes which place may change with the layout of the input.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    spark = docs.sparkSession
-    # One length, the full one above all, may hold most pieces, so each is ranked in many lanes.
-    lanes = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lane = F.pmod(F.xxhash64("doc_id", "start", "token_ids"), F.lit(lanes))
-    pieces = materialize(_cut(docs, capacity).withColumn("lane", lane))
-
+    pieces = materialize(_in_lanes(_cut(docs, capacity), capacity))
     sizes = materialize(pieces.groupBy("length", "lane").count())
     histogram = dict(sizes.groupBy("length").sum("count").collect())
-    up_to_lane = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
-    earlier = sizes.select("length", "lane", (up_to_lane - F.col("count")).alias("earlier"))
-    in_lane = Window.partitionBy("length", "lane").orderBy("doc_id", "start", "token_ids")
-    ranked = pieces.join(earlier, ["length", "lane"]).withColumn(
-        "rank", F.col("earlier") + F.row_number().over(in_lane) - 1
-    )
-
     # The number of slots is bounded by the capacity alone; see plan_sequences.
-    slots = F.broadcast(_slots(spark, plan_sequences(histogram, capacity)))
+    slots = F.broadcast(_slots(docs.sparkSession, plan_sequences(histogram, capacity)))
     return (
-        ranked.join(slots, "length")
+        _ranked(pieces, sizes, capacity)
+        .join(slots, "length")
         .where("rank >= first_rank AND rank < end_rank")
         .selectExpr(
             "doc_id",
@@ -62,7 +55,7 @@ def pack(docs: DataFrame, capacity: int = 1024) -> DataFrame:
 
 
 def assemble(pieces: DataFrame, pad_id: int, capacity: int = 1024) -> DataFrame:
-    """The sequences of ``pack``: ``sequence_id``, padded ``token_ids``, ``doc_ids`` and ``lengths``."""
+    """Per ``sequence_id`` of ``pack``, its padded ``token_ids``, ``doc_ids`` and ``lengths``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
     joined = F.aggregate("parts.token_ids", F.lit(b""), lambda done, part: F.concat(done, part))
     padding = F.lit(pad_id.to_bytes(ID.itemsize, "little"))
@@ -89,6 +82,36 @@ def _cut(docs: DataFrame, capacity: int) -> DataFrame:
     ).withColumns({"token_ids": ids, "length": token_count(ids)})
 
 
+def _in_lanes(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Deal the pieces of each length, which may be most of all, into lanes that are ranked apart.
+
+    Full pieces hold most ids and share no sequence, so they are never shuffled. Their lane is their
+    task, in which they come first and are numbered as they pass.
+    """
+    lanes = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_short, task = F.col("length") < capacity, F.spark_partition_id().cast("long")
+    hashed = F.pmod(F.xxhash64("doc_id", "token_ids"), F.lit(lanes))
+    return pieces.sortWithinPartitions(is_short).withColumns(
+        {
+            "lane": F.when(is_short, hashed).otherwise(task),
+            "row_in_task": F.monotonically_increasing_id() - F.shiftleft(task, ROW_NUMBER_BITS),
+        }
+    )
+
+
+def _ranked(pieces: DataFrame, sizes: DataFrame, capacity: int) -> DataFrame:
+    """Add each piece's ``rank``, from 0, among all pieces of its length."""
+    lane, is_short = ["length", "lane"], F.col("length") < capacity
+    up_to_lane = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
+    earlier = sizes.select(*lane, (up_to_lane - F.col("count")).alias("earlier"))
+    in_lane = F.row_number().over(Window.partitionBy(*lane).orderBy("doc_id", "start", "token_ids"))
+    short = pieces.where(is_short).join(earlier, lane).withColumn("place", in_lane - 1)
+    # One row per task is broadcast.
+    full = pieces.join(F.broadcast(earlier.where(~is_short)), lane)
+    placed = short.unionByName(full.withColumn("place", F.col("row_in_task")))
+    return placed.withColumn("rank", F.col("earlier") + F.col("place"))
+
+
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
     """Patterns of piece lengths that use up ``histogram``, each with its number of sequences.
 
@@ -108,7 +131,7 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Iterator[tupl
 
 
 def tightest_fill(stock: Mapping[int, int], room: int) -> Counter:
-    """The multiset of lengths from ``stock`` whose sum comes closest to ``room`` without passing it.
+    """The multiset of lengths from ``stock`` whose sum is nearest to ``room`` and within it.
 
     Bit n of an integer says whether the sum n can be reached. Lengths join from the longest down
     until the room can be filled exactly, which saves short pieces for later gaps. Walking back
