@@ -27,6 +27,8 @@ STEM_LENGTHS = (4, 6)
 # A text speaks for a stem once per distinct word that has it, up to this many times.
 MAX_VOTES = 8
 
+# Densities are those of a text's worst stretch of this many words, so length cannot dilute abuse.
+STRETCH_WORDS = 250
 NEAR_WORDS = 5
 STRONG_WEIGHT = 0.4
 
@@ -66,7 +68,8 @@ def term_votes(texts: pa.Array) -> pa.Array:
     forms = _forms(distinct.dictionary)
     terms = pa.concat_arrays(forms).dictionary_encode()
     codes = terms.indices.fill_null(-1).to_numpy().reshape(len(forms), -1)[:, codes]
-    owners, codes, counts = _tally(np.broadcast_to(owners, codes.shape)[codes >= 0], codes[codes >= 0])
+    owners, present = np.broadcast_to(owners, codes.shape), codes >= 0
+    owners, codes, counts = _tally(owners[present], codes[present])
     fields = [terms.dictionary.take(codes), pa.array(np.minimum(counts, MAX_VOTES))]
     offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["term", "votes"]))
@@ -82,6 +85,7 @@ def dense_features(texts: pa.Array, lexicon: Lexicon, variants: np.ndarray) -> n
     """One row of ``FEATURES`` per text, each under its own variant of the lexicon."""
     words = Words.of(texts)
     vocabulary, size = words.vocabulary, np.maximum(words.counts, 1)
+    stretch = np.minimum(size, STRETCH_WORDS)
     plain, *stems = _forms(vocabulary)
     place = words.codes, variants[words.owners]
     word_weights = lexicon.look_up(plain)[place]
@@ -90,19 +94,19 @@ def dense_features(texts: pa.Array, lexicon: Lexicon, variants: np.ndarray) -> n
     addresses = np.asarray(pc.is_in(plain, pa.array(SECOND_PERSON)))
 
     def density(per_word: np.ndarray) -> np.ndarray:
-        return np.bincount(words.owners, per_word, len(texts)) / size
+        return _peak(words, per_word) / stretch
 
     features = {
         "word_density": density(word_weights**2),
         "stem_density": density(stem_weights**2),
         "strong_density": density(weights >= STRONG_WEIGHT),
-        "evidence": density(weights**2) * np.sqrt(size),
+        "evidence": density(weights**2) * np.sqrt(stretch),
         "second_person_rate": words.total(addresses) / size,
         "second_person_proximity": density(weights * _nearness(words, addresses)),
         "capitals_rate": words.total(pc.utf8_is_upper(vocabulary)) / size,
         "punctuation_rate": words.total(pc.match_substring_regex(vocabulary, "[!?]")) / size,
         "obfuscation_rate": words.total(pc.match_substring_regex(vocabulary, DISGUISED)) / size,
-        "log_words": np.log(size),
+        "log_words": np.log(stretch),
     }
     return np.column_stack([features[name] for name in FEATURES])
 
@@ -124,6 +128,18 @@ def _forms(vocabulary: pa.Array) -> list[pa.Array]:
     return forms
 
 
+def _peak(words: Words, per_word: np.ndarray) -> np.ndarray:
+    """Per text, the greatest sum over ``STRETCH_WORDS`` consecutive words, of which most are 0."""
+    hits = np.flatnonzero(per_word)
+    # A gap after each text keeps stretches from reaching into the next.
+    places = hits + words.owners[hits] * STRETCH_WORDS
+    running = np.concatenate([[0], np.cumsum(per_word[hits], dtype=np.float64)])
+    sums = running[1:] - running[np.searchsorted(places, places - STRETCH_WORDS, "right")]
+    peaks = np.zeros(len(words.counts))
+    np.maximum.at(peaks, words.owners[hits], sums)
+    return peaks
+
+
 def _nearness(words: Words, addresses: np.ndarray) -> np.ndarray:
     """Per word, 1 over its distance to a second-person word of its text, within ``NEAR_WORDS``."""
     nearness = np.zeros(len(words.codes))

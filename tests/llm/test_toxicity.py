@@ -65,10 +65,11 @@ def test_a_stem_gets_one_vote_per_distinct_plain_word():
     assert votes == {"a": 1, "zorb": 1, "zorbling": 1, "zorb*": 2, "zorbli*": 1} and none == []
 
 
-def test_unseen_and_disguised_texts_are_told_apart(spark, model):
+def test_plain_disguised_and_buried_abuse_is_told_from_chatter(spark, model):
     rng = random.Random(2)
     disguised = chatter(rng, 3).replace(INSULT, "Z0rb.le")
-    docs = documents(spark, [chatter(rng), chatter(rng, 3), disguised])
+    buried = " ".join(chatter(rng, insults=3 * (n >= 400)) for n in range(405))
+    docs = documents(spark, [chatter(rng), chatter(rng, 3), disguised, buried])
     scores = [row.score for row in with_toxicity(docs, model).orderBy("doc_id").collect()]
     assert model.calibration is not None
     assert scores[0] < 0.1 and min(scores[1:]) > 0.9
