@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm import quality
 from fleetlens.llm.bpe import with_bpe_ids
 from fleetlens.llm.corpus import fold, read_documents, read_labels
+from fleetlens.llm.fingerprints import with_fingerprints
 from fleetlens.llm.jaccard_join import with_similarity_classes
 from fleetlens.llm.language import train_language_model, with_language
 from fleetlens.llm.line_dedup import drop_repeated_lines
@@ -78,6 +79,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return with_similarity_classes(_texts(spark, folder)).drop("text")
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document its fuzzy fingerprint."""
+    return with_fingerprints(_texts(spark, folder)).drop("text")
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Give every text without the lines that nearly repeat an earlier one, and their number."""
     return drop_repeated_lines(_texts(spark, folder))
