@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.batches import offsets_of, with_computed
-from fleetlens.llm.corpus import spare_name, whole_text, with_joined
+from fleetlens.llm.corpus import whole_text, with_joined
 from fleetlens.llm.minhash import Similarity
 from fleetlens.llm.neighbourhoods import TILE, in_tiles, neighbourhoods
 from fleetlens.operators.components import component_roots
@@ -49,13 +49,13 @@ def with_similarity_classes(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep exactly one row of each class, one with its lowest ``doc_id``, with all its columns."""
     leaders = _classes(docs, similarity, BLOCK_TEXTS).where("leads").select("digest")
-    row = spare_name()
+    keys = _digest().alias("digest"), _precedence().alias("rank")
     return (
-        docs.select(_digest().alias("digest"), _precedence().alias("rank"), F.struct("*").alias(row))
+        docs.select(*keys, F.struct("*").alias("row"))
         .groupBy("digest")
-        .agg(F.min_by(row, "rank").alias(row))
+        .agg(F.min_by("row", "rank").alias("row"))
         .join(leaders, "digest", "left_semi")
-        .select(f"{row}.*")
+        .select("row.*")
     )
 
 
@@ -68,13 +68,14 @@ def _precedence(*ties: str) -> Column:
 
 
 def _classes(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """Per distinct text: ``digest``, ``class_id``, ``n_links`` and whether it ``leads`` its class."""
+    """Per distinct text: ``digest``, ``class_id``, ``n_links`` and if it ``leads`` its class."""
     with freeing_shuffles(docs.sparkSession):
         texts = materialize(_distinct_texts(docs, similarity))
         linked = materialize(_link(docs, texts, similarity, block_texts))
         roots = component_roots(linked.select("member", "root")).toDF("member", "root")
+        degrees = linked.groupBy("member").agg(F.sum("links").alias("links"))
         placed = materialize(
-            texts.join(linked.groupBy("member").agg(F.sum("links").alias("links")), "member", "left")
+            texts.join(degrees, "member", "left")
             .join(roots, "member", "left")
             .select(
                 "digest",

@@ -53,7 +53,7 @@ class LanguageModel:
                 per_char = row.take(buckets).sum(axis=0)
                 total[first : last + 1] += np.add.reduceat(per_char, starts, dtype=np.float64)
         weight = np.minimum(1, EVIDENCE_CHARS / np.diff(bounds)) / LONGEST_GRAM
-        posterior = likelihood * weight + self.log_priors[:, None] * weight
+        posterior = (likelihood + self.log_priors[:, None]) * weight
         scores = 1 / np.exp(posterior - posterior.max(axis=0)).sum(axis=0)
         best = np.array(self.languages, object)[posterior.argmax(axis=0)]
         lettered = np.asarray(pc.match_substring_regex(texts, r"\pL"))
@@ -104,7 +104,11 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     columns = {"lang_pred": "string", "score": "double"}
-    return with_computed(docs, columns, lambda texts: dict(zip(columns, shared.value.predict(texts))))
+
+    def predict(texts: pa.Array) -> dict:
+        return dict(zip(columns, shared.value.predict(texts)))
+
+    return with_computed(docs, columns, predict)
 
 
 def keep_identified(

@@ -16,7 +16,7 @@ TILE = ("anchor", "low_block", "high_block")
 
 
 def neighbourhoods(memberships: DataFrame) -> DataFrame:
-    """The rows of ``memberships`` whose ``bucket`` has another ``member``, with an ``anchor`` added.
+    """The rows of ``memberships`` whose ``bucket`` has another ``member``, with an ``anchor``.
 
     The anchor names the bucket's neighbourhood: it is the lowest member of any bucket that overlaps
     it. Going no further keeps long chains of buckets from merging into one.

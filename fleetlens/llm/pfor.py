@@ -33,7 +33,7 @@ BLOCK = np.dtype([("minimum", "<u4"), ("first_plane", "<u4"), ("first_exception"
 def encode(
     doc_ids: Sequence[int | None], lengths: Sequence[int], ids: np.ndarray, percentile: float
 ) -> bytes:
-    """A file of documents that have these ``lengths``, and whose ids follow each other in ``ids``."""
+    """A file of documents with these ``lengths``, whose ids follow each other in ``ids``."""
     padding = np.repeat(ids[-1:], -len(ids) % BLOCK_SIZE)
     distances = np.concatenate([ids, padding], dtype=np.uint32).reshape(-1, BLOCK_SIZE)
     minimums = distances.min(axis=1)

@@ -39,7 +39,7 @@ def battery(token: str, encoding: str) -> dict[str, float]:
     places = bytes.maketrans(alphabet.encode(), bytes(range(len(alphabet))))
     values = np.frombuffer(token.encode().translate(places), np.uint8)
     # Short tokens leave most symbols unused, so uniformity is also tested on a few broad cells.
-    cells = np.array([(char in UPPER) + 2 * (char in LOWER) + (char in VOWELS) for char in alphabet])
+    cells = np.array([(c in UPPER) + 2 * (c in LOWER) + (c in VOWELS) for c in alphabet])
     return {
         "symbols": _uniformity(values, np.ones(len(alphabet))),
         "kinds": _uniformity(cells[values], np.bincount(cells)),

@@ -33,7 +33,7 @@ def write_token_files(
     percentile: float = 0.97,
     text_bytes_per_file: int = SLICE_BYTES,
 ) -> None:
-    """Tokenize all documents and write their ids, each followed by ``end_id``, by rising ``doc_id``.
+    """Write each document's token ids and then ``end_id``, by rising ``doc_id``.
 
     ``percentile`` is the share of a block's ids that must fit its width. Texts are shuffled once,
     into even ranges of ids, and each task then encodes and writes its own files. A document is
@@ -76,7 +76,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents of a written folder: ``doc_id``, ``start`` (ids before it) and ``token_ids``."""
+    """Each written document's ``doc_id``, ``start`` (the ids before it) and ``token_ids``."""
     ship_package(spark)
     source = Folder(spark, folder)
     uri = source.uri()

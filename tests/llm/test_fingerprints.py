@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetlens.llm.fingerprints import fingerprint, likeness, with_fingerprints
 from tests.fleet import frame
@@ -52,7 +51,7 @@ def test_repetitive_texts_have_short_fingerprints_too():
 
 def test_odd_rows_and_equal_texts(spark):
     docs = with_clashes(documents(spark, ODD_TEXTS * 2, [None, 1] * len(ODD_TEXTS)))
-    result = with_fingerprints(docs).withColumn("own", likeness("fingerprint", F.col("fingerprint")))
+    result = with_fingerprints(docs).withColumn("own", likeness("fingerprint", "fingerprint"))
     rows = result.collect()
     assert len(rows) == 2 * len(ODD_TEXTS)
     assert all(row.fingerprint == fingerprint((row.text or "").encode()) for row in rows)

@@ -63,7 +63,8 @@ def test_odd_rows_are_cut_placed_and_assembled(spark):
     placed = pack(with_clashes(tokenized(spark, rows)), capacity=16)
     pieces = placed.collect()
     sequence_lengths(pieces, 16)
-    assert Counter((p.doc_id, p.doc_tokens, p.start, *ids_of(p.token_ids)) for p in pieces) == Counter(
+    contents = Counter((p.doc_id, p.doc_tokens, p.start, *ids_of(p.token_ids)) for p in pieces)
+    assert contents == Counter(
         (doc_id, len(ids), start, *ids[start : start + 16])
         for doc_id, ids in rows
         for start in range(0, len(ids or []), 16)

@@ -1,4 +1,4 @@
-"""The quality ledger measures as plain loops do, and policies and ablations follow from its bits."""
+"""The quality ledger measures as plain loops do, and verdicts follow from its bits."""
 
 import re
 from collections import Counter
@@ -30,7 +30,8 @@ def words(count, form="word{}", between=" "):
 
 
 def test_odd_rows_are_measured_as_plain_loops_do(spark):
-    texts = [*ODD_TEXTS, "a a a a", "a b", "c a b", "c", "a b c", "a b c", "x\n x\nx\r\nx\n \n \n#<"]
+    texts = [*ODD_TEXTS, "a a a a", "a b", "c a b", "c", "a b c", "a b c"]
+    texts.append("x\n x\nx\r\nx\n \n \n#<")
     result = quality.with_rule_bits(with_clashes(documents(spark, texts, [None] * len(texts))))
     rows = result.select("text", *BASE_MEASUREMENTS).collect()
     assert Counter(map(tuple, rows)) == Counter((text, *by_plain_loops(text)) for text in texts)
@@ -68,7 +69,8 @@ def test_each_rule_on_both_sides_of_its_limit(spark):
 
 def test_policies_and_ablations_need_only_the_bits(spark):
     short, loud, long = (quality.BITS[rule] for rule in ("too_short", "shouting", "too_long"))
-    rows = [(0, 1), (0, 1), (long, 2), (short, 4), (short, 8), (short | loud, 16), (loud | long, 32)]
+    rows = [(0, 1), (0, 1), (long, 2), (short, 4), (short, 8)]
+    rows += [(short | loud, 16), (loud | long, 32)]
     ledger = frame(spark, rows, failed="bigint", n_words="bigint")
     policy = quality.Policy("trial-1", ("too_short", "shouting"))
     kept = quality.with_verdict(ledger, policy).where("kept")

@@ -50,7 +50,8 @@ def test_known_shapes_on_both_sides_of_their_limits(text, spans):
 @pytest.mark.parametrize("encoding", ["upper_hex", "base32", "base36", "base64"])
 def test_random_keys_have_evenly_spread_p_values(encoding, length):
     rng = random.Random(length)
-    values = np.array([randomness(made_up_key(rng, encoding, length), encoding) for _ in range(500)])
+    keys = (made_up_key(rng, encoding, length) for _ in range(500))
+    values = np.array([randomness(key, encoding) for key in keys])
     assert np.mean(values < LEVELS[0]) < 0.015
     assert 0.15 < np.mean(values < 0.3) < 0.4
 
