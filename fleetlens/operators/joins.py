@@ -13,7 +13,7 @@ EXPANSION = 16
 
 # A Bloom filter has one 64-bit word per so many keys, and at most so many words.
 KEYS_PER_WORD = 6
-MAX_FILTER_WORDS = 1 << 22
+MAX_FILTER_WORDS = 1 << 21
 
 
 def fits_broadcast(*tables: DataFrame) -> bool:

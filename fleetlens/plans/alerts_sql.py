@@ -97,7 +97,8 @@ suspect AS (
 shifted AS (
     SELECT triggerid, first_clock,
            abs(arg_max(value, clock) - avg(value)) / nullif(stddev_samp(value), 0) AS shift
-    FROM (SELECT DISTINCT triggerid, first_clock, itemid FROM suspect NATURAL JOIN trigger_functions)
+    FROM (SELECT DISTINCT triggerid, first_clock FROM suspect)
+    JOIN (SELECT DISTINCT * FROM trigger_functions) USING (triggerid)
     JOIN resolved USING (itemid) WHERE clock <= first_clock GROUP BY triggerid, first_clock, itemid
 ),
 signs AS (

@@ -54,12 +54,18 @@ def host_load_profiles(
 
 
 def trigger_firing_risk(
-    spark: SparkSession, source: SourceLike, now: int = DEFAULT_NOW, holdout: int = WEEK
+    spark: SparkSession,
+    source: SourceLike,
+    now: int = DEFAULT_NOW,
+    holdout: int = WEEK,
+    history_weeks: int = 3,
 ) -> DataFrame:
     """How likely each enabled trigger is to fire within a week, as of ``holdout`` seconds ago.
 
-    The default sets last week's risk beside what happened; 0 rates the coming week.
+    The default sets last week's risk beside what happened; 0 rates the coming week. A trigger is
+    judged by the ``history_weeks`` before.
     """
     source = open_source(spark, source)
     firings = events.trigger_event_rows(source).where(F.col("value") == PROBLEM)
-    return learning.firing_risk(inventory.enabled_triggers(source), firings, now - holdout)
+    triggers = inventory.enabled_triggers(source)
+    return learning.firing_risk(triggers, firings, now - holdout, history_weeks)

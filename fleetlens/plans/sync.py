@@ -46,7 +46,7 @@ SYNCED_TABLES = (
 )
 
 # Properties that the sync keeps for itself, or that only other jobs set.
-NOT_FROM_SOURCE = {"sync", "first_cycle", "objectid", "tags", "last_snapshot", "prototypeid", "ruleid"}
+NOT_FROM_SOURCE = "sync first_cycle objectid tags last_snapshot prototypeid ruleid".split()
 
 
 @dataclass(frozen=True)

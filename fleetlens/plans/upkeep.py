@@ -3,7 +3,6 @@
 import pkgutil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import DEFAULT_NOW
 from fleetlens.operators import audit, loads, samples

@@ -50,7 +50,7 @@ def identity(table: NodeType | EdgeType) -> list[Column]:
 def differences(
     table: NodeType | EdgeType, stored: DataFrame, expected: DataFrame, properties: Sequence[str]
 ) -> DataFrame:
-    """A ``finding`` for each row that is missing, stale, or changed in its ``differing`` properties."""
+    """A ``finding`` per row that is missing, stale, or changed in its ``differing`` properties."""
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*table.key, F.struct(F.lit(True), *properties).alias(name))

@@ -57,7 +57,8 @@ def expire_samples(store: Store, before: int) -> None:
     Whole days are dropped unread; only the day that holds ``before`` is rewritten.
     """
     boundary, unexpired = [day_text(before)], F.col("clock") >= before
-    timed = (model.HOST_METRIC, *METRIC_EDGES, model.SAMPLE, model.ITEM_SAMPLE, model.THINNED_SAMPLE)
+    nodes = (model.HOST_METRIC, model.SAMPLE, model.THINNED_SAMPLE)
+    timed = (*nodes, *METRIC_EDGES, model.ITEM_SAMPLE)
     kept = {table: store.read(table, boundary).where(unexpired) for table in timed}
     kept[model.ITEM_THINNED] = store.read(model.ITEM_THINNED, boundary).join(
         kept[model.THINNED_SAMPLE], list(model.THINNED_SAMPLE.key), "left_semi"

@@ -8,6 +8,8 @@ from pathlib import Path
 from types import SimpleNamespace
 from uuid import uuid4
 
+LABEL = re.compile(r"MERGE (?:\(n:|\(a\)-\[:)(\w+)")
+
 
 class Receiver:
     """``connect`` opens a session. While the file ``refusal`` exists, edges are refused."""
@@ -29,7 +31,7 @@ class Receiver:
         files = sorted(set(self._folder.glob("*.json")) - self._taken)
         self._taken.update(files)
         return [
-            (re.search(r"MERGE (?:\(n:|\(a\)-\[:)(\w+)", statement)[1], row["change"], row["fields"])
+            (LABEL.search(statement)[1], row["change"], row["fields"])
             for statement, rows in (json.loads(file.read_text()) for file in files)
             for row in rows
         ]

@@ -167,5 +167,5 @@ def test_root_causes_find_a_planted_cause_that_did_not_fire_first(spark, fleet):
         fleet.event(number, number, NOW + 30 * number**2)
     # A spike just after its trigger fired cannot be the cause.
     fleet.floats(0, [500.0], last=NOW + 1)
-    causes = rows_of(alerts.alert_root_causes(spark, fleet.write()), "place", "triggerid", "delay_s")
-    assert causes == [(1, 1, 30), (2, 0, 0), (3, 2, 120), (4, 3, 270)]
+    causes = alerts.alert_root_causes(spark, fleet.write()).select("place", "triggerid", "delay_s")
+    assert rows_of(causes) == [(1, 1, 30), (2, 0, 0), (3, 2, 120), (4, 3, 270)]

@@ -98,7 +98,7 @@ def test_late_samples_split_and_extend_a_run_across_days(spark, fleet, store):
     ]
 
 
-def test_a_newer_sample_takes_the_place_of_the_thinned_one_but_not_of_synced_ones(spark, fleet, store):
+def test_a_newer_sample_replaces_the_thinned_one_but_no_synced_one(spark, fleet, store):
     fleet.measured(1, [1.0], last=NOW + 10)
     fleet.unsigned(1, [7], last=NOW + 5)
     sync.sync_cycle(spark, fleet.write(), store)

@@ -115,7 +115,8 @@ def test_a_cycle_feeds_the_reports_and_a_restart_sends_its_unsent_changes(
 
     fleet.unsigned(1, [30])
     assert run_until(2) == [(30.0, 1)]
-    assert sorted(row[:2] for row in receiver.take()) == [("Host", "changed"), ("Metrica", "changed")]
+    sent = sorted(row[:2] for row in receiver.take())
+    assert sent == [("Host", "changed"), ("Metrica", "changed")]
 
 
 def test_reconciling_lists_the_drift_and_changes_nothing(spark, fleet, store, tmp_path):
