@@ -25,6 +25,7 @@ from fleetlens.llm.tokenizing import (
     id_runs,
     joined_runs,
     share_tokenizer,
+    stays_whole,
 )
 
 # How byte-level tokenizers split a text before they merge.
@@ -86,6 +87,7 @@ def _check_supported(spec: dict) -> None:
         or not splitter.get("use_regex", True)
         or any(model.get(option) for option in options)
         or any(token.get(flag) for token in spec["added_tokens"] for flag in flags)
+        or not all(stays_whole(token["content"]) for token in spec["added_tokens"])
     ):
         raise ValueError("only plain byte-level BPE tokenizers are supported")
 

@@ -7,6 +7,7 @@ cut, hash and store that far more cheaply than an array, and ``numpy.frombuffer`
 import os
 from collections.abc import Callable, Sequence
 from functools import lru_cache, partial
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,12 @@ WORDS_PER_CALL = 20_000
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
-# A text on which tokenizers show whether they treat a word differently at the start of a text.
-PROBE = "One of the 12 cafés,  it's\n\n said \tto be in New York. "
+# Texts are cut before a space that follows a visible character, and a mark that follows a letter.
+SPACES = b" \n"
+MARKS = b".,;:!?"
+
+# A text with every kind of cut, on which a tokenizer shows whether it keeps to them.
+PROBE = "One of the 12 cafés,  it's\n\n said: \tto be.\nIn 1\nYork; no, a.b? Yes! "
 
 Encoder = Callable[[pa.Array], pa.Array]
 
@@ -67,9 +72,9 @@ def joined_runs(runs: pa.Array, bounds: np.ndarray) -> pa.Array:
 class WordMemo:
     """Encodes texts word by word, and asks ``encode_words`` only for words that it has not seen.
 
-    A text is cut before each blank that follows a visible character, and a word keeps that blank.
-    Tokenizers that split at white space never merge across such a cut, so the ids are exactly
-    those of the whole text. A full memo keeps its older half, where the common words are.
+    A word begins with the space or mark before which it was cut. For a tokenizer that never merges
+    across such a cut, the ids are exactly those of the whole text. A full memo keeps its older
+    half, where the common words are.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], pa.Array], max_bytes: int = MEMO_BYTES):
@@ -78,13 +83,12 @@ class WordMemo:
         self._words = self._ids = pa.array([], pa.binary())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        data, starts = raw_bytes(texts)
-        cuts = _word_starts(data, starts)
-        words = cut_bytes(data, cuts).dictionary_encode()
+        pieces, bounds = cut_words(texts)
+        words = pieces.dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
         # Workers live long, and Arrow would otherwise hold on to the peak of its working memory.
         pa.default_memory_pool().release_unused()
-        return joined_runs(ids, np.searchsorted(cuts, starts))
+        return joined_runs(ids, bounds)
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         while len(self._words) and self._words.nbytes + self._ids.nbytes > self._max_bytes:
@@ -107,13 +111,27 @@ class WordMemo:
         return self._ids.take(places)
 
 
-def _word_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    blanks = np.flatnonzero(data[2:] == 0x20) + 2
-    last, before = data[blanks - 1], data[blanks - 2]
-    visible = (last > 0x20) & ((last < 0x80) | ~np.isin(before, WIDE_SPACE_BYTES))
+def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts as bytes, and the bounds of each text among them."""
+    data, text_starts = raw_bytes(texts)
+    places = np.flatnonzero(_among(data[2:], SPACES + MARKS)) + 2
+    last, before = data[places - 1], data[places - 2]
+    visible = (last > 0x20) & ((last < 0x80) | ~_among(before, WIDE_SPACE_BYTES))
+    safe = np.where(_among(data[places], SPACES), visible, _among(last, ascii_letters.encode()))
     starts = np.zeros(len(data) + 1, bool)
-    starts[blanks[visible]] = starts[text_starts] = True
-    return np.flatnonzero(starts)
+    starts[places[safe]] = starts[text_starts] = True
+    cuts = np.flatnonzero(starts)
+    return cut_bytes(data, cuts), np.searchsorted(cuts, text_starts)
+
+
+def stays_whole(token: str) -> bool:
+    """Whether no text is ever cut inside this token, or before a space that begins it."""
+    return len(cut_words(pa.array([f"--{token}"]))[0]) == 1
+
+
+def _among(data: np.ndarray, members: Sequence[int]) -> np.ndarray:
+    table = bytes(byte in members for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(table), bool)
 
 
 def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> pa.Array:
@@ -129,17 +147,22 @@ def _library_encoder(definition: str) -> Encoder:
     tokenizer.no_padding()
     encode = partial(_encode_each, tokenizer)
     memo = WordMemo(encode)
-    if _splits_at_blanks(tokenizer) and memo(pa.array([PROBE])) == encode([PROBE]):
+    if _keeps_to_cuts(tokenizer) and memo(pa.array([PROBE])) == encode([PROBE]):
         return memo
     return lambda texts: pa.concat_arrays([encode([text]) for text in texts.to_pylist()])
 
 
-def _splits_at_blanks(tokenizer: Tokenizer) -> bool:
+def _keeps_to_cuts(tokenizer: Tokenizer) -> bool:
+    def split(texts: list[str]) -> list[str]:
+        parts = map(tokenizer.pre_tokenizer.pre_tokenize_str, texts)
+        return [piece for part in parts for piece, _ in part]
+
+    words = cut_words(pa.array([PROBE]))[0].cast(pa.string()).to_pylist()
     added = tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.pre_tokenizer is not None
-        and len(tokenizer.pre_tokenizer.pre_tokenize_str("a b")) > 1
-        and not any(" " in token.content or token.rstrip for token in added)
+        and split([PROBE]) == split(words)
+        and all(stays_whole(t.content) and not (t.rstrip or t.single_word) for t in added)
     )
 
 
@@ -147,7 +170,7 @@ def encode_documents(definition: str, texts: pa.Array, end_id: int) -> pa.Array:
     """The ids that the tokenizers library gives each text, followed by ``end_id``.
 
     ``definition`` is the tokenizer's JSON. No special tokens are added, and nothing is truncated.
-    A tokenizer that can merge across blanks is given whole texts instead of words.
+    A tokenizer that can merge across cuts is given whole texts instead of words.
     """
     end = np.array(end_id, ID).tobytes()
     return pc.binary_join_element_wise(_library_encoder(definition)(texts), end, b"")

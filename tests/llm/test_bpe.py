@@ -9,14 +9,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, models
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from fleetlens.llm import queries
 from fleetlens.llm.bpe import ByteCodec, with_bpe_ids, with_decoded_text
 from fleetlens.llm.tokenizing import WordMemo, encode_documents, id_runs, with_token_ids
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, documents, ids_of, with_clashes
 
-FRAGMENTS = [*"aab  \n\t'st1.é́  \x85\x1c😀", "the", "ing", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"aab  \n\t'st1.,!é́  \x85\x1c😀", "the", "ing", "'ll", "<|endoftext|>"]
 TEXTS = st.lists(
     st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join)
     | st.text(st.characters(exclude_categories=["Cs", "Cn"]), max_size=40)
@@ -53,10 +53,13 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(request, name):
     check()
 
 
-def test_a_tokenizer_that_merges_across_blanks_is_given_whole_texts():
-    vocabulary = {"a": 0, " ": 1, "a ": 2}
-    definition = Tokenizer(models.BPE(vocabulary, [("a", " ")])).to_str()
-    assert ids_of(encode_documents(definition, pa.array(["aa a"]), 9)[0].as_py()) == [0, 2, 0, 9]
+@pytest.mark.parametrize(("sign", "splitter"), [(" ", None), (".", pre_tokenizers.WhitespaceSplit)])
+def test_a_tokenizer_that_merges_across_cuts_is_given_whole_texts(sign, splitter):
+    tokenizer = Tokenizer(models.BPE({"a": 0, sign: 1, f"a{sign}": 2}, [("a", sign)]))
+    if splitter:
+        tokenizer.pre_tokenizer = splitter()
+    (encoded,) = encode_documents(tokenizer.to_str(), pa.array([f"aa{sign}a"]), 9).to_pylist()
+    assert ids_of(encoded) == [0, 2, 0, 9]
 
 
 def test_a_full_memo_forgets_words_but_not_how_to_encode_them():
