@@ -74,7 +74,8 @@ def drop_repeated_lines(
         levels = _frequency_levels(_lines(texts), rarity_slots)
         sets = materialize(_distinct_sets(_lines(texts), levels, filters))
         suspects = materialize(_suspects(sets, filters, block_lines))
-        kept = materialize(_kept_lines(sets, _verified(texts, sets, suspects, filters, block_lines)))
+        repeats = _verified(texts, sets, suspects, filters, block_lines)
+        kept = materialize(_kept_lines(sets, repeats))
 
     name = spare_name()
     rebuilt = with_joined(docs, document, kept, lambda found: {name: _rebuilt(text, found["kept"])})
@@ -88,7 +89,7 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _rebuilt(text: Column, kept: Column) -> Column:
-    """The ``text`` of the blank lines and those numbered in ``kept``, and how many were ``removed``."""
+    """The ``text`` of the blank lines and those in ``kept``, and how many were ``removed``."""
 
     def from_lines(lines: Column) -> Column:
         blank = F.transform(lines, lambda line, n: F.when(F.rtrim(line, F.lit(" \t\r")) == "", n))
@@ -104,7 +105,7 @@ def _rebuilt(text: Column, kept: Column) -> Column:
 
 @dataclass(frozen=True)
 class _Filters:
-    """What sets ``x`` and ``y`` must meet to have a Jaccard index of ``shared / of``, in integers."""
+    """What sets ``x`` and ``y`` must meet for a Jaccard index of ``shared / of``."""
 
     shared: int
     of: int
@@ -113,6 +114,21 @@ class _Filters:
         """So many of a set's rarest tokens that any similar set has one of them among its own."""
         return F.expr(f"size * {self.of - self.shared} DIV {self.of} + 1")
 
+    def size_classes(self) -> Column:
+        """The classes of size in which a set can meet a match; two sets meet in the larger's."""
+        largest = F.expr(f"size * {self.of} DIV {self.shared}")
+        return F.sequence(_size_class(F.col("size")), _size_class(largest))
+
+    def reaches_class(self) -> Column:
+        """Whether a set with ``rest`` tokens left is in ``size_class``, or can match one that is.
+
+        With the class in the join key, most pairs that the length and positional filters would
+        reject are never looked at.
+        """
+        size, smallest = F.col("size"), F.expr("shiftleft(1L, size_class)")
+        overlaps = F.col("rest") * (self.of + self.shared) >= (size + smallest) * self.shared
+        return (size >= smallest) | overlaps
+
     def enough(self, overlap: Column) -> Column:
         """Whether the two sets are similar if they share ``overlap`` tokens."""
         return overlap * (self.of + self.shared) >= _both_sizes() * self.shared
@@ -139,6 +155,11 @@ class _Filters:
         return passes
 
 
+def _size_class(size: Column) -> Column:
+    """The exponent of the greatest power of two within ``size``."""
+    return F.length(F.bin(size)) - 1
+
+
 def _both_sizes() -> Column:
     return F.col("x.size") + F.col("y.size")
 
@@ -151,9 +172,8 @@ def _bitmap_part(part: int) -> Column:
 
     def flip(bits: Column, token: Column) -> Column:
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int"))
-        if not part:
-            return bits.bitwiseXOR(bit)
-        return F.when(token.bitwiseAND(part << 6) == part << 6, bits.bitwiseXOR(bit)).otherwise(bits)
+        flipped, mask = bits.bitwiseXOR(bit), part << 6
+        return F.when(token.bitwiseAND(mask) == mask, flipped).otherwise(bits) if mask else flipped
 
     coarser_parts = (1 << part.bit_length()) // 2
     parity = F.aggregate("tokens", F.lit(0).cast("long"), flip)
@@ -219,18 +239,25 @@ def _distinct_sets(lines: DataFrame, levels: list[int], filters: _Filters) -> Da
 
 
 def _suspects(sets: DataFrame, filters: _Filters, block_lines: int) -> DataFrame:
-    """Each ``member`` with the prefix tokens, as ``bucket``, at which it may first meet a match.
+    """Each ``member`` with the buckets in which it may first meet a match.
 
-    A token in more than ``block_lines`` prefixes would be a hot key. Its sets skip the filters here
-    and all become suspects, since tiles can share out their comparisons.
+    A ``bucket`` is a prefix token and a class of size. Sets that also share the token before it met
+    there already. A bucket of more than ``block_lines`` sets would be a hot key, so those skip the
+    filters here and all become suspects, since tiles can share out their comparisons.
     """
-    entries = sets.select("*", F.posexplode("prefix").alias("position", "bucket")).select(
-        "bucket",
-        "member",
-        "size",
-        *BITMAP,
-        (F.col("size") - F.col("position")).alias("rest"),
-        F.get("prefix", F.col("position") - 1).alias("previous"),
+    entries = (
+        sets.withColumn("size_class", F.explode(filters.size_classes()))
+        .select("*", F.posexplode("prefix").alias("position", "token"))
+        .withColumn("rest", F.col("size") - F.col("position"))
+        .where(filters.reaches_class())
+        .select(
+            F.col("token").bitwiseXOR(F.col("size_class")).alias("bucket"),
+            "member",
+            "size",
+            *BITMAP,
+            "rest",
+            F.get("prefix", F.col("position") - 1).alias("previous"),
+        )
     )
     frequent = entries.where(F.col("bucket") >= _level(block_lines) << HASH_BITS)
     crowded = materialize(
@@ -239,11 +266,12 @@ def _suspects(sets: DataFrame, filters: _Filters, block_lines: int) -> DataFrame
     quiet = entries.join(crowded, "bucket", "left_anti")
     may_match = (
         (F.col("x.bucket") == F.col("y.bucket"))
-        & filters.positional()
         & filters.bitmap()
+        & filters.positional()
         & (F.col("x.member") != F.col("y.member"))
         & F.coalesce(F.col("x.previous") != F.col("y.previous"), F.lit(True))
     )
+    # Both sides are the same plan, so Spark shuffles the entries once and reads them twice.
     screened = quiet.alias("x").join(quiet.alias("y"), may_match, "left_semi")
     unscreened = frequent.join(crowded, "bucket", "left_semi")
     return screened.select("member", "bucket").union(unscreened.select("member", "bucket"))

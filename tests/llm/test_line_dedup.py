@@ -8,8 +8,10 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from fleetlens.llm import queries
+from fleetlens.llm import line_dedup, queries
+from fleetlens.llm.corpus import read_documents
 from fleetlens.llm.line_dedup import drop_repeated_lines
+from fleetlens.session import materialize
 from tests.compare import rows_of
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -86,9 +88,21 @@ def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
 
 
-def test_the_corpus_matches_the_plain_comparison_without_python(spark, generated):
+def test_the_corpus_needs_no_python_and_one_shuffle_of_prefixes(
+    spark, generated, settings, monkeypatch
+):
+    plans = []
+
+    def noting(rows):
+        rows.collect()
+        plans.append(plan_text(rows, "simple"))
+        return materialize(rows)
+
+    monkeypatch.setattr(line_dedup, "materialize", noting)
     folder = str(generated / "sf0.001")
-    texts = dict(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
-    result = queries.deduplicated_lines(spark, folder)
+    texts = dict(read_documents(spark, folder).select("doc_id", "text").collect())
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        result = noting(queries.deduplicated_lines(spark, folder))
     assert rows_of(result) == by_all_earlier_lines(texts)
-    assert not re.search("Python|Pandas|Arrow", plan_text(result))
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
+    assert re.search(r"ReusedExchange .*previous#.*hashpartitioning\(bucket#", "".join(plans))
