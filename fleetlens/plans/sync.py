@@ -24,6 +24,9 @@ logger = logging.getLogger(__name__)
 INTERVAL = 5 * MINUTE
 RETRY_DELAY = 20
 
+# Events this fresh are merged once more, in case their trigger was too new for the last cycle.
+RELINK_PERIOD = 10 * MINUTE
+
 # Samples are loaded in the first cycle, and in every cycle whose number is a multiple of this.
 SAMPLE_CYCLES = 3
 
@@ -75,7 +78,8 @@ def _unseen_events(graph: Graph, source: Source, last: Cursor, backfill_days: in
         recent = F.col("clock") > last.clock - backfill_days * DAY
         candidates = candidates.where(recent | (F.col("eventid") > last.eventid))
     # A node without a value was made by a problem, and still awaits its event.
-    loaded = graph.read_near(model.EVENT, candidates).where(F.col("value").isNotNull())
+    settled = F.col("value").isNotNull() & (F.col("clock") <= last.clock - RELINK_PERIOD)
+    loaded = graph.read_near(model.EVENT, candidates).where(settled)
     return candidates.join(loaded, "eventid", "left_anti").distinct()
 
 

@@ -83,6 +83,15 @@ def test_an_old_event_with_an_id_below_the_cursor_is_still_loaded(spark, fleet,
     assert sync.Cursor.stored_in(graph).eventid == 4
 
 
+def test_an_event_is_linked_to_a_trigger_that_the_next_cycle_brings(spark, fleet, store):
+    fleet.measured(1, [])
+    fleet.event(1, 7, NOW)
+    sync.sync_cycle(spark, fleet.write(), store)
+    fleet.trigger(7, 1)
+    sync.sync_cycle(spark, fleet.write(), store, NOW + 300)
+    assert rows_of(Graph(spark, store).read(model.TRIGGER_EVENT)) == [(7, 1)]
+
+
 def test_a_cycle_feeds_the_reports_and_a_restart_sends_its_unsent_changes(
     spark, fleet, store, tmp_path
 ):
