@@ -16,13 +16,14 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.corpus import recounted, spare_name, with_joined
 from fleetlens.llm.neighbourhoods import TILE, in_tiles, neighbourhoods
 from fleetlens.operators.joins import narrowed
-from fleetlens.session import freeing_shuffles, materialize
+from fleetlens.session import changed_settings, freeing_shuffles, materialize
 
 # Lines are ordered by these. The hash tells apart documents that have the same id.
 PLACE = ("doc_id", "text_hash", "line_no")
@@ -35,16 +36,24 @@ MAX_LEVEL = 127
 # A set's bitmap has up to four parts of 64 bits, each of which can tell apart sets of this size.
 BITMAP = ("bits0", "bits1", "bits2", "bits3")
 TOKENS_PER_PART = 64
+BITS = (*(1 << bit for bit in range(63)), -1 << 63)
 
 BLOCK_TOKENS = 1 << 20
 
+# Words are counted in this many slots, all of which fit the first level of Spark's aggregate map.
+SLOT_BITS = 18
+COUNTING = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(SLOT_BITS)}
+
+# The working tables hold hashes, on which a dictionary is wasted.
+WRITING_HASHES = {"parquet.enable.dictionary": "false"}
+
 
 def drop_repeated_lines(
     docs: DataFrame,
     threshold: float = 0.8,
     ignore_case: bool = False,
     count_as: str | None = "n_removed_lines",
-    rarity_slots: int = 1 << 18,
+    rarity_slots: int = 1 << SLOT_BITS,
     block_lines: int = 4096,
 ) -> DataFrame:
     """Remove each line whose words have a Jaccard index of ``threshold`` with an earlier line's.
@@ -58,8 +67,8 @@ def drop_repeated_lines(
     text may end up empty. Rows with the same id and text are one document and get the same result;
     other ties in id go by a hash of the text.
 
-    Words are counted in ``rarity_slots`` hashed slots, which bounds what is collected, and
-    ``block_lines`` sets the size of a unit of work. Neither has any effect on the result.
+    Words are counted in ``rarity_slots`` hashed slots, best a power of two, which bounds what is
+    collected. ``block_lines`` sets the size of a unit of work. Neither affects the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -70,9 +79,8 @@ def drop_repeated_lines(
         *(value.alias(name) for name, value in document.items()),
         _blanked(F.lower(text) if ignore_case else text).alias("text"),
     )
-    with freeing_shuffles(docs.sparkSession):
-        levels = _frequency_levels(_lines(texts), rarity_slots)
-        sets = materialize(_distinct_sets(_lines(texts), levels, filters))
+    with freeing_shuffles(docs.sparkSession), changed_settings(docs.sparkSession, WRITING_HASHES):
+        sets = _ordered_sets(texts, rarity_slots, filters)
         suspects = materialize(_suspects(sets, filters, block_lines))
         repeats = _verified(texts, sets, suspects, filters, block_lines)
         kept = materialize(_kept_lines(sets, repeats))
@@ -85,14 +93,14 @@ def drop_repeated_lines(
 
 def _lines(texts: DataFrame) -> DataFrame:
     lines = texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.select(*PLACE, "line").where(F.rtrim("line") != "")
+    return lines.select(*PLACE, "line").where(F.ltrim("line") != "")
 
 
 def _rebuilt(text: Column, kept: Column) -> Column:
     """The ``text`` of the blank lines and those in ``kept``, and how many were ``removed``."""
 
     def from_lines(lines: Column) -> Column:
-        blank = F.transform(lines, lambda line, n: F.when(F.rtrim(line, F.lit(" \t\r")) == "", n))
+        blank = F.transform(lines, lambda line, n: F.when(F.ltrim(line, F.lit(" \t\r")) == "", n))
         numbers = F.sort_array(F.concat(F.coalesce(kept, F.array()), F.array_compact(blank)))
         return F.struct(
             F.array_join(F.transform(numbers, lambda n: lines[n]), "\n").alias("text"),
@@ -169,11 +177,11 @@ def _bitmap_part(part: int) -> Column:
 
     Part 0 thus covers all tokens, and further parts refine it, so sets of any sizes compare.
     """
+    endings = range(64 * len(BITMAP))
+    bits = [BITS[ending % 64] if (ending // 64) & part == part else 0 for ending in endings]
 
-    def flip(bits: Column, token: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int"))
-        flipped, mask = bits.bitwiseXOR(bit), part << 6
-        return F.when(token.bitwiseAND(mask) == mask, flipped).otherwise(bits) if mask else flipped
+    def flip(parity: Column, token: Column) -> Column:
+        return parity.bitwiseXOR(_lookup(bits)[token.bitwiseAND(len(bits) - 1)])
 
     coarser_parts = (1 << part.bit_length()) // 2
     parity = F.aggregate("tokens", F.lit(0).cast("long"), flip)
@@ -192,6 +200,11 @@ def _blanked(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
 
 
+def _lookup(values: list[int]) -> Column:
+    """A constant array. One text crosses to the JVM far faster than its numbers would."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
+
+
 def _word_hashes() -> Column:
     """The set of a line's words."""
     hashes = F.transform(F.split(F.coalesce("line", F.lit("")), " "), lambda word: F.xxhash64(word))
@@ -202,10 +215,22 @@ def _level(count: int) -> int:
     return min(MAX_LEVEL, int(LEVELS_PER_DOUBLING * math.log2(count)))
 
 
+def _ordered_sets(texts: DataFrame, slots: int, filters: _Filters) -> DataFrame:
+    """The written table of distinct sets. Counting and ordering share one pass over the texts."""
+    # What a lost executor had cached is split and hashed again, with the same result.
+    lines = _lines(texts).select(*PLACE, _word_hashes().alias("words"))
+    lines.persist(StorageLevel.DISK_ONLY)
+    try:
+        return materialize(_distinct_sets(lines, _frequency_levels(lines, slots), filters))
+    finally:
+        lines.unpersist(blocking=True)
+
+
 def _frequency_levels(lines: DataFrame, slots: int) -> list[int]:
-    """Per hashed slot, the logarithm of how often its words occur in the whole corpus."""
-    words = lines.select(F.explode(F.split("line", " ")).alias("word"))
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(slots))).count().toArrow()
+    """Per hashed slot, the logarithm of the number of lines that have its words."""
+    words = lines.select(F.explode("words").alias("word"))
+    with changed_settings(lines.sparkSession, COUNTING):
+        counts = words.groupBy(F.col("word").bitwiseAND(slots - 1)).count().toArrow()
     levels = [0] * slots
     for slot, count in zip(counts[0].to_pylist(), counts[1].to_pylist()):
         levels[slot] = _level(count)
@@ -214,16 +239,14 @@ def _frequency_levels(lines: DataFrame, slots: int) -> list[int]:
 
 def _distinct_sets(lines: DataFrame, levels: list[int], filters: _Filters) -> DataFrame:
     """Per distinct set: a hash as ``member``, ``size``, ``prefix``, bitmap and first place."""
-    # One text crosses to the JVM far faster than its numbers would, and is folded to a constant.
-    table = F.split(F.lit(",".join(map(str, levels))), ",").cast("array<tinyint>")
 
     def token(word: Column) -> Column:
-        level = F.get(table, F.pmod(word, F.lit(len(levels))).cast("int")).cast("long")
+        level = _lookup(levels)[word.bitwiseAND(len(levels) - 1)]
         ranked = F.shiftleft(level, HASH_BITS).bitwiseOR(F.shiftrightunsigned(word, 64 - HASH_BITS))
         # An array that cannot hold nulls is sorted as plain longs.
         return F.zeroifnull(ranked)
 
-    ordered = lines.select(*PLACE, F.sort_array(F.transform(_word_hashes(), token)).alias("tokens"))
+    ordered = lines.select(*PLACE, F.sort_array(F.transform("words", token)).alias("tokens"))
     described = ordered.withColumn("size", F.size("tokens").cast("long")).select(
         F.xxhash64("tokens").alias("member"),
         "size",
