@@ -1,6 +1,7 @@
 """Monitoring tables read straight from the relational database, over JDBC."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +35,19 @@ NARROWER_TYPES: Mapping[str, tuple[str, ...]] = {
     "double": ("float",),
 }
 
+# One item may own much of these tables, so its seconds are dealt to this many connections in turn.
+FLOODED_TABLES = ("history_float", "history_uint")
+LANES = 4
+# Turns start anew after a prime number of seconds, so that a regular interval visits every lane.
+TURN_SECONDS = 251
+
 
 class DatabaseSource(Source):
     """A monitoring database. Only SELECT statements are sent, with filters pushed into them.
 
-    Each table is read over ``connections`` parallel range scans of its leading id. ``options``
-    are passed to Spark's JDBC reader, such as ``user`` and ``password``.
+    Each table is read over at most ``connections`` parallel range scans of its leading id. History
+    is also split by the remainder of its clock, which shares out a flooding item over any
+    look-back. ``options`` are passed to Spark's JDBC reader, such as ``user`` and ``password``.
     """
 
     def __init__(
@@ -58,7 +66,8 @@ class DatabaseSource(Source):
     def table(self, name: str) -> DataFrame:
         columns = TABLE_COLUMNS[name]
         leading_id = next(iter(columns))
-        rows, *others = (self._scan(table, leading_id) for table in self._tables[name])
+        lanes = min(LANES, self._connections) if name in FLOODED_TABLES else 1
+        rows, *others = (self._scan(table, leading_id, lanes) for table in self._tables[name])
         for other in others:
             rows = rows.unionByName(other, allowMissingColumns=True)
         return rows.select(*(F.col(c).cast(kind).alias(c) for c, kind in columns.items()))
@@ -76,20 +85,27 @@ class DatabaseSource(Source):
             if found.get(column) in NARROWER_TYPES.get(kind, ())
         }
 
-    def _scan(self, table: str, id_column: str) -> DataFrame:
-        whole = self._load(dbtable=table)
-        spelled = {column.lower(): column for column in whole.columns}[id_column]
-        bounds = f'SELECT MIN("{spelled}") AS lowest, MAX("{spelled}") AS highest FROM {table}'
+    def _scan(self, table: str, id_column: str, lanes: int) -> DataFrame:
+        spelled = {column.lower(): column for column in self._load(dbtable=table).columns}
+        ranges = self._ranges(table, spelled[id_column], self._connections // lanes)
+        if lanes == 1:
+            return self._load(dbtable=table, **ranges)
+        turn = f'COALESCE(ABS(MOD(MOD("{spelled["clock"]}", {TURN_SECONDS}), {lanes})), 0)'
+        parts = (f"(SELECT * FROM {table} WHERE {turn} = {lane}) lane" for lane in range(lanes))
+        return reduce(DataFrame.union, (self._load(dbtable=part, **ranges) for part in parts))
+
+    def _ranges(self, table: str, column: str, count: int) -> dict[str, str]:
+        """The reader's options that cut a table into ``count`` ranges of ``column``."""
+        bounds = f'SELECT MIN("{column}") AS lowest, MAX("{column}") AS highest FROM {table}'
         lowest, highest = self._load(query=bounds).first()
         if lowest == highest:
-            return whole
+            return {}
         # The first and last range are open-ended, so rows added meanwhile are not lost.
-        return self._load(
-            dbtable=table,
-            partitionColumn=spelled,
+        return dict(
+            partitionColumn=column,
             lowerBound=str(lowest),
             upperBound=str(highest),
-            numPartitions=str(self._connections),
+            numPartitions=str(count),
         )
 
     def _load(self, **options: str) -> DataFrame:
