@@ -5,12 +5,14 @@ import re
 import pytest
 
 from fleetlens.catalog import JOBS
-from fleetlens.functions.clock import DAY
+from fleetlens.functions.clock import DAY, HOUR
 from fleetlens.operators import joins
 from fleetlens.plans import capacity, metrics, reports
 from fleetlens.store.graph import Graph
-from tests.compare import assert_matches_sql
-from tests.fleet import NOW
+from fleetlens.store.ledger import COLUMNS, Ledger, spans_of
+from fleetlens.store.tables import Store
+from tests.compare import assert_matches_sql, rows_of
+from tests.fleet import NOW, frame
 from tests.plans import plan_text
 from tests.statements import STATEMENTS
 
@@ -77,3 +79,17 @@ def test_results_are_the_same_when_nothing_is_small(spark, settings, odd_tables,
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
     with settings(NO_BROADCASTS):
         assert_matches_sql(JOBS[name](spark, odd_tables), STATEMENTS[name], odd_tables)
+
+
+def test_a_late_reading_reads_only_its_own_item_and_hour_from_the_ledger(spark, store):
+    ledger = Ledger(Store(spark, store), "readings")
+    clocks = (NOW - 1, NOW, NOW + HOUR - 1, NOW + HOUR)
+    earlier = [(item, clock, 1.0, False) for item in (6, 7, 8) for clock in clocks]
+    ledger.add(frame(spark, earlier, **COLUMNS))
+    spans = spans_of(ledger.add(frame(spark, [(7, NOW, 2.0, False)], **COLUMNS)), HOUR)
+    covered = ledger.covering(spans, HOUR)
+    assert rows_of(covered, "itemid", "clock", "value") == [(7, NOW, 2.0), (7, NOW + HOUR - 1, 1.0)]
+    plan = plan_text(covered)
+    assert "GreaterThanOrEqual(itemid,7), LessThanOrEqual(itemid,7)" in plan
+    assert f"GreaterThanOrEqual(clock,{NOW}), LessThanOrEqual(clock,{NOW + HOUR - 1})" in plan
+    assert ledger.covering(spans.limit(0), HOUR).isEmpty()
