@@ -309,7 +309,7 @@ def _verified(
         neighbourhoods(suspects)
         .select("anchor", "member")
         .distinct()
-        .join(sets.select("member", "size", *BITMAP, place), "member")
+        .join(narrowed(sets, suspects, "member").select("member", "size", *BITMAP, place), "member")
     )
     load = F.greatest(F.lit(1 / block_lines), F.col("size") / BLOCK_TOKENS)
     tiled = in_tiles(members, load)
@@ -321,23 +321,25 @@ def _verified(
         .distinct()
     )
     tiles = tiles.withColumn("words", _word_hashes()).drop("line")
-    matches = (
-        (F.struct(*(f"x.{name}" for name in TILE)) == F.struct(*(f"y.{name}" for name in TILE)))
-        & filters.length()
-        & filters.bitmap()
-        & (F.col("x.block") + F.col("y.block") == F.col("x.low_block") + F.col("y.high_block"))
-        & (F.col("y.place") < F.col("x.place"))
-        & filters.enough(F.size(F.array_intersect("x.words", "y.words")).cast("long"))
-    )
+    matches = [
+        *(F.col(f"x.{name}") == F.col(f"y.{name}") for name in TILE),
+        filters.length(),
+        filters.bitmap(),
+        F.col("x.block") + F.col("y.block") == F.col("x.low_block") + F.col("y.high_block"),
+        F.col("y.place") < F.col("x.place"),
+        filters.enough(F.size(F.array_intersect("x.words", "y.words")).cast("long")),
+    ]
     return tiles.alias("x").join(tiles.alias("y"), matches, "left_semi").select("place")
 
 
 def _kept_lines(sets: DataFrame, repeats: DataFrame) -> DataFrame:
     """Per document, the numbers of its lines that come first with their set and repeat no other."""
+    repeated = repeats.select("place.*").withColumnRenamed("line_no", "repeated")
+    # A document's lines lie scattered, so combining them before the shuffle would save nothing.
     return (
-        sets.select(F.struct(*PLACE).alias("place"))
-        .join(repeats, "place", "left_anti")
-        .select("place.*")
+        sets.select(*PLACE)
+        .unionByName(repeated, allowMissingColumns=True)
+        .repartition("doc_id", "text_hash")
         .groupBy("doc_id", "text_hash")
-        .agg(F.collect_list("line_no").alias("kept"))
+        .agg(F.array_except(F.collect_list("line_no"), F.collect_list("repeated")).alias("kept"))
     )

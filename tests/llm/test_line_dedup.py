@@ -84,6 +84,16 @@ def test_of_two_texts_with_one_id_exactly_one_keeps_a_common_line(spark):
     assert lines == {"common": 1, "left": 1, "right": 1}
 
 
+def test_few_rarity_slots_give_the_same_and_the_session_is_left_as_it_was(spark):
+    def state() -> tuple:
+        return spark.conf.getAll, spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    texts, before = ["a b c d e\nf g", "a b c d\ng f\nh", "a b c"], state()
+    result = drop_repeated_lines(documents(spark, texts), rarity_slots=3)
+    assert rows_of(result) == by_all_earlier_lines(dict(enumerate(texts)))
+    assert state() == before
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
 
