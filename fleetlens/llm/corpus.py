@@ -17,6 +17,16 @@ def read_labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet")
 
 
+def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The table ``embeddings`` of a corpus folder: vec_id, embedding and label."""
+    return spark.read.parquet(f"{folder}/embeddings.parquet")
+
+
+def read_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The table ``conversations`` of a corpus folder: conv_id, turn, role and text."""
+    return spark.read.parquet(f"{folder}/conversations.parquet")
+
+
 def whole_text() -> Column:
     """A document's text, with null as the empty text and broken UTF-8 as U+FFFD."""
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))

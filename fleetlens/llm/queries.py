@@ -1,4 +1,4 @@
-"""The corpus jobs: each applies one operator to a folder's ``documents`` and reports on every row.
+"""The corpus jobs: each applies one operator to a table of a folder and reports on every row.
 
 Where an operator's own output is as large as the corpus, the report has digests of it, by which two
 runs or two systems can be compared.
@@ -9,16 +9,25 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm import quality
 from fleetlens.llm.bpe import with_bpe_ids
-from fleetlens.llm.corpus import fold, read_documents, read_labels
+from fleetlens.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
+from fleetlens.llm.corpus import (
+    fold,
+    read_conversations,
+    read_documents,
+    read_embeddings,
+    read_labels,
+)
 from fleetlens.llm.fingerprints import with_fingerprints
 from fleetlens.llm.jaccard_join import with_similarity_classes
 from fleetlens.llm.language import train_language_model, with_language
 from fleetlens.llm.line_dedup import drop_repeated_lines
 from fleetlens.llm.packing import pack
 from fleetlens.llm.secret_scan import PATTERNS, with_secret_spans
+from fleetlens.llm.simhash import simhash_components
 from fleetlens.llm.token_files import read_token_files, write_token_files
 from fleetlens.llm.tokenizing import token_count, tokenizer_file, with_token_ids
 from fleetlens.llm.toxicity import train_toxicity_model, with_toxicity
+from fleetlens.llm.whitening import fit_whitening, with_whitened
 from fleetlens.session import work_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -134,6 +143,28 @@ def quality_ablations(spark: SparkSession, folder: str, ledger: str | None = Non
     return quality.ablations(_new_ledger(spark, folder, ledger))
 
 
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document its SimHash in hexadecimal, and the lowest id among its near copies."""
+    components = simhash_components(_texts(spark, folder))
+    return components.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit a whitening on all embeddings, and give each its 32 leading whitened components."""
+    embeddings = read_embeddings(spark, folder)
+    return with_whitened(embeddings, fit_whitening(embeddings)).select("vec_id", "whitened")
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the turns of every conversation after the cheapest repair of its structure."""
+    return repaired_turns(repair_conversations(read_conversations(spark, folder)))
+
+
+def conversation_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """Count every conversation's faults, and give the cost and the audit of its cheapest repair."""
+    return repair_report(repair_conversations(read_conversations(spark, folder)))
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_documents(spark, folder).select("doc_id", "text")
 
