@@ -1,12 +1,14 @@
 """What every source of monitoring tables offers, wherever the tables lie."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property, partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.columns import Columns
+from fleetlens.functions.ranges import Range, around_ranges
 from fleetlens.session import in_parallel
 from fleetlens.sources.schemas import SOURCE_COLUMNS, TABLE_COLUMNS
 
@@ -15,6 +17,22 @@ class SchemaError(ValueError):
     """A source table lacks a declared column, or holds it under another type."""
 
 
+class Arrivals(NamedTuple):
+    """``rows`` that may be news, or none if nothing is, and a JSON value to come back with."""
+
+    rows: DataFrame | None
+    bookmark: Any = None
+
+
+# Lists the wanted ranges of a table's leading id. That takes work, which a source may not need.
+Wanted = Callable[[], Sequence[Range]]
+
+
+def leading_id(name: str) -> str:
+    """The first column of a table, by which a database indexes it."""
+    return next(iter(TABLE_COLUMNS[name]))
+
+
 def _table(name: str) -> cached_property:
     return cached_property(lambda source: source.table(name))
 
@@ -47,6 +65,13 @@ class Source(ABC):
         """One table as a stream of its files, at most ``max_files`` of them in a batch."""
         raise NotImplementedError("only a folder of Parquet exports can be streamed")
 
+    def arrivals(self, name: str, wanted: Wanted, bookmark: Any = None) -> Arrivals:
+        """At least the ``wanted`` rows that the call which returned ``bookmark`` could not give.
+
+        Each kind of source skips as much of the rest as it can.
+        """
+        return Arrivals(self.table(name).where(around_ranges(leading_id(name), wanted())))
+
     def found_columns(self, name: str) -> Columns:
         """The columns and types that the table really has."""
         return dict(self.table(name).dtypes)
@@ -82,6 +107,10 @@ class CheckedSource(Source):
             self._base.validate([name])
         return self._base.stream(name, max_files)
 
+    def arrivals(self, name: str, wanted: Wanted, bookmark: Any = None) -> Arrivals:
+        self._base.validate([name])
+        return self._base.arrivals(name, wanted, bookmark)
+
     def found_columns(self, name: str) -> Columns:
         return self._base.found_columns(name)
 
@@ -98,3 +127,8 @@ class FrameSource(Source):
         if name in self._tables or self._base is None:
             return self._tables[name]
         return self._base.table(name)
+
+    def arrivals(self, name: str, wanted: Wanted, bookmark: Any = None) -> Arrivals:
+        if name in self._tables or self._base is None:
+            return super().arrivals(name, wanted)
+        return self._base.arrivals(name, wanted, bookmark)

@@ -1,13 +1,16 @@
 """Monitoring tables read straight from the relational database, over JDBC."""
 
-from collections.abc import Mapping
-from functools import reduce
+import time
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.columns import Columns
-from fleetlens.sources.base import Source
+from fleetlens.functions.ranges import MAX_RANGES, Range, ranges_sql
+from fleetlens.sources import shares
+from fleetlens.sources.base import Arrivals, Source, Wanted, leading_id
 from fleetlens.sources.schemas import TABLE_COLUMNS
 
 # The database tables behind each source table. Links are kept in two, one per kind of link.
@@ -35,19 +38,20 @@ NARROWER_TYPES: Mapping[str, tuple[str, ...]] = {
     "double": ("float",),
 }
 
-# One item may own much of these tables, so its seconds are dealt to this many connections in turn.
+# One item may own much of these tables, so they are divided by item and clock.
 FLOODED_TABLES = ("history_float", "history_uint")
-LANES = 4
-# Turns start anew after a prime number of seconds, so that a regular interval visits every lane.
-TURN_SECONDS = 251
+
+# The quantiles at which they are cut come from so many random keys.
+SAMPLED_KEYS = 20_000
 
 
 class DatabaseSource(Source):
     """A monitoring database. Only SELECT statements are sent, with filters pushed into them.
 
     Each table is read over at most ``connections`` parallel range scans of its leading id. History
-    is also split by the remainder of its clock, which shares out a flooding item over any
-    look-back. ``options`` are passed to Spark's JDBC reader, such as ``user`` and ``password``.
+    is cut into disjoint ranges of item and clock instead, which share out a flooding item. For that
+    the database draws a sample of keys, in one pass, at the first read and then once a day.
+    ``options`` are passed to Spark's JDBC reader, such as ``user`` and ``password``.
     """
 
     def __init__(
@@ -62,15 +66,17 @@ class DatabaseSource(Source):
         self._options = {"url": url, "readOnly": "true", "fetchsize": "10000", **(options or {})}
         self._connections = connections
         self._tables = tables
+        self._shares: dict[str, tuple[float, list[str]]] = {}
 
     def table(self, name: str) -> DataFrame:
-        columns = TABLE_COLUMNS[name]
-        leading_id = next(iter(columns))
-        lanes = min(LANES, self._connections) if name in FLOODED_TABLES else 1
-        rows, *others = (self._scan(table, leading_id, lanes) for table in self._tables[name])
-        for other in others:
-            rows = rows.unionByName(other, allowMissingColumns=True)
-        return rows.select(*(F.col(c).cast(kind).alias(c) for c, kind in columns.items()))
+        if name in FLOODED_TABLES and self._connections > 1:
+            return self._united(name, lambda table: self._select(table, self._shares_of(table)))
+        return self._united(name, lambda table: self._scan(table, leading_id(name)))
+
+    def arrivals(self, name: str, wanted: Wanted, bookmark: Any = None) -> Arrivals:
+        """The wanted ranges become look-ups in the index of the id, many to a statement."""
+        column, ranges = leading_id(name), wanted()
+        return Arrivals(self._united(name, lambda table: self._pick(table, column, ranges)))
 
     def found_columns(self, name: str) -> Columns:
         declared = TABLE_COLUMNS[name]
@@ -85,28 +91,59 @@ class DatabaseSource(Source):
             if found.get(column) in NARROWER_TYPES.get(kind, ())
         }
 
-    def _scan(self, table: str, id_column: str, lanes: int) -> DataFrame:
-        spelled = {column.lower(): column for column in self._load(dbtable=table).columns}
-        ranges = self._ranges(table, spelled[id_column], self._connections // lanes)
-        if lanes == 1:
-            return self._load(dbtable=table, **ranges)
-        turn = f'COALESCE(ABS(MOD(MOD("{spelled["clock"]}", {TURN_SECONDS}), {lanes})), 0)'
-        parts = (f"(SELECT * FROM {table} WHERE {turn} = {lane}) lane" for lane in range(lanes))
-        return reduce(DataFrame.union, (self._load(dbtable=part, **ranges) for part in parts))
-
-    def _ranges(self, table: str, column: str, count: int) -> dict[str, str]:
-        """The reader's options that cut a table into ``count`` ranges of ``column``."""
-        bounds = f'SELECT MIN("{column}") AS lowest, MAX("{column}") AS highest FROM {table}'
-        lowest, highest = self._load(query=bounds).first()
+    def _united(self, name: str, read: Callable[[str], DataFrame]) -> DataFrame:
+        rows, *others = map(read, self._tables[name])
+        for other in others:
+            rows = rows.unionByName(other, allowMissingColumns=True)
+        columns = TABLE_COLUMNS[name].items()
+        return rows.select(*(F.col(column).cast(kind).alias(column) for column, kind in columns))
+
+    def _scan(self, table: str, id_column: str) -> DataFrame:
+        """The whole table, in equal ranges of an id."""
+        (column,) = self._spelled(table, id_column)
+        lowest, highest = self._bounds(table, column)
         if lowest == highest:
-            return {}
+            return self._load(dbtable=table)
         # The first and last range are open-ended, so rows added meanwhile are not lost.
-        return dict(
+        return self._load(
+            dbtable=table,
             partitionColumn=column,
             lowerBound=str(lowest),
             upperBound=str(highest),
-            numPartitions=str(count),
+            numPartitions=str(self._connections),
         )
 
+    def _pick(self, table: str, id_column: str, ranges: Sequence[Range]) -> DataFrame:
+        """The rows that are now in ranges of an id. A long range is shared among connections."""
+        (column,) = self._spelled(table, id_column)
+        parts = shares.range_parts(ranges, *self._bounds(table, column), self._connections)
+        count = max(min(self._connections, len(parts)), 1 + len(parts) // MAX_RANGES)
+        statements = [ranges_sql(column, parts[number::count]) for number in range(count)]
+        return self._select(table, statements).coalesce(self._connections)
+
+    def _shares_of(self, table: str) -> list[str]:
+        now = time.monotonic()
+        if table not in self._shares or now > self._shares[table][0] + shares.LIFETIME:
+            item, clock = self._spelled(table, "itemid", "clock")
+            sample = f"ORDER BY RANDOM() FETCH FIRST {SAMPLED_KEYS} ROWS ONLY"
+            keys = self._load(query=f"SELECT {item}, {clock} FROM {table} {sample}").collect()
+            keys = [(int(key[0]), int(key[1])) for key in keys if None not in tuple(key)]
+            self._shares[table] = now, shares.history_shares(keys, self._connections, item, clock)
+        return self._shares[table][1]
+
+    def _spelled(self, table: str, *columns: str) -> list[str]:
+        """Columns in quotes, in the case that the database has them in."""
+        found = {column.lower(): column for column in self._load(dbtable=table).columns}
+        return [f'"{found[column]}"' for column in columns]
+
+    def _bounds(self, table: str, column: str) -> tuple[int | None, int | None]:
+        bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
+        return tuple(self._load(query=bounds).first())
+
+    def _select(self, table: str, conditions: list[str]) -> DataFrame:
+        """One partition, and so one statement, per condition."""
+        reader = self.spark.read.options(**self._options)
+        return reader.jdbc(self._options["url"], table, predicates=conditions)
+
     def _load(self, **options: str) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self._options, **options).load()

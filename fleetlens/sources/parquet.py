@@ -1,12 +1,14 @@
 """Monitoring tables exported as Parquet."""
 
 from functools import cached_property, lru_cache
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.columns import Columns, ddl
 from fleetlens.files import Folder
-from fleetlens.sources.base import Source
+from fleetlens.sources.base import Arrivals, Source, Wanted
 from fleetlens.sources.schemas import TABLE_COLUMNS
 
 
@@ -32,6 +34,31 @@ class ParquetSource(Source):
         # A stream refuses the plain path of a single file, but takes a pattern that matches it.
         return reader.parquet(self._path(f"{{{name}}}"))
 
+    def arrivals(self, name: str, wanted: Wanted, bookmark: Any = None) -> Arrivals:
+        """Only files that are newer than all earlier ones are read, if nothing else has changed.
+
+        The bookmark is the newest file's time and a checksum of all names, sizes and times. If a
+        file has gone, or has come with an older time, the wanted rows are sought in all files.
+        """
+        until, known = bookmark or (None, None)
+        files = self.spark.read.format("binaryFile").load(self._path(name))
+        changed = F.unix_micros("modificationTime")
+        stamp = F.xxhash64("path", "length", changed)
+        newest, checksum, earlier = (
+            files.coalesce(self.spark.sparkContext.defaultParallelism)
+            .agg(F.max(changed), F.bit_xor(stamp), F.bit_xor(F.when(changed <= until, stamp)))
+            .first()
+        )
+        # The table is opened only now, so that it has every file that the new bookmark covers.
+        if known is None or earlier != known:
+            rows = super().arrivals(name, wanted).rows
+        elif newest > until:
+            newer = f"_metadata.file_modification_time > timestamp_micros({until})"
+            rows = self.table(name).where(newer)
+        else:
+            rows = None
+        return Arrivals(rows, [newest, checksum])
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
