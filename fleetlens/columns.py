@@ -2,9 +2,18 @@
 
 from collections.abc import Mapping
 
+from pyspark.sql import DataFrame
+
 Columns = Mapping[str, str]
 
 
 def ddl(columns: Columns) -> str:
     """The schema text that Spark's readers take."""
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+
+
+def conformed(rows: DataFrame, columns: Columns) -> DataFrame:
+    """The ``rows`` under a schema, with null for the columns that they lack."""
+    values = dict.fromkeys(columns, "NULL") | {c: f"`{c}`" for c in rows.columns}
+    casts = (f"CAST({values[c]} AS {kind}) AS `{c}`" for c, kind in columns.items())
+    return rows.selectExpr(*casts)

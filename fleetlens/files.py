@@ -40,6 +40,10 @@ class Folder:
         status = self._fs.getFileStatus(path)
         return status.getModificationTime(), status.getLen()
 
+    def size(self, relative: str) -> int:
+        """The bytes in a subfolder."""
+        return self._fs.getContentSummary(self._at(relative)).getLength()
+
     def read_text(self, relative: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._fs.open(self._at(relative))

@@ -8,21 +8,25 @@ from fleetlens.operators.joins import splittable
 from fleetlens.sources.schemas import DISCOVERED, DISCOVERY_RULE, PROTOTYPE
 
 
-def discovered_items(items: DataFrame, links: DataFrame) -> DataFrame:
-    """Every discovered item with its ``prototypeid`` and that prototype's ``ruleid``.
+def discovered_items(items: DataFrame, links: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Every discovered item with the id and name of its owner, its prototype and that one's rule.
 
     ``links`` lead from an ``itemid`` to its ``parent_itemid``. One counts only if the parent exists
-    and is of the right sort, and of several such parents the lowest. Without one the id is null.
+    and is of the right sort, and of several such parents the lowest. Without one, both are null.
     """
 
-    def parents(flags: int, child: str, parent: str) -> DataFrame:
-        fitting = items.where(F.col("flags") == flags).selectExpr("itemid AS parent_itemid")
-        usable = links.join(fitting, "parent_itemid", "left_semi")
-        return usable.groupBy("itemid").agg(F.min("parent_itemid")).toDF(child, parent)
+    def parents(flags: int, child: str, role: str) -> DataFrame:
+        fitting = items.where(F.col("flags") == flags).selectExpr("itemid AS parent_itemid", "name")
+        lowest = F.min(F.struct("parent_itemid", "name")).alias("lowest")
+        chosen = links.join(fitting, "parent_itemid").groupBy("itemid").agg(lowest)
+        return chosen.select("itemid", "lowest.*").toDF(child, f"{role}_itemid", f"{role}_name")
 
+    rules = splittable(parents(DISCOVERY_RULE, "prototype_itemid", "rule"))
     return (
         items.where(F.col("flags") == DISCOVERED)
         .select("itemid", "hostid", "name", "key_", "value_type", or_empty("units"))
-        .join(parents(PROTOTYPE, "itemid", "prototypeid"), "itemid", "left")
-        .join(splittable(parents(DISCOVERY_RULE, "prototypeid", "ruleid")), "prototypeid", "left")
+        .withColumn("owner_hostid", F.col("hostid"))
+        .join(hosts.selectExpr("hostid", "host AS owner_host"), "hostid", "left")
+        .join(parents(PROTOTYPE, "itemid", "prototype"), "itemid", "left")
+        .join(rules, "prototype_itemid", "left")
     )

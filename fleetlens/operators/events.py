@@ -9,7 +9,12 @@ from fleetlens.sources.schemas import FROM_TRIGGER, PROBLEM
 
 def trigger_event_rows(source: Source) -> DataFrame:
     """The log's rows that a trigger raised, with the copies that overlapping polls deliver."""
-    raised = source.events.where(f"source = {FROM_TRIGGER} AND object = {FROM_TRIGGER}")
+    return raised_by_triggers(source.events)
+
+
+def raised_by_triggers(log: DataFrame) -> DataFrame:
+    """Those of some rows of the log that a trigger raised."""
+    raised = log.where(f"source = {FROM_TRIGGER} AND object = {FROM_TRIGGER}")
     return raised.selectExpr("eventid", "objectid AS triggerid", "clock", "value", "severity")
 
 

@@ -32,19 +32,54 @@ def narrowed(
     are broadcast as hashes, and more as a Bloom filter of bounded size. Passing their number as
     ``keys`` saves counting them.
     """
+    return rows.join(*_sieve(wanted, key, keys), "left_semi")
+
+
+def near_keys(stored: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
+    """A first cut of a ``stored`` table, so that joining a batch to it shuffles about the batch.
+
+    Besides being ``narrowed``, it is cut to the range of each whole-number key, by which Parquet
+    skips files. A table small enough to broadcast is left as it is. The batch is read more than
+    once, so it must be a fixed set of rows.
+    """
+    if fits_broadcast(stored):
+        return stored
+    kinds = dict(stored.dtypes)
+    wanted = batch.select(*(F.col(column).cast(kinds[column]).alias(column) for column in key))
+    ranged = [column for column in key if kinds[column] == "bigint"]
+    count, *ends = wanted.agg(F.count("*"), *(F.array(F.min(c), F.max(c)) for c in ranged)).first()
+    for column, (lowest, highest) in zip(ranged, ends):
+        stored = stored.where(F.col(column).between(lowest, highest))
+    return narrowed(stored, wanted, *key, keys=count)
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, *key: str) -> DataFrame:
+    """An anti-join that shuffles only the ``rows`` whose key may be ``unwanted``, if any."""
+    unwanted = unwanted.select(*key)
+    if fits_broadcast(unwanted):
+        return rows.join(F.broadcast(unwanted), list(key), "left_anti")
+    sieve = _sieve(unwanted, key, unwanted.count())
+    cleared = rows.join(*sieve, "left_semi").join(unwanted, list(key), "left_anti")
+    return rows.join(*sieve, "left_anti").unionByName(cleared)
+
+
+def _sieve(
+    wanted: DataFrame, key: Sequence[Column | str], keys: int | None
+) -> tuple[DataFrame, Column]:
+    """A broadcast of bounded size, and a join condition that every wanted key meets with it."""
     hashed = F.xxhash64(*key)
     hashes = wanted.select(hashed.alias("wanted_hash"))
     if keys is None and not fits_broadcast(hashes):
         hashes = hashes.distinct()
         keys = hashes.count()
     if keys is None or keys <= MAX_BROADCAST_KEYS:
-        return rows.join(F.broadcast(hashes), hashed == F.col("wanted_hash"), "left_semi")
+        return F.broadcast(hashes), hashed == F.col("wanted_hash")
     words = min(MAX_FILTER_WORDS, keys // KEYS_PER_WORD + 1)
     word, bits = _filter_place(F.col("wanted_hash"), words)
     bloom = hashes.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
     word, bits = _filter_place(hashed, words)
     may_be_wanted = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
-    return rows.join(F.broadcast(bloom), may_be_wanted, "left_semi")
+    return F.broadcast(bloom), may_be_wanted
 
 
 def _filter_place(hashed: Column, words: int) -> tuple[Column, Column]:

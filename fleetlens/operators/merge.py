@@ -14,11 +14,13 @@ def changed_rows(
     batches: Sequence[DataFrame],
     key: Sequence[str],
     keep: Collection[str] = (),
+    rank: Sequence[str] = (),
 ) -> DataFrame:
     """The whole rows that ``batches``, applied in order, insert into or change in ``stored``.
 
     A batch has one row per key and sets just the columns it has, even to null; other columns stay
     as they are. A map is merged entry by entry. Columns in ``keep`` are set only on insert.
+    With ``rank``, a stored row gives way only to one that is greater in those columns, in order.
     Rows that end up unchanged are left out, and ``IS_UPDATE`` marks those whose key was stored.
     """
     key = list(key)
@@ -38,6 +40,9 @@ def changed_rows(
         merged.append(f"{value} AS {column}")
         comparable = "sort_array(map_entries({}))" if is_map else "{}"
         unchanged.append(f"{comparable.format(old)} <=> {comparable.format(column)}")
+    if rank:
+        ranks = (", ".join(side + column for column in rank) for side in ("", "_stored."))
+        unchanged[1:] = ["struct({}) <= struct({})".format(*ranks)]
 
     packed = (_packed(batch, key, name) for name, batch in incoming.items())
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import reports, samples
 from fleetlens.sources import SourceLike, open_source
 from fleetlens.store.graph import Graph, Load
-from fleetlens.store.metrics import read_metrics
+from fleetlens.store.metrics import reported_metrics
 
 # How many days of events a first sync loads.
 BACKFILL_DAYS = 7
@@ -36,7 +36,7 @@ def open_metrics(
 ) -> DataFrame:
     """The host metrics that a report needs, read from a store or worked out from raw tables."""
     if isinstance(source, Graph):
-        metrics = read_metrics(source, since)
+        metrics = reported_metrics(source, since)
         if kinds:
             metrics = reports.of_kind(metrics, *kinds)
         if host is not None:

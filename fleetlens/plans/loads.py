@@ -11,7 +11,7 @@ from fleetlens.functions.clock import DAY, DEFAULT_NOW
 from fleetlens.operators import discovery, events, loads, samples
 from fleetlens.plans.common import BACKFILL_DAYS, merged
 from fleetlens.sources import Source, SourceLike, open_source
-from fleetlens.sources.schemas import ACTIVE, PROBLEM
+from fleetlens.sources.schemas import ACTIVE, DISCOVERED, PROBLEM
 from fleetlens.store import model
 from fleetlens.store.graph import Edges, Graph, Load, Nodes
 
@@ -92,15 +92,19 @@ def merge_item_snapshots(
 def discovered_item_enrichment(
     spark: SparkSession, source: SourceLike, store: str | None = None
 ) -> DataFrame:
-    """Add discovered items to the graph, with the prototype and rule that made them if known."""
+    """Add discovered items to the graph, with the prototype and rule that made them if known.
+
+    Each is linked to its host if that is stored. Other nodes are left as they are.
+    """
     source = open_source(spark, source)
-    items = discovery.discovered_items(source.items, source.discovery)
-    load = [*loads.import_hosts(source), Nodes(model.ITEM, items), Edges(model.HOST_ITEM, items)]
+    items = discovery.discovered_items(source.items, source.discovery, source.hosts)
+    owner = "owner_hostid AS hostid", "owner_host AS host"
+    makers = "prototype_itemid", "prototype_name", "rule_itemid", "rule_name"
     return (
-        merged(spark, store, load)
-        .with_edges(model.HOST_ITEM)
-        .join(items, "itemid", "left_semi")
-        .select("itemid", "name", "key_", "prototypeid", "ruleid", "hostid")
+        merged(spark, store, [Nodes(model.ITEM, items), Edges(model.HOST_ITEM, items)])
+        .read(model.ITEM)
+        .join(source.items.where(f"flags = {DISCOVERED}"), "itemid", "left_semi")
+        .selectExpr("itemid", *owner, "name", *makers)
     )
 
 

@@ -41,14 +41,15 @@ FROM enabled_item i LEFT JOIN monitored h ON h.hostid = i.hostid
 DISCOVERED_ITEM_ENRICHMENT = f"""
 WITH {VIEWS},
 maker AS (
-    SELECT d.itemid, p.flags, min(p.itemid) AS parent
+    SELECT d.itemid, p.flags, min(p.itemid) AS parent, arg_min(p.name, p.itemid) AS name
     FROM item_discovery d JOIN host_items p ON p.itemid = d.parent_itemid GROUP BY ALL
 )
-SELECT d.itemid, d.name, d.key_, p.parent AS prototypeid, r.parent AS ruleid, h.hostid
+SELECT d.itemid, d.hostid, h.host, d.name, p.parent AS prototype_itemid, p.name AS prototype_name,
+       r.parent AS rule_itemid, r.name AS rule_name
 FROM host_items d
 LEFT JOIN maker p ON p.itemid = d.itemid AND p.flags = 2
 LEFT JOIN maker r ON r.itemid = p.parent AND r.flags = 1
-LEFT JOIN real_host h ON h.hostid = d.hostid
+LEFT JOIN fleet_hosts h ON h.hostid = d.hostid
 WHERE d.flags = 4
 """
 

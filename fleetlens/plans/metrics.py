@@ -4,17 +4,24 @@ import logging
 from collections.abc import Collection, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import DAY, DEFAULT_NOW, HOUR, utc_day
-from fleetlens.operators import loads, reports, samples
+from fleetlens.functions.ranges import around_ranges
+from fleetlens.operators import diagnostics, loads, reports, samples
 from fleetlens.operators.joins import narrowed
 from fleetlens.session import in_parallel
 from fleetlens.sources import Source, SourceLike, open_source
 from fleetlens.store import model
 from fleetlens.store.graph import Graph
-from fleetlens.store.metrics import expire_samples, merge_metrics, read_metrics, stored_days
+from fleetlens.store.metrics import (
+    RETIRED_ITEMS,
+    expire_samples,
+    merge_metrics,
+    read_metrics,
+    stored_days,
+)
 from fleetlens.store.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -63,13 +70,14 @@ def collect_arrivals(graph: Graph, source: Source, now: int) -> None:
     """Do what ``collect`` does for all time, but merge only what the last such run has not seen.
 
     One scan, which shuffles nothing but totals, takes a checksum of each day's readings. Only days
-    whose checksum moved, however old, and items that are new or described anew are merged.
+    whose checksum moved, however old, and items that are new or described anew are merged. Items
+    that were disabled, moved or lost their kind or their host are retired from the reports.
     """
     readings, known = samples.readings(source), graph.progress.get("collected_days")
     known_items = graph.read(COLLECTED_ITEMS)
     hosted = samples.on_monitored_hosts(source, samples.classified_items(source))
     # Both are fixed before any sample is read, so that what arrives meanwhile is news next time.
-    checksums, *_ = in_parallel(
+    days, *_ = in_parallel(
         graph.spark,
         [
             partial(_day_checksums, readings),
@@ -77,27 +85,39 @@ def collect_arrivals(graph: Graph, source: Source, now: int) -> None:
             lambda: graph.merge(loads.metric_owners(source, now)),
         ],
     )
-    items = graph.read(COLLECTED_ITEMS)
+    items, checksums = graph.read(COLLECTED_ITEMS), {day.name: day.checksum for day in days}
 
-    def merge(rows: DataFrame, wanted: DataFrame, days: Collection[str]) -> None:
+    def merge(rows: DataFrame, wanted: DataFrame, names: Collection[str]) -> None:
         resolved = samples.resolve(narrowed(rows, wanted, "itemid"))
-        stored = graph.folders(model.HOST_METRIC).keys() & days
+        stored = graph.folders(model.HOST_METRIC).keys() & names
         merge_metrics(graph, samples.as_host_metrics(resolved, wanted), stored)
 
     if known is None:
         merge(readings, items, checksums)
     else:
-        if moved := [day for day, checksum in checksums.items() if known.get(day) != checksum]:
-            merge(readings.where(utc_day("clock").cast("string").isin(moved)), items, moved)
+        if moved := {day.name: day.clocks for day in days if known.get(day.name) != day.checksum}:
+            near = readings.where(around_ranges("clock", moved.values()))
+            merge(near.where(utc_day("clock").cast("string").isin(*moved)), items, moved)
         if not (new_items := items.exceptAll(known_items)).isEmpty():
             merge(readings, new_items, checksums)
+        _retire(graph, known_items, items)
     graph.commit(collected_days=checksums)
 
 
-def _day_checksums(readings: DataFrame) -> dict[str, str]:
-    checksum = F.sum(F.xxhash64(*readings.columns).cast("decimal(20,0)"))
-    days = readings.groupBy(utc_day("clock").alias("day")).agg(checksum.alias("checksum"))
-    return dict(days.selectExpr("CAST(day AS STRING)", "CAST(checksum AS STRING)").collect())
+def _day_checksums(readings: DataFrame) -> list[Row]:
+    """Each day's ``name``, its ``checksum`` and the range of its ``clocks``."""
+    days = readings.groupBy(utc_day("clock").alias("name")).agg(
+        F.sum(F.xxhash64(*readings.columns).cast("decimal(20,0)")).cast("string").alias("checksum"),
+        F.array(F.min("clock"), F.max("clock")).alias("clocks"),
+    )
+    return days.dropna(subset="name").withColumn("name", F.col("name").cast("string")).collect()
+
+
+def _retire(graph: Graph, known_items: DataFrame, items: DataFrame) -> None:
+    ever = known_items.select(*RETIRED_ITEMS.key).union(graph.read(RETIRED_ITEMS))
+    retired = ever.join(items, list(RETIRED_ITEMS.key), "left_anti")
+    if graph.folders(RETIRED_ITEMS) or not retired.isEmpty():
+        graph.overwrite(RETIRED_ITEMS, retired)
 
 
 def _samples_per_kind(metrics: DataFrame) -> DataFrame:
@@ -126,6 +146,16 @@ def collect_host_metrics(
     return stored
 
 
+def diagnose_missing_metrics(
+    spark: SparkSession, source: SourceLike, now: int = DEFAULT_NOW, days: int = 1
+) -> DataFrame:
+    """Explain per host and kind why its metrics of the last ``days`` reach the reports, or not.
+
+    The ``finding`` is the first of no_address, no_item, no_enabled_item and no_usable_data, or ok.
+    """
+    return diagnostics.metric_findings(open_source(spark, source), now - days * DAY)
+
+
 def load_host_metrics(
     spark: SparkSession, source: SourceLike, store: str | None = None, now: int = DEFAULT_NOW
 ) -> DataFrame:

@@ -5,6 +5,8 @@ import pkgutil
 import time
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,20 +15,21 @@ from fleetlens.functions.clock import DAY, DEFAULT_NOW, MINUTE
 from fleetlens.operators import audit, events, loads
 from fleetlens.plans import metrics
 from fleetlens.plans.common import BACKFILL_DAYS
+from fleetlens.session import in_parallel, staged
 from fleetlens.sinks import graph_database
 from fleetlens.sources import FrameSource, Source, SourceLike, open_source
 from fleetlens.store import model
 from fleetlens.store.changes import differences
-from fleetlens.store.graph import Graph
+from fleetlens.store.gathering import MAX_WRITES, gather
+from fleetlens.store.graph import Graph, Load
+from fleetlens.store.metrics import expire_samples
+from fleetlens.store.unseen import UnseenIds, unseen_table
 
 logger = logging.getLogger(__name__)
 
 INTERVAL = 5 * MINUTE
 RETRY_DELAY = 20
 
-# Events this fresh are merged once more, in case their trigger was too new for the last cycle.
-RELINK_PERIOD = 10 * MINUTE
-
 # Samples are loaded in the first cycle, and in every cycle whose number is a multiple of this.
 SAMPLE_CYCLES = 3
 
@@ -49,17 +52,23 @@ SYNCED_TABLES = (
 )
 
 # Properties that the sync keeps for itself, or that only other jobs set.
-NOT_FROM_SOURCE = "sync first_cycle objectid tags last_snapshot prototypeid ruleid".split()
+NOT_FROM_SOURCE = ["sync", "first_cycle", "objectid", "tags", "last_snapshot", *model.ORIGIN]
+
+UNSEEN_EVENTS = unseen_table("unseen_event_ids")
 
 
 @dataclass(frozen=True)
 class Cursor:
-    """How far the sync has come: its last cycle, that cycle's time and the highest id it saw."""
+    """How far the sync has come: its last cycle, that cycle's time and the highest id it saw.
+
+    The gaps below that id are in ``UNSEEN_EVENTS``, and ``bookmark`` is the source's own.
+    """
 
     cycle: int
     backfill_start: int
     clock: int
     eventid: int | None
+    bookmark: Any = None
 
     @classmethod
     def stored_in(cls, graph: Graph) -> "Cursor | None":
@@ -67,30 +76,55 @@ class Cursor:
         return cls(**graph.progress["sync"]) if "sync" in graph.progress else None
 
 
-def _unseen_events(graph: Graph, source: Source, last: Cursor, backfill_days: int) -> DataFrame:
-    """The events since the first backfill began that the graph lacks.
+@dataclass(frozen=True)
+class Housekeeping:
+    """How cycles spare their source and look after their store.
+
+    With a ``cadence``, history is read only in the first cycle and in those whose number is a
+    multiple of it. With ``retention_days``, every cycle ends by removing older samples. A partition
+    is gathered once it has more than ``max_writes`` small writes.
+    """
+
+    cadence: int | None = None
+    retention_days: int | None = None
+    max_writes: int = MAX_WRITES
+
+    def __post_init__(self):
+        if self.cadence is not None and self.cadence < 1:
+            raise ValueError("the cadence must be at least 1")
+        if self.retention_days is not None and self.retention_days < 0:
+            raise ValueError("the retention must not be negative")
+
+    def is_due(self, cycle: int, usual_cadence: int) -> bool:
+        """Whether a cycle runs a step that reads history."""
+        return cycle == 1 or cycle % (self.cadence or usual_cadence) == 0
+
+    def tidy(self, graph: Graph, now: int) -> None:
+        """Trim and gather, as part of the cycle's own commit."""
+        if self.retention_days is not None:
+            expire_samples(graph, now - self.retention_days * DAY)
+        gather(graph, (*model.NODE_TYPES, *model.EDGE_TYPES, UNSEEN_EVENTS), self.max_writes)
+
+
+def _merge_with_new_events(
+    graph: Graph, source: Source, last: Cursor, load: Load
+) -> tuple[int | None, Any]:
+    """Merge the events that no cycle has seen, then ``load``. Returns the new id and bookmark.
 
-    An id past the cursor is new however old its clock. A lower id can still turn up, as when files
-    arrive out of order, so the backfill window of the last cycle is held against the stored ids.
+    An event counts if its clock lies after the start of the first backfill, however low its id and
+    however late it turns up. The source is asked once, and only for the unseen ids.
     """
-    candidates = events.trigger_event_rows(source).where(F.col("clock") > last.backfill_start)
-    if last.eventid is not None:
-        recent = F.col("clock") > last.clock - backfill_days * DAY
-        candidates = candidates.where(recent | (F.col("eventid") > last.eventid))
-    # A node without a value was made by a problem, and still awaits its event.
-    settled = F.col("value").isNotNull() & (F.col("clock") <= last.clock - RELINK_PERIOD)
-    loaded = graph.read_near(model.EVENT, candidates).where(settled)
-    return candidates.join(loaded, "eventid", "left_anti").distinct()
-
-
-def _highest_id(source: Source, last: Cursor) -> int | None:
-    """The cursor's next event id. The filter reaches the source, so old events are not read."""
-    if last.eventid is None:
-        ahead = F.col("clock") > last.backfill_start
-    else:
-        ahead = F.col("eventid") > last.eventid
-    highest = source.events.where(ahead).agg(F.max("eventid")).first()[0]
-    return last.eventid if highest is None else highest
+    unseen = UnseenIds(graph, UNSEEN_EVENTS, "eventid")
+    offered, bookmark = source.arrivals("alert_events", unseen.listed, last.bookmark)
+    if offered is None:
+        graph.merge(load)
+        return last.eventid, bookmark
+    with staged(offered.where(F.col("clock") > last.backfill_start).distinct()) as offered:
+        news = loads.sync_events(events.raised_by_triggers(unseen.among(offered)), last.cycle + 1)
+        highest = offered.agg(F.greatest(F.max("eventid"), F.lit(last.eventid)))
+        writes = partial(graph.merge, news + load), partial(unseen.strike_off, offered)
+        (highest_id,), *_ = in_parallel(graph.spark, [highest.first, *writes])
+    return highest_id, bookmark
 
 
 def run_cycle(
@@ -101,6 +135,7 @@ def run_cycle(
     with_samples: bool | None = None,
     with_templates: bool = False,
     metric_days: int = 0,
+    housekeeping: Housekeeping = Housekeeping(),
 ) -> Cursor:
     """Refresh the inventory, then merge new events, the listed problems and, when due, samples.
 
@@ -110,23 +145,20 @@ def run_cycle(
     start = now - backfill_days * DAY
     last = Cursor.stored_in(graph) or Cursor(0, start, start, None)
     cycle = last.cycle + 1
-    # Taken before the events are read, so that one recorded meanwhile is still ahead next time.
-    highest_id = _highest_id(source, last)
 
-    load = loads.sync_inventory(source, now)
-    load += loads.sync_events(_unseen_events(graph, source, last, backfill_days), cycle)
-    load += loads.sync_problems(source, cycle)
+    load = loads.sync_inventory(source, now) + loads.sync_problems(source, cycle)
     if with_samples is None:
-        with_samples = cycle == 1 or cycle % SAMPLE_CYCLES == 0
+        with_samples = housekeeping.is_due(cycle, SAMPLE_CYCLES)
     if with_samples:
         load += loads.sync_samples(source, now, cycle)
     if with_templates:
         load += loads.sync_templates(source)
 
-    graph.merge(load)
-    if metric_days:
+    highest_id, bookmark = _merge_with_new_events(graph, source, last, load)
+    if metric_days and housekeeping.is_due(cycle, 1):
         metrics.merge_period(graph, source, since=now - metric_days * DAY, until=now)
-    cursor = Cursor(cycle, last.backfill_start, now, highest_id)
+    housekeeping.tidy(graph, now)
+    cursor = Cursor(cycle, last.backfill_start, now, highest_id, bookmark)
     graph.commit(sync=asdict(cursor))
     logger.info("cycle %d committed at %d", cycle, now)
     return cursor
@@ -142,6 +174,7 @@ def keep_in_sync(
     after_cycle: Callable[[Cursor], object] = lambda cursor: None,
     max_retries: int = 30,
     timer=time,
+    housekeeping: Housekeeping = Housekeeping(),
 ) -> None:
     """Run a cycle, pause for ``interval`` seconds and repeat, from wherever the store left off.
 
@@ -152,7 +185,8 @@ def keep_in_sync(
 
     def cycle() -> None:
         now = int(timer.time())
-        run_cycle(graph, source_at(now), now, backfill_days, metric_days=metric_days)
+        options = dict(metric_days=metric_days, housekeeping=housekeeping)
+        run_cycle(graph, source_at(now), now, backfill_days, **options)
 
     def finish() -> None:
         after_cycle(Cursor.stored_in(graph))
@@ -206,11 +240,16 @@ def sync_loop(
     metric_days: int = 1,
     connect: str | None = None,
     last_cycle: int | None = None,
+    cadence: int | None = None,
+    retention_days: int | None = None,
+    max_writes: int = MAX_WRITES,
 ) -> DataFrame:
     """Keep the graph and its metrics current until stopped, or until ``last_cycle``.
 
     With ``connect``, a ``module:function`` that opens sessions with a graph database, each cycle
     ends by sending there what it added or changed. A restart resumes, unsent changes first.
+    Metrics are collected in every cycle and kept for good, unless a ``cadence`` for reading history
+    or ``retention_days`` are given. More than ``max_writes`` small writes are gathered into one.
     """
     graph, source = Graph(spark, store), open_source(spark, source)
     sessions = pkgutil.resolve_name(connect) if connect else None
@@ -223,10 +262,33 @@ def sync_loop(
         if sessions:
             graph_database.publish_changes(graph, sessions)
 
-    keep_in_sync(graph, afresh, interval, backfill_days, last_cycle, metric_days, publish)
+    schedule = interval, backfill_days, last_cycle, metric_days
+    housekeeping = Housekeeping(cadence, retention_days, max_writes)
+    keep_in_sync(graph, afresh, *schedule, after_cycle=publish, housekeeping=housekeeping)
     return graph.counts(SYNCED_TABLES)
 
 
+def sync_unattended(
+    spark: SparkSession,
+    source: SourceLike,
+    store: str,
+    interval: int = INTERVAL,
+    backfill_days: int = BACKFILL_DAYS,
+    metric_days: int = 1,
+    cadence: int = SAMPLE_CYCLES,
+    retention_days: int = metrics.RETENTION_DAYS,
+    connect: str | None = None,
+    last_cycle: int | None = None,
+) -> DataFrame:
+    """Run the sync loop so that it spares its source and never needs stopping for a clean-up.
+
+    History is read only in the first cycle and in every ``cadence``-th. Each cycle ends by removing
+    the samples older than ``retention_days``, with their edges. A restart keeps the cadence.
+    """
+    schedule = interval, backfill_days, metric_days, connect, last_cycle
+    return sync_loop(spark, source, store, *schedule, cadence, retention_days)
+
+
 def reconcile_graph(
     spark: SparkSession,
     source: SourceLike,

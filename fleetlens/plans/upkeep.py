@@ -3,19 +3,24 @@
 import pkgutil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import DEFAULT_NOW
-from fleetlens.operators import audit, loads, samples
+from fleetlens.operators import audit, diagnostics, loads, samples
 from fleetlens.operators.joins import with_children
 from fleetlens.plans import metrics, sync
 from fleetlens.plans.common import merged
 from fleetlens.session import work_folder
 from fleetlens.sinks import csv_files, graph_database
 from fleetlens.sources import LandedSource, SourceLike, open_source
-from fleetlens.store import model
+from fleetlens.store import layers, model
 from fleetlens.store.changes import unused_folders
+from fleetlens.store.gathering import MAX_WRITES, gather
 from fleetlens.store.graph import Graph
 from fleetlens.store.tables import Store
+from fleetlens.streaming.alerts import ALERT_TABLES
+from fleetlens.streaming.events import EVENT_TABLES
+from fleetlens.streaming.samples import SAMPLE_TABLES
 
 ALL_TABLES = (*model.NODE_TYPES, *model.EDGE_TYPES)
 
@@ -39,6 +44,14 @@ def setup_store_and_audit_keys(
     return loads.keys_offered_twice(open_source(spark, source))
 
 
+def audit_source_references(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """List the ids that source rows refer to but that do not exist, with the rows that name them.
+
+    The sync links only what exists, so these are the edges that the graph silently lacks.
+    """
+    return diagnostics.broken_references(open_source(spark, source))
+
+
 def build_graph(
     spark: SparkSession, source: SourceLike, store: str | None = None, now: int = DEFAULT_NOW
 ) -> DataFrame:
@@ -57,7 +70,7 @@ def store_query(spark: SparkSession, store: str, sql: str) -> DataFrame:
     # The model's own tables bring their partition column, by which a query can skip folders.
     for name, table in (graph.tables() | {table.name: table for table in ALL_TABLES}).items():
         if name.lower() in sql.lower():
-            rows = graph.scan(table) if table.partitioning else graph.read(table)
+            rows = graph.current(table) if table.partitioning else graph.read(table)
             rows.createOrReplaceTempView(name)
     return spark.sql(sql)
 
@@ -77,23 +90,34 @@ def store_dangling_edges(spark: SparkSession, store: str) -> DataFrame:
     return Graph.existing(spark, store).dangling_edges()
 
 
+def store_pending_edges(spark: SparkSession, store: str) -> DataFrame:
+    """The triggers and items that stored events and samples wait for, with their ``edges``."""
+    graph = Graph.existing(spark, store)
+    return audit.union_all(
+        graph.read(edge.pending)
+        .groupBy(F.lit(edge.name).alias("element"), F.col(*edge.source.key).alias("missing_id"))
+        .agg(F.count("*").alias("edges"))
+        for edge in model.EDGE_TYPES
+        if edge.pending
+    )
+
+
 def store_unused_folders(spark: SparkSession, store: str) -> DataFrame:
     """The superseded and expired folders of a store, which can be cleared while no job runs."""
     folders = unused_folders(Store.existing(spark, store))
     return spark.createDataFrame([(folder,) for folder in folders], "folder string")
 
 
-def gather_small_writes(spark: SparkSession, store: str, max_writes: int = 16) -> DataFrame:
-    """Write anew, in one piece, each partition of the graph that many batches have added to."""
+def gather_small_writes(spark: SparkSession, store: str, max_writes: int = MAX_WRITES) -> DataFrame:
+    """Fold corrections into their days, and gather the small writes that many batches have left.
+
+    The sync and the streams gather as they run, but leave the folding to this job.
+    """
     graph = Graph.existing(spark, store)
-    for table in ALL_TABLES:
-        scattered = [
-            partition
-            for partition, paths in graph.folders(table).items()
-            if len({path.split("/")[1] for path in paths}) > max_writes
-        ]
-        if scattered:
-            graph.write(table, graph.read(table, scattered), graph.listed(table, scattered))
+    for node in filter(layers.is_layered, model.NODE_TYPES):
+        layers.fold_corrections(graph, node)
+    streamed = (*ALERT_TABLES, *EVENT_TABLES, *SAMPLE_TABLES)
+    gather(graph, (*ALL_TABLES, sync.UNSEEN_EVENTS, *streamed), max_writes)
     graph.commit()
     return graph.counts(ALL_TABLES)
 

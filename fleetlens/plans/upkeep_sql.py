@@ -31,6 +31,35 @@ offered(label, node_key) AS (
 SELECT label, node_key, count(*) AS copies FROM offered GROUP BY ALL HAVING copies > 1
 """
 
+AUDIT_SOURCE_REFERENCES = """
+WITH mention(table_name, column_name, missing_id, kind) AS (
+    SELECT 'host_interfaces', 'hostid', hostid, 'host' FROM host_interfaces
+    UNION ALL SELECT 'host_tags', 'hostid', hostid, 'host' FROM host_tags
+    UNION ALL SELECT 'host_links', 'hostid', hostid, 'host' FROM host_links
+    UNION ALL SELECT 'host_links', 'templateid', templateid, 'host' FROM host_links
+    UNION ALL SELECT 'host_links', 'groupid', groupid, 'group' FROM host_links
+    UNION ALL SELECT 'host_items', 'hostid', hostid, 'host' FROM host_items
+    UNION ALL SELECT 'trigger_functions', 'itemid', itemid, 'item' FROM trigger_functions
+    UNION ALL SELECT 'trigger_functions', 'triggerid', triggerid, 'trigger' FROM trigger_functions
+    UNION ALL SELECT 'history_float', 'itemid', itemid, 'item' FROM history_float
+    UNION ALL SELECT 'history_uint', 'itemid', itemid, 'item' FROM history_uint
+    UNION ALL SELECT 'item_discovery', 'itemid', itemid, 'item' FROM item_discovery
+    UNION ALL SELECT 'item_discovery', 'parent_itemid', parent_itemid, 'item' FROM item_discovery
+    UNION ALL SELECT 'alert_events', 'objectid', objectid, 'trigger' FROM alert_events
+    WHERE source = 0 AND object = 0
+    UNION ALL SELECT 'alert_problems', 'objectid', objectid, 'trigger' FROM alert_problems
+    WHERE source = 0
+),
+present(missing_id, kind) AS (
+    SELECT hostid, 'host' FROM fleet_hosts
+    UNION ALL SELECT groupid, 'group' FROM host_groups
+    UNION ALL SELECT itemid, 'item' FROM host_items
+    UNION ALL SELECT triggerid, 'trigger' FROM alert_triggers
+)
+SELECT table_name, column_name, missing_id, count(*) AS row_count
+FROM mention ANTI JOIN present USING (missing_id, kind) WHERE missing_id IS NOT NULL GROUP BY ALL
+"""
+
 BUILD_GRAPH = f"""
 WITH template_rows AS ({loads_sql.LOAD_TEMPLATES}),
 trend_rows AS ({metrics_sql.HOURLY_TRENDS}),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fleetlens.session import in_parallel
 from fleetlens.store.changes import PUBLISHED, changes_since
 from fleetlens.store.graph import Graph
+from fleetlens.store.layers import folders_of
 from fleetlens.store.model import EDGE_TYPES, NODE_TYPES, SAMPLE, EdgeType, NodeType
 
 Connect = Callable[[], AbstractContextManager]
@@ -75,7 +76,7 @@ def publish_changes(
     """
     sent = _publish(graph, graph.progress.get(PUBLISHED, {}), connect, batch_size, writers)
     if sent:
-        state = {table.name: graph.listed(table) for table in (*NODE_TYPES, *EDGE_TYPES)}
+        state = {table.name: folders_of(graph, table) for table in (*NODE_TYPES, *EDGE_TYPES)}
         graph.commit(**{PUBLISHED: state})
     return sent
 
@@ -84,7 +85,7 @@ def _publish(
     graph: Graph, earlier: Mapping[str, list[str]], connect: Connect, batch_size: int, writers: int
 ) -> dict[str, int]:
     nodes, edges = (
-        [table for table in tables if graph.listed(table) != earlier.get(table.name, [])]
+        [table for table in tables if folders_of(graph, table) != earlier.get(table.name, [])]
         for tables in (NODE_TYPES, EDGE_TYPES)
     )
     if first_sent := [node for node in nodes if not earlier.get(node.name)]:

@@ -5,9 +5,11 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.operators.joins import near_keys
 from fleetlens.operators.merge import IS_UPDATE, changed_rows
+from fleetlens.store import layers
 from fleetlens.store.model import TAG, EdgeType, NodeType
-from fleetlens.store.tables import Store, Table
+from fleetlens.store.tables import Store, Table, partition_of
 
 # The entry in a store's progress that lists, per table, the folders that were last published.
 PUBLISHED = "published"
@@ -16,15 +18,34 @@ PUBLISHED = "published"
 def changes_since(store: Store, table: Table, earlier: Collection[str]) -> DataFrame:
     """The rows that differ from when the table was ``earlier``, with ``change`` new or changed.
 
-    Folders never change, so only those that came or went since then are read.
+    ``earlier`` are the folders that its layers had then.
     """
-    current, earlier = set(store.listed(table)), set(earlier)
-    gone, come = (store.scan(table, only) for only in (earlier - current, current - earlier))
-    changed = changed_rows(gone.select(*table.columns), [come], table.key)
+    gone, come = differing_parts(store, table, earlier)
+    changed = changed_rows(near_keys(gone, come, *table.key), [come], table.key)
     change = F.when(F.col(IS_UPDATE), "changed").otherwise("new")
     return changed.select(*table.columns, change.alias("change"))
 
 
+def differing_parts(
+    store: Store, table: Table, earlier: Collection[str]
+) -> tuple[DataFrame, DataFrame]:
+    """A part of the table as it was ``earlier``, and as it is now, outside which nothing differs.
+
+    Folders never change, so mostly just those that came or went since then are read. Corrections
+    are read with the rows of their partition, since the two make sense only together.
+    """
+    current, earlier = set(layers.folders_of(store, table)), set(earlier)
+    moved, shared = current ^ earlier, set()
+    if layers.is_layered(table):
+        touched = set(map(partition_of, moved))
+        corrected = set(map(partition_of, layers.in_layer(table.corrections, moved)))
+        lasting = [folder for folder in current & earlier if partition_of(folder) in touched]
+        shared = {folder for folder in lasting if partition_of(folder) in corrected}
+        shared.update(layers.in_layer(table.corrections, lasting))
+    states = (state & moved | shared for state in (earlier, current))
+    return tuple(layers.overlaid(store, table, state).select(*table.columns) for state in states)
+
+
 def identity(table: NodeType | EdgeType) -> list[Column]:
     """What names a node or edge of any table: ``element``, ``node_key``, ``to_key``, ``tag_value``.
 
@@ -69,10 +90,10 @@ def differences(
 
 def unused_folders(store: Store) -> list[str]:
     """The folders that neither a table nor a pending publication needs."""
-    published = store.progress.get(PUBLISHED, {})
+    published = [path for paths in store.progress.get(PUBLISHED, {}).values() for path in paths]
     unused = []
     for name, table in store.tables().items():
-        needed = {*store.listed(table), *published.get(name, ())}
+        needed = {*store.listed(table), *layers.in_layer(table, published)}
         above = {path.rsplit("/", up)[0] for path in needed for up in range(1, path.count("/"))}
         parents = [name]
         while parents:

@@ -1,6 +1,6 @@
 """Merging nodes and edges into the stored graph, and reading it back."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators import audit
-from fleetlens.operators.joins import with_children
-from fleetlens.session import in_parallel
+from fleetlens.operators.joins import near_keys, with_children
+from fleetlens.session import in_parallel, staged
+from fleetlens.store import layers
 from fleetlens.store.model import EDGE_TYPES, NODE_TYPES, EdgeType, NodeType
 from fleetlens.store.tables import Store, Table, Written
 
@@ -44,26 +45,38 @@ class Graph(Store):
         for table in (*NODE_TYPES, *EDGE_TYPES):
             self.create(table)
 
+    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, or those of some partitions, with its corrections laid over them."""
+        return self.current(table, partitions).selectExpr(*table.columns)
+
+    def current(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """The same rows with the partition column, by which a filter can skip folders."""
+        return layers.overlaid(self, table, layers.folders_of(self, table, partitions))
+
+    def upsert(self, table: Table, *batches: DataFrame, **options) -> Written:
+        """Merge by key. The largest node tables get corrections instead of rewritten folders."""
+        if layers.is_layered(table):
+            return layers.merge(self, table, batches, **options)
+        return super().upsert(table, *batches, **options)
+
     def merge(self, load: Load) -> None:
         """Upsert all nodes of ``load``, then add its edges. Merging twice equals merging once.
 
         Parts for one table are applied in order and written once; tables are written in parallel.
+        A new node also gets the edges that have been waiting for it, however long.
         """
-        for kind, apply in ((Nodes, self._upsert_nodes), (Edges, self._add_edges)):
-            by_table: dict[Table, list] = {}
-            for part in load:
-                if isinstance(part, kind):
-                    by_table.setdefault(part.table, []).append(part)
-            in_parallel(self.spark, [partial(apply, *entry) for entry in by_table.items()])
+        nodes, edges = (_by_table(load, kind) for kind in (Nodes, Edges))
+        in_parallel(self.spark, [partial(self._upsert_nodes, *entry) for entry in nodes.items()])
+        in_parallel(self.spark, [partial(self._add_edges, *entry) for entry in edges.items()])
 
     def having(self, rows: DataFrame, node: NodeType) -> DataFrame:
         """The ``rows`` that hold the key of a stored ``node``."""
         return rows.join(self.read_near(node, rows), list(node.key), "left_semi")
 
-    def link_written(self, edge: EdgeType, written: Written) -> None:
-        """Add the edges of the targets that a write inserted, whose rows hold the source key."""
-        if written.inserts and written.folders and self.folders(edge.source):
-            self.write(edge, self.having(self.inserted(edge.target, written), edge.source))
+    def link_new(self, edge: EdgeType, targets: DataFrame) -> None:
+        """Append the edges of ``targets`` that were just inserted, and hold their source's key."""
+        routes = self._routed(edge, targets)
+        in_parallel(self.spark, [partial(self.write, *route) for route in routes])
 
     def with_edges(self, edge: EdgeType) -> DataFrame:
         """Each target once per edge, with its source's key, or once with null if it has no edge."""
@@ -128,11 +141,48 @@ class Graph(Store):
 
     def _upsert_nodes(self, node: NodeType, parts: list[Nodes]) -> None:
         keep = {column for part in parts for column in part.keep}
-        self.upsert(node, *(part.rows for part in parts), keep=keep)
+        written = self.upsert(node, *(part.rows for part in parts), keep=keep)
+        waiting = (edge for edge in EDGE_TYPES if edge.source is node and edge.pending)
+        for edge in waiting if written.inserts else ():
+            if self.folders(edge.pending):
+                self._release(edge, self.scan(node, written.folders).select(*node.key))
+
+    def _release(self, edge: EdgeType, sources: DataFrame) -> None:
+        """Move the pending edges of ``sources`` into the graph."""
+        near = near_keys(self.read(edge.pending), sources, *edge.source.key)
+        with staged(near.join(sources, sources.columns, "left_semi")) as due:
+            if not due.isEmpty():
+                self.upsert(edge, due)
+                self.replace(edge.pending, due, due.limit(0))
 
     def _add_edges(self, edge: EdgeType, parts: list[Edges]) -> None:
         pairs = audit.union_all(part.rows.select(*edge.key) for part in parts).distinct()
+        if edge.pending:
+            self._add_or_hold_edges(edge, pairs)
+            return
         pairs = self.having(pairs, edge.source)
         if any(part.make_target for part in parts):
             self.upsert(edge.target, pairs.select(*edge.target.key).distinct())
         self.upsert(edge, self.having(pairs, edge.target))
+
+    def _add_or_hold_edges(self, edge: EdgeType, pairs: DataFrame) -> None:
+        with staged(pairs) as pairs:
+            key = edge.target.key
+            targets = near_keys(self.read_near(edge.target, pairs).select(*key), pairs, *key)
+            routes = self._routed(edge, pairs.join(targets, list(key), "left_semi"))
+            in_parallel(self.spark, [partial(self.upsert, *route) for route in routes])
+
+    def _routed(self, edge: EdgeType, pairs: DataFrame) -> list[tuple[Table, DataFrame]]:
+        """Pairs whose source is stored go to the edge table, and the rest wait if they can."""
+        sources, key = self.read(edge.source), list(edge.source.key)
+        joins = [(edge, "left_semi")] if self.folders(edge.source) else []
+        joins += [(edge.pending, "left_anti")] if edge.pending else []
+        return [(table, pairs.join(sources, key, how)) for table, how in joins]
+
+
+def _by_table(load: Load, kind: type) -> dict[Table, list]:
+    parts: dict[Table, list] = {}
+    for part in load:
+        if isinstance(part, kind):
+            parts.setdefault(part.table, []).append(part)
+    return parts

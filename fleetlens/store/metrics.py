@@ -1,23 +1,39 @@
 """The metric store: the graph's host metrics, laid out by day and sorted by kind and host."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import day_text, utc_text
+from fleetlens.functions.clock import HOUR, day_text, utc_text
+from fleetlens.functions.kinds import KIND_KEYWORDS
+from fleetlens.operators.audit import union_all
+from fleetlens.operators.joins import without_keys
 from fleetlens.session import in_parallel
-from fleetlens.store import model
-from fleetlens.store.tables import Store, Table
+from fleetlens.store import layers, model
+from fleetlens.store.changes import differing_parts
+from fleetlens.store.tables import HOME, Store, Table
 
 METRIC_EDGES = (model.HOST_MEASURED, model.ITEM_MEASURED)
 
+# Items that were once collected on a host and no longer are. Their samples stay stored.
+RETIRED_ITEMS = Table("retired_items", dict(hostid="bigint", itemid="bigint"), ("hostid", "itemid"))
+
 
 def read_metrics(store: Store, since: int | None = None) -> DataFrame:
-    """The stored host metrics with their ``day``, from the day of ``since`` on if it is given."""
+    """The host metrics as corrected, with their ``day``, from the day of ``since`` on if given."""
     days = stored_days(store, model.HOST_METRIC, since)
-    return store.scan(model.HOST_METRIC, store.listed(model.HOST_METRIC, days))
+    folders = layers.folders_of(store, model.HOST_METRIC, days)
+    return layers.overlaid(store, model.HOST_METRIC, folders)
+
+
+def reported_metrics(store: Store, since: int | None = None) -> DataFrame:
+    """Those that reports cover: all but the ones of retired items."""
+    metrics = read_metrics(store, since)
+    if not store.folders(RETIRED_ITEMS):
+        return metrics
+    return without_keys(metrics, store.read(RETIRED_ITEMS), *RETIRED_ITEMS.key)
 
 
 def stored_days(
@@ -37,35 +53,84 @@ def stored_days(
     ]
 
 
-def merge_metrics(store: Store, metrics: DataFrame, within: Collection[str] | None = None) -> None:
+def merge_metrics(
+    store: Store,
+    metrics: DataFrame,
+    within: Collection[str] | None = None,
+    rank: Sequence[str] = (),
+) -> None:
     """Upsert host metrics, each with an edge from its host and one from its item.
 
-    An edge is a projection of its metric's key, so only new keys are added to the edge tables, and
-    a corrected value leaves them alone.
+    A new metric is appended with its two edges, which are projections of its key. A changed one is
+    a single row among the corrections; with ``rank``, only if it is greater in those columns.
     """
     stamped = metrics.withColumn("timestamp", utc_text("clock"))
-    written = store.upsert(model.HOST_METRIC, stamped, within=within)
-    if written.inserts and written.folders:
-        rows = store.inserted(model.HOST_METRIC, written)
-        append = partial(store.write, rows=rows, regroup=bool(written.replaced))
+    written = layers.merge(store, model.HOST_METRIC, [stamped], within=within, rank=rank)
+    if written.folders:
+        rows = store.scan(model.HOST_METRIC, written.folders)
+        append = partial(store.write, rows=rows, regroup=False)
         in_parallel(store.spark, [partial(append, edge) for edge in METRIC_EDGES])
 
 
+def metric_turnover(store: Store, earlier: Collection[str]) -> DataFrame:
+    """Per kind, the metrics ``added`` and ``removed`` since the store had the folders ``earlier``.
+
+    The ``stored`` ones are counted too, with their oldest and newest clock. Zeros are included.
+    """
+    key = model.HOST_METRIC.key
+    before, after = differing_parts(store, model.HOST_METRIC, earlier)
+    kinds = store.spark.range(1).select(F.explode(F.lit(list(KIND_KEYWORDS))).alias("tipo"))
+    parts = {
+        "added": after.join(before, list(key), "left_anti"),
+        "removed": before.join(after, list(key), "left_anti"),
+        "stored": read_metrics(store),
+    }
+    rows = union_all(p.select("tipo", "clock", F.lit(n).alias("part")) for n, p in parts.items())
+    stored_clock = F.when(F.col("part") == "stored", F.col("clock"))
+    return (
+        rows.unionByName(kinds, allowMissingColumns=True)
+        .groupBy("tipo")
+        .agg(
+            *(F.count_if(F.col("part") == name).alias(name) for name in parts),
+            F.min(stored_clock).alias("oldest_clock"),
+            F.max(stored_clock).alias("newest_clock"),
+        )
+    )
+
+
 def expire_samples(store: Store, before: int) -> None:
-    """Take samples older than ``before`` out of the store, along with their edges.
+    """Take samples older than ``before`` out of the store, with their edges, pending ones too.
 
-    Whole days are dropped unread; only the day that holds ``before`` is rewritten.
+    Whole days are dropped unread. Of the day that holds ``before``, only folders with an expired
+    row are rewritten.
     """
-    boundary, unexpired = [day_text(before)], F.col("clock") >= before
     nodes = (model.HOST_METRIC, model.SAMPLE, model.THINNED_SAMPLE)
-    timed = (*nodes, *METRIC_EDGES, model.ITEM_SAMPLE)
-    kept = {table: store.read(table, boundary).where(unexpired) for table in timed}
-    kept[model.ITEM_THINNED] = store.read(model.ITEM_THINNED, boundary).join(
-        kept[model.THINNED_SAMPLE], list(model.THINNED_SAMPLE.key), "left_semi"
-    )
+    timed = [layer for node in nodes for layer in layers.layers_of(node)]
+    timed += [*METRIC_EDGES, model.ITEM_SAMPLE, model.ITEM_SAMPLE.pending]
+    due = [table for table in timed if stored_days(store, table, until=before)]
+    in_parallel(store.spark, [partial(_expire_by_clock, store, table, before) for table in due])
 
-    def expire(table: Table) -> None:
-        if days := stored_days(store, table, until=before):
-            store.write(table, kept[table], replacing=store.listed(table, days), regroup=False)
+    # The edges of thinned samples have no clock, and follow their nodes.
+    node, boundary = model.THINNED_SAMPLE, [day_text(before)]
+    for edges in (model.ITEM_THINNED, model.ITEM_THINNED.pending):
+        if days := stored_days(store, edges, until=before):
+            left = layers.overlaid(store, node, layers.folders_of(store, node, boundary))
+            kept = store.read(edges, boundary).join(left, list(node.key), "left_semi")
+            store.write(edges, kept, replacing=store.listed(edges, days))
 
-    in_parallel(store.spark, [partial(expire, table) for table in kept])
+
+def _expire_by_clock(store: Store, table: Table, before: int) -> None:
+    """What is left of the hour that has begun to expire goes into folders of its own.
+
+    A loop that trims every few minutes then rewrites only those, and the rest of the day hourly.
+    """
+    boundary, next_hour = day_text(before), before - before % HOUR + HOUR
+    past = [day for day in stored_days(store, table, until=before) if day != boundary]
+    extents = store.with_home(table, [boundary]).groupBy(HOME).agg(F.min("clock"), F.max("clock"))
+    mixed = {folder: last for folder, first, last in extents.collect() if first < before}
+    if not past and not mixed:
+        return
+    rows, gone = store.scan(table, mixed), [*store.listed(table, past), *mixed]
+    store.write(table, rows.where(F.col("clock").between(before, next_hour - 1)), replacing=gone)
+    if any(last >= next_hour for last in mixed.values()):
+        store.write(table, rows.where(F.col("clock") >= next_hour), regroup=False)

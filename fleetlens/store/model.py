@@ -1,19 +1,26 @@
 """The property graph: one table per node label and per edge type."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import functions as F
 
 from fleetlens.columns import Columns
 from fleetlens.functions.clock import utc_day
+from fleetlens.store.revisions import REVISION
 from fleetlens.store.tables import Partitioning, Table
 
 
 @dataclass(frozen=True, eq=False)
 class NodeType(Table):
-    """A table of nodes. ``label`` is what a graph database calls them."""
+    """A table of nodes. ``label`` is what a graph database calls them.
+
+    The largest keep their changed rows in a table of ``corrections``, and those that still change
+    in a table of ``open`` ones; see ``layers``.
+    """
 
     label: str = field(kw_only=True)
+    corrections: Table | None = field(default=None, kw_only=True)
+    open: Table | None = field(default=None, kw_only=True)
 
 
 @dataclass(frozen=True, eq=False)
@@ -21,13 +28,15 @@ class EdgeType(Table):
     """A table of edges. A row is the keys of its two ends, and never repeats.
 
     ``label`` is their type in a graph database. ``shared`` says that any number of sources may link
-    to the same target.
+    to the same target. Edges that the source offers only once wait in the table ``pending`` if
+    their target is stored before their source.
     """
 
     label: str = field(kw_only=True)
     source: NodeType = field(kw_only=True)
     target: NodeType = field(kw_only=True)
     shared: bool = field(kw_only=True)
+    pending: Table | None = field(default=None, kw_only=True)
 
 
 def by_day(clock: str) -> Partitioning:
@@ -42,8 +51,22 @@ BY_EVENT_BLOCK = Partitioning(
 )
 
 
-def _node(name: str, key: Columns, properties: Columns, label: str = "", **layout) -> NodeType:
-    return NodeType(name, {**key, **properties}, tuple(key), label=label or name, **layout)
+def _node(
+    name: str,
+    key: Columns,
+    properties: Columns,
+    label: str = "",
+    corrections: bool = False,
+    with_open: bool = False,
+    **layout,
+) -> NodeType:
+    columns, layers = {**key, **properties}, {}
+    if corrections:
+        revised = {**columns, REVISION: "bigint"}
+        layers["corrections"] = Table(f"{name}_corrections", revised, tuple(key), **layout)
+    if with_open:
+        layers["open"] = Table(f"{name}_open", columns, tuple(key), **layout, bucket_by="itemid")
+    return NodeType(name, columns, tuple(key), label=label or name, **layers, **layout)
 
 
 def _edge(
@@ -54,6 +77,11 @@ def _edge(
     return EdgeType(name, columns, tuple(columns), target.partitioning, **ends)
 
 
+def _waiting(edge: EdgeType) -> EdgeType:
+    layout = edge.columns, edge.key, edge.partitioning, edge.source.key
+    return replace(edge, pending=Table(f"{edge.name}_pending", *layout))
+
+
 HOST = _node(
     "Host",
     dict(hostid="bigint"),
@@ -78,6 +106,15 @@ INTERFACE = _node(
     dict(ip="string", dns="string", port="string", type="int", main="int"),
 )
 TEMPLATE = _node("Template", dict(templateid="bigint"), dict(nome="string"))
+# Where a discovered item comes from. Other items have none of these.
+ORIGIN = dict(
+    owner_hostid="bigint",
+    owner_host="string",
+    prototype_itemid="bigint",
+    prototype_name="string",
+    rule_itemid="bigint",
+    rule_name="string",
+)
 ITEM = _node(
     "Item",
     dict(itemid="bigint"),
@@ -87,8 +124,7 @@ ITEM = _node(
         value_type="int",
         units="string",
         last_snapshot="int",
-        prototypeid="bigint",
-        ruleid="bigint",
+        **ORIGIN,
     ),
     bucket_by="itemid",
 )
@@ -130,7 +166,9 @@ THINNED_SAMPLE = _node(
     dict(clock="bigint", value="double", tipo="string", timestamp="string"),
     label="Metrica",
     partitioning=by_day("window_start"),
-    bucket_by="itemid",
+    order=("itemid", "window_start"),
+    corrections=True,
+    with_open=True,
 )
 HOST_METRIC = _node(
     "MetricaHost",
@@ -147,7 +185,7 @@ HOST_METRIC = _node(
     label="Metrica",
     partitioning=by_day("clock"),
     order=("tipo", "hostid", "itemid", "clock"),
-    bucket_by="itemid",
+    corrections=True,
 )
 TREND = _node(
     "Tendencia",
@@ -155,7 +193,7 @@ TREND = _node(
     dict(num="bigint", value_min="double", value_avg="double", value_max="double"),
     partitioning=by_day("clock"),
     order=("itemid", "clock"),
-    bucket_by="itemid",
+    corrections=True,
 )
 
 HOST_TAG = _edge("TEM_TAG", HOST, TAG, shared=True)
@@ -164,9 +202,9 @@ HOST_INTERFACE = _edge("TEM", HOST, INTERFACE)
 HOST_TEMPLATE = _edge("USA", HOST, TEMPLATE, shared=True)
 HOST_ITEM = _edge("TEM_ITEM", HOST, ITEM)
 HOST_TRIGGER = _edge("TEM_TRIGGER", HOST, TRIGGER, shared=True)
-TRIGGER_EVENT = _edge("GEROU", TRIGGER, EVENT)
-ITEM_SAMPLE = _edge("TEM_VALOR", ITEM, SAMPLE)
-ITEM_THINNED = _edge("TEM_VALOR_JANELA", ITEM, THINNED_SAMPLE, label="TEM_VALOR")
+TRIGGER_EVENT = _waiting(_edge("GEROU", TRIGGER, EVENT))
+ITEM_SAMPLE = _waiting(_edge("TEM_VALOR", ITEM, SAMPLE))
+ITEM_THINNED = _waiting(_edge("TEM_VALOR_JANELA", ITEM, THINNED_SAMPLE, label="TEM_VALOR"))
 HOST_MEASURED = _edge("TEVE_METRICA", HOST, HOST_METRIC)
 ITEM_MEASURED = _edge("REGISTROU", ITEM, HOST_METRIC)
 ITEM_TREND = _edge("TEM_TREND", ITEM, TREND)

@@ -16,8 +16,10 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.columns import Columns, ddl
+from fleetlens.columns import Columns, conformed, ddl
 from fleetlens.files import Folder
+from fleetlens.operators.audit import union_all
+from fleetlens.operators.joins import fits_broadcast, near_keys
 from fleetlens.operators.merge import IS_REMOVED, changed_rows, replaced_rows
 from fleetlens.session import staged, work_folder
 
@@ -67,6 +69,11 @@ class Table:
         levels = {self.partitioning.column: self.partitioning.kind} if self.partitioning else {}
         return levels | ({"bucket": "int"} if self.bucket_by else {})
 
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that the keys of ``rows`` belong to."""
+        names = rows.select(self.partitioning.value().alias("name")).distinct()
+        return {row.name for row in names.select(F.col("name").cast("string")).collect()}
+
 
 @dataclass(frozen=True)
 class Written:
@@ -110,11 +117,15 @@ class Store:
 
     def commit(self, **progress: Any) -> None:
         """Publish all writes since the last commit, together with ``progress``."""
-        number = self._state["number"] + 1
-        state = self._state | {"number": number, "progress": {**self.progress, **progress}}
-        self.folder.create_text(f"{POINTER}/{number:010d}.json", json.dumps(state))
+        self.note(**progress)
+        state = self._state | {"number": self._state["number"] + 1}
+        self.folder.create_text(f"{POINTER}/{state['number']:010d}.json", json.dumps(state))
         self._state = state
 
+    def note(self, **progress: Any) -> None:
+        """Add to the progress that the next commit publishes."""
+        self._state["progress"].update(progress)
+
     @property
     def progress(self) -> Mapping[str, Any]:
         """What jobs noted with their commits, such as cursors."""
@@ -149,7 +160,7 @@ class Store:
     def partitions_near(self, table: Table, rows: DataFrame) -> set[str]:
         """The stored partitions in which the keys of ``rows`` could lie."""
         stored = set(self.folders(table))
-        return stored & _partitions_of(table, rows) if len(stored) > 1 else stored
+        return stored & table.partitions_of(rows) if len(stored) > 1 else stored
 
     def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows of those partitions."""
@@ -169,7 +180,7 @@ class Store:
         ``regroup=False`` to save that shuffle if they are grouped already.
         """
         target = f"{table.name}/write={self._state['number'] + 1:08d}-{uuid4().hex[:12]}"
-        rows, levels = _conformed(rows, table.columns), list(table.levels())
+        rows, levels = conformed(rows, table.columns), list(table.levels())
         if table.partitioning:
             rows = rows.withColumn(table.partitioning.column, table.partitioning.value())
         if table.bucket_by:
@@ -186,7 +197,7 @@ class Store:
         folders: dict[str, list[str]] = {}
         for path in self.listed(table) + added:
             if path not in replaced:
-                partition = path.split("/")[2].partition("=")[2] if table.partitioning else WHOLE
+                partition = partition_of(path) if table.partitioning else WHOLE
                 folders.setdefault(partition, []).append(path)
         self._record(table, folders)
         return Written(added, replaced)
@@ -205,8 +216,8 @@ class Store:
     ) -> Written:
         """Merge ``batches`` by key, as ``changed_rows`` describes. No row is removed.
 
-        New keys are appended, and a folder is rewritten only if one of its rows changes. Naming
-        the stored partitions that the keys lie ``within`` saves a pass over the batches.
+        New keys are appended, and a folder is rewritten only if one of its rows changes. Other keys
+        are dropped at the scan. Naming the partitions that the keys lie ``within`` saves a pass.
         """
         stored = self.folders(table) if within is None else within
         if not stored and len(batches) == 1:
@@ -216,27 +227,31 @@ class Store:
             rows = changed_rows(self.read(table, stored), batches, table.key)
             return self.write(table, rows, regroup=regroup)
         with ExitStack() as stack:
-            if within is None and len(stored) > 1:
+            known = self.with_home(table, stored) if len(stored) == 1 else None
+            if known is None or not fits_broadcast(known):
                 batches = [stack.enter_context(staged(batch)) for batch in batches]
-                within = {name for batch in batches for name in _partitions_of(table, batch)}
-            changes = changed_rows(self._with_home(table, within), batches, table.key, keep)
+                keys = union_all(batch.select(*table.key) for batch in batches)
+                known = self.with_home(table, within or self.partitions_near(table, keys))
+                known = near_keys(known, keys, *table.key)
+            changes = changed_rows(known, batches, table.key, keep)
             return self._apply(table, changes.withColumn(IS_REMOVED, F.lit(False)))
 
     def replace(self, table: Table, scope: DataFrame, rows: DataFrame) -> Written:
         """Make ``rows`` the only stored ones that match a row of ``scope`` in its columns.
 
-        As in ``upsert``, only folders in which a row changes or goes are rewritten.
+        Only folders in which a row changes or goes are rewritten. ``scope`` is a fixed set of rows.
         """
         if not self.folders(table):
             return self.write(table, rows)
-        stored = self._with_home(table, self.partitions_near(table, scope))
-        old = stored.join(scope, scope.columns, "left_semi")
-        return self._apply(table, replaced_rows(old, _conformed(rows, table.columns), table.key))
+        stored = self.with_home(table, self.partitions_near(table, scope))
+        old = near_keys(stored, scope, *scope.columns).join(scope, scope.columns, "left_semi")
+        return self._apply(table, replaced_rows(old, conformed(rows, table.columns), table.key))
 
-    def inserted(self, table: Table, written: Written) -> DataFrame:
-        """The rows of a write whose keys were not stored before it."""
-        earlier = self.scan(table, written.replaced)
-        return self.scan(table, written.folders).join(earlier, list(table.key), "left_anti")
+    def with_home(self, table: Table, partitions: Collection[str]) -> DataFrame:
+        """The rows of some partitions, each with its folder as ``HOME``."""
+        steps = ", ".join(f"'/{level}=', {level}" for level in ("write", *table.levels()))
+        rows = self._open(table, self.listed(table, partitions))
+        return rows.selectExpr(*table.columns, f"concat('{table.name}', {steps}) AS {HOME}")
 
     def _apply(self, table: Table, changes: DataFrame) -> Written:
         with staged(changes) as changes:
@@ -254,26 +269,15 @@ class Store:
         columns = {**table.columns, "write": "string", **table.levels()}
         paths = [self.folder.path(folder) for folder in folders]
         if not paths:
-            return _conformed(self.spark.sql("SELECT 1 WHERE false"), columns)
+            return conformed(self.spark.sql("SELECT 1 WHERE false"), columns)
         reader = self.spark.read.schema(ddl(columns))
         return reader.option("basePath", self.folder.path(table.name)).parquet(*paths)
 
-    def _with_home(self, table: Table, partitions: Collection[str] | None) -> DataFrame:
-        steps = ", ".join(f"'/{level}=', {level}" for level in ("write", *table.levels()))
-        rows = self._open(table, self.listed(table, partitions))
-        return rows.selectExpr(*table.columns, f"concat('{table.name}', {steps}) AS {HOME}")
-
     def _record(self, table: Table, folders: Folders) -> None:
         entry = {"columns": dict(table.columns), "key": list(table.key), "folders": folders}
         self._state["tables"][table.name] = entry
 
 
-def _conformed(rows: DataFrame, columns: Columns) -> DataFrame:
-    values = dict.fromkeys(columns, "NULL") | {c: f"`{c}`" for c in rows.columns}
-    casts = (f"CAST({values[c]} AS {kind}) AS `{c}`" for c, kind in columns.items())
-    return rows.selectExpr(*casts)
-
-
-def _partitions_of(table: Table, rows: DataFrame) -> set[str]:
-    names = rows.select(table.partitioning.value().alias("name")).distinct()
-    return {row.name for row in names.select(F.col("name").cast("string")).collect()}
+def partition_of(folder: str) -> str:
+    """The partition that a folder of a partitioned table belongs to."""
+    return folder.split("/")[2].partition("=")[2]

@@ -32,6 +32,7 @@ TRIGGER_STATE = Table(
     ("triggerid",),
     bucket_by="triggerid",
 )
+EVENT_TABLES = (model.EVENT, model.TRIGGER_EVENT, COUNTED_EVENTS, TRIGGER_STATE)
 
 # Routes of at most this many bytes are broadcast. Larger ones are joined in this many parts.
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -57,7 +58,7 @@ def stream_events(
             graph.merge(loads.sync_events(arrived))
 
     recent = samples.after(events.trigger_event_rows(tables), now - backfill_days * DAY)
-    merge_batches(recent, merge, graph, "events", interval)
+    merge_batches(recent, merge, graph, "events", interval, EVENT_TABLES)
     return (
         graph.with_linked(model.TRIGGER_EVENT)
         .withColumnRenamed("objectid", "triggerid")
@@ -86,7 +87,8 @@ def stream_trigger_state(
             update = partial(target.upsert, TRIGGER_STATE, events.trigger_states(fresh, earlier))
             in_parallel(spark, [update, partial(target.write, COUNTED_EVENTS, fresh)])
 
-    merge_batches(events.trigger_event_rows(tables), merge, target, "trigger_state", interval)
+    log = events.trigger_event_rows(tables)
+    merge_batches(log, merge, target, "trigger_state", interval, EVENT_TABLES)
     return target.read(TRIGGER_STATE)
 
 

@@ -1,12 +1,13 @@
 """Running a stream into a store, so that it resumes after a stop."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetlens.sources import FrameSource, Source, SourceLike, open_source
-from fleetlens.store.tables import Store
+from fleetlens.store.gathering import gather
+from fleetlens.store.tables import Store, Table
 
 
 def arriving(spark: SparkSession, source: SourceLike, max_files: int | None, *names: str) -> Source:
@@ -35,14 +36,17 @@ def merge_batches(
     store: Store,
     name: str,
     interval: int | None,
+    tables: Sequence[Table],
 ) -> None:
     """Call ``merge`` on each batch of ``rows`` and commit all that it wrote at once.
 
     A stop between that commit and Spark's own replays the batch, so ``merge`` must be idempotent.
+    A store has one writer, so the stream itself gathers the small writes to its ``tables``.
     """
 
     def merge_and_commit(batch: DataFrame, _: int) -> None:
         merge(batch)
+        gather(store, tables)
         store.commit()
 
     run(rows.writeStream.foreachBatch(merge_and_commit), store, name, interval)

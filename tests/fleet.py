@@ -36,6 +36,19 @@ def frame(spark: SparkSession, rows, **columns: str) -> DataFrame:
     return spark.createDataFrame(_arrow(columns, rows))
 
 
+class Timer:
+    """A clock that moves only when slept on."""
+
+    def __init__(self, now):
+        self.now = now
+
+    def time(self):
+        return self.now
+
+    def sleep(self, seconds):
+        self.now += seconds
+
+
 class Fleet:
     """Collects source rows; each ``write`` adds those collected since the last as new files."""
 

@@ -114,7 +114,7 @@ def test_a_newer_sample_replaces_the_thinned_one_but_no_synced_one(spark, fleet,
     assert rows_of(left, "total") == [(0,), (0,)]
 
 
-def test_a_corrected_reading_rewrites_one_bucket_and_no_edge(spark, fleet, store):
+def test_a_corrected_reading_rewrites_no_metric_and_no_edge(spark, fleet, store):
     for hostid in range(1, 21):
         fleet.measured(hostid, [1.0, 2.0])
     samples.stream_host_metrics(spark, fleet.write(), store)
@@ -123,9 +123,8 @@ def test_a_corrected_reading_rewrites_one_bucket_and_no_edge(spark, fleet, store
     stored = samples.stream_host_metrics(spark, fleet.write(), store)
     after = Graph(spark, store)
     assert rows_of(stored.where("itemid = 1"), "valor") == [(1.0,), (3.0,)]
-    old, new = (set(graph.listed(model.HOST_METRIC)) for graph in (before, after))
-    assert (len(old), len(old - new), len(new - old)) == (4, 1, 1)
-    assert all(before.listed(edge) == after.listed(edge) for edge in METRIC_EDGES)
+    for table in (model.HOST_METRIC, *METRIC_EDGES):
+        assert before.listed(table) == after.listed(table)
 
 
 def test_a_batch_that_changes_no_alert_rewrites_none(spark, fleet, store):

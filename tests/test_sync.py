@@ -10,23 +10,10 @@ from fleetlens.store import model
 from fleetlens.store.graph import Graph
 from fleetlens.store.metrics import METRIC_EDGES, expire_samples
 from tests.compare import rows_of
-from tests.fleet import NOW, Fleet, frame
+from tests.fleet import NOW, Fleet, Timer, frame
 from tests.receiver import Receiver
 
 
-class Timer:
-    """A clock that moves only when slept on."""
-
-    def __init__(self, now):
-        self.now = now
-
-    def time(self):
-        return self.now
-
-    def sleep(self, seconds):
-        self.now += seconds
-
-
 def test_a_second_cycle_writes_nothing_and_the_graph_is_sound(spark, odd_tables, store):
     def folders():
         return [Graph(spark, store).folders(table) for table in upkeep.ALL_TABLES]
@@ -190,8 +177,8 @@ def test_discovered_items_follow_only_links_to_parents_of_the_right_sort(spark,
     links = [(20, 11), (20, 10), (21, 20), (30, 20), (30, 20), (30, 21), (31, 5), (31, 21)]
     fleet.add("item_discovery", *links, (32, 10), (32, 32), (40, 20), (99, 20))
     enriched = loads.discovered_item_enrichment(spark, fleet.write())
-    assert rows_of(enriched, "itemid", "prototypeid", "ruleid", "hostid") == [
-        (30, 20, 10, 1),
+    assert rows_of(enriched, "itemid", "prototype_itemid", "rule_itemid", "host") == [
+        (30, 20, 10, "host-1"),
         (31, 21, None, None),
         (32, None, None, None),
         (33, None, None, None),
