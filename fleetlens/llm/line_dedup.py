@@ -6,7 +6,8 @@ in built-in Spark functions alone:
 1. Words are counted over the corpus, and each line becomes its set of tokens, rarest first.
 2. Lines with the same set are reduced to the first, combining before the shuffle.
 3. Similar sets must share a token of their short *prefixes*. A semi-join on those tokens keeps the
-   lines for which some other passes the length, positional and bitmap filters.
+   lines for which some other passes the length, positional and bitmap filters. Where very many
+   lines have a token, they are parted by the second token that they must share.
 4. Those suspects meet in tiles, where a second semi-join verifies the Jaccard index.
 
 Semi-joins stop at a line's first match and list no pairs, so groups of near copies stay cheap.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.corpus import recounted, spare_name, with_joined
 from fleetlens.llm.neighbourhoods import TILE, in_tiles, neighbourhoods
-from fleetlens.operators.joins import narrowed
+from fleetlens.operators.joins import narrowed, without_keys
 from fleetlens.session import changed_settings, freeing_shuffles, materialize
 
 # Lines are ordered by these. The hash tells apart documents that have the same id.
@@ -40,6 +41,9 @@ BITS = (*(1 << bit for bit in range(63)), -1 << 63)
 
 BLOCK_TOKENS = 1 << 20
 
+# In a crowded bucket, a set first looks for a partner among about this many others.
+HAND_LINES = 16
+
 # Words are counted in this many slots, all of which fit the first level of Spark's aggregate map.
 SLOT_BITS = 18
 COUNTING = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(SLOT_BITS)}
@@ -122,6 +126,10 @@ class _Filters:
         """So many of a set's rarest tokens that any similar set has one of them among its own."""
         return F.expr(f"size * {self.of - self.shared} DIV {self.of} + 1")
 
+    def may_share_one(self) -> Column:
+        """Whether a set is so small that a single common token can make it similar to another."""
+        return F.col("size") * self.shared <= self.of
+
     def size_classes(self) -> Column:
         """The classes of size in which a set can meet a match; two sets meet in the larger's."""
         largest = F.expr(f"size * {self.of} DIV {self.shared}")
@@ -146,7 +154,10 @@ class _Filters:
         return self.enough(F.least("x.size", "y.size"))
 
     def positional(self) -> Column:
-        """At their first common token, sets share at most what is left of either."""
+        """At their first common token, sets share at most what is left of either.
+
+        That is no more than their sizes, so this implies the length filter.
+        """
         return self.enough(F.least("x.rest", "y.rest"))
 
     def bitmap(self) -> Column:
@@ -238,7 +249,10 @@ def _frequency_levels(lines: DataFrame, slots: int) -> list[int]:
 
 
 def _distinct_sets(lines: DataFrame, levels: list[int], filters: _Filters) -> DataFrame:
-    """Per distinct set: a hash as ``member``, ``size``, ``prefix``, bitmap and first place."""
+    """Per distinct set: a hash as ``member``, ``size``, bitmap, first place and ``prefix``.
+
+    The prefix is stored with one token more, within which similar sets share a second one.
+    """
 
     def token(word: Column) -> Column:
         level = _lookup(levels)[word.bitwiseAND(len(levels) - 1)]
@@ -253,7 +267,7 @@ def _distinct_sets(lines: DataFrame, levels: list[int], filters: _Filters) -> Da
         _bitmap_part(0).alias(BITMAP[0]),
         F.struct(
             *PLACE,
-            F.slice("tokens", 1, filters.prefix_length()).alias("prefix"),
+            F.slice("tokens", 1, filters.prefix_length() + 1).alias("prefix"),
             *(_bitmap_part(part).alias(BITMAP[part]) for part in range(1, len(BITMAP))),
         ).alias("line"),
     )
@@ -262,17 +276,16 @@ def _distinct_sets(lines: DataFrame, levels: list[int], filters: _Filters) -> Da
 
 
 def _suspects(sets: DataFrame, filters: _Filters, block_lines: int) -> DataFrame:
-    """Each ``member`` with the buckets in which it may first meet a match.
+    """Each ``member`` with the buckets in which another set passes all filters with it.
 
     A ``bucket`` is a prefix token and a class of size. Sets that also share the token before it met
-    there already. A bucket of more than ``block_lines`` sets would be a hot key, so those skip the
-    filters here and all become suspects, since tiles can share out their comparisons.
+    there already. A bucket of more than ``block_lines`` sets would be a hot key, and is split.
     """
     entries = (
         sets.withColumn("size_class", F.explode(filters.size_classes()))
         .select("*", F.posexplode("prefix").alias("position", "token"))
         .withColumn("rest", F.col("size") - F.col("position"))
-        .where(filters.reaches_class())
+        .where((F.col("position") < filters.prefix_length()) & filters.reaches_class())
         .select(
             F.col("token").bitwiseXOR(F.col("size_class")).alias("bucket"),
             "member",
@@ -280,24 +293,62 @@ def _suspects(sets: DataFrame, filters: _Filters, block_lines: int) -> DataFrame
             *BITMAP,
             "rest",
             F.get("prefix", F.col("position") - 1).alias("previous"),
+            F.slice("prefix", F.col("position") + 2, F.size("prefix")).alias("later"),
         )
     )
     frequent = entries.where(F.col("bucket") >= _level(block_lines) << HASH_BITS)
-    crowded = materialize(
-        frequent.groupBy("bucket").count().where(F.col("count") > block_lines).select("bucket")
-    )
-    quiet = entries.join(crowded, "bucket", "left_anti")
-    may_match = (
-        (F.col("x.bucket") == F.col("y.bucket"))
-        & filters.bitmap()
-        & filters.positional()
-        & (F.col("x.member") != F.col("y.member"))
-        & F.coalesce(F.col("x.previous") != F.col("y.previous"), F.lit(True))
-    )
+    crowded = materialize(frequent.groupBy("bucket").count().where(F.col("count") > block_lines))
+    quiet = entries.drop("later").join(crowded, "bucket", "left_anti")
+    first_meeting = F.coalesce(F.col("x.previous") != F.col("y.previous"), F.lit(True))
     # Both sides are the same plan, so Spark shuffles the entries once and reads them twice.
-    screened = quiet.alias("x").join(quiet.alias("y"), may_match, "left_semi")
-    unscreened = frequent.join(crowded, "bucket", "left_semi")
-    return screened.select("member", "bucket").union(unscreened.select("member", "bucket"))
+    suspects = _screened(quiet, quiet, ["bucket"], filters, first_meeting)
+    if crowded.isEmpty():
+        return suspects
+    return suspects.union(_crowded_suspects(frequent.join(crowded, "bucket"), filters, block_lines))
+
+
+def _crowded_suspects(entries: DataFrame, filters: _Filters, block_lines: int) -> DataFrame:
+    """The same for crowded buckets, in groups of bounded size.
+
+    A crowd of near copies is settled at once, since each finds a partner in any small hand. Other
+    sets meet only those that share a ``second`` token with them, block by block if these are many.
+    """
+    hand = F.pmod("member", F.ceil(F.col("count") / HAND_LINES))
+    dealt = entries.drop("later").withColumn("hand", hand)
+    settled = materialize(_screened(dealt, dealt, ["bucket", "hand"], filters))
+
+    def paired(rows: DataFrame) -> DataFrame:
+        seconds = F.when(filters.may_share_one(), F.array_append("later", F.lit(0).cast("long")))
+        each = F.posexplode(seconds.otherwise(F.col("later"))).alias("skipped", "second")
+        return rows.select("*", each).selectExpr(
+            "bucket", "second", "member", "size", *BITMAP, "rest - skipped AS rest"
+        )
+
+    part = ["bucket", "second"]
+    seekers = materialize(paired(without_keys(entries, settled, "bucket", "member")))
+    sought = narrowed(entries, seekers, "bucket")
+    partners = materialize(narrowed(paired(sought), seekers, *part))
+    sizes = partners.groupBy(part).agg(F.ceil(F.count("*") / block_lines).alias("blocks"))
+    large, blocks = materialize(sizes.where("blocks > 1")), F.coalesce("blocks", F.lit(1))
+    every_block, own_block = F.explode(F.sequence(F.lit(0), blocks - 1)), F.pmod("member", blocks)
+    seekers = seekers.join(large, part, "left").withColumn("block", every_block)
+    partners = partners.join(large, part, "left").withColumn("block", own_block)
+    return settled.union(_screened(seekers, partners, [*part, "block"], filters).distinct())
+
+
+def _screened(
+    seekers: DataFrame, partners: DataFrame, key: list[str], filters: _Filters, *more: Column
+) -> DataFrame:
+    """The ``member`` and ``bucket`` of each seeker that passes the filters with some partner."""
+    may_match = [
+        *(F.col(f"x.{name}") == F.col(f"y.{name}") for name in key),
+        filters.bitmap(),
+        filters.positional(),
+        F.col("x.member") != F.col("y.member"),
+        *more,
+    ]
+    matched = seekers.alias("x").join(partners.alias("y"), may_match, "left_semi")
+    return matched.select("member", "bucket")
 
 
 def _verified(

@@ -58,6 +58,32 @@ def test_lines_of_all_sizes_match_the_plain_comparison(spark, threshold, block_l
     assert rows_of(result) == by_all_earlier_lines(dict(enumerate(texts)), threshold)
 
 
+@pytest.mark.parametrize("threshold", ["0.8", "0.3"])
+def test_crowded_buckets_lose_no_match_when_parted_by_a_second_token(spark, monkeypatch, threshold):
+    rng, words = random.Random(3), [f"w{n}" for n in range(24)]
+    texts = [" ".join(rng.sample(words, rng.randint(1, 11))) for _ in range(600)]
+    texts += [f"{lead} {lead}{n} x" for lead in "ab" for n in range(9)] + ["a", "b x"]
+    monkeypatch.setattr(line_dedup, "HAND_LINES", 0.01)
+    result = drop_repeated_lines(documents(spark, texts), float(threshold), block_lines=2)
+    assert rows_of(result) == by_all_earlier_lines(dict(enumerate(texts)), threshold)
+
+
+def test_of_many_lines_from_few_words_hardly_any_reach_verification(spark, monkeypatch):
+    def noting(members, load):
+        sizes.extend(row["count"] for row in members.groupBy("anchor").count().collect())
+        return in_tiles(members, load)
+
+    rng, words = random.Random(5), [f"w{n}" for n in range(100)]
+    lines = [rng.sample(words, 12) for _ in range(80_000)]
+    lines += [line[1:] for line in lines[:50]]
+    texts = ["\n".join(map(" ".join, lines[at : at + 50])) for at in range(0, len(lines), 50)]
+    in_tiles, sizes = line_dedup.in_tiles, []
+    monkeypatch.setattr(line_dedup, "in_tiles", noting)
+    shortened = drop_repeated_lines(documents(spark, texts)).where("n_removed_lines > 0")
+    assert rows_of(shortened) == [(len(texts) - 1, "", 50)]
+    assert sum(size * (size - 1) // 2 for size in sizes) < 1_000_000
+
+
 def test_cases_by_hand(spark):
     cases = [
         (None, "a b c d e", "a b c d e", 0),
