@@ -16,6 +16,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from fleetlens.llm.batches import offsets_of, raw_bytes, with_computed
 from fleetlens.llm.tokenizing import (
@@ -120,6 +121,7 @@ class ByteCodec:
         self._pairs = pairs[current]
         self._merged = np.array([vocabulary[a + b] for a, b in merges], np.int64)[current]
         self._ranks = {pair: rank for rank, pair in enumerate(self._pairs)}
+        self._splitter = ByteLevel(add_prefix_space=False)
         self._memo = WordMemo(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -136,14 +138,20 @@ class ByteCodec:
     def _pair(self, left, right):
         return left * (self._gap + 1) + right
 
+    def _pieces(self, word: str) -> list[str]:
+        if word.isascii():
+            return SPLIT.findall(word)
+        # What else is a letter or a digit depends on the version of Unicode, so the library says.
+        return [word[start:end] for _, (start, end) in self._splitter.pre_tokenize_str(word)]
+
     def _split(self, word: str) -> list[str]:
         parts = self._added_pattern.split(word)
-        split = ([part] if part in self._added else SPLIT.findall(part) for part in parts)
+        split = ([part] if part in self._added else self._pieces(part) for part in parts)
         return list(chain.from_iterable(split))
 
     def _encode_words(self, words: list[str]) -> pa.Array:
         has_added = self._added_pattern.search("".join(words))
-        split = list(map(self._split if has_added else SPLIT.findall, words))
+        split = list(map(self._split if has_added else self._pieces, words))
         pieces = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
         ids = self._encode_pieces(pieces.dictionary).take(pieces.indices)
         return joined_runs(ids, offsets_of(list(map(len, split))))

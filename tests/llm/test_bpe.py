@@ -39,6 +39,16 @@ def test_segment_trees_merge_as_the_library_does(codec, byte_bpe, texts):
     assert codec.decode(encoded) == texts
 
 
+def test_every_code_point_is_split_as_the_library_does(codec, byte_bpe):
+    signs = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    for plane in range(0, len(signs), 1 << 16):
+        runs = (signs[at : at + 512] for at in range(plane, plane + (1 << 16), 512))
+        texts = ["".join(f"a{sign}'s {sign}1 " for sign in run) for run in runs]
+        expected = byte_bpe.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        encoded = codec.encode(pa.array(texts)).to_pylist()
+        assert all(ids_of(ids) == each.ids for ids, each in zip(encoded, expected, strict=True))
+
+
 @pytest.mark.parametrize("name", ["byte_bpe", "word_bpe"])
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(request, name):
     library = request.getfixturevalue(name)
