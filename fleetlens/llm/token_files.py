@@ -1,15 +1,13 @@
 """Writing a corpus as compressed files of token ids, and reading it back.
 
-A folder holds ``.pfor`` files (see ``pfor``) and a Parquet ``manifest`` that lists them in order.
-Every task attempt writes under names of its own and Spark commits only one attempt's part of the
-manifest, so what a lost executor left behind is never read.
+A corpus is a run of *chunks*, each a few megabytes in the layout of ``pfor``. They are stored as a
+binary column of Parquet, so Spark commits and reads them on any file system that it knows, and what
+a lost executor left behind is never seen. The ``manifest`` tells where each task's *part* starts.
 """
 
 from collections.abc import Iterator
-from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +18,20 @@ from fleetlens.llm.batches import raw_bytes, slices
 from fleetlens.llm.corpus import whole_text
 from fleetlens.llm.tokenizing import ID, SLICE_BYTES, encode_documents, id_runs, share_tokenizer
 from fleetlens.operators.ordered import SUM, with_preceding
-from fleetlens.session import materialize, ship_package
+from fleetlens.session import ship_package
 
+CHUNKS = "chunks"
 MANIFEST = "manifest"
 
+# Chunks are large and packed already. Row groups are kept small, as a reader holds a whole one.
+STORING_CHUNKS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+}
+
 
 def write_token_files(
     docs: DataFrame,
@@ -31,71 +39,69 @@ def write_token_files(
     tokenizer_path: str,
     end_id: int,
     percentile: float = 0.97,
-    text_bytes_per_file: int = SLICE_BYTES,
+    text_bytes_per_chunk: int = SLICE_BYTES,
 ) -> None:
     """Write each document's token ids and then ``end_id``, by rising ``doc_id``.
 
     ``percentile`` is the share of a block's ids that must fit its width. Texts are shuffled once,
-    into even ranges of ids, and each task then encodes and writes its own files. A document is
-    never split between files, so a very long one gets a file to itself.
+    into even ranges of ids, and each task then encodes and writes its own part. A document is
+    never split between chunks, so a very long one gets a chunk to itself.
 
     A null or empty text is stored as just ``end_id``. Null ids come first, rows with equal ids are
     all stored, ordered by a hash of the text, and other columns are ignored. No rows give an
-    empty manifest. Raises ``FileExistsError`` if the folder holds a corpus already.
+    empty manifest. Raises ``FileExistsError`` if the folder holds a corpus or a part of one.
     """
     if not 0 < percentile <= 1:
         raise ValueError("percentile must be above 0 and at most 1")
     spark = docs.sparkSession
     target = Folder(spark, folder)
-    if target.names(MANIFEST):
-        raise FileExistsError(target.path(MANIFEST))
+    if target.names(CHUNKS):
+        raise FileExistsError(target.path(CHUNKS))
     ship_package(spark)
-    definition, uri = share_tokenizer(spark, tokenizer_path), target.uri()
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(uri)
-        files.create_dir(root)
-        part, attempt = TaskContext.get().partitionId(), uuid4().hex[:12]
-        runs = (b[rows] for b in batches for rows in slices(b["text"], text_bytes_per_file))
-        for number, run in enumerate(runs):
+    definition = share_tokenizer(spark, tokenizer_path)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, offset = TaskContext.get().partitionId(), 0
+        for run in (b[rows] for b in batches for rows in slices(b["text"], text_bytes_per_chunk)):
             data, offsets = raw_bytes(encode_documents(definition.value, run["text"], end_id))
             ids, lengths = data.view(ID), (offsets[1:] - offsets[:-1]) // ID.itemsize
-            name = f"part-{part:07d}-{number:07d}-{attempt}.pfor"
-            with files.open_output_stream(f"{root}/{name}") as file:
-                file.write(pfor.encode(run["doc_id"].to_pylist(), lengths, ids, percentile))
-            yield pa.record_batch({"file": [name], "documents": [len(run)], "tokens": [len(ids)]})
+            chunk = pfor.encode(run["doc_id"].to_pylist(), lengths, ids, percentile)
+            row = {"part": part, "offset": offset, "tokens": len(ids), "chunk": chunk}
+            yield pa.RecordBatch.from_pylist([row])
+            offset += len(ids)
 
-    written = materialize(
+    chunks = (
         docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         .withColumn("tie", F.xxhash64("text"))
         .orderBy("doc_id", "tie")
-        .mapInArrow(write, "file string, documents long, tokens long")
+        .mapInArrow(encode, "part long, offset long, tokens long, chunk binary")
     )
-    listed = with_preceding(written, "start", SUM, F.col("tokens"), [], ["file"])
-    listed.withColumn("start", F.zeroifnull("start")).write.parquet(target.path(MANIFEST))
+    chunks.write.options(**STORING_CHUNKS).parquet(target.path(CHUNKS))
+    stored = spark.read.parquet(target.path(CHUNKS))
+    parts = stored.groupBy("part").agg(F.sum("tokens").alias("tokens"))
+    listed = with_preceding(parts, "start", SUM, F.col("tokens"), [], ["part"])
+    listed.write.parquet(target.path(MANIFEST))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each written document's ``doc_id``, ``start`` (the ids before it) and ``token_ids``."""
     ship_package(spark)
-    source = Folder(spark, folder)
-    uri = source.uri()
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(uri)
-        for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            with files.open_input_stream(f"{root}/{entry['file']}") as stream:
-                file = pfor.TokenFile(stream.read())
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for start, chunk in (row for batch in batches for row in zip(*batch.columns)):
+            file = pfor.TokenFile(chunk.as_buffer())
             starts, ends = file.offsets[:-1], file.offsets[1:]
             yield pa.record_batch(
                 {
                     "doc_id": pa.array(file.doc_ids, pa.int64()),
-                    "start": entry["start"] + starts,
+                    "start": start.as_py() + starts,
                     "token_ids": id_runs(file.ids(), ends - starts),
                 }
             )
 
-    # The manifest is tiny beside its files, so Spark would not spread it by itself.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    manifest = spark.read.parquet(source.path(MANIFEST)).repartitionByRange(tasks, "start")
-    return manifest.mapInArrow(read, "doc_id long, start long, token_ids binary")
+    source = Folder(spark, folder)
+    chunks, manifest = (spark.read.parquet(source.path(name)) for name in (CHUNKS, MANIFEST))
+    # The manifest has one row per task that wrote.
+    placed = chunks.join(F.broadcast(manifest.select("part", "start")), "part")
+    placed = placed.selectExpr("start + offset AS start", "chunk")
+    return placed.mapInArrow(decode, "doc_id long, start long, token_ids binary")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from fleetlens.llm import pfor, queries
-from fleetlens.llm.token_files import read_token_files, write_token_files
+from fleetlens.llm.token_files import CHUNKS, read_token_files, write_token_files
 from tests.llm.corpora import ODD_TEXTS, documents, ids_of, with_clashes
 
 RNG = np.random.default_rng(1)
@@ -45,14 +45,16 @@ def test_cut_and_foreign_files_are_refused():
             pfor.TokenFile(damaged)
 
 
-def test_odd_rows_are_stored_by_rising_id_over_many_files(spark, tmp_path, word_bpe):
+def test_odd_rows_are_stored_by_rising_id_over_many_chunks(spark, tmp_path, word_bpe):
     texts = [*ODD_TEXTS, "twice", "twice", "no id"]
     ids = [*range(2**40, 2**40 - len(ODD_TEXTS), -1), -5, -5, None]
     folder = str(tmp_path / "with blank")
     docs = with_clashes(documents(spark, texts, ids))
-    write_token_files(docs, folder, word_bpe.path, end_id=1, text_bytes_per_file=64)
+    write_token_files(docs, folder, word_bpe.path, end_id=1, text_bytes_per_chunk=64)
     # What a failed attempt would leave behind; made up for this test.
-    (tmp_path / "with blank" / "part-0000000-0000000-lost.pfor").write_bytes(b"half a file")
+    attempt = tmp_path / "with blank" / CHUNKS / "_temporary"
+    attempt.mkdir()
+    (attempt / "part-00000-lost.parquet").write_bytes(b"half a file")
 
     ordered = sorted(zip(ids, texts), key=lambda row: (row[0] is not None, row[0]))
     tokens = [[*word_bpe(text), 1] for _, text in ordered]
@@ -61,11 +63,19 @@ def test_odd_rows_are_stored_by_rising_id_over_many_files(spark, tmp_path, word_
     assert [(row.doc_id, row.start, ids_of(row.token_ids)) for row in rows] == [
         (doc_id, start, run) for (doc_id, _), start, run in zip(ordered, starts, tokens)
     ]
-    assert len(list(tmp_path.glob("*/*.pfor"))) > 5
+    assert spark.read.parquet(f"{folder}/{CHUNKS}").count() > 5
     with pytest.raises(FileExistsError):
         write_token_files(docs, folder, word_bpe.path, end_id=1)
 
 
+def test_a_corpus_can_lie_where_only_spark_can_open_it(spark, tmp_path, word_bpe, settings):
+    folder = "viewfs://corpus/mounted/tokens"
+    with settings({"fs.viewfs.mounttable.corpus.link./mounted": tmp_path.as_uri()}):
+        write_token_files(documents(spark, ["far away"]), folder, word_bpe.path, end_id=1)
+        (row,) = read_token_files(spark, folder).collect()
+    assert (row.doc_id, row.start, ids_of(row.token_ids)) == (0, 0, [*word_bpe("far away"), 1])
+
+
 def test_an_empty_table_gives_an_empty_corpus(spark, tmp_path, word_bpe):
     write_token_files(documents(spark, []), str(tmp_path), word_bpe.path, end_id=1)
     assert read_token_files(spark, str(tmp_path)).collect() == []
