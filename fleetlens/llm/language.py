@@ -119,8 +119,11 @@ def keep_identified(
 ) -> DataFrame:
     """The rows whose text is in one of ``languages``, by default any, with ``min_score`` or more.
 
-    Texts without a letter go. Columns are left as they are.
+    Texts without a letter go. A model that has seen no language can tell against no other text, so
+    all those stay, unless ``languages`` are asked for. Columns are left as they are.
     """
+    if not model.languages and languages is None:
+        return docs.where(whole_text().rlike(r"\p{L}"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     wanted = list(set(model.languages if languages is None else languages) - {UNDETERMINED})
     accepted = spare_name()

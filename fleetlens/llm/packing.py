@@ -55,16 +55,20 @@ def pack(docs: DataFrame, capacity: int = 1024) -> DataFrame:
 
 
 def assemble(pieces: DataFrame, pad_id: int, capacity: int = 1024) -> DataFrame:
-    """Per ``sequence_id`` of ``pack``, its padded ``token_ids``, ``doc_ids`` and ``lengths``."""
+    """Per ``sequence_id`` of ``pack``, its ``token_ids``, ``doc_ids`` and ``lengths``.
+
+    A sequence is padded to ``capacity``, unless its length is a power of two as it is.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
     joined = F.aggregate("parts.token_ids", F.lit(b""), lambda done, part: F.concat(done, part))
     padding = F.lit(pad_id.to_bytes(ID.itemsize, "little"))
+    padded_length = F.when(F.bit_count("filled") == 1, F.col("filled")).otherwise(capacity)
     return (
         pieces.groupBy("sequence_id")
-        .agg(parts.alias("parts"))
+        .agg(parts.alias("parts"), F.sum("length").cast("int").alias("filled"))
         .select(
             "sequence_id",
-            F.rpad(joined, capacity * ID.itemsize, padding).alias("token_ids"),
+            F.rpad(joined, padded_length * ID.itemsize, padding).alias("token_ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
         )

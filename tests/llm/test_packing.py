@@ -73,10 +73,24 @@ def test_odd_rows_are_cut_placed_and_assembled(spark):
     expected = defaultdict(lambda: [0] * 16)
     for p in pieces:
         expected[p.sequence_id][p.offset : p.offset + p.length] = ids_of(p.token_ids)
+    for sequence_id, ids in expected.items():
+        filled = sum(p.length for p in pieces if p.sequence_id == sequence_id)
+        expected[sequence_id] = ids[:filled] if filled.bit_count() == 1 else ids
     sequences = assemble(placed, pad_id=0, capacity=16).collect()
     assert {row.sequence_id: ids_of(row.token_ids) for row in sequences} == expected
 
 
+def test_only_a_power_of_two_is_left_unpadded(spark):
+    pieces = spark.range(3, 6).selectExpr(
+        *(f"id AS {name}" for name in ("sequence_id", "doc_id", "length")),
+        "0 AS offset",
+        "unhex(repeat('07000000', int(id))) AS token_ids",
+    )
+    sequences = assemble(pieces, pad_id=0, capacity=6).orderBy("sequence_id").collect()
+    expected = [[7, 7, 7, 0, 0, 0], [7, 7, 7, 7], [7, 7, 7, 7, 7, 0]]
+    assert [ids_of(row.token_ids) for row in sequences] == expected
+
+
 def test_an_empty_table_has_no_pieces(spark):
     assert pack(tokenized(spark, [])).collect() == []
 

@@ -51,6 +51,11 @@ def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path, byte_bpe):
     assert packed == {doc_id: [*byte_bpe(text), 0] for doc_id, text in (left | {9: long}).items()}
 
 
+def test_a_corpus_without_language_labels_keeps_every_text_with_a_letter(spark):
+    docs = documents(spark, ["one", "日本語", "123", None], lang=[None] * 4)
+    assert rows_of(corpus_pipeline.identify_language(spark, docs, ""), "doc_id") == [(0,), (1,)]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, [], lang=[]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
