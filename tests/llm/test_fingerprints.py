@@ -1,10 +1,13 @@
 """Fingerprints follow how much of two texts is the same."""
 
 import random
+import zlib
+from itertools import combinations
 
 import pytest
 
-from fleetlens.llm.fingerprints import fingerprint, likeness, with_fingerprints
+from fleetlens.llm.fingerprints import SCRAMBLE, SYMBOLS, fingerprint, likeness, with_fingerprints
+from tests.compare import rows_of
 from tests.fleet import frame
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes
 
@@ -16,6 +19,49 @@ def likenesses(spark, pairs):
     return [forth for forth, _ in scores]
 
 
+def plain_signatures(text: bytes) -> dict[int, str]:
+    """The signatures of a text by their block size, worked out byte by byte."""
+    smallest, signatures = next(3 << n for n in range(64) if (3 << n) * 64 >= len(text)), {}
+    for block in (smallest, 2 * smallest):
+        chunks, window, last_trigger = [bytearray()], 0, 0
+        for end, byte in enumerate(text, 1):
+            chunks[-1].append(byte)
+            window = window >> 8 | byte << 48
+            if window * int(SCRAMBLE) % 2**64 < 2**64 // block:
+                chunks += [bytearray()] * (8 * (end - last_trigger) >= block)
+                last_trigger = end
+        signatures[block] = "".join(SYMBOLS[zlib.crc32(chunk) % 64] for chunk in chunks if chunk)
+    return signatures
+
+
+def plain_share(first: str, second: str) -> float:
+    """The share of symbols that the cheapest edit leaves alone, from the full table of prefixes."""
+    costs = list(range(len(second) + 1))
+    for done, a in enumerate(first, 1):
+        above, costs = costs, [done]
+        for n, b in enumerate(second):
+            costs.append(min(above[n] + (a != b), above[n + 1] + 1, costs[n] + 1))
+    longer = max(len(first), len(second))
+    return (longer - costs[-1]) / max(longer, 4)
+
+
+def test_signatures_and_likeness_equal_plain_loops_on_whole_texts(spark):
+    words = prose(random.Random(3), 900)
+    texts = [*ODD_TEXTS[1:], *(" ".join(words[skipped:]) for skipped in range(0, 900, 130))]
+    signatures = [plain_signatures(text.encode()) for text in texts]
+    expected = [
+        ":".join([str(min(own)), *own.values(), f"{zlib.crc32(text.encode()):08x}"])
+        for text, own in zip(texts, signatures)
+    ]
+    printed = with_fingerprints(documents(spark, texts))
+    assert rows_of(printed, "doc_id", "fingerprint") == list(enumerate(expected))
+    shares = [
+        max((plain_share(a[block], b[block]) for block in a.keys() & b.keys()), default=0)
+        for a, b in combinations(signatures, 2)
+    ]
+    assert likenesses(spark, list(combinations(expected, 2))) == pytest.approx(shares)
+
+
 def test_likeness_by_hand(spark):
     base = "6:ABCDEFGH:WXYZ:0"
     others = {

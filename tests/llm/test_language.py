@@ -1,7 +1,10 @@
 """Languages are learned from labelled texts and named from the text alone."""
 
+import math
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,39 @@ def test_only_labelled_texts_are_learned_as_distributions(model):
     assert np.exp(model.log_probabilities).sum(axis=1) == pytest.approx([1, 1], rel=1e-4)
 
 
+def plain_buckets(text: str) -> list[int]:
+    """The bucket of each n-gram that ends at each character, the leading border included."""
+    chars = "\0" + re.sub(r"[\x00-\x60\x7b-\x7f]+", " ", f" {text.lower()} ")
+    buckets = []
+    for end in range(1, len(chars) + 1):
+        for length in range(1, language.LONGEST_GRAM + 1):
+            hashed = 0
+            for char in chars[max(0, end - length) : end]:
+                hashed = (hashed + ord(char)) * int(language.MULTIPLIER) % 2**32
+            buckets.append(hashed >> (32 - language.BUCKET_BITS))
+    return buckets
+
+
+def test_posteriors_equal_a_plain_naive_bayes(spark):
+    rng, langs = random.Random(4), ["ka"] * 5 + ["öl"] * 2
+    known = [speech(rng, lang, 25) for lang in langs]
+    counts = {lang: Counter() for lang in SYLLABLES}
+    for lang, text in zip(langs, known):
+        counts[lang].update(plain_buckets(text))
+    mixed = [f"{speech(rng, 'ka', n)}, 12!\n{speech(rng, 'öl', n)}".upper() for n in (1, 3, 400)]
+    model = train_language_model(documents(spark, known, lang=langs))
+
+    for row in with_language(documents(spark, ["x", "to ey", *mixed]), model).collect():
+        buckets, odds = plain_buckets(row.text), {}
+        weight = min(1 / language.LONGEST_GRAM, language.EVIDENCE_CHARS / len(buckets))
+        for lang, own in counts.items():
+            total = own.total() + 0.1 * language.BUCKETS
+            likelihood = sum(math.log((own[bucket] + 0.1) / total) for bucket in buckets)
+            odds[lang] = math.exp(weight * (likelihood + math.log(langs.count(lang) / len(langs))))
+        assert row.lang_pred == max(odds, key=odds.get)
+        assert row.score == pytest.approx(max(odds.values()) / sum(odds.values()), abs=1e-4)
+
+
 def test_the_whole_text_decides(model):
     rng = random.Random(2)
     text = speech(rng, "ka", 12_000) + " " + speech(rng, "öl", 30_000)

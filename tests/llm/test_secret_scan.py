@@ -1,7 +1,10 @@
 """Secrets are found by shape and by randomness. Every key here is made up for the tests."""
 
 import hashlib
+import math
 import random
+import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -117,3 +120,48 @@ def test_the_report_lists_all_spans_and_digests_the_known_ones(spark, tmp_path):
         (0, 1, 0, 1, hashlib.sha256(known.encode()).hexdigest(), f"random:0:32,{known}"),
         (1, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
     ]
+
+
+def plain_scan(texts: list[str]) -> tuple[dict, list[list[tuple]]]:
+    """The cut-offs and each text's spans, from a list of all p-values and without any prefilter."""
+    shapes = {
+        "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?""", 6),
+        "access": ("", 20),
+        "hex": ("", 24),
+    }
+    values = {"assign": "[A-Za-z0-9+/_.=-]+", "access": "AKIA[A-Z0-9]+", "hex": "[0-9a-f]+"}
+    spans, strata, cutoffs = [[] for _ in texts], defaultdict(list), {}
+    for text, own in zip(texts, spans):
+        for kind, (lead, least) in shapes.items():
+            matches = re.finditer(f"{lead}({values[kind]})", text)
+            own += [(kind, *match.span()) for match in matches if len(match[1]) >= least]
+        for match in re.finditer(r"(?a)([\w+/-]{20,})=?=?", text):
+            covered = any(start <= match.start() and match.end(1) <= end for _, start, end in own)
+            if not covered and (encoding := infer_encoding(match[1])):
+                length = max(n for n in (20, 24, 32, 48, 64, 128) if n <= len(match[1]))
+                strata[encoding, length].append((randomness(match[1], encoding), match, own))
+    for stratum, found in strata.items():
+        above = {level: sum(p >= level for p, *_ in found) for level in LEVELS}
+        keys = (above[0.3] + 2 * math.sqrt(above[0.3]) + 2) / 0.7
+        passing = [level for level in LEVELS if keys * (1 - level) >= 0.95 * above[level]]
+        if above[LEVELS[0]]:
+            cutoffs[stratum] = min(passing, default=0.3)
+            for p, match, own in found:
+                own += [("random", *match.span())] * (p >= cutoffs[stratum])
+    return cutoffs, [sorted(own, key=lambda span: span[1]) for own in spans]
+
+
+def test_spans_and_cutoffs_equal_a_plain_scan_of_whole_texts(spark):
+    rng, parts = random.Random(7), ["Get", "V2", "Xml", "Id", "Http", "Tmp3", "Db", "Qz8"]
+    makers = [
+        lambda: made_up_key(rng, rng.choice(list(ENCODINGS)), rng.randrange(17, 70)),
+        lambda: "".join(rng.choices(parts, k=8)),
+        lambda: "AKIA" + made_up_key(rng, "upper_base36", rng.randrange(14, 19)),
+        lambda: rng.choice(["Api_Key' : ", "passwd=", "é😀 plain words", "TOKEN:ab"]),
+    ]
+    gaps = [" ", " ", "\n", "=", ""]
+    texts = ["".join(rng.choice(makers)() + rng.choice(gaps) for _ in range(n)) for n in range(60)]
+    cutoffs, spans = plain_scan(texts)
+    docs = documents(spark, texts)
+    assert fit_cutoffs(docs) == cutoffs and len(set(cutoffs.values())) > 1
+    assert rows_of(with_secret_spans(docs), "doc_id", "spans") == list(enumerate(spans))
