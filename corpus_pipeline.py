@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables, and
-works on all that the stage before it kept. All but the last return the columns of ``documents``.
+works on all that the stage before it kept. All but the last return the columns of ``documents``,
+and any others, whatever their names. Texts of any length are read whole, and an empty table gives
+an empty one.
 
     spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
@@ -27,28 +29,42 @@ END_ID = 0
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop the texts that are not clearly in one of them.
 
-    Null texts and texts without a letter go. A null ``lang`` only keeps a row out of the training.
+    Null and empty texts go, as do those without a letter and those in which two languages tie. A
+    null ``lang`` only keeps a row out of the training; if no row has one, all texts with a letter
+    stay. Repeated rows are all kept or all dropped.
     """
     return keep_identified(docs, train_language_model(docs))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that nearly repeat an earlier one, and documents that have no word left."""
+    """Remove lines that nearly repeat an earlier one, and documents that have no word left.
+
+    Null and empty texts thus go. Null ids come first, and ties in id go by a hash of the text.
+    Repeated rows are one document, and all get the same result.
+    """
     return drop_repeated_lines(docs, count_as=None).where(F.col("text").rlike(r"\S"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies and near copies, the one with the lowest id."""
+    """Keep one row of each group of copies and near copies, the one with the lowest id.
+
+    Repeated rows are copies, and so are all null, empty and blank texts. A null id loses to any
+    other, and ties in id go by a hash of the text.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder. All rows stay."""
+    """Replace every secret by a placeholder. All rows stay, repeated ones and null texts too."""
     return redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack into sequences of 1,024 ids; one row per piece, with its ids."""
+    """Tokenize and pack into sequences of 1,024 ids; one row per piece, with its ids.
+
+    A null or empty text is just the end id. Repeated rows and rows with null or equal ids are each
+    packed, and other columns are dropped.
+    """
     texts = docs.select("doc_id", "text")
     pieces = pack(with_token_ids(texts, tokenizer_file(BYTE_TOKENIZER), END_ID))
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
