@@ -17,6 +17,7 @@ from fleetlens.store import layers, model
 from fleetlens.store.changes import unused_folders
 from fleetlens.store.gathering import MAX_WRITES, gather
 from fleetlens.store.graph import Graph
+from fleetlens.store.revisions import is_revised, standing
 from fleetlens.store.tables import Store
 from fleetlens.streaming.alerts import ALERT_TABLES
 from fleetlens.streaming.events import EVENT_TABLES
@@ -71,6 +72,7 @@ def store_query(spark: SparkSession, store: str, sql: str) -> DataFrame:
     for name, table in (graph.tables() | {table.name: table for table in ALL_TABLES}).items():
         if name.lower() in sql.lower():
             rows = graph.current(table) if table.partitioning else graph.read(table)
+            rows = standing(rows, table.key) if is_revised(table) else rows
             rows.createOrReplaceTempView(name)
     return spark.sql(sql)
 

@@ -2,9 +2,11 @@
 
 from collections.abc import Iterable
 
+from pyspark.sql import functions as F
+
 from fleetlens.store.layers import layers_of
 from fleetlens.store.model import EdgeType
-from fleetlens.store.revisions import REVISION, newest
+from fleetlens.store.revisions import is_revised, newest
 from fleetlens.store.tables import Store, Table
 
 MAX_WRITES = 16
@@ -17,11 +19,17 @@ def gather(store: Store, tables: Iterable[Table], max_writes: int = MAX_WRITES)
     go. While no partition is due, it costs neither a Spark job nor a call to the file system.
     """
     for table in (part for table in tables for part in _parts_of(table)):
-        due = (_small_writes(store, own, max_writes) for own in store.folders(table).values())
-        if folders := [folder for small in due for folder in small]:
-            rows = store.scan(table, folders)
-            rows = newest(rows, table.key) if REVISION in table.columns else rows
-            store.write(table, rows, replacing=folders)
+        stored = store.folders(table)
+        due = {name: _small_writes(store, own, max_writes) for name, own in stored.items()}
+        if not (folders := [folder for small in due.values() for folder in small]):
+            continue
+        rows = store.scan(table, folders)
+        if is_revised(table):
+            # A withdrawal must stay for as long as an older write may hold the withdrawn row.
+            whole = [name for name, small in due.items() if len(small) == len(stored[name])]
+            is_whole = F.col(table.partitioning.column).cast("string").isin(whole)
+            rows = newest(rows, table.key).where(F.expr("withdrawn IS NOT TRUE") | ~is_whole)
+        store.write(table, rows, replacing=folders)
 
 
 def _parts_of(table: Table) -> list[Table]:

@@ -16,7 +16,7 @@ from fleetlens.operators.joins import near_keys, without_keys
 from fleetlens.operators.merge import IS_UPDATE, changed_rows
 from fleetlens.session import staged
 from fleetlens.store.model import NodeType
-from fleetlens.store.revisions import REVISION, append_revision, newest
+from fleetlens.store.revisions import append_revision, standing
 from fleetlens.store.tables import Store, Table, Written, partition_of
 
 
@@ -62,7 +62,7 @@ def overlaid(store: Store, table: Table, folders: Collection[str]) -> DataFrame:
     corrections = store.scan(table.corrections, in_layer(table.corrections, folders))
     beside = as_written([folder for folder in folders if partition_of(folder) in corrected])
     unchanged = without_keys(beside, corrections, *table.key)
-    return union_all([plain, unchanged, newest(corrections, table.key).drop(REVISION)])
+    return union_all([plain, unchanged, standing(corrections, table.key)])
 
 
 def merge(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.columns import Columns
 from fleetlens.functions.clock import utc_day
-from fleetlens.store.revisions import REVISION
+from fleetlens.store.revisions import REVISED
 from fleetlens.store.tables import Partitioning, Table
 
 
@@ -62,7 +62,7 @@ def _node(
 ) -> NodeType:
     columns, layers = {**key, **properties}, {}
     if corrections:
-        revised = {**columns, REVISION: "bigint"}
+        revised = columns | REVISED
         layers["corrections"] = Table(f"{name}_corrections", revised, tuple(key), **layout)
     if with_open:
         layers["open"] = Table(f"{name}_open", columns, tuple(key), **layout, bucket_by="itemid")

@@ -1,31 +1,62 @@
-"""Tables that are only appended to, in which the newest revision of a key counts."""
+"""Tables that are only appended to, in which the newest revision of a key counts.
+
+A batch changes a few rows in each of many days, so rewriting their folders would cost it those
+days. Here it writes just the rows that differ, and for one that goes, a row marked as withdrawn.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.columns import conformed
 from fleetlens.operators.joins import near_keys
+from fleetlens.operators.merge import IS_REMOVED, replaced_rows
 from fleetlens.store.tables import Store, Table, Written
 
-REVISION = "revision"
+# The columns that such a table has besides its own.
+REVISED = dict(revision="bigint", withdrawn="boolean")
+
+
+def is_revised(table: Table) -> bool:
+    """Whether the table holds revisions."""
+    return REVISED.keys() <= table.columns.keys()
 
 
 def append_revision(store: Store, table: Table, rows: DataFrame) -> Written:
     """Write ``rows``, one per key, so that they supersede all earlier ones. Nothing is read."""
-    counter = f"{table.name}_{REVISION}"
+    counter = f"{table.name}_revision"
     number = store.progress.get(counter, 0) + 1
     store.note(**{counter: number})
-    return store.write(table, rows.withColumn(REVISION, F.lit(number)))
+    return store.write(table, rows.withColumn("revision", F.lit(number)))
+
+
+def revise(store: Store, table: Table, old: DataFrame, new: DataFrame) -> Written:
+    """Put ``new`` rows in the place of ``old`` ones that stand, by appending how they differ."""
+    changes = replaced_rows(old, conformed(new, dict(old.dtypes)), table.key)
+    return append_revision(store, table, changes.withColumnRenamed(IS_REMOVED, "withdrawn"))
 
 
 def newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The newest revision of each key."""
-    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(REVISION)))
+    """The newest revision of each key, withdrawn or not."""
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("revision")))
     return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
-def looked_up(store: Store, table: Table, keys: DataFrame) -> DataFrame:
-    """The newest revisions of ``keys``. Other rows are dropped at the scan."""
-    near = near_keys(store.read_near(table, keys), keys, *table.key)
-    return newest(near.join(keys, list(table.key), "left_semi"), table.key)
+def standing(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that some keys' revisions amount to."""
+    return newest(rows, key).where("withdrawn IS NOT TRUE").drop(*REVISED)
+
+
+def read_standing(store: Store, table: Table) -> DataFrame:
+    """The table as it stands."""
+    return standing(store.read(table), table.key)
+
+
+def looked_up(store: Store, table: Table, scope: DataFrame) -> DataFrame:
+    """The standing rows that match one of ``scope``, fixed rows whose columns follow from the key.
+
+    Other rows are dropped at the scan.
+    """
+    near = near_keys(store.read_near(table, scope), scope, *scope.columns)
+    return standing(near.join(scope, scope.columns, "left_semi"), table.key)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.ranges import HIGHEST, LOWEST, Range
-from fleetlens.store.revisions import REVISION, append_revision, looked_up, newest
+from fleetlens.store.revisions import REVISED, append_revision, looked_up, read_standing
 from fleetlens.store.tables import Partitioning, Store, Table
 
 BLOCK_BITS = 10
@@ -22,7 +22,7 @@ MAX_LISTED = 1 << 14
 
 def unseen_table(name: str) -> Table:
     """A table of blocks. The ``ranges`` of one are disjoint, sorted and counted from its start."""
-    columns = {"block": "bigint", "ranges": "array<struct<low:int,high:int>>", REVISION: "bigint"}
+    columns = dict(block="bigint", ranges="array<struct<low:int,high:int>>", **REVISED)
     part = Partitioning("part", "bigint", lambda: F.expr("pmod(shiftright(block, 14), 4096)"))
     return Table(name, columns, ("block",), part, ("block",))
 
@@ -82,7 +82,7 @@ class UnseenIds:
     def _with_ranges(self, placed: DataFrame, rows: DataFrame) -> DataFrame:
         stored = looked_up(self._store, self._table, rows.select(self._block).distinct())
         whole = F.expr(f"array(named_struct('low', 0, 'high', {BLOCK_IDS - 1}))")
-        joined = placed.join(stored.select("block", "ranges"), "block", "left")
+        joined = placed.join(stored, "block", "left")
         return joined.withColumn("ranges", F.coalesce("ranges", whole))
 
     def _turns(self) -> DataFrame:
@@ -96,7 +96,7 @@ class UnseenIds:
             transform(ranges, gap -> named_struct('at', gap.high + 1, 'step', -1))
         ))"""
         return (
-            newest(self._store.read(self._table), self._table.key)
+            read_standing(self._store, self._table)
             .selectExpr("block", steps)
             .groupBy(F.try_add(F.shiftleft("block", BLOCK_BITS), "at").alias("id"))
             .agg(F.sum("step").alias("step"))

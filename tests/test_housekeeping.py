@@ -11,10 +11,10 @@ from fleetlens.store.graph import Graph
 from fleetlens.store.layers import folders_of
 from fleetlens.store.ledger import ledger_table
 from fleetlens.store.metrics import METRIC_EDGES, expire_samples, metric_turnover
-from fleetlens.store.revisions import append_revision
+from fleetlens.store.revisions import append_revision, read_standing
 from fleetlens.streaming.alerts import CPU_SLOTS, SUSTAINED_ALERTS
 from tests.compare import rows_of
-from tests.fleet import NOW, Timer, frame
+from tests.fleet import NOW, Timer
 from tests.writes import Writes
 
 
@@ -99,10 +99,13 @@ def test_gathering_a_ledger_leaves_its_large_write_alone(spark, store):
     assert (len(graph.listed(ledger)), graph.read(ledger).count()) == (2, 20_006)
 
 
-def test_gathering_drops_superseded_revisions(spark, store):
+@pytest.mark.parametrize(("hosts", "rows_left"), [(2, 1), (20_000, 20_002)])
+def test_gathering_keeps_a_withdrawal_while_an_older_write_remains(spark, store, hosts, rows_left):
     graph = Graph(spark, store)
-    for rows in ([("a", NOW, 1.0), ("b", NOW, 2.0)], [("a", NOW, 3.0)]):
-        slots = frame(spark, rows, host="string", slot="bigint", total="double")
-        append_revision(graph, CPU_SLOTS, slots)
+    for count, total, withdrawn in ((hosts, 1, False), (2, 2, False), (1, 3, True)):
+        values = f"{NOW} AS slot", f"{total} AS total", f"{withdrawn} AS withdrawn"
+        append_revision(graph, CPU_SLOTS, spark.range(count).selectExpr("id AS host", *values))
     gather(graph, [CPU_SLOTS], max_writes=1)
-    assert rows_of(graph.read(CPU_SLOTS), "host", "total") == [("a", 3.0), ("b", 2.0)]
+    assert graph.read(CPU_SLOTS).count() == rows_left
+    revised = read_standing(graph, CPU_SLOTS).where("host IN ('0', '1')")
+    assert rows_of(revised, "host", "total") == [("1", 2.0)]
