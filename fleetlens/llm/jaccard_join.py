@@ -7,9 +7,13 @@
 4. A tile returns a count of links per text and a spanning forest, never its pairs.
 
 Counting the links in a group of n different near copies takes n squared comparisons by nature.
-They are spread over tiles of bounded size, and none is left out.
+They are spread over tiles of bounded size, and none is left out. Dropping duplicates needs only the
+classes. There a group is first held against one central text, and those that match it are not
+compared with each other.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm.batches import offsets_of, with_computed
 from fleetlens.llm.corpus import whole_text, with_joined
 from fleetlens.llm.minhash import Similarity
-from fleetlens.llm.neighbourhoods import TILE, in_tiles, neighbourhoods
+from fleetlens.llm.neighbourhoods import TILE, in_open_tiles, in_tiles, neighbourhoods
 from fleetlens.operators.components import component_roots
 from fleetlens.operators.joins import splittable
 from fleetlens.session import freeing_shuffles, materialize
@@ -27,6 +31,9 @@ from fleetlens.session import freeing_shuffles, materialize
 BLOCK_TEXTS = 512
 BLOCK_BYTES = 4 << 20
 
+# Takes the members of neighbourhoods, their texts, the similarity and a member's share of a block.
+Linker = Callable[[DataFrame, DataFrame, Similarity, Column], DataFrame]
+
 
 def with_similarity_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS
@@ -38,7 +45,7 @@ def with_similarity_classes(
     like any copies. Null, empty and blank texts are copies of each other, and of nothing else.
     ``block_texts`` sets the size of a unit of work, and has no effect on the result.
     """
-    classes = _classes(docs, similarity, block_texts).select("digest", "class_id", "n_links")
+    classes = _classes(docs, similarity, block_texts, _all_links).drop("leads")
 
     def columns(found: Column) -> dict[str, Column]:
         return {"class_id": found["class_id"], "n_links": found["n_links"]}
@@ -46,9 +53,11 @@ def with_similarity_classes(
     return with_joined(docs, {"digest": _digest()}, classes, columns)
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS
+) -> DataFrame:
     """Keep exactly one row of each class, one with its lowest ``doc_id``, with all its columns."""
-    leaders = _classes(docs, similarity, BLOCK_TEXTS).where("leads").select("digest")
+    leaders = _classes(docs, similarity, block_texts, _spanning_links).where("leads")
     keys = _digest().alias("digest"), _precedence().alias("rank")
     return (
         docs.select(*keys, F.struct("*").alias("row"))
@@ -67,11 +76,13 @@ def _precedence(*ties: str) -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *ties)
 
 
-def _classes(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+def _classes(docs: DataFrame, similarity: Similarity, block_texts: int, link: Linker) -> DataFrame:
     """Per distinct text: ``digest``, ``class_id``, ``n_links`` and if it ``leads`` its class."""
+    load = F.greatest(F.lit(1 / block_texts), F.col("bytes") / BLOCK_BYTES)
+    contents = docs.groupBy(_digest().alias("digest")).agg(F.any_value(whole_text()).alias("text"))
     with freeing_shuffles(docs.sparkSession):
         texts = materialize(_distinct_texts(docs, similarity))
-        linked = materialize(_link(docs, texts, similarity, block_texts))
+        linked = materialize(link(_members(texts), contents, similarity, load))
         roots = component_roots(linked.select("member", "root")).toDF("member", "root")
         degrees = linked.groupBy("member").agg(F.sum("links").alias("links"))
         placed = materialize(
@@ -109,26 +120,48 @@ def _distinct_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _link(docs: DataFrame, texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    members = (
+def _members(texts: DataFrame) -> DataFrame:
+    """Each text once per neighbourhood, with its ``bands`` there and the ``company`` in those."""
+    return (
         neighbourhoods(texts.select("member", F.posexplode("buckets").alias("band", "bucket")))
         .groupBy("anchor", "member")
-        .agg(F.expr("bit_or(shiftleft(1L, band))").alias("bands"))
+        .agg(F.expr("bit_or(shiftleft(1L, band)) AS bands"), F.sum("members").alias("company"))
         .join(texts.select("member", "digest", "bytes", "copies"), "member")
     )
-    load = F.greatest(F.lit(1 / block_texts), F.col("bytes") / BLOCK_BYTES)
-    contents = docs.groupBy(_digest().alias("digest")).agg(F.any_value(whole_text()).alias("text"))
 
+
+def _all_links(
+    members: DataFrame, contents: DataFrame, similarity: Similarity, load: Column
+) -> DataFrame:
+    return _link_tiles(in_tiles(members, load).join(contents, "digest"), similarity)
+
+
+def _spanning_links(
+    members: DataFrame, contents: DataFrame, similarity: Similarity, load: Column
+) -> DataFrame:
+    """Enough links to give the same classes as all do.
+
+    A neighbourhood's ``hub`` is the text in its fullest buckets. All others meet it first, and then
+    only pairs with a text that did not match it are left to compare.
+    """
+    members = materialize(members.join(contents, "digest"))
+    central = F.max_by("member", F.struct("company", "member")).alias("hub")
+    members = members.join(materialize(members.groupBy("anchor").agg(central)), "anchor")
+    spokes = members.withColumn("settled", F.col("member") != F.col("hub"))
+    stars = materialize(_link_tiles(in_open_tiles(spokes, load), similarity))
+
+    matched = stars.selectExpr("member", "root AS hub", "true AS matched").distinct()
+    settled = F.isnotnull("matched") | (F.col("member") == F.col("hub"))
+    rest = members.join(matched, ["member", "hub"], "left").withColumn("settled", settled)
+    return stars.union(_link_tiles(in_open_tiles(rest, load), similarity))
+
+
+def _link_tiles(tiled: DataFrame, similarity: Similarity) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(similarity, tile)
 
-    return (
-        in_tiles(members, load)
-        .join(contents, "digest")
-        .select(*TILE, "block", "member", "bands", "copies", "text")
-        .groupBy(*TILE)
-        .applyInArrow(link, "member long, links long, root long")
-    )
+    tiles = tiled.select(*TILE, "block", "member", "bands", "copies", "text").groupBy(*TILE)
+    return tiles.applyInArrow(link, "member long, links long, root long")
 
 
 def _link_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:

@@ -16,7 +16,7 @@ TILE = ("anchor", "low_block", "high_block")
 
 
 def neighbourhoods(memberships: DataFrame) -> DataFrame:
-    """The rows of ``memberships`` whose ``bucket`` has another ``member``, with an ``anchor``.
+    """The rows of ``memberships`` whose ``bucket`` has several ``members``, with an ``anchor``.
 
     The anchor names the bucket's neighbourhood: it is the lowest member of any bucket that overlaps
     it. Going no further keeps long chains of buckets from merging into one.
@@ -25,7 +25,6 @@ def neighbourhoods(memberships: DataFrame) -> DataFrame:
         memberships.groupBy("bucket")
         .agg(F.min("member").alias("lowest"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
-        .drop("members")
     )
     rows = materialize(memberships.join(splittable(shared), "bucket"))
     nearest = rows.groupBy("member").agg(F.min("lowest").alias("nearest"))
@@ -50,3 +49,28 @@ def in_tiles(members: DataFrame, load: Column) -> DataFrame:
         .withColumn("high_block", F.greatest("block", "other"))
         .drop("blocks", "other")
     )
+
+
+def in_open_tiles(members: DataFrame, load: Column) -> DataFrame:
+    """Like ``in_tiles``, for members of which some are ``settled`` and need not meet each other.
+
+    Those get blocks of their own, after the others. With few others, there are then only about as
+    many tiles as blocks, and with none there are no tiles. ``members`` is read twice.
+    """
+
+    def blocks(side: Column) -> Column:
+        return F.ceil(F.sum(F.when(side, F.least(load, F.lit(1))).otherwise(0)))
+
+    settled, first, last = F.col("settled"), F.col("open_blocks"), F.col("settled_blocks")
+    sizes = members.groupBy("anchor").agg(
+        blocks(~settled).alias("open_blocks"), blocks(settled).alias("settled_blocks")
+    )
+    lot, partners = F.xxhash64("member"), F.when(settled, first).otherwise(first + last)
+    block = F.when(settled, first + F.pmod(lot, last)).otherwise(F.pmod(lot, first))
+    return (
+        members.join(materialize(sizes.where(first > 0)), "anchor")
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumn("low_block", F.least("block", "other"))
+        .withColumn("high_block", F.greatest("block", "other"))
+    )

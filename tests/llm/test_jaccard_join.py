@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fleetlens.llm import queries
+from fleetlens.llm import jaccard_join, queries
 from fleetlens.llm.jaccard_join import drop_near_duplicates, with_similarity_classes
 from fleetlens.llm.minhash import Similarity
 from tests.compare import rows_of
@@ -100,3 +100,29 @@ def test_pruning_drops_hopeless_pairs_and_spares_those_at_the_threshold():
 def test_the_corpus_matches_all_pairs(spark, corpus, corpus_rows):
     expected = by_all_pairs({doc_id: row["text"] for doc_id, row in corpus_rows.items()})
     assert rows_of(queries.similar_documents(spark, corpus)) == expected
+
+
+def test_dropping_keeps_the_first_of_each_class_also_in_chains_and_loose_groups(spark):
+    rng, texts = random.Random(11), []
+    for _ in range(3):
+        words = original = prose(rng, 200)
+        texts += [" ".join(mutated(rng, original, rng.randrange(1, 8))) for _ in range(30)]
+        texts += [" ".join(words := mutated(rng, words, 3)) for _ in range(15)]
+    rng.shuffle(texts)
+    docs = documents(spark, texts)
+    firsts = rows_of(with_similarity_classes(docs).select("class_id").distinct())
+    assert 3 < len(firsts) < 60
+    assert rows_of(drop_near_duplicates(docs, block_texts=4), "doc_id") == firsts
+
+
+def test_dropping_sends_each_of_many_near_copies_to_one_tile(spark, monkeypatch):
+    def noting(tiled, similarity):
+        sent.append(tiled.count())
+        return link_tiles(tiled, similarity)
+
+    link_tiles, sent, rng = jaccard_join._link_tiles, [], random.Random(12)
+    monkeypatch.setattr(jaccard_join, "_link_tiles", noting)
+    original = prose(rng, 300)
+    docs = documents(spark, [" ".join(mutated(rng, original, 1)) for _ in range(2000)])
+    assert rows_of(drop_near_duplicates(docs, block_texts=50), "doc_id") == [(0,)]
+    assert sum(sent) < 2100
