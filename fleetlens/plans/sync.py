@@ -106,6 +106,11 @@ class Housekeeping:
         gather(graph, (*model.NODE_TYPES, *model.EDGE_TYPES, UNSEEN_EVENTS), self.max_writes)
 
 
+def unseen_events(graph: Graph) -> UnseenIds:
+    """The ids of the event log that no cycle on this store has seen."""
+    return UnseenIds(graph, UNSEEN_EVENTS, "eventid")
+
+
 def _merge_with_new_events(
     graph: Graph, source: Source, last: Cursor, load: Load
 ) -> tuple[int | None, Any]:
@@ -114,7 +119,7 @@ def _merge_with_new_events(
     An event counts if its clock lies after the start of the first backfill, however low its id and
     however late it turns up. The source is asked once, and only for the unseen ids.
     """
-    unseen = UnseenIds(graph, UNSEEN_EVENTS, "eventid")
+    unseen = unseen_events(graph)
     offered, bookmark = source.arrivals("alert_events", unseen.listed, last.bookmark)
     if offered is None:
         graph.merge(load)
@@ -231,6 +236,30 @@ def sync_cycle(
     return graph.counts(SYNCED_TABLES + templates)
 
 
+def sync_event_gaps(
+    spark: SparkSession, source: SourceLike, store: str | None = None, now: int = DEFAULT_NOW
+) -> DataFrame:
+    """Run one sync cycle, and list the ranges of event ids below the cursor that are still unseen.
+
+    A wide range points to a lost export file. Its events are loaded whenever they turn up.
+    """
+    graph = Graph(spark, store)
+    run_cycle(graph, open_source(spark, source), now)
+    return unseen_events(graph).gaps()
+
+
+def sync_pending_edges(
+    spark: SparkSession, source: SourceLike, store: str | None = None, now: int = DEFAULT_NOW
+) -> DataFrame:
+    """Run one sync cycle, and list the triggers and items that events and samples still wait for.
+
+    These are disabled, deleted or not yet exported. Each gets its edges as soon as it is stored.
+    """
+    graph = Graph(spark, store)
+    run_cycle(graph, open_source(spark, source), now)
+    return graph.pending_edges()
+
+
 def sync_loop(
     spark: SparkSession,
     source: SourceLike,

@@ -1,6 +1,7 @@
 """DuckDB SQL for what one cycle of ``sync`` leaves in an empty store."""
 
 from fleetlens.plans import loads_sql
+from fleetlens.plans.shared_sql import NOW, VIEWS
 
 SYNC_CYCLE = f"""
 WITH tag_rows AS ({loads_sql.LOAD_TAGS}),
@@ -26,3 +27,21 @@ UNION ALL SELECT 'TEM_TRIGGER', count(hostid) FROM trigger_rows
 UNION ALL SELECT 'GEROU', count(triggerid) FROM event_rows
 UNION ALL SELECT 'TEM_VALOR', count(*) FILTER (linked) FROM sample_rows
 """
+
+SYNC_EVENT_GAPS = f"""
+SELECT lag(eventid) OVER (ORDER BY eventid) + 1 AS low, eventid - 1 AS high
+FROM alert_events WHERE clock > {NOW} - 604800 QUALIFY low <= high
+"""
+
+SYNC_PENDING_EDGES = f"""
+WITH {VIEWS},
+raised AS (
+    SELECT eventid, triggerid FROM trigger_event WHERE clock > {NOW} - 604800
+    UNION SELECT eventid, triggerid FROM problem
+)
+SELECT 'GEROU' AS element, triggerid AS missing_id, count(*) AS edges
+FROM raised ANTI JOIN reach USING (triggerid) GROUP BY ALL
+UNION ALL
+SELECT 'TEM_VALOR', itemid, count(*) FROM ({loads_sql.LOAD_LATEST_SAMPLES})
+WHERE NOT linked GROUP BY ALL
+"""

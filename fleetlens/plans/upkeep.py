@@ -3,7 +3,6 @@
 import pkgutil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import DEFAULT_NOW
 from fleetlens.operators import audit, diagnostics, loads, samples
@@ -94,14 +93,12 @@ def store_dangling_edges(spark: SparkSession, store: str) -> DataFrame:
 
 def store_pending_edges(spark: SparkSession, store: str) -> DataFrame:
     """The triggers and items that stored events and samples wait for, with their ``edges``."""
-    graph = Graph.existing(spark, store)
-    return audit.union_all(
-        graph.read(edge.pending)
-        .groupBy(F.lit(edge.name).alias("element"), F.col(*edge.source.key).alias("missing_id"))
-        .agg(F.count("*").alias("edges"))
-        for edge in model.EDGE_TYPES
-        if edge.pending
-    )
+    return Graph.existing(spark, store).pending_edges()
+
+
+def store_event_gaps(spark: SparkSession, store: str) -> DataFrame:
+    """The ranges of event ids below the cursor that the sync has not seen, and still looks for."""
+    return sync.unseen_events(Graph.existing(spark, store)).gaps()
 
 
 def store_unused_folders(spark: SparkSession, store: str) -> DataFrame:

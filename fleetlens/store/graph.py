@@ -139,6 +139,16 @@ class Graph(Store):
             dangling[edge.name] = rows.where(F.isnull("has_source") | F.isnull("has_target"))
         return audit.row_counts(dangling, "element", "total")
 
+    def pending_edges(self) -> DataFrame:
+        """Per edge type and ``missing_id`` of a source, the number of ``edges`` waiting for it."""
+        return audit.union_all(
+            self.read(edge.pending)
+            .groupBy(F.lit(edge.name).alias("element"), F.col(*edge.source.key).alias("missing_id"))
+            .agg(F.count("*").alias("edges"))
+            for edge in EDGE_TYPES
+            if edge.pending
+        )
+
     def _upsert_nodes(self, node: NodeType, parts: list[Nodes]) -> None:
         keep = {column for part in parts for column in part.keep}
         written = self.upsert(node, *(part.rows for part in parts), keep=keep)

@@ -26,9 +26,6 @@ from fleetlens.session import staged, work_folder
 # The folder of the pointer. Each commit writes it under the next number, and the highest counts.
 POINTER = "_pointer"
 
-# The name of the only partition of a table that is not partitioned.
-WHOLE = ""
-
 # Into how many folders a write divides each partition of a bucketed table. A changed row rewrites
 # one such folder, so raise this as tables grow. It may differ from one write to the next.
 BUCKETS_SETTING = "spark.fleetlens.store.buckets"
@@ -137,7 +134,7 @@ class Store:
         return {name: Table(name, e["columns"], tuple(e["key"])) for name, e in entries.items()}
 
     def folders(self, table: Table) -> Folders:
-        """The folders that hold the table, by partition."""
+        """The folders that hold the table, by partition; one without partitions has just ''."""
         return self._state["tables"].get(table.name, {}).get("folders", {})
 
     def listed(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
@@ -195,10 +192,8 @@ class Store:
 
         added, replaced = self.folder.leaves(target, len(levels)), set(replacing)
         folders: dict[str, list[str]] = {}
-        for path in self.listed(table) + added:
-            if path not in replaced:
-                partition = partition_of(path) if table.partitioning else WHOLE
-                folders.setdefault(partition, []).append(path)
+        for path in (path for path in self.listed(table) + added if path not in replaced):
+            folders.setdefault(partition_of(path) if table.partitioning else "", []).append(path)
         self._record(table, folders)
         return Written(added, replaced)
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.ranges import HIGHEST, LOWEST, Range
+from fleetlens.operators.ordered import MAX, with_preceding
 from fleetlens.store.revisions import REVISED, append_revision, looked_up, read_standing
 from fleetlens.store.tables import Partitioning, Store, Table
 
@@ -59,6 +60,11 @@ class UnseenIds:
         )
         append_revision(self._store, self._table, changed)
 
+    def gaps(self) -> DataFrame:
+        """The ``low`` and ``high`` end of every unseen range that lies between two seen ids."""
+        paired = with_preceding(self._turns(), "low", MAX, F.col("id"), [], ["id"])
+        return paired.where("step < 0 AND low IS NOT NULL").selectExpr("low", "id - 1 AS high")
+
     def listed(self, limit: int = MAX_LISTED) -> list[Range]:
         """The unseen ranges in order, to ask a source for.
 

@@ -81,8 +81,7 @@ def test_a_late_id_loads_at_any_age_and_files_are_read_once(spark, fleet, store)
     fleet.event(4, 7, NOW - 7 * DAY)
     assert cycle(400) == [(1, 1), (2, 3), (3, 1), (5, 1)]
     assert writes.take() == {"Evento": 1, "GEROU_pending": 1, sync.UNSEEN_EVENTS.name: 1}
-    unseen = UnseenIds(graph, sync.UNSEEN_EVENTS, "eventid").listed()
-    assert unseen == [(LOWEST, 0), (4, 4), (6, HIGHEST)]
+    assert rows_of(upkeep.store_event_gaps(spark, store)) == [(4, 4)]
 
 
 def test_a_file_with_an_old_time_is_found_by_the_unseen_ranges(spark, fleet):
