@@ -137,7 +137,7 @@ def _visits(points: DataFrame, width: int, radius: int) -> DataFrame:
     moves = ", ".join(f"named_struct('shift', {shift}, 'step', {step})" for shift, step in steps)
     # Adaptive planning would size tasks by the few bytes of a point, not by its many visits.
     tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    visits = points.repartition(tasks, "fingerprint")
+    visits = points.repartition(tasks, F.xxhash64("fingerprint"))
     visits = visits.withColumn("cell", grid_cell(F.col("fingerprint"), width))
     for taken in range(radius):
         visits = (
