@@ -48,9 +48,9 @@ class Whitening:
 
 def is_usable(vector: Column) -> Column:
     """Whether a vector has entries, all of them finite. Never null."""
-    # Sorting puts nulls first and NaN last, so the two ends tell of all entries.
-    ends = F.get(F.sort_array(vector), 0), F.array_max(vector)
-    return F.coalesce(is_finite(ends[0]) & is_finite(ends[1]), F.lit(False))
+    # NaN counts as the greatest value, and a search that fails is null if an entry is.
+    finite = is_finite(F.array_min(vector)) & is_finite(F.array_max(vector))
+    return F.coalesce(finite & ~F.array_contains(vector, float("inf")), F.lit(False))
 
 
 def fit_whitening(
