@@ -36,7 +36,7 @@ EXAMPLES_PER_TASK = 10_000
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained scorer. Labels of one class give no ``trees``, and too few no ``calibration``."""
+    """A trained scorer. Labels of one class give only the ``base_rate``."""
 
     base_rate: float
     lexicon: Lexicon | None = None
@@ -48,14 +48,15 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 40_000,
-    max_terms: int = 20_000,
+    max_terms: int = 1_000_000,
     trees: int = 20,
     depth: int = 3,
 ) -> ToxicityModel:
     """Learn from the texts whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    At most ``max_examples`` labelled documents are used, picked by a hash of the id, and the
-    lexicon has at most ``max_terms`` entries. Those two bound all that is broadcast or collected.
+    At most ``max_examples`` labelled documents are used, picked by a hash of the id. The lexicon
+    has every telling term of theirs; it is collected, so beyond ``max_terms`` this raises
+    ``ValueError``. A class too rare to part between trees and calibration serves both.
     Null ids and labels are ignored. A repeated id counts once, as toxic if any label says so.
     """
     examples = materialize(_examples(docs, labels, max_examples))
@@ -70,15 +71,16 @@ def train_toxicity_model(
         .sortWithinPartitions("doc_id")
     )
     held_back = F.col("fold") == CALIBRATION_FOLD
-    can_calibrate = described.select(held_back, "label").distinct().count() == 4
+    sides = described.groupBy("label").agg(F.count_distinct(held_back).alias("sides"))
+    on_both = F.col("label").isin([row.label for row in sides.collect() if row.sides < 2])
     booster = GBTClassifier(
         maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=8, maxBins=128, seed=1
     )
-    if not can_calibrate:
-        return ToxicityModel(base_rate, lexicon, booster.fit(described))
-    forest = booster.fit(described.where(~held_back))
-    scored = _with_tree_score(described.where(held_back), forest, "features", "raw")
-    calibration = IsotonicRegression(featuresCol="raw").fit(scored)
+    forest = booster.fit(described.where(~held_back | on_both))
+    scored = _with_tree_score(described.where(held_back | on_both), forest, "features", "raw")
+    # Most texts tie on a few scores, each of which would otherwise be sorted into one task.
+    levels = scored.groupBy("raw").agg(F.avg("label").alias("label"), F.count("*").alias("texts"))
+    calibration = IsotonicRegression(featuresCol="raw", weightCol="texts").fit(levels)
     return ToxicityModel(base_rate, lexicon, forest, calibration)
 
 
@@ -93,11 +95,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     features, raw, calibrated = spare_name(), spare_name(), spare_name()
     described = _with_features(docs, features, model.lexicon, F.lit(FULL_LEXICON))
     scored = _with_tree_score(described, model.trees, features, raw)
-    if model.calibration is None:
-        scored = scored.withColumn(calibrated, F.col(raw))
-    else:
-        calibration = model.calibration.copy().setFeaturesCol(raw).setPredictionCol(calibrated)
-        scored = calibration.transform(scored)
+    calibration = model.calibration.copy().setFeaturesCol(raw).setPredictionCol(calibrated)
+    scored = calibration.transform(scored)
     score = (1 - TIE_BREAK) * F.col(calibrated) + TIE_BREAK * F.col(raw)
     return scored.withColumn("score", score).drop(features, raw, calibrated)
 
@@ -142,10 +141,12 @@ def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lex
         .agg(*per_fold)
         .select("term", F.array(*weights).alias("weights"))
         .where(F.array_max("weights") > 0)
-        .orderBy(F.array_max("weights").desc(), "term")
-        .limit(max_terms)
+        .orderBy("term")
+        .limit(max_terms + 1)
         .collect()
     )
+    if len(table) > max_terms:
+        raise ValueError(f"over {max_terms} terms are telling; raise max_terms")
     matrix = np.array([row.weights for row in table], np.float32).reshape(-1, FOLDS)
     matrix = np.column_stack([matrix, matrix.mean(axis=1)])
     return Lexicon(pa.array([row.term for row in table], pa.string()), matrix)

@@ -1,12 +1,15 @@
 """Toxicity is learned from labels, scored from the text alone, and right on held-out rows."""
 
+import math
 import random
+import re
+import string
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from fleetlens.llm import queries
+from fleetlens.llm import queries, toxicity_features
 from fleetlens.llm.toxicity import train_toxicity_model, with_toxicity
 from fleetlens.llm.toxicity_features import FEATURES, Lexicon, dense_features, term_votes
 from tests.fleet import frame
@@ -59,6 +62,48 @@ def test_features_of_a_sentence_by_hand():
     assert not any(left_out.values()) and not any(empty.values())
 
 
+def plain_features(text: str, weights: dict[str, float]) -> list[float]:
+    """The features of an ASCII text, from every stretch of its words in turn."""
+    words, unmask = text.split(), str.maketrans(toxicity_features.LOOKALIKES)
+    plain = [w.lower().strip(string.punctuation).translate(unmask) for w in words]
+    plain = [re.sub("[^a-z]", "", word) for word in plain]
+    whole = [weights.get(word, 0) for word in plain]
+    stems = [max(weights.get(f"{word[:n]}*", 0) for n in (4, 6)) for word in plain]
+    either = list(map(max, whole, stems))
+    spots = [n for n, word in enumerate(plain) if word in toxicity_features.SECOND_PERSON]
+    distances = ([abs(n - spot) for spot in spots if spot != n] for n in range(len(words)))
+    near = [max((1 / d for d in own if d <= 5), default=0) for own in distances]
+    size, stretch = max(len(words), 1), min(max(len(words), 1), 250)
+
+    def density(values: list[float]) -> float:
+        return max(sum(values[n : n + 250]) for n in range(size)) / stretch
+
+    def rate(pattern: str) -> float:
+        return sum(bool(re.search(pattern, word)) for word in words) / size
+
+    return [
+        density([weight**2 for weight in whole]),
+        density([weight**2 for weight in stems]),
+        density([weight >= 0.4 for weight in either]),
+        density([weight**2 for weight in either]) * math.sqrt(stretch),
+        len(spots) / size,
+        density([weight * nearness for weight, nearness in zip(either, near)]),
+        sum(map(str.isupper, words)) / size,
+        rate("[!?]"),
+        rate(toxicity_features.DISGUISED.replace(r"\pL", "[A-Za-z]")),
+        math.log(stretch),
+    ]
+
+
+def test_features_equal_plain_loops_on_whole_texts():
+    rng, weights = random.Random(3), {INSULT: 0.75, "grob": 0.25, "zorb*": 0.125, "zorbli*": 0.5}
+    pool = ["YOU", "du,", "Z0rb.le!", "zorbling?", "gr0b", "zorb", "42", "--", *["fine"] * 20]
+    texts = ["\n".join(rng.choices(pool, k=words)) for words in (0, 1, 7, 249, 250, 251, 900, 3)]
+    lexicon = Lexicon(pa.array(list(weights)), np.array([list(weights.values())], np.float32).T)
+    found = dense_features(pa.array(texts), lexicon, np.zeros(len(texts), int))
+    np.testing.assert_allclose(found, [plain_features(text, weights) for text in texts], atol=1e-9)
+
+
 def test_a_stem_gets_one_vote_per_distinct_plain_word():
     terms, none = term_votes(pa.array(["Zorbling, z0rbling zorb a --", ""])).to_pylist()
     votes = {term["term"]: term["votes"] for term in terms}
@@ -96,6 +141,14 @@ def test_two_labels_are_enough_to_give_scores(spark):
     docs = documents(spark, ["same", "same"])
     model = train_toxicity_model(docs, labels(spark, [(0, 0), (1, 1)]), trees=2)
     assert [row.score for row in with_toxicity(docs, model).collect()] == pytest.approx([0.5, 0.5])
+    assert model.calibration is not None
+
+
+def test_a_lexicon_is_refused_rather_than_cut(spark):
+    docs = documents(spark, [INSULT] * 40 + ["fine"] * 160)
+    known = labels(spark, [(n, int(n < 40)) for n in range(200)])
+    with pytest.raises(ValueError, match="max_terms"):
+        train_toxicity_model(docs, known, max_terms=2)
 
 
 def test_held_out_labels_are_predicted(spark, corpus, corpus_rows):
