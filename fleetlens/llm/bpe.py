@@ -34,6 +34,9 @@ SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
+# All versions of Unicode agree on the Latin blocks, which end before this character.
+END_OF_LATIN = "\u0250"
+
 # The bytes that a byte-level vocabulary writes as themselves; the rest count up from U+0100.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -139,7 +142,7 @@ class ByteCodec:
         return left * (self._gap + 1) + right
 
     def _pieces(self, word: str) -> list[str]:
-        if word.isascii():
+        if word.isascii() or max(word) < END_OF_LATIN:
             return SPLIT.findall(word)
         # What else is a letter or a digit depends on the version of Unicode, so the library says.
         return [word[start:end] for _, (start, end) in self._splitter.pre_tokenize_str(word)]
