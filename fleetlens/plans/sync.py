@@ -4,6 +4,7 @@ import logging
 import pkgutil
 import time
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
@@ -12,18 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import DAY, DEFAULT_NOW, MINUTE
+from fleetlens.functions.ranges import MAX_RANGES, Range
 from fleetlens.operators import audit, events, loads
 from fleetlens.plans import metrics
 from fleetlens.plans.common import BACKFILL_DAYS
 from fleetlens.session import in_parallel, staged
 from fleetlens.sinks import graph_database
 from fleetlens.sources import FrameSource, Source, SourceLike, open_source
+from fleetlens.sources.census import TALLY
 from fleetlens.store import model
+from fleetlens.store.census import changed_blocks
 from fleetlens.store.changes import differences
 from fleetlens.store.gathering import MAX_WRITES, gather
 from fleetlens.store.graph import Graph, Load
 from fleetlens.store.metrics import expire_samples
-from fleetlens.store.unseen import UnseenIds, unseen_table
+from fleetlens.store.unseen import BLOCK_IDS, UnseenIds, block_table, unseen_table
 
 logger = logging.getLogger(__name__)
 
@@ -55,6 +59,7 @@ SYNCED_TABLES = (
 NOT_FROM_SOURCE = ["sync", "first_cycle", "objectid", "tags", "last_snapshot", *model.ORIGIN]
 
 UNSEEN_EVENTS = unseen_table("unseen_event_ids")
+EVENT_CENSUS = block_table("event_census", **dict.fromkeys(TALLY, "bigint"))
 
 
 @dataclass(frozen=True)
@@ -103,7 +108,8 @@ class Housekeeping:
         """Trim and gather, as part of the cycle's own commit."""
         if self.retention_days is not None:
             expire_samples(graph, now - self.retention_days * DAY)
-        gather(graph, (*model.NODE_TYPES, *model.EDGE_TYPES, UNSEEN_EVENTS), self.max_writes)
+        tables = (*model.NODE_TYPES, *model.EDGE_TYPES, UNSEEN_EVENTS, EVENT_CENSUS)
+        gather(graph, tables, self.max_writes)
 
 
 def unseen_events(graph: Graph) -> UnseenIds:
@@ -117,14 +123,24 @@ def _merge_with_new_events(
     """Merge the events that no cycle has seen, then ``load``. Returns the new id and bookmark.
 
     An event counts if its clock lies after the start of the first backfill, however low its id and
-    however late it turns up. The source is asked once, and only for the unseen ids.
+    however late it turns up. The source is asked for rows once, and only for the unseen ids. If
+    those have many gaps, a census first narrows them down to the blocks that have changed.
     """
     unseen = unseen_events(graph)
-    offered, bookmark = source.arrivals("alert_events", unseen.listed, last.bookmark)
-    if offered is None:
-        graph.merge(load)
-        return last.eventid, bookmark
-    with staged(offered.where(F.col("clock") > last.backfill_start).distinct()) as offered:
+
+    def wanted() -> list[Range]:
+        if unseen.has_few_gaps(MAX_RANGES):
+            return unseen.listed()
+        census = source.census("alert_events", BLOCK_IDS)
+        return unseen.listed_in(stack.enter_context(changed_blocks(graph, EVENT_CENSUS, census)))
+
+    with ExitStack() as stack:
+        offered, bookmark = source.arrivals("alert_events", wanted, last.bookmark)
+        if offered is None:
+            graph.merge(load)
+            return last.eventid, bookmark
+        recent = offered.where(F.col("clock") > last.backfill_start).distinct()
+        offered = stack.enter_context(staged(recent))
         news = loads.sync_events(events.raised_by_triggers(unseen.among(offered)), last.cycle + 1)
         highest = offered.agg(F.greatest(F.max("eventid"), F.lit(last.eventid)))
         writes = partial(graph.merge, news + load), partial(unseen.strike_off, offered)

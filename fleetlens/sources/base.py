@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.columns import Columns
 from fleetlens.functions.ranges import Range, around_ranges
 from fleetlens.session import in_parallel
+from fleetlens.sources.census import census_sql
 from fleetlens.sources.schemas import SOURCE_COLUMNS, TABLE_COLUMNS
 
 
@@ -70,7 +71,14 @@ class Source(ABC):
 
         Each kind of source skips as much of the rest as it can.
         """
-        return Arrivals(self.table(name).where(around_ranges(leading_id(name), wanted())))
+        if not (ranges := wanted()):
+            return Arrivals(None)
+        return Arrivals(self.table(name).where(around_ranges(leading_id(name), ranges)))
+
+    def census(self, name: str, block_ids: int) -> DataFrame:
+        """The tally of each block of the table's leading id. No other column is read."""
+        statement = census_sql("{rows}", leading_id(name), block_ids)
+        return self.spark.sql(statement, rows=self.table(name))
 
     def found_columns(self, name: str) -> Columns:
         """The columns and types that the table really has."""
@@ -111,6 +119,10 @@ class CheckedSource(Source):
         self._base.validate([name])
         return self._base.arrivals(name, wanted, bookmark)
 
+    def census(self, name: str, block_ids: int) -> DataFrame:
+        self._base.validate([name])
+        return self._base.census(name, block_ids)
+
     def found_columns(self, name: str) -> Columns:
         return self._base.found_columns(name)
 
@@ -132,3 +144,8 @@ class FrameSource(Source):
         if name in self._tables or self._base is None:
             return super().arrivals(name, wanted)
         return self._base.arrivals(name, wanted, bookmark)
+
+    def census(self, name: str, block_ids: int) -> DataFrame:
+        if name in self._tables or self._base is None:
+            return super().census(name, block_ids)
+        return self._base.census(name, block_ids)

@@ -2,15 +2,17 @@
 
 import time
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.columns import Columns
-from fleetlens.functions.ranges import MAX_RANGES, Range, ranges_sql
+from fleetlens.functions.ranges import HIGHEST, LOWEST, MAX_RANGES, Range, ranges_sql
 from fleetlens.sources import shares
 from fleetlens.sources.base import Arrivals, Source, Wanted, leading_id
+from fleetlens.sources.census import TALLY, census_sql
 from fleetlens.sources.schemas import TABLE_COLUMNS
 
 # The database tables behind each source table. Links are kept in two, one per kind of link.
@@ -76,8 +78,25 @@ class DatabaseSource(Source):
     def arrivals(self, name: str, wanted: Wanted, bookmark: Any = None) -> Arrivals:
         """The wanted ranges become look-ups in the index of the id, many to a statement."""
         column, ranges = leading_id(name), wanted()
+        if not ranges:
+            return Arrivals(None)
         return Arrivals(self._united(name, lambda table: self._pick(table, column, ranges)))
 
+    def census(self, name: str, block_ids: int) -> DataFrame:
+        """The database works out the tallies itself, and sends one row per block."""
+        tallies = []
+        for table in self._tables[name]:
+            (column,) = self._spelled(table, leading_id(name))
+            bounds, whole = self._bounds(table, column), [(LOWEST, HIGHEST)]
+            for part in shares.range_parts(whole, *bounds, self._connections) or [None]:
+                tallies.append(self._load(query=census_sql(table, column, block_ids, part)))
+        return (
+            reduce(DataFrame.union, tallies)
+            .coalesce(self._connections)
+            .groupBy(F.col("block_start").cast("long").alias("block_start"))
+            .agg(*(F.sum(F.col(total).cast("long")).alias(total) for total in TALLY))
+        )
+
     def found_columns(self, name: str) -> Columns:
         declared = TABLE_COLUMNS[name]
         found = {

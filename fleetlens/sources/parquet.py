@@ -50,7 +50,9 @@ class ParquetSource(Source):
             .first()
         )
         # The table is opened only now, so that it has every file that the new bookmark covers.
-        if known is None or earlier != known:
+        if known is None:
+            rows = self.table(name)
+        elif earlier != known:
             rows = super().arrivals(name, wanted).rows
         elif newest > until:
             newer = f"_metadata.file_modification_time > timestamp_micros({until})"

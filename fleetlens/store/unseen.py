@@ -9,7 +9,7 @@ row and lets ids find their ranges by an equi-join. A block without a row is who
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.ranges import HIGHEST, LOWEST, Range
+from fleetlens.functions.ranges import HIGHEST, LOWEST, Range, fewer_ranges
 from fleetlens.operators.ordered import MAX, with_preceding
 from fleetlens.store.revisions import REVISED, append_revision, looked_up, read_standing
 from fleetlens.store.tables import Partitioning, Store, Table
@@ -21,11 +21,15 @@ BLOCK_IDS = 1 << BLOCK_BITS
 MAX_LISTED = 1 << 14
 
 
+def block_table(name: str, **columns: str) -> Table:
+    """A table of revisions with these ``columns`` for each ``block``."""
+    part = Partitioning("part", "bigint", lambda: F.expr("pmod(shiftright(block, 14), 4096)"))
+    return Table(name, dict(block="bigint", **columns, **REVISED), ("block",), part, ("block",))
+
+
 def unseen_table(name: str) -> Table:
     """A table of blocks. The ``ranges`` of one are disjoint, sorted and counted from its start."""
-    columns = dict(block="bigint", ranges="array<struct<low:int,high:int>>", **REVISED)
-    part = Partitioning("part", "bigint", lambda: F.expr("pmod(shiftright(block, 14), 4096)"))
-    return Table(name, columns, ("block",), part, ("block",))
+    return block_table(name, ranges="array<struct<low:int,high:int>>")
 
 
 class UnseenIds:
@@ -39,7 +43,7 @@ class UnseenIds:
 
     def among(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose id is unseen as of this call."""
-        placed = self._with_ranges(rows.select("*", self._block), rows)
+        placed = self._with_ranges(rows.select("*", self._block), self._blocks_of(rows))
         return placed.where(_is_unseen(self._offset)).select(*rows.columns)
 
     def strike_off(self, rows: DataFrame) -> None:
@@ -53,7 +57,7 @@ class UnseenIds:
         highs = F.concat("ranges.high", F.transform("ids", lambda offset: offset - 1))
         pairs = F.arrays_zip(F.sort_array(lows).alias("low"), F.sort_array(highs).alias("high"))
         changed = (
-            self._with_ranges(blocks, rows)
+            self._with_ranges(blocks, self._blocks_of(rows))
             .withColumn("ids", F.filter("ids", _is_unseen))
             .where(F.size("ids") > 0)
             .select("block", F.filter(pairs, lambda pair: pair.low <= pair.high).alias("ranges"))
@@ -85,8 +89,30 @@ class UnseenIds:
         lows, highs = [LOWEST, *(stop for _, stop in seen)], [*(at - 1 for at, _ in seen), HIGHEST]
         return [(low, high) for low, high in zip(lows, highs) if low <= high]
 
-    def _with_ranges(self, placed: DataFrame, rows: DataFrame) -> DataFrame:
-        stored = looked_up(self._store, self._table, rows.select(self._block).distinct())
+    def has_few_gaps(self, limit: int) -> bool:
+        """Whether some ids are seen, and the unseen ones make up no more than ``limit`` ranges."""
+        return bool(self._store.folders(self._table)) and self._turns().count() < 2 * limit
+
+    def listed_in(self, blocks: DataFrame, limit: int = MAX_LISTED) -> list[Range]:
+        """Like ``listed``, but for the unseen ids of each ``block`` of some fixed rows alone."""
+        start = F.shiftleft("block", BLOCK_BITS)
+        ranges = (
+            self._with_ranges(blocks, blocks)
+            .select("block", F.inline("ranges"))
+            .select(*((start + F.col(end)).alias(end) for end in ("low", "high")))
+        )
+        count, first, last = ranges.agg(F.count("*"), F.min("low"), F.max("low")).first()
+        if not count:
+            return []
+        zone_bits = 0 if count <= limit else min(63, ((last - first) // limit).bit_length())
+        zones = ranges.groupBy(F.shiftright("low", zone_bits)).agg(F.min("low"), F.max("high"))
+        return fewer_ranges(((low, high) for _, low, high in zones.collect()), limit)
+
+    def _blocks_of(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self._block).distinct()
+
+    def _with_ranges(self, placed: DataFrame, blocks: DataFrame) -> DataFrame:
+        stored = looked_up(self._store, self._table, blocks)
         whole = F.expr(f"array(named_struct('low', 0, 'high', {BLOCK_IDS - 1}))")
         joined = placed.join(stored, "block", "left")
         return joined.withColumn("ranges", F.coalesce("ranges", whole))
