@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.batches import with_computed
+from fleetlens.llm.succession import with_next
 
 SYMBOLS = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
 WINDOW = 7
@@ -49,6 +50,27 @@ def with_fingerprints(docs: DataFrame, **sources: str) -> DataFrame:
     return with_computed(docs, dict.fromkeys(sources, "string"), compute, texts)
 
 
+def with_likenesses(docs: DataFrame, **others: str) -> DataFrame:
+    """Hold each ``text`` against other texts of its row, such as an earlier or a cleaned version.
+
+    Adds ``fingerprint``, and for each keyword, which names a text column, ``<keyword>_fingerprint``
+    and the likeness ``near_<keyword>``. A null text counts as empty. Nothing is shuffled.
+    """
+    sources = {f"{name}_fingerprint": column for name, column in others.items()}
+    scores = {f"near_{name}": likeness("fingerprint", f"{name}_fingerprint") for name in others}
+    return with_fingerprints(docs, fingerprint="text", **sources).withColumns(scores)
+
+
+def with_likeness_to_next(docs: DataFrame) -> DataFrame:
+    """Add ``fingerprint``, the next document's as ``next_fingerprint``, and ``near_next``.
+
+    In a crawl or a history of revisions, this shows where a document nearly repeats its neighbour.
+    Rows follow each other as ``with_next`` says, and a null text counts as empty.
+    """
+    paired = with_next(with_fingerprints(docs), "fingerprint", "next_fingerprint")
+    return paired.withColumn("near_next", likeness("fingerprint", "next_fingerprint"))
+
+
 def likeness(first: Column | str, second: Column | str) -> Column:
     """How alike two fingerprints are, from 0 to 1; null if either is null.
 

@@ -17,7 +17,7 @@ from fleetlens.llm.corpus import (
     read_embeddings,
     read_labels,
 )
-from fleetlens.llm.fingerprints import with_fingerprints
+from fleetlens.llm.fingerprints import with_fingerprints, with_likeness_to_next
 from fleetlens.llm.jaccard_join import with_similarity_classes
 from fleetlens.llm.language import train_language_model, with_language
 from fleetlens.llm.line_dedup import drop_repeated_lines
@@ -93,6 +93,11 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return with_fingerprints(_texts(spark, folder)).drop("text")
 
 
+def neighbour_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for every document how alike its fingerprint and that of the next one are."""
+    return with_likeness_to_next(_texts(spark, folder)).select("doc_id", "fingerprint", "near_next")
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Give every text without the lines that nearly repeat an earlier one, and their number."""
     return drop_repeated_lines(_texts(spark, folder))
