@@ -82,8 +82,37 @@ def simhash_components(
     Texts without words have the fingerprint 0, which links like any other. Other columns are
     ignored, and an empty table gives no rows. Texts are read once and never shuffled.
     """
-    placed = _with_leaders(docs, max_distance, shingle_words)
-    return placed.select("row.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
+    return _as_components(_with_leaders(docs, max_distance, shingle_words))
+
+
+def extended_components(
+    known: DataFrame,
+    docs: DataFrame,
+    max_distance: int = MAX_DISTANCE,
+    shingle_words: int = SHINGLE_WORDS,
+) -> DataFrame:
+    """The components of a corpus that has grown by ``docs``, without a look at its earlier texts.
+
+    ``known`` is the stored result for those, made with the same parameters. The result has its rows
+    and the new ones, as ``simhash_components`` would give them for all texts together: a new text
+    may join earlier components, or give one a lower id. Known rows with the same ``component_id``
+    stay together, and those without one are linked anew. Either table may be empty.
+
+    Only the known fingerprints that can meet a new one on the finest grid enter the range join.
+    """
+    earlier = known.select(_identity(F.col("fingerprint")).alias("row"), "fingerprint")
+    named = known.select("fingerprint", "component_id").dropna().distinct()
+    hubs = named.groupBy("component_id").agg(F.min("fingerprint").alias("hub"))
+    spokes = named.join(splittable(hubs), "component_id").select("hub", "fingerprint")
+    unnamed = known.where(F.isnull("component_id")).select("fingerprint")
+    with freeing_shuffles(docs.sparkSession):
+        rows = _fingerprinted(docs, shingle_words)
+        new = rows.select("fingerprint").union(unnamed).distinct()
+        old = named.select("fingerprint")
+        visits = (_visits(points, 1, _radius(max_distance)) for points in (old, new))
+        near = materialize(narrowed(*visits, "cell").select("fingerprint").distinct())
+        links = hamming_links(new.union(near), max_distance).union(spokes)
+        return _as_components(_led(earlier.union(rows), links))
 
 
 def drop_simhash_duplicates(
@@ -93,7 +122,7 @@ def drop_simhash_duplicates(
     name = spare_name()
     placed = _with_leaders(docs, max_distance, shingle_words)
     leaders = placed.where(F.col("row") == F.col("leader")).select(F.col("row").alias(name))
-    once = docs.withColumn(name, _identity()).dropDuplicates([name])
+    once = docs.withColumn(name, _identity(whole_text())).dropDuplicates([name])
     return once.join(leaders.distinct(), name, "left_semi").drop(name)
 
 
@@ -109,7 +138,7 @@ def hamming_links(
         raise ValueError("max_distance must not be negative")
     points, links = fingerprints.select("fingerprint").dropna().distinct(), []
     for width in SEGMENT_WIDTHS:
-        meetings = _meetings(_visits(points, width, radius=(max_distance + 1) // 2))
+        meetings = _meetings(_visits(points, width, _radius(max_distance)))
         crowded = (F.col("visitors") > cell_points) & F.lit(width > 1)
         links.append(_verified(meetings.where(~crowded), max_distance))
         if meetings.where(crowded).isEmpty():
@@ -131,6 +160,11 @@ def _segment(value: Column, shift: Column, width: int) -> Column:
     return F.call_function("shiftrightunsigned", value, shift).bitwiseAND((1 << width) - 1)
 
 
+def _radius(max_distance: int) -> int:
+    """How far each of two points must go for them to meet."""
+    return (max_distance + 1) // 2
+
+
 def _visits(points: DataFrame, width: int, radius: int) -> DataFrame:
     """Each fingerprint with every ``cell`` within a Manhattan distance of ``radius`` of its own."""
     steps = [(0, 0), *((shift, step) for shift in range(0, BITS, width) for step in (-1, 1))]
@@ -164,24 +198,36 @@ def _verified(meetings: DataFrame, max_distance: int) -> DataFrame:
     return near.select("low", "high")
 
 
-def _identity() -> Column:
-    """What tells rows apart and ranks them: by id, nulls last, and then by a hash of the text."""
-    unnamed, text_hash = F.isnull("doc_id").alias("unnamed"), F.xxhash64(whole_text())
-    return F.struct(unnamed, "doc_id", text_hash.alias("text_hash"))
+def _identity(content: Column) -> Column:
+    """What tells rows apart and ranks them: by id, nulls last, and then by a hash of content."""
+    unnamed = F.isnull("doc_id").alias("unnamed")
+    return F.struct(unnamed, "doc_id", F.xxhash64(content).alias("content_hash"))
+
+
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """The written table of each ``row`` and its ``fingerprint``."""
+    hashed = with_simhash(docs.select("doc_id", "text"), shingle_words)
+    return materialize(hashed.select(_identity(whole_text()).alias("row"), "fingerprint"))
 
 
 def _with_leaders(docs: DataFrame, max_distance: int, shingle_words: int) -> DataFrame:
-    """Each ``row`` with its ``fingerprint`` and the first row of its component as ``leader``."""
     with freeing_shuffles(docs.sparkSession):
-        hashed = with_simhash(docs.select("doc_id", "text"), shingle_words)
-        rows = materialize(hashed.select(_identity().alias("row"), "fingerprint"))
-        roots = component_roots(hamming_links(rows, max_distance)).toDF("fingerprint", "root")
-        points = materialize(
-            rows.groupBy("fingerprint")
-            .agg(F.min("row").alias("row"))
-            .join(roots, "fingerprint", "left")
-            .withColumn("root", F.coalesce("root", "fingerprint"))
-        )
+        rows = _fingerprinted(docs, shingle_words)
+        return _led(rows, hamming_links(rows, max_distance))
+
+
+def _led(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``row`` with its ``fingerprint`` and the first row of its component as ``leader``."""
+    points = materialize(
+        rows.groupBy("fingerprint")
+        .agg(F.min("row").alias("row"))
+        .join(component_roots(links).toDF("fingerprint", "root"), "fingerprint", "left")
+        .withColumn("root", F.coalesce("root", "fingerprint"))
+    )
     leaders = points.groupBy("root").agg(F.min("row").alias("leader"))
     led = points.join(splittable(leaders), "root").select("fingerprint", "leader")
     return rows.join(led, "fingerprint")
+
+
+def _as_components(placed: DataFrame) -> DataFrame:
+    return placed.select("row.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))

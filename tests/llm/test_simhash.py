@@ -107,6 +107,31 @@ def test_components_follow_chains_of_near_copies(spark):
     assert any((prints[n] ^ prints[lowest]).bit_count() > 2 for n, lowest in expected.items())
 
 
+def test_a_corpus_that_grows_gets_the_components_of_all_its_texts(spark):
+    rng, texts = random.Random(3), [None, "", "lone words here"]
+    for _ in range(5):
+        words = prose(rng, 900)
+        texts += [" ".join(words := mutated(rng, words, 1)) for _ in range(25)]
+    rng.shuffle(texts)
+    docs = with_clashes(documents(spark, texts))
+    prints = dict(enumerate(map(plain_fingerprint, texts)))
+    before = plain_components({n: value for n, value in prints.items() if n >= 80})
+    rows = [(n, signed(prints[n]), lowest) for n, lowest in before.items()]
+    known = frame(spark, rows, doc_id="bigint", fingerprint="bigint", component_id="bigint")
+    after = plain_components(prints)
+    grown = simhash.extended_components(with_clashes(known), docs.where("doc_id < 80"))
+    assert rows_of(grown) == [(n, signed(prints[n]), lowest) for n, lowest in after.items()]
+    assert len({after[n] for n in before}) < len(set(before.values()))
+
+
+def test_growth_by_nothing_or_from_unnamed_rows(spark):
+    rows = [(None, 12, None), (None, 12, None), (None, 255, None), (9, 3, 9)]
+    known = frame(spark, rows, doc_id="bigint", fingerprint="bigint", component_id="bigint")
+    assert rows_of(simhash.extended_components(known, documents(spark, []))) == rows
+    grown = simhash.extended_components(known, documents(spark, [None], ids=[4]))
+    assert rows_of(grown) == [(None, 12, 4), (None, 12, 4), rows[2], (4, 0, 4), (9, 3, 4)]
+
+
 def test_null_ids_repeated_rows_and_clashing_names(spark):
     texts = ["the same words", "THE same  words", "the same words", "alone", "other", "more"]
     docs = with_clashes(documents(spark, texts, ids=[5, None, 5, None, 7, 7]))
