@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import is_finite
@@ -25,6 +25,8 @@ COMPONENTS = 32
 # A direction with less than this share of the variance holds nothing but rounding errors.
 LEAST_SHARE = 1e-12
 
+ARRAYS = ("mean", "axes", "variances")
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -103,6 +105,22 @@ def identity_error(embeddings: DataFrame, model: Whitening, column: str = "embed
     return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
 
 
+def save_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Write the model to a new folder, so that later jobs put their vectors into the same space."""
+    doubles = pa.list_(pa.float64())
+    arrays = {name: pa.array([getattr(model, name).ravel()], doubles) for name in ARRAYS}
+    row = pa.table({"count": [model.count], "total_variance": [model.total_variance], **arrays})
+    spark.createDataFrame(row).write.parquet(path)
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The model that ``save_whitening`` wrote, to the last bit."""
+    (row,) = spark.read.parquet(path).toArrow().to_pylist()
+    mean, axes, variances = (np.array(row[name], np.float64) for name in ARRAYS)
+    axes = axes.reshape(len(mean), len(variances))
+    return Whitening(row["count"], mean, axes, variances, row["total_variance"])
+
+
 def _matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), dimension)
 

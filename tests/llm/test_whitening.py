@@ -7,7 +7,13 @@ import pytest
 
 from fleetlens.llm import queries
 from fleetlens.llm.spectrum import Spectrum
-from fleetlens.llm.whitening import fit_whitening, identity_error, with_whitened
+from fleetlens.llm.whitening import (
+    fit_whitening,
+    identity_error,
+    load_whitening,
+    save_whitening,
+    with_whitened,
+)
 from tests.compare import rows_of
 from tests.llm.corpora import assert_clashes_survive, with_clashes
 from tests.plans import plan_text
@@ -118,3 +124,13 @@ def test_the_job_whitens_the_generated_embeddings_without_a_shuffle(spark, corpu
     result = queries.whitened_embeddings(spark, corpus)
     assert_equal_but_for_signs(result, whitened_densely(np.array(table[1].to_pylist()), 32))
     assert "Exchange" not in plan_text(result)
+
+
+@pytest.mark.parametrize("count", [0, 1, 40])
+def test_a_saved_model_whitens_later_vectors_exactly_alike(spark, tmp_path, count):
+    vectors = np.random.default_rng(5).normal(1e6, 3, (50, 6)).tolist()
+    model = fit_whitening(embeddings(spark, vectors[:count]), components=4)
+    save_whitening(spark, model, str(tmp_path / "model"))
+    loaded, later = load_whitening(spark, str(tmp_path / "model")), embeddings(spark, vectors[40:])
+    assert (loaded.count, loaded.explained.tolist()) == (count, model.explained.tolist())
+    assert rows_of(with_whitened(later, loaded)) == rows_of(with_whitened(later, model))
