@@ -92,6 +92,32 @@ def repaired_turns(segments: DataFrame) -> DataFrame:
     return placed.select("conv_id", "segment", "place", "row.*")
 
 
+def renumbered_turns(segments: DataFrame) -> DataFrame:
+    """The repaired turns in the shape that they came in, with ``turn`` gapless from 0.
+
+    Each also has its ``edit`` and, unless it was inserted, its ``original_turn``. A conversation
+    that lost all its turns has no row. Only the sizes of long conversations' segments are added up
+    in order, over many tasks. ``segments`` is read more than once, so write it down first.
+    """
+    keyed = segments.withColumn("conversation", F.struct("conv_id"))
+    place, parts = ["conversation", "segment"], keyed.where("NOT whole")
+    sizes = parts.select(*place, F.size("repaired").alias("size"))
+    starts = with_preceding(sizes, "start", SUM, F.col("size"), place[:1], place[1:]).drop("size")
+    return (
+        keyed.where("whole")
+        .unionByName(parts.join(starts, place), allowMissingColumns=True)
+        .select("conv_id", "start", F.posexplode("repaired").alias("place", "row"))
+        .select(
+            "conv_id",
+            (F.zeroifnull("start") + F.col("place")).alias("turn"),
+            "row.role",
+            "row.text",
+            "row.edit",
+            F.col("row.turn").alias("original_turn"),
+        )
+    )
+
+
 def repair_report(segments: DataFrame) -> DataFrame:
     """One row per conversation: its findings, its whole audit and ``repaired_sha256``.
 

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm import quality
 from fleetlens.llm.bpe import with_bpe_ids
-from fleetlens.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
+from fleetlens.llm.conversation_repair import (
+    renumbered_turns,
+    repair_conversations,
+    repair_report,
+    repaired_turns,
+)
 from fleetlens.llm.corpus import (
     fold,
     read_conversations,
@@ -28,7 +33,7 @@ from fleetlens.llm.token_files import read_token_files, write_token_files
 from fleetlens.llm.tokenizing import token_count, tokenizer_file, with_token_ids
 from fleetlens.llm.toxicity import train_toxicity_model, with_toxicity
 from fleetlens.llm.whitening import fit_whitening, with_whitened
-from fleetlens.session import work_folder
+from fleetlens.session import materialize, work_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -165,6 +170,11 @@ def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
     return repaired_turns(repair_conversations(read_conversations(spark, folder)))
 
 
+def renumbered_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the repaired conversations as a table that can take the place of the given one."""
+    return renumbered_turns(materialize(repair_conversations(read_conversations(spark, folder))))
+
+
 def conversation_faults(spark: SparkSession, folder: str) -> DataFrame:
     """Count every conversation's faults, and give the cost and the audit of its cheapest repair."""
     return repair_report(repair_conversations(read_conversations(spark, folder)))
