@@ -6,10 +6,11 @@
    the rest are verified on their whole shingle sets.
 4. A tile returns a count of links per text and a spanning forest, never its pairs.
 
-Counting the links in a group of n different near copies takes n squared comparisons by nature.
-They are spread over tiles of bounded size, and none is left out. Dropping duplicates needs only the
-classes. There a group is first held against one central text, and those that match it are not
-compared with each other.
+A large group of near copies would take comparisons that grow with its square. To count links, its
+texts are first measured against their consensus. Those close enough are provably all similar to
+each other, and form a *core* whose links follow from its size. Dropping duplicates needs only the
+classes, so there it is enough that texts match one central text. Pairs that are not settled in
+these ways are spread over tiles of bounded size, and none is left out.
 """
 
 from collections.abc import Callable
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm.batches import offsets_of, with_computed
 from fleetlens.llm.corpus import whole_text, with_joined
 from fleetlens.llm.minhash import Similarity
-from fleetlens.llm.neighbourhoods import TILE, in_open_tiles, in_tiles, neighbourhoods
+from fleetlens.llm.neighbourhoods import TILE, in_blocks, in_tiles, neighbourhoods
 from fleetlens.operators.components import component_roots
 from fleetlens.operators.joins import splittable
 from fleetlens.session import freeing_shuffles, materialize
@@ -31,8 +32,11 @@ from fleetlens.session import freeing_shuffles, materialize
 BLOCK_TEXTS = 512
 BLOCK_BYTES = 4 << 20
 
-# Takes the members of neighbourhoods, their texts, the similarity and a member's share of a block.
-Linker = Callable[[DataFrame, DataFrame, Similarity, Column], DataFrame]
+# The consensus of a neighbourhood holds the shingles of most of this many central texts.
+VOTERS = 5
+
+# Takes the members of neighbourhoods, the similarity and a member's share of a block.
+Linker = Callable[[DataFrame, Similarity, Column], DataFrame]
 
 
 def with_similarity_classes(
@@ -82,7 +86,8 @@ def _classes(docs: DataFrame, similarity: Similarity, block_texts: int, link: Li
     contents = docs.groupBy(_digest().alias("digest")).agg(F.any_value(whole_text()).alias("text"))
     with freeing_shuffles(docs.sparkSession):
         texts = materialize(_distinct_texts(docs, similarity))
-        linked = materialize(link(_members(texts), contents, similarity, load))
+        members = materialize(_members(texts).join(contents, "digest").drop("digest"))
+        linked = materialize(link(members, similarity, load))
         roots = component_roots(linked.select("member", "root")).toDF("member", "root")
         degrees = linked.groupBy("member").agg(F.sum("links").alias("links"))
         placed = materialize(
@@ -130,37 +135,83 @@ def _members(texts: DataFrame) -> DataFrame:
     )
 
 
-def _all_links(
-    members: DataFrame, contents: DataFrame, similarity: Similarity, load: Column
-) -> DataFrame:
-    return _link_tiles(in_tiles(members, load).join(contents, "digest"), similarity)
+def _most_central() -> Column:
+    """The member of a group that lies in the fullest buckets."""
+    return F.max_by("member", F.struct("company", "member"))
 
 
-def _spanning_links(
-    members: DataFrame, contents: DataFrame, similarity: Similarity, load: Column
-) -> DataFrame:
+def _all_links(members: DataFrame, similarity: Similarity, load: Column) -> DataFrame:
+    """Counts that add up to each member's links: those within its core, and those in tiles.
+
+    Where a core fills a block of a neighbourhood, its members do not even share tiles there.
+    """
+    cores = materialize(_cores(members, similarity, load))
+    members = members.join(cores.selectExpr("member", "root AS core"), "member", "left")
+    largest = (
+        members.dropna(subset="core")
+        .groupBy("anchor", "core")
+        .agg(F.sum(load).alias("filled"))
+        .where("filled >= 1")
+        .groupBy("anchor")
+        .agg(F.max_by("core", "filled").alias("largest"))
+    )
+    marked = members.join(materialize(largest), "anchor", "left").withColumns(
+        {"settled": F.expr("(core = largest) IS TRUE"), "core": F.coalesce("core", "member")}
+    )
+    return cores.unionByName(_link_tiles(in_tiles(marked, load), similarity))
+
+
+def _cores(members: DataFrame, similarity: Similarity, load: Column) -> DataFrame:
+    """Each ``member`` of a core, once, with its ``links`` there and the core's lowest as ``root``.
+
+    Cores are sought in neighbourhoods of several blocks. Every block gets the same voters, and so
+    works out the same consensus.
+    """
+
+    def measure(block: pa.Table) -> pa.Table:
+        sets = ShingleSets(similarity.shingles(block["text"].combine_chunks()))
+        close = sets.near_consensus(np.flatnonzero(block["votes"]), similarity.threshold)
+        return block.select(["anchor", "member", "copies"]).filter(close)
+
+    crowds = in_blocks(members, load).where("blocks > 1")
+    seats = crowds.groupBy("anchor", F.pmod(F.xxhash64("member"), F.lit(VOTERS)).alias("seat"))
+    elected = materialize(seats.agg(_most_central().alias("member")).drop("seat"))
+    voters = crowds.join(elected, ["anchor", "member"]).withColumn("votes", F.lit(True))
+    close = materialize(
+        voters.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .unionByName(crowds.withColumn("votes", F.lit(False)))
+        .groupBy("anchor", "block")
+        .applyInArrow(measure, "anchor long, member long, copies long")
+        .groupBy("member", "copies")
+        .agg(F.min("anchor").alias("anchor"))
+    )
+    sizes = close.groupBy("anchor").agg(F.sum("copies").alias("n"), F.min("member").alias("root"))
+    placed = close.join(splittable(sizes), "anchor")
+    return placed.selectExpr("member", "n - copies AS links", "root").where("links > 0")
+
+
+def _spanning_links(members: DataFrame, similarity: Similarity, load: Column) -> DataFrame:
     """Enough links to give the same classes as all do.
 
     A neighbourhood's ``hub`` is the text in its fullest buckets. All others meet it first, and then
     only pairs with a text that did not match it are left to compare.
     """
-    members = materialize(members.join(contents, "digest"))
-    central = F.max_by("member", F.struct("company", "member")).alias("hub")
-    members = members.join(materialize(members.groupBy("anchor").agg(central)), "anchor")
+    hubs = materialize(members.groupBy("anchor").agg(_most_central().alias("hub")))
+    members = members.join(hubs, "anchor").withColumn("core", F.col("member"))
     spokes = members.withColumn("settled", F.col("member") != F.col("hub"))
-    stars = materialize(_link_tiles(in_open_tiles(spokes, load), similarity))
+    stars = materialize(_link_tiles(in_tiles(spokes, load), similarity))
 
     matched = stars.selectExpr("member", "root AS hub", "true AS matched").distinct()
     settled = F.isnotnull("matched") | (F.col("member") == F.col("hub"))
     rest = members.join(matched, ["member", "hub"], "left").withColumn("settled", settled)
-    return stars.union(_link_tiles(in_open_tiles(rest, load), similarity))
+    return stars.union(_link_tiles(in_tiles(rest, load), similarity))
 
 
 def _link_tiles(tiled: DataFrame, similarity: Similarity) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(similarity, tile)
 
-    tiles = tiled.select(*TILE, "block", "member", "bands", "copies", "text").groupBy(*TILE)
+    tiles = tiled.select(*TILE, "block", "member", "core", "bands", "copies", "text").groupBy(*TILE)
     return tiles.applyInArrow(link, "member long, links long, root long")
 
 
@@ -168,11 +219,12 @@ def _link_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
     """Each linked member of a tile, with its number of links there and its tree's root.
 
     A pair may meet in several neighbourhoods. It belongs to the one that holds its first common
-    bucket, which the bits of ``bands`` tell, so every link is counted once.
+    bucket, which the bits of ``bands`` tell, so every link is counted once. Pairs with the same
+    ``core`` are counted there instead.
     """
     tile = tile.sort_by("block")
-    blocks, members, bands, copies = (
-        tile[name].to_numpy() for name in ("block", "member", "bands", "copies")
+    blocks, members, cores, bands, copies = (
+        tile[name].to_numpy() for name in ("block", "member", "core", "bands", "copies")
     )
     low, high = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
     shingles = similarity.shingles(tile["text"].combine_chunks())
@@ -185,7 +237,7 @@ def _link_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
         common = buckets[start:] == buckets[text]
         owned = (bands[text] >> common.argmax(axis=1)) & 1
         others = start + np.flatnonzero(common.any(axis=1) & (owned == 1))
-        others = similarity.plausible(signatures, text, others)
+        others = similarity.plausible(signatures, text, others[cores[others] != cores[text]])
         if len(others):
             others = others[sets.jaccard(text, others) >= similarity.threshold]
             links[text] += copies[others].sum()
@@ -214,3 +266,15 @@ class ShingleSets:
         self._marked[self._sets[text]] = False
         shared = np.add.reduceat(found, offsets_of(sizes)[:-1], dtype=np.int64)
         return shared / (self._sizes[text] + sizes - shared)
+
+    def near_consensus(self, voters: np.ndarray, threshold: float) -> np.ndarray:
+        """Which texts lie so near the ``voters``' consensus that any two reach ``threshold``.
+
+        Two sets that lack m and m' of its c shingles, and add e and e', share c - m - m' or more.
+        That reaches a threshold t if (m + t e) + (m' + t e') <= (1 - t) c, so each may use half.
+        """
+        votes = np.concatenate([self._sets[voter] for voter in voters])
+        consensus = 2 * np.bincount(votes, minlength=len(self._marked)) > len(voters)
+        found, size = consensus[np.concatenate(self._sets)], consensus.sum()
+        shared = np.add.reduceat(found, offsets_of(self._sizes)[:-1], dtype=np.int64)
+        return 2 * (size - shared + threshold * (self._sizes - shared)) < (1 - threshold) * size

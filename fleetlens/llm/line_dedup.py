@@ -8,7 +8,8 @@ in built-in Spark functions alone:
 3. Similar sets must share a token of their short *prefixes*. A semi-join on those tokens keeps the
    lines for which some other passes the length, positional and bitmap filters. Where very many
    lines have a token, they are parted by the second token that they must share.
-4. Those suspects meet in tiles, where a second semi-join verifies the Jaccard index.
+4. Those suspects meet in blocks, where a second semi-join verifies the Jaccard index. Only those
+   that find no earlier match in their own block go on to the other blocks of their neighbourhood.
 
 Semi-joins stop at a line's first match and list no pairs, so groups of near copies stay cheap.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.corpus import recounted, spare_name, with_joined
-from fleetlens.llm.neighbourhoods import TILE, in_tiles, neighbourhoods
+from fleetlens.llm.neighbourhoods import TILE, in_blocks, in_tiles, neighbourhoods
 from fleetlens.operators.joins import narrowed, without_keys
 from fleetlens.session import changed_settings, freeing_shuffles, materialize
 
@@ -354,7 +355,10 @@ def _screened(
 def _verified(
     texts: DataFrame, sets: DataFrame, suspects: DataFrame, filters: _Filters, block_lines: int
 ) -> DataFrame:
-    """The places of the suspects that do have a similar set at an earlier place."""
+    """The places of the suspects that do have a similar set at an earlier place.
+
+    Of a crowd of near copies, about one in each block finds none there and has to look further.
+    """
     place = F.struct(*PLACE).alias("place")
     members = (
         neighbourhoods(suspects)
@@ -363,24 +367,34 @@ def _verified(
         .join(narrowed(sets, suspects, "member").select("member", "size", *BITMAP, place), "member")
     )
     load = F.greatest(F.lit(1 / block_lines), F.col("size") / BLOCK_TOKENS)
-    tiled = in_tiles(members, load)
+    dealt = in_blocks(materialize(members), load)
     # Most documents hold no suspect, and most lines of the others are none.
-    lines = _lines(narrowed(texts, tiled.select("place.*"), "doc_id")).select(place, "line")
-    tiles = materialize(
-        tiled.join(narrowed(lines, tiled, "place"), "place")
-        .select(*TILE, "block", "place", "size", *BITMAP, "line")
-        .distinct()
-    )
-    tiles = tiles.withColumn("words", _word_hashes()).drop("line")
+    lines = _lines(narrowed(texts, dealt.select("place.*"), "doc_id")).select(place, "line")
+    blocks = materialize(dealt.join(narrowed(lines, dealt, "place"), "place").distinct())
+    repeats = _repeating(blocks, blocks, ["anchor", "block"], filters)
+    if (crowds := blocks.where("blocks > 1")).isEmpty():
+        return repeats
+    repeats = materialize(repeats.distinct())
+    marked = crowds.join(repeats.withColumn("settled", F.lit(True)), "place", "left")
+    tiles = in_tiles(materialize(marked.fillna({"settled": False})), load)
+    facing = F.col("x.block") + F.col("y.block") == F.col("x.low_block") + F.col("y.high_block")
+    return repeats.union(_repeating(tiles.where("NOT settled"), tiles, [*TILE], filters, facing))
+
+
+def _repeating(
+    seekers: DataFrame, partners: DataFrame, key: list[str], filters: _Filters, *more: Column
+) -> DataFrame:
+    """The ``place`` of each seeker whose ``line`` is similar to that of an earlier partner."""
+    x, y = (rows.withColumn("words", _word_hashes()) for rows in (seekers, partners))
     matches = [
-        *(F.col(f"x.{name}") == F.col(f"y.{name}") for name in TILE),
+        *(F.col(f"x.{name}") == F.col(f"y.{name}") for name in key),
         filters.length(),
         filters.bitmap(),
-        F.col("x.block") + F.col("y.block") == F.col("x.low_block") + F.col("y.high_block"),
+        *more,
         F.col("y.place") < F.col("x.place"),
         filters.enough(F.size(F.array_intersect("x.words", "y.words")).cast("long")),
     ]
-    return tiles.alias("x").join(tiles.alias("y"), matches, "left_semi").select("place")
+    return x.alias("x").join(y.alias("y"), matches, "left_semi").select("place")
 
 
 def _kept_lines(sets: DataFrame, repeats: DataFrame) -> DataFrame:

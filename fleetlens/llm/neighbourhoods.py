@@ -3,7 +3,7 @@
 Similar texts share many buckets, and would be sent to each. So overlapping buckets are first merged
 into *neighbourhoods*, to which a member goes once. A large neighbourhood is then cut into blocks,
 and each pair of blocks is a *tile*: a unit of work of bounded size. Every two members of a bucket
-meet in exactly one tile of that bucket's neighbourhood.
+meet in exactly one tile of that bucket's neighbourhood, unless both are already settled.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -32,30 +32,26 @@ def neighbourhoods(memberships: DataFrame) -> DataFrame:
     return rows.drop("lowest").join(splittable(anchors), "bucket")
 
 
-def in_tiles(members: DataFrame, load: Column) -> DataFrame:
-    """Repeat each row of ``anchor`` and ``member`` once per ``TILE`` that its ``block`` is part of.
+def in_blocks(members: DataFrame, load: Column) -> DataFrame:
+    """Add to rows of ``anchor`` and ``member`` their ``block`` out of the anchor's ``blocks``.
 
-    ``load`` is the share of a block that the member fills. A tile whose two blocks are the same
-    compares within that block; any other compares only across its two.
+    ``load`` is the share of a block that the member fills. ``members`` is read twice.
     """
-    members = materialize(members)
     sizes = members.groupBy("anchor").agg(F.ceil(F.sum(F.least(load, F.lit(1)))).alias("blocks"))
     return (
         members.join(materialize(sizes.where(F.col("blocks") > 1)), "anchor", "left")
         .fillna({"blocks": 1})
         .withColumn("block", F.pmod(F.xxhash64("member"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("low_block", F.least("block", "other"))
-        .withColumn("high_block", F.greatest("block", "other"))
-        .drop("blocks", "other")
     )
 
 
-def in_open_tiles(members: DataFrame, load: Column) -> DataFrame:
-    """Like ``in_tiles``, for members of which some are ``settled`` and need not meet each other.
+def in_tiles(members: DataFrame, load: Column) -> DataFrame:
+    """Repeat each member once per ``TILE`` that its ``block`` is part of.
 
-    Those get blocks of their own, after the others. With few others, there are then only about as
-    many tiles as blocks, and with none there are no tiles. ``members`` is read twice.
+    A tile whose two blocks are the same compares within that block; any other only across its two.
+    Members that are ``settled`` need not meet each other. They get blocks of their own, after the
+    others. With few others, there are then only about as many tiles as blocks, and with none there
+    are no tiles. ``members`` is read twice.
     """
 
     def blocks(side: Column) -> Column:

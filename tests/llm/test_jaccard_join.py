@@ -126,3 +126,30 @@ def test_dropping_sends_each_of_many_near_copies_to_one_tile(spark, monkeypatch)
     docs = documents(spark, [" ".join(mutated(rng, original, 1)) for _ in range(2000)])
     assert rows_of(drop_near_duplicates(docs, block_texts=50), "doc_id") == [(0,)]
     assert sum(sent) < 2100
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
+def test_all_texts_near_a_consensus_are_similar_to_each_other(threshold):
+    rng = random.Random(13)
+    original = prose(rng, 300)
+    texts = [" ".join(mutated(rng, original, n % 16)) for n in range(320)]
+    sets = jaccard_join.ShingleSets(Similarity().shingles(pa.array(texts)))
+    close = np.flatnonzero(sets.near_consensus(np.arange(1, 6), threshold))
+    assert 30 < len(close) < 300
+    assert min(sets.jaccard(text, close).min() for text in close) >= threshold
+
+
+def test_links_among_many_near_copies_are_counted_without_pairing_them(spark, monkeypatch):
+    def noting(tiled, similarity):
+        sent.append(tiled.count())
+        return link_tiles(tiled, similarity)
+
+    link_tiles, sent, rng = jaccard_join._link_tiles, [], random.Random(14)
+    monkeypatch.setattr(jaccard_join, "_link_tiles", noting)
+    original = prose(rng, 300)
+    edits = [1, 2, 0] * 400 + [4, 5, 6] * 4
+    texts = [" ".join(mutated(rng, original, changes)) for changes in edits]
+    result = with_similarity_classes(documents(spark, texts), block_texts=40)
+    assert rows_of(result, "doc_id", "class_id", "n_links") == by_all_pairs(dict(enumerate(texts)))
+    # A tile for every two of the 21 blocks would take 17,000 rows.
+    assert sum(sent) < 1200

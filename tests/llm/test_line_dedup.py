@@ -71,19 +71,35 @@ def test_crowded_buckets_lose_no_match_when_parted_by_a_second_token(spark, monk
 def test_of_many_lines_from_few_words_hardly_any_reach_verification(spark, monkeypatch):
     def noting(members, load):
         sizes.extend(row["count"] for row in members.groupBy("anchor").count().collect())
-        return in_tiles(members, load)
+        return in_blocks(members, load)
 
     rng, words = random.Random(5), [f"w{n}" for n in range(100)]
     lines = [rng.sample(words, 12) for _ in range(80_000)]
     lines += [line[1:] for line in lines[:50]]
     texts = ["\n".join(map(" ".join, lines[at : at + 50])) for at in range(0, len(lines), 50)]
-    in_tiles, sizes = line_dedup.in_tiles, []
-    monkeypatch.setattr(line_dedup, "in_tiles", noting)
+    in_blocks, sizes = line_dedup.in_blocks, []
+    monkeypatch.setattr(line_dedup, "in_blocks", noting)
     shortened = drop_repeated_lines(documents(spark, texts)).where("n_removed_lines > 0")
     assert rows_of(shortened) == [(len(texts) - 1, "", 50)]
     assert sum(size * (size - 1) // 2 for size in sizes) < 1_000_000
 
 
+def test_each_of_many_near_copies_goes_to_about_one_tile(spark, monkeypatch):
+    def noting(members, load):
+        tiles = in_tiles(members, load)
+        sent.append(tiles.count())
+        return tiles
+
+    in_tiles, sent = line_dedup.in_tiles, []
+    monkeypatch.setattr(line_dedup, "in_tiles", noting)
+    common = " ".join(f"w{n}" for n in range(20))
+    docs = documents(spark, [f"{common} own{n}" for n in range(8000)])
+    result = drop_repeated_lines(docs, block_lines=200)
+    assert rows_of(result.where("n_removed_lines = 0"), "doc_id") == [(0,)]
+    # A tile for every two of the 40 blocks would take 320,000 rows.
+    assert 8000 <= sum(sent) < 10_000
+
+
 def test_cases_by_hand(spark):
     cases = [
         (None, "a b c d e", "a b c d e", 0),
