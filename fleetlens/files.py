@@ -40,6 +40,19 @@ class Folder:
         status = self._fs.getFileStatus(path)
         return status.getModificationTime(), status.getLen()
 
+    def listing(self, relative: str) -> list[tuple[str, int, int]]:
+        """The path, time of change and size of a file, or of all files below a folder, sorted."""
+        start = self._at(relative)
+        files, unlisted = [], [start] if self._fs.exists(start) else []
+        while unlisted:
+            for entry in self._fs.listStatus(unlisted.pop()):
+                path = entry.getPath()
+                if entry.isDirectory():
+                    unlisted.append(path)
+                else:
+                    files.append((path.toString(), entry.getModificationTime(), entry.getLen()))
+        return sorted(files)
+
     def size(self, relative: str) -> int:
         """The bytes in a subfolder."""
         return self._fs.getContentSummary(self._at(relative)).getLength()

@@ -84,18 +84,6 @@ def sync_triggers(source: Source) -> Load:
     return [*trigger_nodes(source), Edges(model.HOST_TRIGGER, reach)]
 
 
-def sync_inventory(source: Source, now: int) -> Load:
-    """Everything that a cycle refreshes whole: hosts, tags, groups, interfaces, items, triggers."""
-    return [
-        *sync_hosts(source, now),
-        *sync_tags(source),
-        *sync_groups(source),
-        *sync_interfaces(source),
-        *sync_items(source),
-        *sync_triggers(source),
-    ]
-
-
 def sync_events(rows: DataFrame, cycle: int | None = None) -> Load:
     """Distinct trigger events, linked to their triggers."""
     nodes = rows.withColumns({"objectid": F.col("triggerid"), "timestamp": utc_text("clock")})

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.clock import DAY, DEFAULT_NOW, MINUTE
 from fleetlens.functions.ranges import MAX_RANGES, Range
 from fleetlens.operators import audit, events, loads
+from fleetlens.operators.refresh import INVENTORY, TEMPLATES, InventoryRefresh
 from fleetlens.plans import metrics
 from fleetlens.plans.common import BACKFILL_DAYS
 from fleetlens.session import in_parallel, staged
@@ -162,23 +163,25 @@ def run_cycle(
 
     The host metrics of the last ``metric_days`` are collected too. All tables and the cursor are
     committed together at the end, so a cycle that fails leaves no trace and is simply run again.
+    Parts of the inventory that are known to be as the last cycle left them are not read.
     """
     start = now - backfill_days * DAY
     last = Cursor.stored_in(graph) or Cursor(0, start, start, None)
     cycle = last.cycle + 1
 
-    load = loads.sync_inventory(source, now) + loads.sync_problems(source, cycle)
+    parts = (*INVENTORY, TEMPLATES) if with_templates else INVENTORY
+    inventory = InventoryRefresh(graph, source, parts)
+    load = inventory.load(now) + loads.sync_problems(source, cycle)
     if with_samples is None:
         with_samples = housekeeping.is_due(cycle, SAMPLE_CYCLES)
     if with_samples:
         load += loads.sync_samples(source, now, cycle)
-    if with_templates:
-        load += loads.sync_templates(source)
 
     highest_id, bookmark = _merge_with_new_events(graph, source, last, load)
     if metric_days and housekeeping.is_due(cycle, 1):
         metrics.merge_period(graph, source, since=now - metric_days * DAY, until=now)
     housekeeping.tidy(graph, now)
+    inventory.note()
     cursor = Cursor(cycle, last.backfill_start, now, highest_id, bookmark)
     graph.commit(sync=asdict(cursor))
     logger.info("cycle %d committed at %d", cycle, now)

@@ -80,6 +80,10 @@ class Source(ABC):
         statement = census_sql("{rows}", leading_id(name), block_ids)
         return self.spark.sql(statement, rows=self.table(name))
 
+    def version(self, name: str) -> str | None:
+        """A text that changes whenever the table does, if that shows without reading any row."""
+        return None
+
     def found_columns(self, name: str) -> Columns:
         """The columns and types that the table really has."""
         return dict(self.table(name).dtypes)
@@ -123,6 +127,9 @@ class CheckedSource(Source):
         self._base.validate([name])
         return self._base.census(name, block_ids)
 
+    def version(self, name: str) -> str | None:
+        return self._base.version(name)
+
     def found_columns(self, name: str) -> Columns:
         return self._base.found_columns(name)
 
@@ -149,3 +156,8 @@ class FrameSource(Source):
         if name in self._tables or self._base is None:
             return super().census(name, block_ids)
         return self._base.census(name, block_ids)
+
+    def version(self, name: str) -> str | None:
+        if name in self._tables or self._base is None:
+            return None
+        return self._base.version(name)

@@ -40,6 +40,10 @@ class LandedSource(Source):
             raise FileNotFoundError(f"{name} was never landed in {self._store.folder.root}")
         return self._store.read(_landed(name))
 
+    def version(self, name: str) -> str | None:
+        """The table's folders, which each landing names anew."""
+        return " ".join(self._store.listed(_landed(name))) or None
+
     def quarantined(self, name: str) -> DataFrame:
         """The rows of a table that did not land."""
         return self._store.read(_quarantine(name))

@@ -1,6 +1,7 @@
 """Monitoring tables exported as Parquet."""
 
 from functools import cached_property, lru_cache
+from hashlib import sha256
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,11 @@ class ParquetSource(Source):
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(ddl(TABLE_COLUMNS[name])).parquet(self._path(name))
 
+    def version(self, name: str) -> str | None:
+        """A digest of the names, times and sizes of the table's files."""
+        files = self._files.listing(f"{name}.parquet")
+        return sha256(repr(files).encode()).hexdigest() if files else None
+
     def found_columns(self, name: str) -> Columns:
         if stamp := self._files.stamp(f"{name}.parquet"):
             return _columns_of_file(self.spark, self._path(name), stamp)

@@ -17,7 +17,7 @@ from fleetlens.store.graph import Graph
 from fleetlens.store.tables import Store
 from fleetlens.store.unseen import BLOCK_IDS, UnseenIds
 from tests.compare import rows_of
-from tests.fleet import NOW, frame
+from tests.fleet import NOW, frame, spoil
 from tests.plans import plan_text
 from tests.writes import Writes
 
@@ -27,13 +27,6 @@ def gaps_between(seen: set[int]) -> list[tuple[int, int]]:
     return [(low + 1, high - 1) for low, high in zip(ends, ends[1:]) if high - low > 1]
 
 
-def spoil(file: Path) -> None:
-    """Make a file unreadable on purpose, with its size and time unchanged."""
-    before = file.stat()
-    file.write_bytes(bytes(before.st_size))
-    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
-
-
 @given(st.lists(st.tuples(st.integers(0, 99), st.integers(0, 6))), st.integers(1, 9))
 def test_fewer_ranges_give_up_only_the_narrowest_gaps(spans, limit):
     wanted = {n for low, length in spans for n in range(low, low + length + 1)}
