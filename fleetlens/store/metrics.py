@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import HOUR, day_text, utc_text
 from fleetlens.functions.kinds import KIND_KEYWORDS
-from fleetlens.operators.audit import union_all
 from fleetlens.operators.joins import without_keys
 from fleetlens.session import in_parallel
 from fleetlens.store import layers, model
@@ -80,12 +79,15 @@ def metric_turnover(store: Store, earlier: Collection[str]) -> DataFrame:
     key = model.HOST_METRIC.key
     before, after = differing_parts(store, model.HOST_METRIC, earlier)
     kinds = store.spark.range(1).select(F.explode(F.lit(list(KIND_KEYWORDS))).alias("tipo"))
-    parts = {
-        "added": after.join(before, list(key), "left_anti"),
-        "removed": before.join(after, list(key), "left_anti"),
-        "stored": read_metrics(store),
-    }
-    rows = union_all(p.select("tipo", "clock", F.lit(n).alias("part")) for n, p in parts.items())
+    # One full join finds both kinds of change, and Spark can broadcast neither of its sides.
+    moved = (
+        before.selectExpr(*key, "struct(tipo) AS was")
+        .join(after.selectExpr(*key, "struct(tipo) AS now"), list(key), "full")
+        .where("was IS NULL OR now IS NULL")
+        .selectExpr("coalesce(was, now).tipo", "clock", "if(was IS NULL, 'added', 'removed')")
+    )
+    rows = read_metrics(store).selectExpr("tipo", "clock", "'stored' AS part").union(moved)
+    parts = ("added", "removed", "stored")
     stored_clock = F.when(F.col("part") == "stored", F.col("clock"))
     return (
         rows.unionByName(kinds, allowMissingColumns=True)

@@ -9,9 +9,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from fleetlens.operators import joins
+from fleetlens.store import layers, model
+from fleetlens.store.graph import Graph
+from fleetlens.store.metrics import expire_samples, metric_turnover
 from fleetlens.streaming import alerts, alerts_sql
-from tests.compare import assert_matches_sql
-from tests.fleet import NOW
+from tests.compare import assert_matches_sql, rows_of
+from tests.fleet import NOW, frame
 from tests.plans import plan_text
 
 # Spark's own estimate of a tiny file is within this limit, and its unpacked size is not.
@@ -57,3 +60,22 @@ def test_late_readings_revise_sustained_alerts_without_broadcasting_their_spans(
         result = alerts.stream_sustained_cpu(spark, fleet.write(), store)
     assert not broadcast_keys(written) & {"span", "slot", "hour"}
     assert assert_matches_sql(result, alerts_sql.STREAM_SUSTAINED_CPU, str(fleet.folder)) > 0
+
+
+def test_the_turnover_of_metrics_broadcasts_none_of_them(spark, store):
+    def add(*rows: tuple) -> None:
+        key = dict.fromkeys(model.HOST_METRIC.key, "bigint")
+        graph.write(model.HOST_METRIC, frame(spark, rows, **key, tipo="string"))
+
+    graph = Graph(spark, store)
+    add((1, 1, NOW - 20, "cpu"), (1, 1, NOW - 10, "cpu"))
+    earlier = layers.folders_of(graph, model.HOST_METRIC)
+    add((1, 2, NOW, "disco"))
+    expire_samples(graph, NOW - 15)
+    turnover = metric_turnover(graph, earlier)
+    assert "Broadcast" not in plan_text(turnover)
+    assert rows_of(turnover) == [
+        ("cpu", 0, 1, 1, NOW - 10, NOW - 10),
+        ("disco", 1, 0, 1, NOW, NOW),
+        ("memoria", 0, 0, 0, None, None),
+    ]
