@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators import audit
-from fleetlens.operators.joins import near_keys, with_children
+from fleetlens.operators.joins import matching, near_keys, sized, with_children
 from fleetlens.session import in_parallel, staged
 from fleetlens.store import layers
 from fleetlens.store.model import EDGE_TYPES, NODE_TYPES, EdgeType, NodeType
@@ -83,7 +83,7 @@ class Graph(Store):
         targets, edges, key = self.read(edge.target), self.read(edge), list(edge.target.key)
         if edge.shared:
             return with_children(targets, edges, key)
-        return targets.join(edges, key, "left")
+        return targets.join(sized(edges), key, "left")
 
     def with_linked(self, edge: EdgeType) -> DataFrame:
         """The targets of an edge type that is not shared, and whether each is ``linked``.
@@ -159,8 +159,7 @@ class Graph(Store):
 
     def _release(self, edge: EdgeType, sources: DataFrame) -> None:
         """Move the pending edges of ``sources`` into the graph."""
-        near = near_keys(self.read(edge.pending), sources, *edge.source.key)
-        with staged(near.join(sources, sources.columns, "left_semi")) as due:
+        with staged(matching(self.read(edge.pending), sources)) as due:
             if not due.isEmpty():
                 self.upsert(edge, due)
                 self.replace(edge.pending, due, due.limit(0))
@@ -179,12 +178,13 @@ class Graph(Store):
         with staged(pairs) as pairs:
             key = edge.target.key
             targets = near_keys(self.read_near(edge.target, pairs).select(*key), pairs, *key)
-            routes = self._routed(edge, pairs.join(targets, list(key), "left_semi"))
+            routes = self._routed(edge, pairs.join(sized(targets), list(key), "left_semi"))
             in_parallel(self.spark, [partial(self.upsert, *route) for route in routes])
 
     def _routed(self, edge: EdgeType, pairs: DataFrame) -> list[tuple[Table, DataFrame]]:
         """Pairs whose source is stored go to the edge table, and the rest wait if they can."""
-        sources, key = self.read(edge.source), list(edge.source.key)
+        key = list(edge.source.key)
+        sources = sized(self.read(edge.source).select(key))
         joins = [(edge, "left_semi")] if self.folders(edge.source) else []
         joins += [(edge.pending, "left_anti")] if edge.pending else []
         return [(table, pairs.join(sources, key, how)) for table, how in joins]

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.ranges import HIGHEST, LOWEST, Range, fewer_ranges
+from fleetlens.operators.joins import sized
 from fleetlens.operators.ordered import MAX, with_preceding
 from fleetlens.store.revisions import REVISED, append_revision, looked_up, read_standing
 from fleetlens.store.tables import Partitioning, Store, Table
@@ -114,7 +115,7 @@ class UnseenIds:
     def _with_ranges(self, placed: DataFrame, blocks: DataFrame) -> DataFrame:
         stored = looked_up(self._store, self._table, blocks)
         whole = F.expr(f"array(named_struct('low', 0, 'high', {BLOCK_IDS - 1}))")
-        joined = placed.join(stored, "block", "left")
+        joined = placed.join(sized(stored), "block", "left")
         return joined.withColumn("ranges", F.coalesce("ranges", whole))
 
     def _turns(self) -> DataFrame:

@@ -8,7 +8,8 @@ from threading import Lock
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from fleetlens.operators import joins
+from fleetlens.operators import events, joins, loads
+from fleetlens.sources import ParquetSource
 from fleetlens.store import layers, model
 from fleetlens.store.graph import Graph
 from fleetlens.store.metrics import expire_samples, metric_turnover
@@ -79,3 +80,17 @@ def test_the_turnover_of_metrics_broadcasts_none_of_them(spark, store):
         ("disco", 1, 0, 1, NOW, NOW),
         ("memoria", 0, 0, 0, None, None),
     ]
+
+
+def test_events_are_linked_without_broadcasting_tables_that_only_look_small(
+    spark, fleet, store, settings, written
+):
+    fleet.event(100, 7, NOW)
+    fleet.event(101, 8, NOW)
+    graph, source = Graph(spark, store), ParquetSource(spark, fleet.write())
+    graph.write(model.TRIGGER, frame(spark, [(7,)], triggerid="bigint"))
+    with settings(TIGHT_BROADCASTS):
+        graph.merge(loads.sync_events(events.trigger_events(source)))
+        linked = graph.with_edges(model.TRIGGER_EVENT)
+        assert not broadcast_keys(written) and "Broadcast" not in plan_text(linked)
+    assert rows_of(linked, "eventid", "triggerid") == [(100, 7), (101, None)]
