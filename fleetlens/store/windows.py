@@ -7,23 +7,22 @@ begins, it is appended to the closed ones. A late reading adds a closed window o
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import floor_to
+from fleetlens.functions.clock import floor_to, utc_text
 from fleetlens.operators import samples
-from fleetlens.operators.joins import near_keys
+from fleetlens.operators.joins import matching, near_keys, without_keys
 from fleetlens.session import in_parallel, staged
-from fleetlens.store import layers
 from fleetlens.store.graph import Graph
 from fleetlens.store.model import ITEM_THINNED, THINNED_SAMPLE
+from fleetlens.store.revisions import append_revision
 
 KEY = list(THINNED_SAMPLE.key)
 OPEN, CLOSED = THINNED_SAMPLE.open, replace(THINNED_SAMPLE, open=None)
 
-# 'uint' sorts after 'float', and rounding keeps the order of values, so by these columns stored
-# samples compete as their readings would have.
-RANK = ("clock", "tipo", "value")
+# The flags that tell in which layer a window was stored, if in any.
+WAS = ("was_open", "was_closed")
 
 
 def thin_into(graph: Graph, readings: DataFrame, width: int) -> None:
@@ -32,27 +31,58 @@ def thin_into(graph: Graph, readings: DataFrame, width: int) -> None:
     Readings that are on time write one row per item, and a second when its window closes. Merging
     the same readings again writes nothing.
     """
-    with staged(_contested(graph, readings, width)) as windows:
-        was_open, is_open = windows.where("was_open").select(KEY), windows.where("is_open")
-        close = partial(layers.merge, graph, CLOSED, [windows.where("NOT is_open")], rank=RANK)
-        reopen = partial(graph.replace, OPEN, was_open, is_open)
-        closed, _ = in_parallel(graph.spark, [close, reopen])
-        written = graph.scan(THINNED_SAMPLE, closed.folders).select(KEY).union(is_open.select(KEY))
-        graph.link_new(ITEM_THINNED, written.join(was_open, KEY, "left_anti"))
+    with (
+        staged(_contested(graph, readings, width)) as windows,
+        staged(_last_windows(windows)) as last,
+    ):
+        unclosed, corrected = windows.where("NOT was_closed"), windows.where("was_closed")
+        closing = without_keys(unclosed, last, *KEY)
+        is_open = matching(unclosed, last).withColumn("timestamp", utc_text("clock"))
+        writes = [
+            partial(graph.write, CLOSED, closing, regroup=False),
+            partial(graph.replace, OPEN, windows.where("was_open").select(KEY), is_open),
+            partial(graph.link_new, ITEM_THINNED, unclosed.where("NOT was_open").select(KEY)),
+        ]
+        if not corrected.isEmpty():
+            writes.append(partial(append_revision, graph, CLOSED.corrections, corrected))
+        in_parallel(graph.spark, writes)
+
+
+def _last_windows(windows: DataFrame) -> DataFrame:
+    unclosed = windows.where("NOT was_closed")
+    return unclosed.groupBy("itemid").agg(F.max("window_start").alias("window_start"))
 
 
 def _contested(graph: Graph, readings: DataFrame, width: int) -> DataFrame:
-    """The best sample per item and window among the readings and their items' open windows."""
-    window_start = floor_to("clock", width)
-    arrived = samples.as_sample_nodes(samples.newest(readings, window_start)).drop("id")
-    stored = near_keys(graph.read(OPEN), readings, "itemid")
-    last_window = F.max("window_start").over(Window.partitionBy("itemid"))
+    """The best sample of each window that the readings add or change, and of their open windows.
+
+    Readings and stored samples meet in a single shuffle, which leaves the result grouped by day.
+    """
+    rows = readings.where("clock IS NOT NULL").withColumn("window_start", floor_to("clock", width))
+    rows = rows.withColumns(dict.fromkeys(WAS, F.lit(False)))
+    rivals = {}
+    if graph.folders(OPEN):
+        rivals["was_open"] = near_keys(graph.read(OPEN), rows.select("itemid").distinct(), "itemid")
+    if graph.folders(CLOSED):
+        rivals["was_closed"] = near_keys(graph.read_near(CLOSED, rows), rows, *KEY)
+    for layer, stored in rivals.items():
+        flags = {flag: F.lit(flag == layer) for flag in WAS}
+        stored = stored.withColumns(flags | {"unsigned": F.col("tipo") == "uint"})
+        rows = rows.union(stored.select(rows.columns))
+
+    sample, is_stored = F.struct("clock", "unsigned", "value"), F.expr("was_open OR was_closed")
+    # Rounding keeps the order of values, so stored samples compete as their readings would have.
+    value, _ = samples.as_stored(F.col("new.unsigned"), F.col("new.value"))
+    new = F.when(F.isnotnull("new"), F.struct("new.clock", "new.unsigned", value))
+    _, tipo = samples.as_stored(F.col("best.unsigned"), F.col("best.value"))
     return (
-        arrived.withColumns({"window_start": window_start, "was_open": F.lit(False)})
-        .unionByName(stored.withColumn("was_open", F.lit(True)))
-        # One shuffle then serves both steps. An item has at most two rows a window by now.
-        .repartition("itemid")
-        .groupBy(KEY)
-        .agg(F.max(F.struct(*RANK, "timestamp")).alias("best"), F.max("was_open").alias("was_open"))
-        .select(*KEY, "best.*", "was_open", (F.col("window_start") == last_window).alias("is_open"))
+        samples.in_ranges(rows, "window_start")
+        .agg(
+            F.max(F.when(~is_stored, sample)).alias("new"),
+            F.max(F.when(is_stored, sample)).alias("old"),
+            *(F.max(flag).alias(flag) for flag in WAS),
+        )
+        .withColumn("best", F.greatest("old", new))
+        .where("was_open OR old IS NULL OR best > old")
+        .select(*KEY, "best.clock", "best.value", tipo, *WAS)
     )

@@ -13,7 +13,7 @@ from fleetlens.sources import ParquetSource
 from fleetlens.store import layers, model
 from fleetlens.store.graph import Graph
 from fleetlens.store.metrics import expire_samples, metric_turnover
-from fleetlens.streaming import alerts, alerts_sql
+from fleetlens.streaming import alerts, alerts_sql, samples, samples_sql
 from tests.compare import assert_matches_sql, rows_of
 from tests.fleet import NOW, frame
 from tests.plans import plan_text
@@ -94,3 +94,16 @@ def test_events_are_linked_without_broadcasting_tables_that_only_look_small(
         linked = graph.with_edges(model.TRIGGER_EVENT)
         assert not broadcast_keys(written) and "Broadcast" not in plan_text(linked)
     assert rows_of(linked, "eventid", "triggerid") == [(100, 7), (101, None)]
+
+
+def test_late_readings_meet_stored_windows_in_one_shuffle(spark, fleet, store, written):
+    fleet.measured(1, [7.00015, 2.0, 3.0, 4.0], step=1800)
+    samples.stream_latest_samples(spark, fleet.write(), store)
+    fleet.floats(1, [7.00016, 5.0, 1.0, 6.0, 9.0, 8.0, 1.0, 2.0], last=NOW + 900, step=900)
+    fleet.unsigned(1, [0], last=NOW - 3600)
+    written.clear()
+    result = samples.stream_latest_samples(spark, fleet.write(), store)
+    assert str([*written.values()]).count("Exchange rangepartitioning") == 1
+    assert ["partitioning(" in plan for plan in written[model.THINNED_SAMPLE.name]] == [False]
+    assert Graph(spark, store).read(model.THINNED_SAMPLE.corrections).count() == 2
+    assert assert_matches_sql(result, samples_sql.STREAM_LATEST_SAMPLES, str(fleet.folder)) == 8
