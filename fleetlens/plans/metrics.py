@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection, Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from fleetlens.functions.clock import DAY, DEFAULT_NOW, HOUR, utc_day
 from fleetlens.functions.ranges import around_ranges
 from fleetlens.operators import diagnostics, loads, reports, samples
-from fleetlens.operators.joins import narrowed
-from fleetlens.session import in_parallel
+from fleetlens.operators.joins import narrowed, sized, with_found
+from fleetlens.session import in_parallel, staged
 from fleetlens.sources import Source, SourceLike, open_source
 from fleetlens.store import model
 from fleetlens.store.graph import Graph
@@ -48,13 +49,40 @@ def merge_period(
     """Merge the CPU, memory and disk samples of a period, by default of all time.
 
     Stored samples outside the period are not touched, so periods may overlap or be run again.
+    Samples that are stored just as they are drop out while they are still four numbers, so only
+    new and changed ones get their item's texts, and only changed ones are compared in full.
     """
-    metrics = samples.host_metrics(source)
-    if since is not None:
-        metrics = samples.after(metrics, since)
-    if until is not None:
-        metrics = metrics.where(F.col("clock") <= until)
-    merge_metrics(graph, metrics, stored_days(graph, model.HOST_METRIC, since, until))
+
+    def in_period(rows: DataFrame) -> DataFrame:
+        rows = rows if since is None else samples.after(rows, since)
+        return rows if until is None else rows.where(F.col("clock") <= until)
+
+    days = stored_days(graph, model.HOST_METRIC, since, until)
+    hosted = samples.with_hosts(source, samples.classified_items(source))
+    with ExitStack() as stack:
+        items = stack.enter_context(staged(hosted.select(*COLLECTED_ITEMS.columns)))
+        readings = narrowed(in_period(samples.readings(source)), items, "itemid")
+        described = partial(samples.as_host_metrics, items=sized(items))
+        if days:
+            stored = in_period(graph.current(model.HOST_METRIC, days))
+            outdated = stack.enter_context(staged(_described_anew(stored, items)))
+            stored = with_found(stored, outdated, "is_current")
+            known = stored.withColumn("value", F.expr("if(is_current, valor, NULL)"))
+            news = stack.enter_context(staged(samples.resolve_news(readings, known)))
+            new, changed = news.where("is_new"), news.where("NOT is_new")
+            if not changed.isEmpty():
+                merge_metrics(graph, described(changed), days)
+        else:
+            new = samples.resolve(readings)
+        # With a period this short, each task writes to two folders at most even without regrouping.
+        is_short = since is not None and until is not None and until - since <= DAY
+        merge_metrics(graph, described(new), within=(), regroup=not is_short)
+
+
+def _described_anew(stored: DataFrame, items: DataFrame) -> DataFrame:
+    """Each ``itemid`` on whose host, name, kind or units ``stored`` metrics and items disagree."""
+    descriptions = stored.select(*items.columns).union(items).distinct()
+    return descriptions.groupBy("itemid").count().where("count > 1").select("itemid")
 
 
 def collect(

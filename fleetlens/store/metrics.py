@@ -57,6 +57,7 @@ def merge_metrics(
     metrics: DataFrame,
     within: Collection[str] | None = None,
     rank: Sequence[str] = (),
+    regroup: bool = True,
 ) -> None:
     """Upsert host metrics, each with an edge from its host and one from its item.
 
@@ -64,7 +65,8 @@ def merge_metrics(
     a single row among the corrections; with ``rank``, only if it is greater in those columns.
     """
     stamped = metrics.withColumn("timestamp", utc_text("clock"))
-    written = layers.merge(store, model.HOST_METRIC, [stamped], within=within, rank=rank)
+    options = dict(within=within, rank=rank, regroup=regroup)
+    written = layers.merge(store, model.HOST_METRIC, [stamped], **options)
     if written.folders:
         rows = store.scan(model.HOST_METRIC, written.folders)
         append = partial(store.write, rows=rows, regroup=False)

@@ -45,7 +45,8 @@ class UnseenIds:
     def among(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose id is unseen as of this call."""
         placed = self._with_ranges(rows.select("*", self._block), self._blocks_of(rows))
-        return placed.where(_is_unseen(self._offset)).select(*rows.columns)
+        is_unseen = F.isnull("offsets") | F.array_contains("offsets", self._offset)
+        return placed.where(is_unseen).select(*rows.columns)
 
     def strike_off(self, rows: DataFrame) -> None:
         """Take the ids of ``rows`` out of the set. Only blocks that change are written.
@@ -59,7 +60,7 @@ class UnseenIds:
         pairs = F.arrays_zip(F.sort_array(lows).alias("low"), F.sort_array(highs).alias("high"))
         changed = (
             self._with_ranges(blocks, self._blocks_of(rows))
-            .withColumn("ids", F.filter("ids", _is_unseen))
+            .withColumn("ids", F.coalesce(F.array_intersect("ids", "offsets"), "ids"))
             .where(F.size("ids") > 0)
             .select("block", F.filter(pairs, lambda pair: pair.low <= pair.high).alias("ranges"))
         )
@@ -113,7 +114,12 @@ class UnseenIds:
         return rows.select(self._block).distinct()
 
     def _with_ranges(self, placed: DataFrame, blocks: DataFrame) -> DataFrame:
-        stored = looked_up(self._store, self._table, blocks)
+        """Add each block's unseen ``ranges`` and, if it is stored, the ``offsets`` in them.
+
+        These are spelled out once per block, which is far cheaper than trying each range per id.
+        """
+        offsets = F.expr("flatten(transform(ranges, gap -> sequence(gap.low, gap.high)))")
+        stored = looked_up(self._store, self._table, blocks).withColumn("offsets", offsets)
         whole = F.expr(f"array(named_struct('low', 0, 'high', {BLOCK_IDS - 1}))")
         joined = placed.join(sized(stored), "block", "left")
         return joined.withColumn("ranges", F.coalesce("ranges", whole))
@@ -135,7 +141,3 @@ class UnseenIds:
             .agg(F.sum("step").alias("step"))
             .where("step <> 0 AND id IS NOT NULL")
         )
-
-
-def _is_unseen(offset: Column) -> Column:
-    return F.exists("ranges", lambda gap: offset.between(gap.low, gap.high))

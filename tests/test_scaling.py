@@ -8,8 +8,10 @@ from threading import Lock
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from fleetlens.functions.clock import DAY
 from fleetlens.operators import events, joins, loads
-from fleetlens.sources import ParquetSource
+from fleetlens.plans import metrics
+from fleetlens.sources import FrameSource, ParquetSource
 from fleetlens.store import layers, model
 from fleetlens.store.graph import Graph
 from fleetlens.store.metrics import expire_samples, metric_turnover
@@ -107,3 +109,25 @@ def test_late_readings_meet_stored_windows_in_one_shuffle(spark, fleet, store, w
     assert ["partitioning(" in plan for plan in written[model.THINNED_SAMPLE.name]] == [False]
     assert Graph(spark, store).read(model.THINNED_SAMPLE.corrections).count() == 2
     assert assert_matches_sql(result, samples_sql.STREAM_LATEST_SAMPLES, str(fleet.folder)) == 8
+
+
+def test_collecting_a_period_again_merges_only_what_differs(spark, fleet, store, monkeypatch):
+    def noting(graph, rows, *arguments, **options):
+        merged.extend(rows_of(rows, "itemid", "clock"))
+        merge(graph, rows, *arguments, **options)
+
+    for hostid in (1, 2):
+        fleet.measured(hostid, [5.0] * 3, last=NOW - 60)
+    graph, merge, merged = Graph(spark, store), metrics.merge_metrics, []
+    metrics.merge_period(graph, ParquetSource(spark, fleet.write()), NOW - DAY, NOW)
+    fleet.unsigned(1, [5, 6])
+    files = ParquetSource(spark, fleet.write())
+    source = FrameSource(spark, files, fleet_hosts=files.hosts.replace("host-2", "renamed"))
+    afresh = Graph(spark)
+    metrics.merge_period(afresh, source)
+    monkeypatch.setattr(metrics, "merge_metrics", noting)
+    for _ in range(2):
+        metrics.merge_period(graph, source, NOW - DAY, NOW)
+    assert sorted(merged) == [(1, NOW - 60), (1, NOW), *((2, NOW - s) for s in (180, 120, 60))]
+    for table in (model.HOST_METRIC, model.HOST_MEASURED, model.ITEM_MEASURED):
+        assert rows_of(graph.read(table)) == rows_of(afresh.read(table))
