@@ -97,8 +97,18 @@ def sync_problems(source: Source, cycle: int | None = None) -> Load:
 
 def sync_samples(source: Source, now: int, cycle: int | None = None) -> Load:
     """Each item's newest float and newest unsigned sample, linked to the item."""
+    return sample_nodes(latest_samples(source, now), cycle)
+
+
+def latest_samples(source: Source, now: int) -> DataFrame:
+    """Each item's newest float and newest unsigned sample of the look-back."""
     recent = samples.after(samples.readings(source), now - LATEST_SAMPLE_LOOKBACK)
-    nodes = samples.as_sample_nodes(samples.resolve(samples.newest(recent, "unsigned")))
+    return samples.resolve(samples.newest(recent, "unsigned"))
+
+
+def sample_nodes(rows: DataFrame, cycle: int | None = None) -> Load:
+    """Samples, linked to their items."""
+    nodes = samples.as_sample_nodes(rows)
     return [_first_seen_in(model.SAMPLE, nodes, cycle), Edges(model.ITEM_SAMPLE, nodes)]
 
 

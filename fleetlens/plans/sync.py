@@ -174,10 +174,12 @@ def run_cycle(
     load = inventory.load(now) + loads.sync_problems(source, cycle)
     if with_samples is None:
         with_samples = housekeeping.is_due(cycle, SAMPLE_CYCLES)
-    if with_samples:
-        load += loads.sync_samples(source, now, cycle)
-
-    highest_id, bookmark = _merge_with_new_events(graph, source, last, load)
+    with ExitStack() as stack:
+        if with_samples:
+            # Nodes and edges then share one scan of the history.
+            latest = stack.enter_context(staged(loads.latest_samples(source, now)))
+            load += loads.sample_nodes(latest, cycle)
+        highest_id, bookmark = _merge_with_new_events(graph, source, last, load)
     if metric_days and housekeeping.is_due(cycle, 1):
         metrics.merge_period(graph, source, since=now - metric_days * DAY, until=now)
     housekeeping.tidy(graph, now)

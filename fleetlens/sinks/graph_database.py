@@ -134,7 +134,8 @@ def _send(rows: DataFrame, connect: Connect, statement: str, batch_size: int) ->
             for chunk in chunks:
                 texts = chunk.column(0).to_pylist()
                 for start in range(0, len(texts), batch_size):
-                    run(session, [json.loads(text) for text in texts[start : start + batch_size]])
+                    # One array parses several times faster than its rows one by one.
+                    run(session, json.loads(f"[{','.join(texts[start : start + batch_size])}]"))
                 yield pa.record_batch([pa.array([len(texts)], pa.int64())], ["sent"])
 
     return rows.mapInArrow(send_partition, "sent bigint").agg(F.sum("sent")).first()[0] or 0

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from fleetlens.functions.clock import DAY
 from fleetlens.operators import events, joins, loads
-from fleetlens.plans import metrics
+from fleetlens.plans import metrics, sync
 from fleetlens.sources import FrameSource, ParquetSource
 from fleetlens.store import layers, model
 from fleetlens.store.graph import Graph
@@ -131,3 +131,11 @@ def test_collecting_a_period_again_merges_only_what_differs(spark, fleet, store,
     assert sorted(merged) == [(1, NOW - 60), (1, NOW), *((2, NOW - s) for s in (180, 120, 60))]
     for table in (model.HOST_METRIC, model.HOST_MEASURED, model.ITEM_MEASURED):
         assert rows_of(graph.read(table)) == rows_of(afresh.read(table))
+
+
+def test_a_cycle_scans_the_history_once_for_samples_and_their_edges(spark, fleet, store, written):
+    fleet.measured(1, [1.0, 2.0])
+    graph = Graph(spark, store)
+    sync.run_cycle(graph, ParquetSource(spark, fleet.write()), NOW)
+    assert sum("decimal(20,0)" in plan for plans in written.values() for plan in plans) == 1
+    assert rows_of(graph.read(model.ITEM_SAMPLE)) == [(1, NOW)]
