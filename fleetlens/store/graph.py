@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators import audit
-from fleetlens.operators.joins import matching, near_keys, sized, with_children
-from fleetlens.session import in_parallel, staged
+from fleetlens.operators.joins import matching, near_keys, sized, with_children, with_found
+from fleetlens.session import in_parallel, materialize, staged
 from fleetlens.store import layers
 from fleetlens.store.model import EDGE_TYPES, NODE_TYPES, EdgeType, NodeType
 from fleetlens.store.tables import Store, Table, Written
@@ -75,8 +75,16 @@ class Graph(Store):
 
     def link_new(self, edge: EdgeType, targets: DataFrame) -> None:
         """Append the edges of ``targets`` that were just inserted, and hold their source's key."""
-        routes = self._routed(edge, targets)
-        in_parallel(self.spark, [partial(self.write, *route) for route in routes])
+        if not self.folders(edge.source):
+            if edge.pending:
+                self.write(edge.pending, targets)
+            return
+        sources = self.read(edge.source).select(*edge.source.key)
+        with staged(_lacking(targets, sources)) as missing:
+            pairs = with_found(targets.select(*edge.key), missing, "linked")
+            routes = [(edge, pairs.where("linked"))]
+            routes += [(edge.pending, pairs.where("NOT linked"))] if edge.pending else []
+            in_parallel(self.spark, [partial(self.write, *route) for route in routes])
 
     def with_edges(self, edge: EdgeType) -> DataFrame:
         """Each target once per edge, with its source's key, or once with null if it has no edge."""
@@ -89,17 +97,15 @@ class Graph(Store):
         """The targets of an edge type that is not shared, and whether each is ``linked``.
 
         Where a target's key names its source, as with the trends of an item, that is a matter of
-        the source alone. The many targets are then joined to the few sources that have edges.
+        the source alone. The many targets are then joined to the few sources that have no edges.
         """
-        if set(edge.source.key) <= set(edge.target.key):
-            key = list(edge.source.key)
-            linked = self.read(edge).select(*key).distinct()
-        else:
-            key = list(edge.target.key)
-            # Sorted keys compress so well that Spark would take millions for a small table.
-            linked = self.read(edge).select(*key).hint("merge")
-        flagged = linked.withColumn("linked", F.lit(True))
-        return self.read(edge.target).join(flagged, key, "left").fillna({"linked": False})
+        targets, edges, key = self.read(edge.target), self.read(edge), list(edge.target.key)
+        if set(edge.source.key) <= set(key):
+            unlinked = _lacking(targets, edges.select(*edge.source.key).distinct())
+            return with_found(targets, materialize(unlinked), "linked")
+        # Sorted keys compress so well that Spark would take millions for a small table.
+        flagged = edges.select(*key).hint("merge").withColumn("linked", F.lit(True))
+        return targets.join(flagged, key, "left").fillna({"linked": False})
 
     def traverse(
         self,
@@ -190,6 +196,11 @@ class Graph(Store):
         return [(table, pairs.join(sources, key, how)) for table, how in joins]
 
 
+def _lacking(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The distinct keys of ``rows`` that are not among ``keys``."""
+    return rows.select(keys.columns).distinct().join(sized(keys), keys.columns, "left_anti")
+
+
 def _by_table(load: Load, kind: type) -> dict[Table, list]:
     parts: dict[Table, list] = {}
     for part in load:

@@ -139,3 +139,19 @@ def test_a_cycle_scans_the_history_once_for_samples_and_their_edges(spark, fleet
     sync.run_cycle(graph, ParquetSource(spark, fleet.write()), NOW)
     assert sum("decimal(20,0)" in plan for plans in written.values() for plan in plans) == 1
     assert rows_of(graph.read(model.ITEM_SAMPLE)) == [(1, NOW)]
+
+
+def test_samples_of_linked_items_pass_the_link_check_without_a_shuffle(spark, store, settings):
+    graph, keys = Graph(spark, store), [(1, NOW), (2, NOW + 900), (None, NOW + 1800)]
+    windows = frame(spark, keys, itemid="bigint", window_start="bigint")
+    graph.write(model.ITEM, frame(spark, [(1,)], itemid="bigint"))
+    graph.write(model.THINNED_SAMPLE, windows)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        graph.link_new(model.ITEM_THINNED, windows)
+        flagged = graph.with_linked(model.ITEM_THINNED)
+        first_branch = plan_text(flagged, "simple").partition("FileScan")[0]
+        assert "LeftAnti, BuildRight" in first_branch and "Exchange" not in first_branch
+        linked = rows_of(flagged, "window_start", "linked")
+    assert linked == [(NOW, True), (NOW + 900, False), (NOW + 1800, False)]
+    waiting = graph.read(model.ITEM_THINNED.pending)
+    assert rows_of(waiting, "window_start") == [(NOW + 900,), (NOW + 1800,)]
