@@ -259,10 +259,11 @@ def roll_up(graph: Graph, source: Source, since: int | None = None) -> None:
     def in_period(rows: DataFrame) -> DataFrame:
         return rows if since is None else samples.after(rows, since - since % HOUR - 1)
 
-    trends = samples.hourly_trends(samples.resolve(in_period(samples.readings(source))))
+    trends = samples.trends_of_readings(in_period(samples.readings(source)))
     add_items = partial(graph.merge, loads.item_nodes(source))
     days = stored_days(graph, model.TREND, since)
-    in_parallel(graph.spark, [add_items, partial(graph.upsert, model.TREND, trends, within=days)])
+    add_trends = partial(graph.upsert, model.TREND, trends, within=days, regroup=False)
+    in_parallel(graph.spark, [add_items, add_trends])
     linked = graph.having(in_period(graph.scan(model.TREND)), model.ITEM)
     graph.upsert(model.ITEM_TREND, linked, within=days, regroup=False)
     graph.commit()

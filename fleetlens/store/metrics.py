@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.clock import HOUR, day_text, utc_text
+from fleetlens.functions.clock import HOUR, day_text
 from fleetlens.functions.kinds import KIND_KEYWORDS
 from fleetlens.operators.joins import without_keys
 from fleetlens.session import in_parallel
@@ -64,9 +64,8 @@ def merge_metrics(
     A new metric is appended with its two edges, which are projections of its key. A changed one is
     a single row among the corrections; with ``rank``, only if it is greater in those columns.
     """
-    stamped = metrics.withColumn("timestamp", utc_text("clock"))
     options = dict(within=within, rank=rank, regroup=regroup)
-    written = layers.merge(store, model.HOST_METRIC, [stamped], **options)
+    written = layers.merge(store, model.HOST_METRIC, [metrics], **options)
     if written.folders:
         rows = store.scan(model.HOST_METRIC, written.folders)
         append = partial(store.write, rows=rows, regroup=False)

@@ -155,3 +155,13 @@ def test_samples_of_linked_items_pass_the_link_check_without_a_shuffle(spark, st
     assert linked == [(NOW, True), (NOW + 900, False), (NOW + 1800, False)]
     waiting = graph.read(model.ITEM_THINNED.pending)
     assert rows_of(waiting, "window_start") == [(NOW + 900,), (NOW + 1800,)]
+
+
+def test_history_is_rolled_up_into_stored_trends_with_one_shuffle(spark, fleet, store, written):
+    fleet.measured(1, [1.0, 2.0, 9.0], last=NOW + 60)
+    fleet.unsigned(1, [4], last=NOW + 60)
+    graph = Graph(spark, store)
+    metrics.roll_up(graph, ParquetSource(spark, fleet.write()))
+    assert [plan.count("Exchange") for plan in written[model.TREND.name]] == [1]
+    trends = [(1, NOW - 3600, 1, 1.0, 1.0, 1.0), (1, NOW, 2, 2.0, 3.0, 4.0)]
+    assert rows_of(graph.read(model.TREND)) == trends
