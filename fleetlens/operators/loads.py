@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.clock import MINUTE, utc_text
 from fleetlens.operators import audit, events, inventory, samples
+from fleetlens.operators.joins import sized
 from fleetlens.sources import Source
 from fleetlens.store import model
 from fleetlens.store.graph import Edges, Load, Nodes
@@ -72,9 +73,10 @@ def sync_items(source: Source, snapshot: int | None = None) -> Load:
 
 def trigger_nodes(source: Source) -> Load:
     """Enabled triggers that use an item of any host row, without their edges."""
-    owned = source.items.join(source.hosts, "hostid", "left_semi")
+    hosts = sized(source.hosts.select("hostid"))
+    owned = sized(source.items.join(hosts, "hostid", "left_semi").select("itemid"))
     reaching = source.functions.join(owned, "itemid", "left_semi").select("triggerid").distinct()
-    triggers = inventory.enabled_triggers(source).join(reaching, "triggerid", "left_semi")
+    triggers = inventory.enabled_triggers(source).join(sized(reaching), "triggerid", "left_semi")
     return [Nodes(model.TRIGGER, triggers)]
 
 

@@ -71,7 +71,8 @@ class Graph(Store):
 
     def having(self, rows: DataFrame, node: NodeType) -> DataFrame:
         """The ``rows`` that hold the key of a stored ``node``."""
-        return rows.join(self.read_near(node, rows), list(node.key), "left_semi")
+        keys = self.read_near(node, rows).select(*node.key)
+        return rows.join(sized(keys), list(node.key), "left_semi")
 
     def link_new(self, edge: EdgeType, targets: DataFrame) -> None:
         """Append the edges of ``targets`` that were just inserted, and hold their source's key."""

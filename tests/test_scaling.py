@@ -165,3 +165,15 @@ def test_history_is_rolled_up_into_stored_trends_with_one_shuffle(spark, fleet,
     assert [plan.count("Exchange") for plan in written[model.TREND.name]] == [1]
     trends = [(1, NOW - 3600, 1, 1.0, 1.0, 1.0), (1, NOW, 2, 2.0, 3.0, 4.0)]
     assert rows_of(graph.read(model.TREND)) == trends
+
+
+def test_triggers_are_synced_without_broadcasting_tables_that_only_look_small(
+    spark, fleet, store, settings, written
+):
+    fleet.measured(1, [])
+    fleet.trigger(7, 1)
+    graph, source = Graph(spark, store), ParquetSource(spark, fleet.write())
+    with settings(TIGHT_BROADCASTS):
+        graph.merge(loads.sync_hosts(source, NOW) + loads.sync_triggers(source))
+    assert not broadcast_keys(written) & {"itemid", "triggerid"}
+    assert rows_of(graph.read(model.HOST_TRIGGER)) == [(1, 7)]
