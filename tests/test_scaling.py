@@ -177,3 +177,12 @@ def test_triggers_are_synced_without_broadcasting_tables_that_only_look_small(
         graph.merge(loads.sync_hosts(source, NOW) + loads.sync_triggers(source))
     assert not broadcast_keys(written) & {"itemid", "triggerid"}
     assert rows_of(graph.read(model.HOST_TRIGGER)) == [(1, 7)]
+
+
+def test_rewriting_a_folder_does_not_broadcast_its_changed_keys(spark, store, settings, written):
+    graph = Graph(spark, store)
+    graph.write(model.EVENT, spark.range(8).selectExpr("id AS eventid", "1 AS severity"))
+    with settings(TIGHT_BROADCASTS):
+        graph.upsert(model.EVENT, frame(spark, [(3, 5)], eventid="bigint", severity="int"))
+    assert not broadcast_keys(written)
+    assert rows_of(graph.read(model.EVENT).groupBy("severity").count()) == [(1, 7), (5, 1)]
