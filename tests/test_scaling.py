@@ -186,3 +186,14 @@ def test_rewriting_a_folder_does_not_broadcast_its_changed_keys(spark, store, se
         graph.upsert(model.EVENT, frame(spark, [(3, 5)], eventid="bigint", severity="int"))
     assert not broadcast_keys(written)
     assert rows_of(graph.read(model.EVENT).groupBy("severity").count()) == [(1, 7), (5, 1)]
+
+
+def test_the_trend_stream_shuffles_once_for_its_ledger_and_once_for_its_trends(
+    spark, fleet, store, written
+):
+    fleet.floats(1, [1.0, 2.0, 9.0], step=DAY // 2)
+    fleet.unsigned(1, [4])
+    result = samples.stream_hourly_trends(spark, fleet.write(), store)
+    for table in ("ledger_hourly_trends", model.TREND.name):
+        assert [plan.count("Exchange") for plan in written[table]] == [1]
+    assert assert_matches_sql(result, samples_sql.STREAM_HOURLY_TRENDS, str(fleet.folder)) == 3
